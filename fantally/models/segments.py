@@ -8,6 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fantally.functions.constants import constant
 from fantally.operators.rows import by_known_users
 from fantally.sources.storage import checkpoint
 
@@ -31,7 +32,7 @@ def segment_fans(
     names = sorted(row.name for row in teams.select("name").distinct().take(MOST_TEAMS + 1))
     if len(names) > MOST_TEAMS:
         raise ValueError(f"profiles can span at most {MOST_TEAMS} teams")
-    axes = F.lit(names).cast("array<string>")
+    axes = constant(names, "array<string>")
     shares = F.transform(
         axes, lambda team: F.zeroifnull(F.try_element_at("counts", team)) / F.col("mentions")
     )

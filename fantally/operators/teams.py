@@ -7,11 +7,10 @@ A dictionary of up to ``INLINE_TAGS`` tags becomes part of the plan: matching is
 expression, with no join and no shuffle, and works on streams. A larger one is joined instead.
 """
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fantally.functions.constants import constant
 from fantally.functions.posts import country_or, hashtag_pattern, written_hashtags
 from fantally.functions.text import find_all
 from fantally.operators.joins import join_lookup
@@ -77,7 +76,7 @@ def _inline(teams: DataFrame) -> tuple[str, Column] | None:
         return None
     entries = {tag: {"team": name, "team_code": code} for tag, name, code in rows}
     map_type = "map<string, struct<team: string, team_code: string>>"
-    return hashtag_pattern(entries), F.from_json(F.lit(json.dumps(entries)), map_type)
+    return hashtag_pattern(entries), constant(entries, map_type)
 
 
 def _join_tagged_teams(posts: DataFrame, teams: DataFrame) -> DataFrame:

@@ -81,9 +81,10 @@ def publish_report(report: DataFrame, path: str) -> DataFrame:
 
 
 class BatchTable:
-    """Rows published under batch numbers. Writing a number again replaces that batch's rows.
+    """Rows published under batch numbers. Writing the last batch again replaces its rows.
 
-    Read all batches to use it as a log, or only one to use it as a series of snapshots.
+    Read all batches to use it as a log, or only one to use it as a series of snapshots. A stream's
+    table belongs to its checkpoint: a new checkpoint starts again at 0 and needs a new table.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -94,6 +95,8 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Publish the rows of one batch and return them as read back."""
+        if self._version(batch + 1):
+            raise FileExistsError(f"{self._path} is past batch {batch}: it belongs to another run")
         typed = [F.col(field.name).cast(field.dataType) for field in self._empty.schema]
         return publish(rows.select(*typed), self._folder(batch))
 

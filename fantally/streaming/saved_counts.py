@@ -20,12 +20,14 @@ class SavedCounts:
         The first batch builds on ``opening``, or on an empty state. New numbers must ascend.
         """
         last = self._snapshots.last_batch()
-        if last is not None and batch < last and self._snapshots.last_batch(batch + 1) != batch:
+        superseded = last is not None and batch < last
+        if superseded and self._snapshots.last_batch(before=batch + 1) != batch:
             raise ValueError(f"batch {batch} comes too late: batch {last} has been added already")
         if opening is None or self._snapshots.last_batch(before=batch) is not None:
             opening = self._snapshots.read_last(before=batch)
         merged = checkpoint(merge_counts(opening, counts))
-        self._snapshots.write(merged, batch)
+        if not superseded:
+            self._snapshots.write(merged, batch)
         return merged
 
     def read(self) -> DataFrame:
