@@ -2,6 +2,21 @@
 
 from pyspark.sql import SparkSession
 
+# Settings that only make jobs faster; no result depends on them.
+TUNING = {
+    # ICU's case tables take seconds to load on each executor, and only ASCII case matters here.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Searching text costs far more than opening a file, so small inputs are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply each setting of ``TUNING`` that the session has not been given a value for."""
+    for key, value in TUNING.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
 
 def job_session(name: str) -> SparkSession:
     """The active session, or a new one whose master and resources come from ``spark-submit``."""
@@ -17,4 +32,4 @@ def job_session(name: str) -> SparkSession:
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", "ERROR"))
-    return spark
+    return tune(spark)
