@@ -28,11 +28,21 @@ def find_all(text: Column | str, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), group)
 
 
+def _blank_out(text: Column | str, characters: str) -> Column:
+    """Turn each of a few characters into a space, much faster than ``translate`` does."""
+    for character in characters:
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return text
+
+
+def on_one_line(text: Column | str) -> Column:
+    """A text with a space for each CR and each LF."""
+    return _blank_out(text, "\r\n")
+
+
 def fold_case(text: Column | str) -> Column:
     """Lower-case a text that is about to be searched for ASCII runs, without making new ones."""
-    for character in _LOWERED_INTO_ASCII:
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    return F.lower(text)
+    return F.lower(_blank_out(text, _LOWERED_INTO_ASCII))
 
 
 def ascii_lower(text: Column | str) -> Column:

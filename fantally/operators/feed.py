@@ -19,9 +19,14 @@ _LEADING_ID = r'^("?)(\d{1,9})\1,'
 _STAMPED_NAME = r"(?s)^(.+)_(\d{1,10})\.csv\z"
 
 
+def record_lines(lines: DataFrame) -> DataFrame:
+    """The lines that hold a record: all but blank ones and the first of each file."""
+    return lines.where((F.col("line_no") != 1) & ~is_blank("line"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """The record of every line but the first and blank ones. Only a faulty one keeps its line."""
-    records = with_record(lines.where((F.col("line_no") != 1) & ~is_blank("line")))
+    """The record on every line that holds one. Only a faulty record keeps its ``line``."""
+    records = with_record(record_lines(lines))
     return records.withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line")))
 
 
@@ -80,11 +85,12 @@ def producer_health(files: DataFrame, posts: DataFrame) -> DataFrame:
             F.max(F.col("landed") - F.col("stamp")).alias("longest_delay_seconds"),
         )
     )
-    landings = deliveries.select("producer", "landed").distinct()
+    landings = deliveries.groupBy("producer", "landed").count()
+    gap = F.coalesce(F.col("landed") - F.col("previous"), F.when(F.col("count") > 1, 0))
     gaps = (
         with_running(landings, "previous", greatest_before("landed"), ["landed"], ["producer"])
         .groupBy("producer")
-        .agg(F.max(F.col("landed") - F.col("previous")).alias("longest_gap_seconds"))
+        .agg(F.max(gap).alias("longest_gap_seconds"))
     )
     return volume.join(gaps, "producer").select(
         "producer", "files", "name_clashes", "posts", "longest_gap_seconds", "longest_delay_seconds"

@@ -13,6 +13,7 @@ from fantally.streaming.ranking import DeduplicatedCounts, LiveRanking
 from fantally.streaming.records import FeedArchive, MentionRecords, ToneScoring
 from fantally.streaming.replay import (
     by_hash,
+    replay_feed,
     replay_feed_files,
     replay_in_landing_order,
     replay_rows,
@@ -42,7 +43,7 @@ def live_mention_ranking_job(
 ) -> DataFrame:
     """The cumulative ranking by team and country, kept while the raw CSV files land."""
     job = LiveRanking(_teams(spark, data_dir), output_path(spark, output_dir, "live_ranking"))
-    with replay_feed_files(read_table(spark, data_dir, "feed_lines")) as replay:
+    with replay_feed(read_table(spark, data_dir, "feed_lines")) as replay:
         return replay.run(job)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fantally.functions.csv_fields import field_value, has_odd_quotes, raw_fields, whole_number
+from fantally.functions.text import on_one_line
 from fantally.sources import storage
 
 # The header of a feed file, and the columns that its fields become, by position.
@@ -98,8 +99,14 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, folder: str, partition_by: list[str]) -> None:
-    """Write each ``line`` as it is, under the feed's header."""
-    named = lines.select(*partition_by, F.col("line").alias(HEADER))
+    """Write each ``line`` under the feed's header, so that it is read back as the same record.
+
+    Spark's CSV source skips a line of nothing but tabs or other control characters. Such a line
+    gets an empty second field, which changes none of its values; every other is written as it is.
+    """
+    line = F.col("line")
+    kept = F.when(line.rlike(r"^[\x00- ]+\z"), F.concat(line, F.lit(","))).otherwise(line)
+    named = lines.select(*partition_by, kept.alias(HEADER))
     named.write.options(**_WHOLE_LINES, **_KEEP_SPACES).partitionBy(*partition_by).csv(folder)
 
 
@@ -114,8 +121,7 @@ def export_feed(posts: DataFrame, folder: str, producer: str) -> list[str]:
         raise ValueError(f"{producer!r} cannot begin a visible file name")
     spark = posts.sparkSession
     stem = f"{folder}/{producer}_{int(time.time())}.{uuid.uuid4().hex[:12]}"
-    one_line = [F.regexp_replace(name, r"[\r\n]", " ") for name in FIELDS[1:]]
-    records = posts.select("id", *one_line).toDF(*HEADER.split(","))
+    records = posts.select("id", *map(on_one_line, FIELDS[1:])).toDF(*HEADER.split(","))
     with storage.temporary_folder(spark, folder, "_writing") as hidden:
         records.write.options(**_KEEP_SPACES).csv(
             f"{hidden}/parts", header=True, escape='"', emptyValue=""

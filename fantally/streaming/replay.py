@@ -10,13 +10,14 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fantally.functions.csv_fields import is_blank
+from fantally.operators.feed import record_lines
 from fantally.sources import feed_csv, storage
 from fantally.streaming.runner import StreamJob, running, session_settings
 
 PORTIONS = 3
 _LINES_PER_FILE = 1_000_000
 _BYTES_PER_PARTITION = 32 << 20
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Replay:
@@ -55,11 +56,14 @@ def _replay_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def _sized_for(spark: SparkSession, folder: str) -> AbstractContextManager[None]:
-    """Adaptive execution does not merge a stream's partitions, so fit them to the known volume."""
-    key = "spark.sql.shuffle.partitions"
+    """Adaptive execution does not merge a stream's tasks, so fit their number to the volume."""
+    cores = spark.sparkContext.defaultParallelism
     needed = storage.size_in_bytes(spark, folder) // _BYTES_PER_PARTITION
-    partitions = min(int(spark.conf.get(key)), max(needed, spark.sparkContext.defaultParallelism))
-    return session_settings(spark, {key: str(partitions)})
+    tasks = {
+        _SHUFFLE_PARTITIONS: min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), max(needed, cores)),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+    return session_settings(spark, {key: str(value) for key, value in tasks.items()})
 
 
 def by_hash(key: str, portions: int = PORTIONS) -> Column:
@@ -90,23 +94,42 @@ def replay_in_landing_order(
     return replay_rows(landed, sum(passed, F.lit(0)))
 
 
-@contextmanager
-def replay_feed_files(lines: DataFrame, portions: int = PORTIONS) -> Iterator[Replay]:
-    """Replay ``(file_id, line_no, line)`` as CSV files, through the reader of the live feed.
+def replay_feed(lines: DataFrame, portions: int = PORTIONS) -> AbstractContextManager[Replay]:
+    """Replay ``(file_id, line_no, line)`` through the reader of the live feed.
+
+    The lines are packed into a few large CSV files, for jobs that do not ask where a post came from.
+    """
+    return _replay_csv(_records(lines, portions), [])
+
+
+def replay_feed_files(lines: DataFrame, portions: int = PORTIONS) -> AbstractContextManager[Replay]:
+    """Like ``replay_feed`` with one CSV file per ``file_id``, which each post then carries.
 
-    Each ``file_id`` becomes one file. A very long one becomes several, each under a header.
+    A very long file becomes several, each under a header, so that no task writes it alone.
     """
-    spark = lines.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    records = (
-        lines.where((F.col("line_no") != 1) & ~is_blank("line"))
-        .withColumn("portion", by_hash("file_id", portions))
+    tasks = int(lines.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
+    in_files = (
+        _records(lines, portions)
         .repartition(tasks, "file_id", F.floor(F.col("line_no") / _LINES_PER_FILE))
         .sortWithinPartitions("portion", "file_id", "line_no")
     )
-    file_id = F.regexp_extract("file_path", r"/file_id=(-?\d+)/[^/]+$", 1).cast("bigint")
+    return _replay_csv(in_files, ["file_id"])
+
+
+def _records(lines: DataFrame, portions: int) -> DataFrame:
+    return record_lines(lines).withColumn("portion", by_hash("file_id", portions))
+
+
+@contextmanager
+def _replay_csv(records: DataFrame, ids: list[str]) -> Iterator[Replay]:
+    """Replay lines as CSV files. The columns ``ids`` travel in the names of the files' folders."""
+    spark = records.sparkSession
+    from_path = [
+        F.regexp_extract("file_path", rf".*/{name}=(-?\d+)/", 1).cast("bigint").alias(name)
+        for name in ids
+    ]
     with _replay_folder(spark) as folder:
-        feed_csv.write_lines(records, f"{folder}/waiting", ["portion", "file_id"])
+        feed_csv.write_lines(records, f"{folder}/waiting", ["portion", *ids])
         posts = feed_csv.watch_feed(spark, f"{folder}/landed")
         with _sized_for(spark, folder):
-            yield Replay(folder, posts.select(file_id.alias("file_id"), *feed_csv.FIELDS))
+            yield Replay(folder, posts.select(*from_path, *feed_csv.FIELDS))
