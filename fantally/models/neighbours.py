@@ -1,21 +1,23 @@
 """Finding words and hashtags that are used alike, as candidates for the dictionary.
 
 A term is described by the terms that stand near it, weighted by positive pointwise mutual
-information (Levy and Goldberg, 2014) and hashed into a short vector. Every term is then compared
-with the *established* terms, whose number is bounded by the share of the text that each must have.
+information (Levy and Goldberg, 2014) and hashed into a short vector. Terms that are used alike
+share their most telling contexts. So each term is filed under those, the file is cut into blocks
+of a fixed size, and vectors are compared within blocks (Hernandez and Stolfo, 1995). The search is
+approximate, every term can be found, and the work grows in proportion to the vocabulary.
 """
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fantally.functions.posts import words_and_hashtags
 from fantally.operators.joins import join_lookup
+from fantally.operators.ordering import top, with_rank
 from fantally.sources.storage import checkpoint
 
 _DIMENSIONS = 256
-_SCHEMA = "term string, rank int, neighbour string, similarity double"
-_SCORES_PER_BLOCK = 1 << 22
 
 
 def similar_terms(
@@ -23,22 +25,30 @@ def similar_terms(
     count: int = 10,
     reach: int = 3,
     min_occurrences: int = 5,
-    established_one_in: int = 50_000,
+    filings: int = 8,
+    block_size: int = 2048,
 ) -> DataFrame:
-    """``(term, rank, neighbour, similarity)``: the established terms closest to each term.
+    """``(term, rank, neighbour, similarity)``: the ``count`` terms closest to each, by cosine.
 
-    Terms need ``min_occurrences``; established ones also make up one in ``established_one_in`` of
-    all occurrences. Contexts lie up to ``reach`` terms away. Repeated texts are learned from once.
+    Terms need ``min_occurrences``, and contexts lie up to ``reach`` terms away. Repeated texts are
+    learned from once. More ``filings`` per term and a larger ``block_size`` miss fewer neighbours.
     """
     texts = checkpoint(
         posts.select("text").distinct().select(words_and_hashtags("text").alias("terms"))
     )
-    counts = checkpoint(texts.select(F.explode("terms").alias("term")).groupBy("term").count())
+    counts = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
     known = counts.where(F.col("count") >= min_occurrences)
-    vectors = checkpoint(_vectors(_associations(texts, reach), known))
-    total = counts.agg(F.sum("count")).scalar()
-    established = vectors.where(F.col("count") >= total / established_one_in)
-    return _closest(vectors.select("term", "vector"), established, count)
+    associations = checkpoint(join_lookup(_associations(texts, reach), known, "term", "count"))
+
+    filed = top(associations, filings, [F.desc("weight"), "context"], ["term"]).drop("rank")
+    blocks = (
+        with_rank(filed, ["context", "weight", "term"])
+        .select("term", F.ceil(F.col("rank") / block_size).alias("block"))
+        .distinct()
+    )
+    found = _closest_in_blocks(blocks.join(_vectors(associations), "term"), count)
+    pairs = found.groupBy("term", "neighbour").agg(F.max("similarity").alias("similarity"))
+    return top(pairs, count, [F.desc("similarity"), "neighbour"], ["term"])
 
 
 def _associations(texts: DataFrame, reach: int) -> DataFrame:
@@ -68,7 +78,7 @@ def _associations(texts: DataFrame, reach: int) -> DataFrame:
     return weighted.where("weight > 0")
 
 
-def _vectors(associations: DataFrame, known: DataFrame) -> DataFrame:
+def _vectors(associations: DataFrame) -> DataFrame:
     """Hash each term's contexts into a ``vector``; random signs make collisions cancel out."""
     sign = F.when(F.hash("context") < 0, -1).otherwise(1)
     dense = F.transform(
@@ -80,35 +90,28 @@ def _vectors(associations: DataFrame, known: DataFrame) -> DataFrame:
         .agg(F.sum(sign * F.col("weight")).alias("value"))
         .groupBy("term")
         .agg(F.map_from_entries(F.collect_list(F.struct("axis", "value"))).alias("axes"))
-        .join(known, "term")
-        .select("term", "count", dense.alias("vector"))
+        .select("term", dense.alias("vector"))
     )
 
 
-def _closest(vectors: DataFrame, established: DataFrame, count: int) -> DataFrame:
-    """The exact nearest established terms by cosine, as blocks of a matrix product in each task."""
-
-    def unit_rows(frame):
-        matrix = np.array(frame["vector"].tolist(), np.float32).reshape(-1, _DIMENSIONS)
-        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-12)
-
-    table = established.select("term", "vector").toArrow().sort_by("term").to_pandas()
-    shared = vectors.sparkSession.sparkContext.broadcast((table["term"], unit_rows(table)))
-
-    def search(batches):
-        names, targets = shared.value
-        block_rows = _SCORES_PER_BLOCK // max(len(names), 1) + 1
-        for batch in batches:
-            for start in range(0, len(batch), block_rows):
-                block = batch.iloc[start : start + block_rows]
-                scores = unit_rows(block) @ targets.T
-                best = np.argsort(-scores, axis=1, kind="stable")[:, : count + 1]
-                found = block.loc[block.index.repeat(best.shape[1]), ["term"]].assign(
-                    neighbour=names.to_numpy()[best.ravel()],
-                    similarity=np.take_along_axis(scores, best, axis=1).ravel().clip(-1, 1),
-                )
-                found = found[found["term"] != found["neighbour"]].reset_index(drop=True)
-                found["rank"] = found.groupby("term").cumcount() + 1
-                yield found[found["rank"] <= count]
-
-    return vectors.mapInPandas(search, _SCHEMA)
+def _closest_in_blocks(vectors: DataFrame, count: int) -> DataFrame:
+    """The ``count`` nearest terms to each term in its ``block``, from one matrix product."""
+
+    def closest(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("term")
+        terms, matrix = block["term"].to_numpy(), np.stack(block["vector"])
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-12)
+        scores = matrix @ matrix.T
+        np.fill_diagonal(scores, -np.inf)
+        kept = min(count, len(terms) - 1)
+        best = np.argpartition(-scores, kept, axis=1)[:, :kept]
+        return pd.DataFrame(
+            {
+                "term": terms.repeat(kept),
+                "neighbour": terms[best.ravel()],
+                "similarity": np.take_along_axis(scores, best, axis=1).ravel().clip(-1, 1),
+            }
+        )
+
+    schema = "term string, neighbour string, similarity double"
+    return vectors.groupBy("block").applyInPandas(closest, schema)
