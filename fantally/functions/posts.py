@@ -6,6 +6,7 @@ before the ``#``. So ``(#Peru)`` holds the hashtag ``peru``; ``#perufans`` and `
 
 import re
 from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,10 +41,16 @@ def replace_hashtags(text: Column | str, replacement: str = " ") -> Column:
 
 
 def hashtag_pattern(tags: Iterable[str]) -> str:
-    """A regular expression for the given tags in any case; its group 1 leaves out the ``#``."""
+    """A regular expression for the given tags in any case; its group 1 leaves out the ``#``.
+
+    Tags are grouped by their initial, so a hashtag is compared with only a few of them.
+    """
     possible = sorted(tag for tag in tags if re.fullmatch("[a-z0-9_]+", tag))
-    choices = "|".join(possible) or "(?!)"
-    return rf"{_HASH}((?i:{choices}))(?!\w)"
+    choices = [
+        f"{initial}(?:{'|'.join(tag[1:] for tag in alike)})"
+        for initial, alike in groupby(possible, key=lambda tag: tag[0])
+    ]
+    return rf"{_HASH}((?i:{'|'.join(choices) or '(?!)'}))(?!\w)"
 
 
 def known_user(user_name: Column | str) -> Column:

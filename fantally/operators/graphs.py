@@ -25,48 +25,51 @@ def _both_ways(links: DataFrame, *carried: str) -> DataFrame:
 def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank over undirected links ``(a, b, weight)``, each given once.
 
-    Returns ``(node, strength, score)``. The edges are partitioned once and stay in place; an
-    iteration moves only scores. A hub's edges are split into shards that each get its score.
+    Returns ``(node, strength, score)``. The edges are numbered and partitioned once and stay in
+    place; an iteration moves only scores. A hub's edges are split into shards that each get its
+    score, which takes a second shuffle of the scores and is done only if there is a hub.
     """
-    spark = links.sparkSession
     directed = _both_ways(checkpoint(links), "weight")
     nodes = checkpoint(
         directed.groupBy("node")
         .agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
         .withColumn("shards", F.ceil(F.col("degree") / joins.ROWS_PER_TASK).cast("int"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
-    node_count = max(nodes.count(), 1)
-    sources = join_lookup(directed, nodes, "node", weight="degree").select(
-        "node",
-        F.pmod(F.hash("other"), "shards").alias("shard"),
-        "other",
-        (F.col("weight") / F.col("strength")).alias("passed_on"),
-    )
-    targets = nodes.select(F.col("node").alias("other"), "degree", "shards")
-    edges = (
-        join_lookup(sources, targets, "other", weight="degree")
-        .drop("degree")
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "node", "shard")
-        .persist()
-    )
+    node_count, hubs = nodes.agg(F.count("*"), F.count_if(F.col("shards") > 1)).first()
+    even_share = 1 / max(node_count, 1)
+    keys = ["number", "shard"] if hubs else ["number"]
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = _numbered_edges(directed, nodes).repartition(partitions, *keys).persist()
 
     shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    received = F.sum(F.col("score") * F.col("passed_on"))
-    score = ((1 - damping) / node_count + damping * received).alias("score")
-    scores = nodes.withColumn("score", F.lit(1 / node_count))
+    score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("passed_on"))
+    scores = nodes.withColumn("score", F.lit(even_share))
     try:
         for remaining in reversed(range(iterations)):
-            offered = scores.select("node", shard, "score").hint("shuffle_hash")
+            offered = scores.select("number", shard, "score").hint("shuffle_hash")
             scores = (
-                edges.join(offered, ["node", "shard"])
-                .groupBy(F.col("other").alias("node"), "shards")
-                .agg(score)
+                edges.join(offered, keys)
+                .groupBy(F.col("target").alias("number"))
+                .agg(F.max("shards").alias("shards"), score.alias("score"))
             )
             if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = checkpoint(scores)
     finally:
         edges.unpersist()
-    return nodes.select("node", "strength").join(scores.select("node", "score"), "node")
+    return nodes.join(scores.select("number", "score"), "number").select("node", "strength", "score")
+
+
+def _numbered_edges(directed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each edge from node ``number`` to ``target``, with the share of the score it passes on."""
+    leaving = join_lookup(directed, nodes, "node", weight="degree").select(
+        "number",
+        F.pmod(F.hash("other"), "shards").alias("shard"),
+        (F.col("weight") / F.col("strength")).alias("passed_on"),
+        "other",
+    )
+    targets = nodes.withColumnsRenamed({"node": "other", "number": "target"}).drop("strength")
+    return join_lookup(leaving, targets, "other", weight="degree").drop("other", "degree")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -25,27 +25,40 @@ def find_terms(posts: DataFrame, terms: DataFrame, not_after: str = r"\w") -> Da
 
     No ASCII word character may follow the term, and none of the class ``not_after`` may precede it.
     """
-    folded = F.col("_term")
-    # A folded term has no capital E, so it cannot end the quoting early.
-    pattern = F.concat(F.lit(rf"(?<!{not_after})\Q"), folded, F.lit(r"\E(?!\w)"))
+    return (
+        posts.withColumn("_text", ascii_lower("text"))
+        .withColumn("_unit", F.explode(_units("_text")))
+        .join(broadcast_if_small(checkpoint(_anchored(terms))), "_unit")
+        .where(_holds(F.col("_text"), F.col("_term"), not_after))
+        .select(*posts.columns, "term_id")
+    )
+
+
+def _anchored(terms: DataFrame) -> DataFrame:
+    """Each term in lower case, with the one of its units that the fewest other terms have."""
     units = (
         terms.where(F.col("term") != "")
-        .withColumn("_term", ascii_lower("term"))
-        .select("term_id", pattern.alias("_pattern"), F.explode(_units(folded)).alias("_unit"))
+        .select("term_id", ascii_lower("term").alias("_term"))
+        .withColumn("_unit", F.explode(_units("_term")))
     )
     rarest_first = F.struct(F.col("_unit") == " ", "count", -F.length("_unit"), "_unit")
-    anchored = checkpoint(
+    return (
         units.join(units.groupBy("_unit").count(), "_unit")
-        .groupBy("term_id", "_pattern")
+        .groupBy("term_id", "_term")
         .agg(F.min_by("_unit", rarest_first).alias("_unit"))
     )
-    return (
-        posts.withColumn("_text", ascii_lower("text"))
-        .withColumn("_unit", F.explode(_units("_text")))
-        .join(broadcast_if_small(anchored), "_unit")
-        .where(F.rlike("_text", "_pattern"))
-        .select(*posts.columns, "term_id")
-    )
+
+
+def _padded(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))
+
+
+def _holds(text: Column, term: Column, not_after: str) -> Column:
+    """Whether a text holds a term on its own. Two cheap searches spare most rows the pattern."""
+    # A folded term has no capital E, so it cannot end the quoting early.
+    pattern = F.concat(F.lit(rf"(?<!{not_after})\Q"), term, F.lit(r"\E(?!\w)"))
+    between_spaces = _padded(text).contains(_padded(term))
+    return text.contains(term) & (between_spaces | F.rlike(text, pattern))
 
 
 def count_watch_terms(posts: DataFrame, terms: DataFrame, teams: DataFrame) -> DataFrame:

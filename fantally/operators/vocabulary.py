@@ -1,6 +1,8 @@
 """Statistics over the vocabulary of a text collection: weights, pairs, an index and growth."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fantally.functions import text as T
@@ -11,23 +13,49 @@ from fantally.operators.ordering import running_sum, with_running
 from fantally.operators.words import split_lines
 from fantally.sources.storage import checkpoint
 
+INDEX_BUCKETS = 64
+
+
+def _per_essay_and_word(
+    essays: DataFrame, uses: Column, word_of: Callable[[Column], Column]
+) -> DataFrame:
+    """Group the array ``uses`` of each essay by word: ``(essay_id, length, word, uses)``.
+
+    An essay is one row, so sorting its array and cutting it where the word changes does the work
+    of ``groupBy("essay_id", "word")`` without a shuffle. ``length`` is the size of the whole array.
+    """
+
+    def word_changes(place: Column) -> Column:
+        return ~word_of(F.get("all", place)).eqNullSafe(word_of(F.get("all", place - 1)))
+
+    def between(cuts: Column) -> Column:
+        return F.slice("all", cuts["first"] + 1, cuts["second"] - cuts["first"])
+
+    return (
+        essays.select("essay_id", F.sort_array(uses).alias("all"))
+        .withColumn("length", F.size("all"))
+        .withColumn("cuts", F.filter(F.sequence(F.lit(0), "length"), word_changes))
+        .withColumn("uses", F.explode(F.transform(T.adjacent_pairs("cuts"), between)))
+        .select("essay_id", "length", word_of(F.get("uses", 0)).alias("word"), "uses")
+    )
+
+
+def _occurrences() -> Column:
+    return F.size("uses").cast("bigint").alias("occurrences")
+
 
 def tfidf(essays: DataFrame) -> DataFrame:
     """Weigh each word of each essay: its share of the essay times the log of its rarity."""
-    words = essays.select("essay_id", T.words("body").alias("words"))
-    postings = checkpoint(
-        words.withColumn("length", F.size("words"))
-        .select("essay_id", "length", F.posexplode_outer("words").alias("position", "word"))
-        .where(F.col("word").isNotNull())
-        .groupBy("essay_id", "length", "word")
-        .agg(F.count("*").alias("occurrences"), (F.min("position") == 0).alias("opens_essay"))
-    )
+    different = F.posexplode(F.array_distinct(T.words("body"))).alias("position", "word")
     spread = checkpoint(
-        postings.groupBy("word").agg(
-            F.count("*").alias("essays"), F.count_if("opens_essay").alias("opened")
-        )
+        essays.select(different)
+        .groupBy("word")
+        .agg(F.count("*").alias("essays"), F.count_if(F.col("position") == 0).alias("opened"))
     )
     essays_with_words = spread.agg(F.sum("opened")).scalar()
+    postings = _per_essay_and_word(essays, T.words("body"), lambda word: word).select(
+        "essay_id", "length", "word", _occurrences()
+    )
     weight = F.col("occurrences") / F.col("length") * F.log(essays_with_words / F.col("essays"))
     return join_lookup(postings, spread.drop("opened"), "word", weight="essays").select(
         "essay_id", "word", "occurrences", "essays", weight.alias("weight")
@@ -68,23 +96,36 @@ def word_centrality(texts: DataFrame, column: str, iterations: int = 20) -> Data
 
 
 def line_index(essays: DataFrame) -> DataFrame:
-    """For each word and essay, the lines on which the word stands.
+    """For each word and essay, the lines on which the word stands, laid out for ``look_up``.
 
-    The rows come sorted by word, so that in a written table a filter on ``word`` skips all but a
-    few row groups. Sorting by essay as well splits the rows of a common word over many files.
+    Write it divided by ``bucket``, a hash of the word. A lookup then opens one folder and, as each
+    file is sorted by word, reads few of its pages. A bucket is split over as many tasks as it needs.
     """
+
+    def uses_on(line: Column, place: Column) -> Column:
+        line_no = (place + 1).cast("bigint").alias("line_no")
+        return F.transform(T.words(line), lambda word: F.struct(word.alias("word"), line_no))
+
+    uses = F.flatten(F.transform(T.lines("body"), uses_on))
+    line_numbers = F.array_distinct("uses.line_no").alias("line_numbers")
     return (
-        split_lines(essays, "body")
-        .select(F.explode(T.words("line")).alias("word"), "essay_id", "line_no")
-        .groupBy("word", "essay_id")
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.sort_array(F.collect_set("line_no")).alias("line_numbers"),
-        )
-        .orderBy("word", "essay_id")
+        _per_essay_and_word(essays, uses, lambda use: use["word"])
+        .select("word", "essay_id", _occurrences(), line_numbers, _bucket("word").alias("bucket"))
+        .hint("rebalance", "bucket")
+        .sortWithinPartitions("bucket", "word")
     )
 
 
+def look_up(index: DataFrame, word: str) -> DataFrame:
+    """The essays and lines on which a word stands, from a stored ``line_index``."""
+    wanted = F.lit(word.lower())
+    return index.where(F.col("bucket") == _bucket(wanted)).where(F.col("word") == wanted)
+
+
+def _bucket(word: Column | str) -> Column:
+    return F.pmod(F.hash(word), F.lit(INDEX_BUCKETS))
+
+
 def frequency_spectrum(counts: DataFrame) -> DataFrame:
     """How many words have each frequency, and how much text those at least as frequent cover.
 

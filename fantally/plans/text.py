@@ -73,9 +73,10 @@ def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_line_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish, sorted for lookup by word, the essays and lines on which each word stands."""
+    """Publish, for lookup by word, the essays and lines on which each word stands."""
     index = vocabulary.line_index(_essays(spark, data_dir))
-    return publish(index, output_path(spark, output_dir, "word_line_index"))
+    path = output_path(spark, output_dir, "word_line_index")
+    return publish(index, path, partition_by=["bucket"]).drop("bucket")
 
 
 def word_frequency_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:

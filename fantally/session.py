@@ -1,19 +1,23 @@
-"""The Spark session of the command-line jobs. The library itself works with any session."""
+"""Session defaults. The library works with any session and never overrides a chosen setting."""
 
 from pyspark.sql import SparkSession
 
-# Settings that only make jobs faster; no result depends on them.
-TUNING = {
-    # ICU's case tables take seconds to load on each executor, and only ASCII case matters here.
-    "spark.sql.icu.caseMappings.enabled": "false",
-    # Searching text costs far more than opening a file, so small inputs are worth splitting.
-    "spark.sql.files.openCostInBytes": "512k",
-}
+SMALLEST_SPLIT_BYTES = 256 << 10
+
+# Languages in which the JVM's own rules do not lower "I" to a plain "i".
+_SPECIAL_CASING = ("az", "lt", "tr")
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply each setting of ``TUNING`` that the session has not been given a value for."""
-    for key, value in TUNING.items():
+    """Fill in two settings that make jobs faster and change no result, unless they are set."""
+    language = spark._jvm.java.util.Locale.getDefault().getLanguage()
+    defaults = {
+        # ICU's case tables take seconds to load in each JVM, and only ASCII case matters here.
+        "spark.sql.icu.caseMappings.enabled": str(language in _SPECIAL_CASING).lower(),
+        # Searching text costs far more than opening a file, so small inputs are worth splitting.
+        "spark.sql.files.openCostInBytes": str(SMALLEST_SPLIT_BYTES),
+    }
+    for key, value in defaults.items():
         spark.conf.set(key, spark.conf.get(key, value))
     return spark
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fantally.session import SMALLEST_SPLIT_BYTES, tune
 from fantally.sources import storage
 
 SCHEMAS = {
@@ -21,18 +22,20 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string",
 }
 
-_SMALLEST_SPLIT_BYTES = 4 << 20
 _ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False
 ) -> DataFrame:
-    """Read one input table by its declared schema. With ``missing_ok``, an absent one is empty."""
+    """Read one input table by its declared schema. With ``missing_ok``, an absent one is empty.
+
+    Every plan starts here, so this is also where the session gets the defaults of ``tune``.
+    """
     path = f"{data_dir}/{name}.parquet"
     if missing_ok and not storage.exists(spark, path):
         return empty_table(spark, SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return tune(spark).read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -52,7 +55,7 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     size = storage.size_in_bytes(spark, f"{data_dir}/{name}.parquet")
     if size >= enough_tasks * _ROW_GROUP_BYTES:
         return table
-    if size >= enough_tasks * _SMALLEST_SPLIT_BYTES and _tasks_with_rows(table) > enough_tasks:
+    if size >= enough_tasks * SMALLEST_SPLIT_BYTES and _tasks_with_rows(table) >= enough_tasks:
         return table
     return table.repartition(cores, table.columns[0])
 
