@@ -3,7 +3,15 @@
 import argparse
 from collections.abc import Sequence
 
-from fantally.jobs import generate_feed, ingest_feed, live_ranking, run_plan, watch, word_count
+from fantally.jobs import (
+    generate_feed,
+    import_tables,
+    ingest_feed,
+    live_ranking,
+    run_plan,
+    watch,
+    word_count,
+)
 from fantally.session import job_session
 
 COMMANDS = {
@@ -12,6 +20,7 @@ COMMANDS = {
     "generate-feed": generate_feed,
     "ingest-feed": ingest_feed,
     "watch": watch,
+    "import-tables": import_tables,
     "run": run_plan,
 }
 

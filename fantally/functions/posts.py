@@ -30,6 +30,11 @@ def hashtags(text: Column | str) -> Column:
     return F.array_distinct(written_hashtags(fold_case(text)))
 
 
+def glued_tags(text: Column | str) -> Column:
+    """Like ``hashtags``, for what would be a hashtag if it did not touch the word before it."""
+    return F.array_distinct(find_all(fold_case(text), r"#(?<=\w#)(\w+)", 1))
+
+
 def words_and_hashtags(text: Column | str) -> Column:
     """The words and hashtags of a text in order and in lower case; hashtags keep their ``#``."""
     return find_all(fold_case(text), f"{_HASHTAG}|{WORD}")

@@ -25,15 +25,15 @@ def add_arguments(parser: ArgumentParser) -> None:
 
 
 def run(spark: SparkSession, arguments: Namespace) -> None:
-    files = max(1, math.ceil(arguments.rows / _MOST_POSTS_PER_FILE))
-    slots = spark.range(1, arguments.rows + 1, numPartitions=files).withColumns(
-        {"file_id": F.lit(0), "landed_at": F.current_timestamp()}
-    )
+    file_count = max(1, math.ceil(arguments.rows / _MOST_POSTS_PER_FILE))
+    files = spark.range(0, file_count, numPartitions=file_count).toDF("file_id")
+    still_to_write = arguments.rows - F.col("file_id") * _MOST_POSTS_PER_FILE
     posts = synthetic.invent_posts(
-        slots,
+        files.withColumn("landed_at", F.current_timestamp()),
         tournament.teams(spark, arguments.teams),
         tournament.templates(spark, arguments.templates),
         random.getrandbits(63) if arguments.seed is None else arguments.seed,
+        F.least(still_to_write, F.lit(_MOST_POSTS_PER_FILE)),
     )
     paths = export_feed(posts, arguments.outdir, arguments.producer)
     print(f"Wrote {arguments.rows} posts to:", *paths, sep="\n")

@@ -1,4 +1,4 @@
-"""Run one of the stream jobs on the CSV files that land in a folder."""
+"""Run one of the stream jobs on the feed files, or for 'words' the text files, of a folder."""
 
 import hashlib
 import signal
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fantally.jobs.console import non_negative
 from fantally.sources import storage, tournament
 from fantally.sources.feed_csv import watch_feed
+from fantally.sources.text_files import watch_essays
 from fantally.streaming.file_order import LeaderChanges, MentionLedger, WatermarkedCounts
-from fantally.streaming.frequencies import FrequentHashtags
+from fantally.streaming.frequencies import FrequentHashtags, WordFrequency
 from fantally.streaming.ranking import DeduplicatedCounts
 from fantally.streaming.records import FeedArchive, MentionRecords, ToneScoring
 from fantally.streaming.runner import StreamJob, run_live
@@ -28,12 +29,13 @@ _JOBS_ON_TEAMS = {
     "sessions": UserSessions,
     "watermarked": WatermarkedCounts,
 }
-_JOBS_ON_ALL_POSTS = {
+_JOBS_WITHOUT_TEAMS = {
     "archive": FeedArchive,
     "frequent-hashtags": FrequentHashtags,
     "trending": TrendingHashtags,
+    "words": WordFrequency,
 }
-JOB_NAMES = sorted([*_JOBS_ON_TEAMS, *_JOBS_ON_ALL_POSTS, "tones"])
+JOB_NAMES = sorted([*_JOBS_ON_TEAMS, *_JOBS_WITHOUT_TEAMS, "tones"])
 
 
 def add_stream_arguments(parser: ArgumentParser) -> None:
@@ -58,8 +60,8 @@ def run(spark: SparkSession, arguments: Namespace) -> None:
     def make_job(teams: DataFrame, path: str) -> StreamJob:
         if arguments.job in _JOBS_ON_TEAMS:
             return _JOBS_ON_TEAMS[arguments.job](teams, path)
-        if arguments.job in _JOBS_ON_ALL_POSTS:
-            return _JOBS_ON_ALL_POSTS[arguments.job](spark, path)
+        if arguments.job in _JOBS_WITHOUT_TEAMS:
+            return _JOBS_WITHOUT_TEAMS[arguments.job](spark, path)
         if not arguments.model:
             raise SystemExit("the job 'tones' needs --model")
         return ToneScoring(teams, path, arguments.model)
@@ -80,11 +82,12 @@ def follow(
     ).rstrip("/")
     output_dir = arguments.output_dir or f"{checkpoint_dir}-output"
     job = make_job(tournament.teams(spark, arguments.teams), output_dir)
-    posts = watch_feed(spark, arguments.watch_dir, arguments.files_per_batch)
+    watch = watch_essays if isinstance(job, WordFrequency) else watch_feed
+    rows = watch(spark, arguments.watch_dir, arguments.files_per_batch)
     with _stop_on_signal() as stop:
         print(f"Watching {arguments.watch_dir} every {arguments.trigger_seconds} s")
         print(f"Checkpoint: {checkpoint_dir}\nOutput: {output_dir}", flush=True)
-        run_live(job, posts, checkpoint_dir, arguments.trigger_seconds, arguments.max_batches, stop)
+        run_live(job, rows, checkpoint_dir, arguments.trigger_seconds, arguments.max_batches, stop)
 
 
 @contextmanager

@@ -3,14 +3,16 @@
 *Lines* have ``(file_id, line_no, line)``; *files* have ``(file_id, file_name, landed_at)``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fantally.functions.csv_fields import has_odd_quotes, is_blank
 from fantally.functions.posts import UNKNOWN
 from fantally.functions.times import iso_utc, parse_instant, utc_day
+from fantally.operators.joins import join_lookup
 from fantally.operators.ordering import greatest_before, with_running
 from fantally.sources.feed_csv import HEADER, with_record
+from fantally.sources.storage import checkpoint
 
 POST_CONTENT = ("time_text", "user_name", "text", "country")
 
@@ -97,14 +99,44 @@ def producer_health(files: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
+def _first_arrival() -> Column:
+    """An aggregate for the ``landed_at`` and ``file_id`` of the earliest file, unlisted ones last."""
+    return F.min(F.struct(F.col("landed_at").isNull().alias("unlisted"), "landed_at", "file_id"))
+
+
+def redelivered_files(posts: DataFrame, files: DataFrame) -> DataFrame:
+    """The files that hold exactly the records of an earlier one, with that ``original_file_id``.
+
+    A file is known by the sum of its records' 64-bit hashes, which ignores their order and is
+    added up within tasks. Two such sums with different seeds make a chance match negligible.
+    """
+    record = F.to_json(F.struct("id", *POST_CONTENT))
+    sums = [F.sum(F.xxhash64(F.lit(seed), "record").cast("decimal(20)")) for seed in (1, 2)]
+    contents = checkpoint(
+        posts.withColumn("record", record)
+        .groupBy("file_id")
+        .agg(F.count("*").alias("posts"), F.concat_ws(" ", *sums).alias("content"))
+        .join(files.select("file_id", "landed_at"), "file_id", "left")
+    )
+    repeated = (
+        contents.groupBy("content")
+        .agg(_first_arrival()["file_id"].alias("original_file_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return (
+        join_lookup(contents, repeated, "content", weight="copies")
+        .where(F.col("file_id") != F.col("original_file_id"))
+        .select("file_id", "original_file_id", "posts")
+    )
+
+
 def drop_redeliveries(posts: DataFrame, files: DataFrame) -> DataFrame:
     """Each different post once, with its ``copies`` and the file and day it first arrived in."""
-    arrival = F.struct(F.col("landed_at").isNull().alias("unlisted"), "landed_at", "file_id")
     return (
         posts.join(files, "file_id", "left")
         # This aggregate sorts. A leading hash spares it comparing times that all begin alike.
         .groupBy(F.xxhash64(*POST_CONTENT), *POST_CONTENT)
-        .agg(F.min(arrival).alias("first"), F.count("*").alias("copies"))
+        .agg(_first_arrival().alias("first"), F.count("*").alias("copies"))
         .select(
             *POST_CONTENT,
             F.col("first.file_id").alias("first_file_id"),

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fantally.functions.posts import hashtags, known_user, written_hashtags
+from fantally.functions.posts import glued_tags, hashtags, known_user, written_hashtags
 from fantally.operators.graphs import connected_components, nearest_sources
-from fantally.operators.joins import join_lookup
+from fantally.operators.joins import broadcast_if_small, join_lookup
 from fantally.operators.ordering import with_rank
 from fantally.sources.storage import checkpoint
 
@@ -62,6 +62,32 @@ def alias_candidates(
     )
 
 
+def near_misses(posts: DataFrame, teams: DataFrame) -> DataFrame:
+    """``(team, kind, form, posts)`` for what only just fails to be a team's hashtag.
+
+    The ``kind`` is ``glued`` for ``go#peru`` and ``extended`` for ``#perufans``. An extended form
+    goes to the longest tag that it starts with.
+    """
+    kinds = F.create_map(F.lit("glued"), glued_tags("text"), F.lit("extended"), hashtags("text"))
+    forms = (
+        posts.select(F.explode(kinds).alias("kind", "forms"))
+        .select("kind", F.explode("forms").alias("form"))
+        .groupBy("kind", "form")
+        .agg(F.count("*").alias("posts"))
+    )
+    longest_tag = teams.agg(F.zeroifnull(F.max(F.length("tag")))).scalar()
+    starts = forms.withColumn("longest", F.least(F.length("form"), longest_tag)).withColumn(
+        "length", F.explode(F.sequence(F.lit(1), "longest"))
+    )
+    return (
+        starts.join(broadcast_if_small(teams), F.left("form", "length") == F.col("tag"))
+        .groupBy(*forms.columns)
+        .agg(F.max("length").alias("length"), F.max_by("name", "length").alias("team"))
+        .where((F.col("length") == F.length("form")) == (F.col("kind") == "glued"))
+        .select("team", *forms.columns)
+    )
+
+
 def nearest_teams(posts: DataFrame, teams: DataFrame) -> DataFrame:
     """For every hashtag, the teams that the shortest chain of shared posts leads to."""
     groups = _hashtag_groups(posts)

@@ -53,13 +53,16 @@ def with_running(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, 0 if running.include_current else -1)
     )
-    if sliced.rdd.getNumPartitions() <= 1:
+    slices = sliced.rdd.getNumPartitions()
+    if slices <= 1:
         return sliced.withColumn(name, in_slice).drop("_slice")
 
     # Only the first group of a slice can have begun earlier, so this has under one row per slice.
     carried = F.broadcast(_carried_over(sliced, running, keys))
+    # Hashing the slice numbers would give some tasks several slices and others none.
+    within = sliced.repartitionById(slices, "_slice").withColumn(name, in_slice)
     return (
-        join_null_safe(sliced.withColumn(name, in_slice), carried, ["_slice", *keys], "left")
+        join_null_safe(within, carried, ["_slice", *keys], "left")
         .withColumn(name, running.combine(F.col("_carried"), F.col(name)))
         .drop("_slice", "_carried")
     )

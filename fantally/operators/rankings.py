@@ -44,6 +44,14 @@ def merge_counts(state: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def rank_movement(merged: DataFrame) -> DataFrame:
+    """Rank merged counts before and after the merge. A key that had no mention had no rank."""
+    prior_rank = F.when(F.col("prior") > 0, F.col("rank"))
+    before = with_rank(merged, [F.desc("prior"), "team", "country"])
+    after = rank_counts(before.withColumn("prior_rank", prior_rank).drop("rank", "prior"))
+    return after.withColumn("places_gained", F.col("prior_rank") - F.col("rank"))
+
+
 def mentions_of_every_team(posts: DataFrame, teams: DataFrame) -> DataFrame:
     """One row per post and different team that it tags. Works on a stream as well.
 

@@ -42,6 +42,11 @@ def feed_producer_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.producer_health(*read_tables(spark, data_dir, "feed_files", "posts"))
 
 
+def feed_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole files that were delivered again, and so count twice in the live ranking."""
+    return feed.redelivered_files(*read_tables(spark, data_dir, "posts", "feed_files"))
+
+
 def feed_redelivery_compaction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -59,6 +64,6 @@ def feed_synthetic(
 ) -> DataFrame:
     """Invented posts for every listed delivery: a load-test feed with the real one's rhythm."""
     files, teams, templates = read_tables(spark, data_dir, "feed_files", "teams", "post_templates")
-    ids = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(posts_per_file)))
-    slots = files.select("file_id", ids.alias("id"), "landed_at")
-    return synthetic.invent_posts(slots, teams, templates, seed)
+    # The listing is tiny beside the feed that it grows into, so it is dealt out first.
+    files = files.repartition(spark.sparkContext.defaultParallelism, "file_id")
+    return synthetic.invent_posts(files, teams, templates, seed, posts_per_file)

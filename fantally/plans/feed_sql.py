@@ -61,6 +61,16 @@ SELECT producer, count(*) AS files, count(*) - count(DISTINCT file_name) AS name
        max(landed - stamp) AS longest_delay_seconds
 FROM spaced GROUP BY producer"""
 
+FEED_REDELIVERED_FILES = """
+WITH content AS (
+    SELECT file_id, list_sort(list((id, time_text, user_name, text, country))) AS records
+    FROM posts GROUP BY file_id)
+SELECT file_id,
+       first(file_id) OVER (PARTITION BY records ORDER BY landed_at NULLS LAST, file_id)
+       AS original_file_id,
+       len(records) AS posts
+FROM content LEFT JOIN feed_files USING (file_id) QUALIFY file_id <> original_file_id"""
+
 FEED_REDELIVERY_COMPACTION = f"""
 SELECT time_text, user_name, text, country,
        first(file_id ORDER BY landed_at NULLS LAST, file_id) AS first_file_id,

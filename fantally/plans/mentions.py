@@ -50,6 +50,12 @@ def mention_state_merge(
     return saved.add(_counts(spark, data_dir), batch, opening)
 
 
+def mention_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places that each team and country gains or loses when the posts join the saved counts."""
+    saved = read_table(spark, data_dir, "mention_state", missing_ok=True)
+    return rankings.rank_movement(rankings.merge_counts(saved, _counts(spark, data_dir)))
+
+
 def mention_all_tags_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking by team and country when a post counts for every team that it tags."""
     return rankings.rank_counts(rankings.count_every_tag(*_posts_and_teams(spark, data_dir)))
@@ -162,6 +168,11 @@ def hashtag_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashtags.alias_candidates(team_mentions(posts, teams), teams)
 
 
+def hashtag_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What matching whole hashtags passes over: team tags glued to a word or carried further."""
+    return hashtags.near_misses(*_posts_and_teams(spark, data_dir))
+
+
 def hashtag_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtags grouped into conversations, which sets off-topic circles apart."""
     return hashtags.conversations(read_table(spark, data_dir, "posts"))

@@ -47,6 +47,14 @@ SELECT coalesce(s.team, f.team) AS team, coalesce(s.country, f.country) AS count
        coalesce(s.n, 0) AS prior, coalesce(f.n, 0) AS delta, prior + delta AS mentions
 FROM saved s FULL JOIN fresh f ON s.team = f.team AND s.country = f.country"""
 
+MENTION_RANK_MOVEMENT = f"""
+SELECT row_number() OVER (ORDER BY mentions DESC, team NULLS FIRST, country) AS rank,
+       team, country, delta, mentions,
+       if(prior > 0, row_number() OVER (ORDER BY prior DESC, team NULLS FIRST, country), NULL)
+       AS prior_rank,
+       prior_rank - rank AS places_gained
+FROM ({MENTION_STATE_MERGE})"""
+
 MENTION_ALL_TAGS_RANKING = f"""
 WITH {POSTS}
 SELECT row_number() OVER (ORDER BY count(DISTINCT post_no) DESC, team, country) AS rank,
@@ -236,6 +244,18 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, hashtag) AS rank, hashtag, spe
 FROM holds JOIN post USING (post_no) JOIN usual USING (hashtag) LEFT JOIN teams ON hashtag = tag
 GROUP BY hashtag, spelling, name"""
 
+HASHTAG_NEAR_MISSES = rf"""
+WITH {POSTS},
+glued AS (
+    SELECT DISTINCT post_no, lower(unnest(regexp_extract_all(text, '\b#(\w+)', 1))) AS form
+    FROM post)
+SELECT name AS team, 'glued' AS kind, form, count(*) AS posts
+FROM glued JOIN teams ON form = tag GROUP BY name, form
+UNION ALL
+SELECT arg_max(name, length(tag)), 'extended', hashtag, count(DISTINCT post_no)
+FROM holds JOIN teams ON starts_with(hashtag, tag)
+WHERE hashtag NOT IN (SELECT tag FROM teams) GROUP BY hashtag"""
+
 HASHTAG_ALIAS_CANDIDATES = f"""
 WITH {POSTS},
 counted AS (

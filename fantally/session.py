@@ -1,5 +1,8 @@
 """Session defaults. The library works with any session and never overrides a chosen setting."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SMALLEST_SPLIT_BYTES = 256 << 10
@@ -22,6 +25,22 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a while. A query that starts meanwhile keeps its own copy of them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def job_session(name: str) -> SparkSession:
     """The active session, or a new one whose master and resources come from ``spark-submit``."""
     if active := SparkSession.getActiveSession():

@@ -19,6 +19,7 @@ FIELDS = ("id", "time_text", "user_name", "text", "country")
 # No line holds a line end. With these options the CSV source only drops the header and blank lines.
 _WHOLE_LINES = {"header": True, "sep": "\n", "quote": "\r", "escape": "\r"}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_RUN_AND_PART = r"\.[0-9a-f]{12}-\d+(?=\.csv\z)"
 
 
 def with_record(lines: DataFrame, id_type: str = "int") -> DataFrame:
@@ -73,6 +74,16 @@ def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = N
     return _read_posts(reader, folder, "int")
 
 
+def list_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_id, file_name, landed_at)`` of the non-empty files at ``path``, none of them read.
+
+    A file from ``export_feed`` is listed without its run and part, like any other stamped file.
+    """
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    stamped = F.regexp_replace("source_file", _RUN_AND_PART, "")
+    return files.select(*_file_columns()).select("file_id", stamped.alias("file_name"), "landed_at")
+
+
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every physical ``line`` of the files at ``path``, with its file and ``line_no``.
 

@@ -23,24 +23,34 @@ _USER_STEMS = (
 )
 
 
-def invent_posts(slots: DataFrame, teams: DataFrame, templates: DataFrame, seed: int) -> DataFrame:
-    """One post for each of ``slots`` ``(file_id, id, landed_at)``, dated in the hour before.
+def invent_posts(
+    files: DataFrame,
+    teams: DataFrame,
+    templates: DataFrame,
+    seed: int,
+    posts_per_file: Column | int = POSTS_PER_FILE,
+) -> DataFrame:
+    """Fill each of ``files`` ``(file_id, landed_at)`` with posts from the hour before it lands.
 
-    The team is drawn uniformly, the tone by ``TONE_SHARES`` and the wording uniformly from that
-    tone's ``templates``. A post depends only on the seed and its slot, not on the partitioning.
+    Ids run from 1 in each file. The team is drawn uniformly, the tone by ``TONE_SHARES`` and the
+    wording uniformly from that tone's ``templates``. A post depends only on the seed, its file and
+    its id, not on the partitioning.
     """
 
     def draw(purpose: str) -> Column:
         return unit_draw(F.lit(seed), "file_id", "id", F.lit(purpose))
 
-    team_choices = constant(
-        _choices(teams, "tag"), "array<struct<tag: string, name: string, code: string>>"
-    )
+    entries, wordings = _choices(teams, "tag"), _wordings_by_tone(templates)
+    if not (entries and wordings) and not files.isEmpty():
+        raise ValueError(f"posts need a team and a template with one of {list(TONE_SHARES)}")
+    team_choices = constant(entries, "array<struct<tag: string, name: string, code: string>>")
     age = integer_between(0, HOUR // MILLISECOND, draw("age"))
-    drawn = slots.withColumns(
+    last_id = F.lit(posts_per_file).cast("bigint")
+    ids = F.when(last_id > 0, F.sequence(F.lit(1), last_id))
+    drawn = files.withColumn("id", F.explode(ids)).withColumns(
         {
             "team": pick(team_choices, draw("team")),
-            "wording": pick(_wordings_of_tone(templates, draw("tone")), draw("wording")),
+            "wording": pick(_wordings_of_tone(wordings, draw("tone")), draw("wording")),
             "posted_at": F.timestamp_millis(F.unix_millis("landed_at") - age),
         }
     )
@@ -58,18 +68,20 @@ def invent_posts(slots: DataFrame, teams: DataFrame, templates: DataFrame, seed:
 
 def _choices(table: DataFrame, key: str) -> list[dict]:
     rows = table.take(MOST_CHOICES + 1)
-    if not 0 < len(rows) <= MOST_CHOICES:
-        raise ValueError(f"there must be 1 to {MOST_CHOICES} values of {key} to draw from")
+    if len(rows) > MOST_CHOICES:
+        raise ValueError(f"there can be at most {MOST_CHOICES} values of {key} to draw from")
     return [row.asDict() for row in sorted(rows, key=lambda row: row[key])]
 
 
-def _wordings_of_tone(templates: DataFrame, draw: Column) -> Column:
+def _wordings_by_tone(templates: DataFrame) -> dict[str, list[str]]:
+    wordings = {}
+    for row in _choices(templates.where(F.col("tone").isin(*TONE_SHARES)), "template_id"):
+        wordings.setdefault(row["tone"], []).append(row["wording"])
+    return wordings
+
+
+def _wordings_of_tone(wordings: dict[str, list[str]], draw: Column) -> Column:
     """The wordings of a tone drawn by its share, among the tones that have any."""
-    rows = _choices(templates, "template_id")
-    wordings = {tone: [row["wording"] for row in rows if row["tone"] == tone] for tone in TONE_SHARES}
-    tones = [tone for tone in TONE_SHARES if wordings[tone]]
-    if not tones:
-        raise ValueError(f"no template has one of the tones {', '.join(TONE_SHARES)}")
-    *bounds, total = accumulate(TONE_SHARES[tone] for tone in tones)
-    position = sum(((draw * total >= bound).cast("int") for bound in bounds), F.lit(0))
-    return F.get(constant([wordings[tone] for tone in tones], "array<array<string>>"), position)
+    shares = [TONE_SHARES[tone] for tone in wordings]
+    passed = [(draw * sum(shares) >= bound).cast("int") for bound in accumulate(shares[:-1])]
+    return F.get(constant(list(wordings.values()), "array<array<string>>"), sum(passed, F.lit(0)))

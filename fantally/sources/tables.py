@@ -25,6 +25,10 @@ SCHEMAS = {
 _ROW_GROUP_BYTES = 128 << 20
 
 
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False
 ) -> DataFrame:
@@ -32,7 +36,7 @@ def read_table(
 
     Every plan starts here, so this is also where the session gets the defaults of ``tune``.
     """
-    path = f"{data_dir}/{name}.parquet"
+    path = _path(data_dir, name)
     if missing_ok and not storage.exists(spark, path):
         return empty_table(spark, SCHEMAS[name])
     return tune(spark).read.schema(SCHEMAS[name]).parquet(path)
@@ -52,7 +56,7 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     enough_tasks = cores // 2
-    size = storage.size_in_bytes(spark, f"{data_dir}/{name}.parquet")
+    size = storage.size_in_bytes(spark, _path(data_dir, name))
     if size >= enough_tasks * _ROW_GROUP_BYTES:
         return table
     if size >= enough_tasks * SMALLEST_SPLIT_BYTES and _tasks_with_rows(table) >= enough_tasks:
@@ -64,6 +68,13 @@ def _tasks_with_rows(table: DataFrame) -> int:
     return table.select(F.spark_partition_id()).distinct().count()
 
 
+def create_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Write the declared columns of a new input table and return it. An existing one is an error."""
+    columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])]
+    rows.select(*columns).write.parquet(_path(data_dir, name))
+    return read_table(rows.sparkSession, data_dir, name)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema)

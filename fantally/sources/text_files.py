@@ -1,8 +1,32 @@
-"""Plain text files as a source."""
+"""Plain UTF-8 text files as a source. A path is a file, a folder with all below it, or a glob."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One ``line`` per line of the UTF-8 files at ``path``: a file, a folder or a glob."""
+    """One ``line`` per line of the files. A large file is read by many tasks."""
     return spark.read.text(path, recursiveFileLookup=True).toDF("line")
+
+
+def read_essays(spark: SparkSession, path: str) -> DataFrame:
+    """One row of the ``essays`` table per non-empty file, identified by a hash of its path."""
+    return _read_whole(spark.read, path)
+
+
+def watch_essays(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Like ``read_essays``, as a stream that reads each new file under ``folder`` once."""
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _read_whole(reader, folder)
+
+
+def _read_whole(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    return reader.text(path, wholetext=True, recursiveFileLookup=True).select(
+        F.xxhash64("_metadata.file_path").alias("essay_id"),
+        F.regexp_extract("_metadata.file_path", "(.*)/", 1).alias("folder"),
+        F.col("_metadata.file_modification_time").alias("saved_at"),
+        F.col("value").alias("body"),
+    )

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fantally.operators.feed import record_lines
+from fantally.session import session_settings
 from fantally.sources import feed_csv, storage
-from fantally.streaming.runner import StreamJob, running, session_settings
+from fantally.streaming.runner import StreamJob, running
 
 PORTIONS = 3
 _LINES_PER_FILE = 1_000_000
