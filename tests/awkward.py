@@ -120,10 +120,12 @@ def tables() -> dict[str, list[tuple]]:
 def _files(chance: random.Random) -> list[tuple]:
     """Landings that tie, skip a day and are out of the order of their ids."""
     hours = [0, 0, 1, 2, 2, 3, 5, 26, 27, 75]
-    return [
+    files = [
         (file_id, chance.choice(FILE_NAMES), START + timedelta(hours=chance.choice(hours)))
         for file_id in range(-1, 24)
     ]
+    same_second = START + timedelta(hours=5, milliseconds=300)
+    return [*files, (30, "twin_1.csv", same_second), (31, "twin_2.csv", same_second)]
 
 
 def _posts(chance: random.Random) -> list[tuple]:
@@ -147,7 +149,11 @@ def _posts(chance: random.Random) -> list[tuple]:
     posts += [post(on_the_grid(400), chant()) for _ in range(200)]
     posts += [post(on_the_grid(120), chant(), "ticker") for _ in range(130)]
     copies = posts[-40:] + [(chance.randrange(18), *row[1:]) for row in posts[-160:-100]]
-    return posts + copies + [(3, None, None, None, None, None)] * 2
+    posts += copies + [(3, None, None, None, None, None)] * 2
+    one_file = [row[1:] for row in posts if row[0] == 3]
+    redelivered = [(30, *record) for record in reversed(one_file)]
+    redelivered += [(UNLISTED_FILE + 1, *record) for record in one_file]
+    return posts + redelivered + [(31, *record) for record in one_file[:-1]]
 
 
 def _feed_lines(posts: list[tuple]) -> list[tuple]:

@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from fantally.session import tune
+from fantally.operators import joins
+from fantally.session import session_settings, tune
 from tests import awkward
 from tests.support import write_tables
 
@@ -29,6 +30,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make a few rows take the paths of a large table: many slices, salts and no broadcasts."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 4)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest set of sample tables."""
