@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fantally.functions.csv_fields import has_odd_quotes, is_blank
 from fantally.functions.posts import UNKNOWN
 from fantally.functions.times import iso_utc, parse_instant, utc_day
-from fantally.operators.joins import join_lookup
+from fantally.operators.joins import join_lookup, join_stored
 from fantally.operators.ordering import greatest_before, with_running
 from fantally.sources.feed_csv import HEADER, with_record
 from fantally.sources.storage import checkpoint
@@ -37,6 +37,12 @@ def quarantined(records: DataFrame) -> DataFrame:
     return records.where(F.col("problem").isNotNull()).drop("id", *POST_CONTENT)
 
 
+def with_landing(posts: DataFrame, files: DataFrame, keep_unlisted: bool = False) -> DataFrame:
+    """Add the ``landed_at`` of each post's file. Posts of unlisted files go, or get a null."""
+    how = "left" if keep_unlisted else "inner"
+    return join_stored(posts, files.select("file_id", "landed_at"), "file_id", how=how)
+
+
 def normalize_times(posts: DataFrame) -> DataFrame:
     """Add ``posted_at``, ``epoch_ms`` and ``iso_utc``, all null for an unreadable ``time_text``."""
     return posts.withColumn("posted_at", parse_instant("time_text")).withColumns(
@@ -133,7 +139,7 @@ def redelivered_files(posts: DataFrame, files: DataFrame) -> DataFrame:
 def drop_redeliveries(posts: DataFrame, files: DataFrame) -> DataFrame:
     """Each different post once, with its ``copies`` and the file and day it first arrived in."""
     return (
-        posts.join(files, "file_id", "left")
+        with_landing(posts, files, keep_unlisted=True)
         # This aggregate sorts. A leading hash spares it comparing times that all begin alike.
         .groupBy(F.xxhash64(*POST_CONTENT), *POST_CONTENT)
         .agg(_first_arrival().alias("first"), F.count("*").alias("copies"))

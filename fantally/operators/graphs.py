@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fantally.operators import joins
-from fantally.operators.joins import join_lookup
+from fantally.operators.joins import join_lookup, join_stored
+from fantally.session import SHUFFLE_PARTITIONS
 from fantally.sources.storage import checkpoint, save_step, shared_folder, temporary_folder
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -39,7 +40,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     node_count, hubs = nodes.agg(F.count("*"), F.count_if(F.col("shards") > 1)).first()
     even_share = 1 / max(node_count, 1)
     keys = ["number", "shard"] if hubs else ["number"]
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(links.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     edges = _numbered_edges(directed, nodes).repartition(partitions, *keys).persist()
 
     shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
@@ -131,42 +132,32 @@ def nearest_sources(groups: DataFrame, sources: DataFrame) -> DataFrame:
     Reached nodes and used groups are dropped, so each step reads less than the one before.
     """
     spark = groups.sparkSession
-    origins = sources.select("node", F.lit(0).alias("hops"), "label")
-    frontier = _labels_per_node(origins)
+    arrivals = sources
     with temporary_folder(spark, shared_folder(spark), "search") as folder:
         steps = []
-        for hops in itertools.count(1):
-            steps.append(f"{folder}/{hops}")
-            groups = save_step(_advance(groups, frontier, hops), steps[-1])
-            if groups.where(F.size("labels") > 0).isEmpty():
-                break
-            frontier = _labels_per_node(_arrivals(groups))
-            groups = groups.where(F.size("labels") == 0)
-        arrivals = _arrivals(spark.read.schema(groups.schema).parquet(*steps))
-        return checkpoint(_labels_per_node(origins.unionByName(arrivals)))
-
-
-def _advance(groups: DataFrame, frontier: DataFrame, hops: int) -> DataFrame:
-    """Take the frontier's nodes out of each group, and give the group their labels."""
+        for hops in itertools.count():
+            steps.append(f"{folder}/reached-{hops}")
+            reached = arrivals.groupBy("node").agg(
+                F.lit(hops).alias("hops"), F.collect_set("label").alias("labels")
+            )
+            frontier = save_step(reached, steps[-1])
+            if frontier.isEmpty():
+                return checkpoint(spark.read.schema(frontier.schema).parquet(*steps))
+            advanced = save_step(_advance(groups, frontier), f"{folder}/groups-{hops}")
+            labelled = advanced.withColumn("label", F.explode("labels"))
+            arrivals = labelled.select(F.explode("nodes").alias("node"), "label")
+            groups = advanced.where(F.size("labels") == 0)
+
+
+def _advance(groups: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Take the frontier's nodes out of each group, and give the group their ``labels``."""
     members = groups.select("group_id", F.explode("nodes").alias("node"))
-    # With a plain shuffle under both sides, adaptive execution can split the rows of a hub.
-    reached = frontier.select("node", "labels").hint("rebalance")
     return (
-        members.join(reached, "node", "left")
+        join_stored(members, frontier, "node", how="left")
         .groupBy("group_id")
         .agg(
             F.collect_list(F.when(F.col("labels").isNull(), F.col("node"))).alias("nodes"),
             F.array_distinct(F.flatten(F.collect_list("labels"))).alias("labels"),
-            F.lit(hops).alias("hops"),
         )
         .where(F.size("nodes") > 0)
     )
-
-
-def _arrivals(groups: DataFrame) -> DataFrame:
-    labelled = groups.select("nodes", "hops", F.explode("labels").alias("label"))
-    return labelled.select(F.explode("nodes").alias("node"), "hops", "label")
-
-
-def _labels_per_node(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy("node", "hops").agg(F.collect_set("label").alias("labels"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fantally.functions.posts import glued_tags, hashtags, known_user, written_hashtags
 from fantally.operators.graphs import connected_components, nearest_sources
-from fantally.operators.joins import broadcast_if_small, join_lookup
+from fantally.operators.joins import join_lookup, join_stored
 from fantally.operators.ordering import with_rank
 from fantally.sources.storage import checkpoint
 
@@ -76,11 +76,13 @@ def near_misses(posts: DataFrame, teams: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("posts"))
     )
     longest_tag = teams.agg(F.zeroifnull(F.max(F.length("tag")))).scalar()
-    starts = forms.withColumn("longest", F.least(F.length("form"), longest_tag)).withColumn(
-        "length", F.explode(F.sequence(F.lit(1), "longest"))
+    starts = (
+        forms.withColumn("longest", F.least(F.length("form"), longest_tag))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), "longest")))
+        .withColumn("tag", F.left("form", "length"))
     )
     return (
-        starts.join(broadcast_if_small(teams), F.left("form", "length") == F.col("tag"))
+        join_stored(starts, teams, "tag")
         .groupBy(*forms.columns)
         .agg(F.max("length").alias("length"), F.max_by("name", "length").alias("team"))
         .where((F.col("length") == F.length("form")) == (F.col("kind") == "glued"))

@@ -22,36 +22,27 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored table, and mark it for broadcast if it fits ``BROADCAST_BYTES``.
-
-    A larger one is shuffled by the join, whose hot keys adaptive execution then splits.
-    """
-    (size,) = table.agg(_total_bytes(table)).first()
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, weight: str | None = None, how: str = "inner"
+) -> DataFrame:
+    """Like ``join_stored``, for a ``lookup`` that has yet to be computed. It is computed once."""
+    return join_stored(rows, checkpoint(lookup), key, weight, how)
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, weight: str, how: str = "inner"
+def join_stored(
+    rows: DataFrame, lookup: DataFrame, key: str, weight: str | None = None, how: str = "inner"
 ) -> DataFrame:
-    """Attach to ``rows`` the one ``lookup`` row of their ``key``, by an inner or left join.
+    """An inner or left join of ``rows`` with a stored table that has few rows for each ``key``.
 
-    ``weight`` names the lookup column that says about how many rows have that key. The lookup is
-    computed once and measured. A small one is broadcast. Otherwise both sides are shuffled, and
-    the rows of each hot key are split over as many tasks as they need.
+    The lookup is measured, and a small one is broadcast. Otherwise both sides are shuffled, and the
+    rows of each hot key are split over as many tasks as they need. ``weight`` names a lookup column
+    that says about how many rows have that key; without it, they are counted.
     """
-    lookup = checkpoint(lookup)
-    size, total_weight = lookup.agg(_total_bytes(lookup), F.zeroifnull(F.sum(weight))).first()
-    if size <= BROADCAST_BYTES:
+    if _size_in_memory(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
 
-    # Fewer than _MOST_HOT_KEYS keys can weigh more than this, which bounds the broadcast below.
-    task_rows = max(ROWS_PER_TASK, total_weight // _MOST_HOT_KEYS)
-    hot_keys = F.broadcast(
-        lookup.where(F.col(weight) > task_rows).select(
-            key, F.ceil(F.col(weight) / task_rows).cast("int").alias("_salts")
-        )
-    )
+    weights = lookup.select(key, weight) if weight else checkpoint(rows.groupBy(key).count())
+    hot_keys = F.broadcast(_hot_keys(weights.toDF(key, "_weight")))
     salts = F.coalesce("_salts", F.lit(1))
     split = rows.join(hot_keys, key, "left").withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.join(hot_keys, key, "left").withColumn(
@@ -60,10 +51,21 @@ def join_lookup(
     return split.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
-def _total_bytes(table: DataFrame) -> Column:
-    """An aggregate for the approximate size of a table in memory."""
+def _hot_keys(weights: DataFrame) -> DataFrame:
+    """The keys that are too heavy for one task, with their number of ``_salts``.
+
+    Each holds over one in ``_MOST_HOT_KEYS`` of all rows, so there are fewer than that many.
+    """
+    (total,) = weights.agg(F.zeroifnull(F.sum("_weight"))).first()
+    task_rows = max(ROWS_PER_TASK, total // _MOST_HOT_KEYS)
+    hot = weights.where(F.col("_weight") > task_rows)
+    return hot.withColumn("_salts", F.ceil(F.col("_weight") / task_rows).cast("int")).drop("_weight")
+
+
+def _size_in_memory(table: DataFrame) -> int:
+    """Roughly how many bytes a table takes as a hash table."""
     row_bytes = F.lit(16 * (len(table.columns) + 1))
     for field in table.schema:
         if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
             row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return F.zeroifnull(F.sum(row_bytes))
+    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]

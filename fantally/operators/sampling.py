@@ -1,45 +1,67 @@
 """Uniform samples that depend on a seed and the rows alone, not on order or partitioning."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fantally.functions.chance import unit_draw
-from fantally.operators.joins import join_null_safe
+from fantally.operators.joins import join_lookup, join_null_safe
 from fantally.operators.ordering import top
+from fantally.sources.storage import checkpoint
+
+_BUCKETS_PER_DRAW = 32
 
 
 def sample_per_group(rows: DataFrame, key: str, size: int, seed: int = 42) -> DataFrame:
     """Draw ``size`` rows of each group without replacement; add ``slot`` and ``population``.
 
-    Every row draws an exponential waiting time and the earliest rows win. Equal rows are counted
-    and only the ``size`` earliest times among them are drawn, so each copy has its own chance and
-    yet a billion copies are no more work than a hundred.
+    Each copy of a repeated row has its own chance, so copies have to be counted. To do that without
+    shuffling all rows, each group is hashed into buckets. A first draw, on the buckets' sizes alone,
+    decides which bucket fills which slot. A second draw picks the rows within those few buckets.
     """
-    columns = rows.columns
-    distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    populations = distinct.groupBy(key).agg(F.sum("_copies").alias("population"))
-    # The hash skips nulls, so they are marked to tell (1, null) from (null, 1).
-    identity = F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns))
-    places = F.sequence(F.lit(1), F.least("_copies", F.lit(size)))
-    waiting = (
-        distinct.withColumn("_identity", identity)
-        .withColumn("_place", F.explode(places))
-        .select(*columns, _waiting_time().alias("_time"))
+    number = F.pmod(_identity(rows.columns, seed), F.lit(_BUCKETS_PER_DRAW * max(size, 1)))
+    bucketed = rows.withColumn("_bucket", F.xxhash64(key, number))
+    buckets = checkpoint(bucketed.groupBy(key, "_bucket").agg(F.count("*").alias("_copies")))
+    populations = buckets.groupBy(key).agg(F.sum("_copies").alias("population"))
+    chosen = (
+        join_null_safe(_draw(buckets, [key], size, seed), populations, [key])
+        .groupBy("_bucket", "population", F.col("_copies").alias("_rows"))
+        .agg(F.sort_array(F.collect_list(F.col("rank").cast("int"))).alias("_slots"))
+    )
+    candidates = (
+        join_lookup(bucketed, chosen, "_bucket", weight="_rows")
+        .groupBy(*bucketed.columns, "_slots", "population")
+        .agg(F.count("*").alias("_copies"))
     )
-    drawn = top(waiting, size, ["_time", *columns], [key])
-    return join_null_safe(drawn, populations, [key]).select(
-        key,
-        F.col("rank").cast("int").alias("slot"),
-        "population",
-        *(name for name in columns if name != key),
+    others = [name for name in rows.columns if name != key]
+    return (
+        _draw(candidates, ["_bucket"], size, seed)
+        .select(key, F.get("_slots", F.col("rank") - 1).alias("slot"), "population", *others)
+        .where(F.col("slot").isNotNull())
     )
 
 
-def _waiting_time() -> Column:
-    """The ``_place``-th least of ``_copies`` exponential times, as a sum of gaps (Renyi, 1953)."""
+def _identity(columns: Sequence[str], seed: int) -> Column:
+    # The hash skips nulls, so they are marked to tell (1, null) from (null, 1).
+    return F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns))
+
+
+def _draw(counted: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
+    """``size`` rows of each group, with the ``rank`` of their draw, from rows with ``_copies``.
+
+    Every copy draws an exponential waiting time and the earliest win. Only the ``size`` earliest
+    times of a row are drawn, as sums of gaps (Renyi, 1953), so a billion copies are no more work
+    than a hundred.
+    """
 
     def add_gap(time: Column, place: Column) -> Column:
         still_waiting = F.col("_copies") - place + 1
         return time - F.log1p(-unit_draw("_identity", place)) / still_waiting
 
-    return F.aggregate(F.sequence(F.lit(1), "_place"), F.lit(0.0), add_gap)
+    waiting = (
+        counted.withColumn("_identity", _identity(counted.columns, seed))
+        .withColumn("_place", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
+        .withColumn("_time", F.aggregate(F.sequence(F.lit(1), "_place"), F.lit(0.0), add_gap))
+    )
+    return top(waiting, size, ["_time", "_identity"], keys).select("rank", *counted.columns)

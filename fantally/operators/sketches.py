@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fantally.functions import text as T
 from fantally.functions.posts import known_user
 from fantally.functions.times import MILLISECOND, floor_div, utc_day
+from fantally.operators.feed import with_landing
 from fantally.operators.rows import with_post_time
 
 # 2^14 registers make a standard error of 0.8%, so being 5% off takes six of them.
@@ -108,8 +109,7 @@ def delay_quantiles(posts: DataFrame, files: DataFrame) -> DataFrame:
     delay = floor_div(F.unix_micros("landed_at") - F.unix_micros("posted_at"), MILLISECOND)
     quantiles = F.percentile_approx(delay, [p / 100 for p in percents], _QUANTILE_ACCURACY)
     return (
-        with_post_time(posts)
-        .join(files, "file_id")
+        with_post_time(with_landing(posts, files))
         .groupBy(utc_day("landed_at").alias("day"))
         .agg(
             F.count("*").alias("posts"),

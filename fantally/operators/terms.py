@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from fantally.functions.posts import hashtags
 from fantally.functions.text import ascii_lower, find_all
 from fantally.operators.hashtags import hashtag_uses
-from fantally.operators.joins import broadcast_if_small
-from fantally.sources.storage import checkpoint
+from fantally.operators.joins import join_lookup
 
 
 def _units(folded: Column | str) -> Column:
@@ -25,10 +24,10 @@ def find_terms(posts: DataFrame, terms: DataFrame, not_after: str = r"\w") -> Da
 
     No ASCII word character may follow the term, and none of the class ``not_after`` may precede it.
     """
+    folded = posts.withColumn("_text", ascii_lower("text"))
+    units = folded.withColumn("_unit", F.explode(_units("_text")))
     return (
-        posts.withColumn("_text", ascii_lower("text"))
-        .withColumn("_unit", F.explode(_units("_text")))
-        .join(broadcast_if_small(checkpoint(_anchored(terms))), "_unit")
+        join_lookup(units, _anchored(terms), "_unit")
         .where(_holds(F.col("_text"), F.col("_term"), not_after))
         .select(*posts.columns, "term_id")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fantally.functions import text as T
 from fantally.functions.posts import fill_slots, known_user, replace_hashtags
-from fantally.operators.joins import broadcast_if_small, join_lookup
+from fantally.operators.joins import join_lookup
 from fantally.operators.words import TOP_WORDS, count_words, top_words
 from fantally.sources.storage import checkpoint
 
@@ -62,7 +62,7 @@ def campaigns(mentions: DataFrame, min_users: int = 5, min_teams: int = 3) -> Da
 def template_tones(posts: DataFrame, templates: DataFrame, teams: DataFrame) -> DataFrame:
     """Posts per team and tone, among posts that are a stock phrase with its slots filled."""
     return (
-        posts.join(broadcast_if_small(checkpoint(_renderings(templates, teams))), "text")
+        join_lookup(posts, _renderings(templates, teams), "text")
         .groupBy("team", "tone")
         .agg(F.count("*").alias("posts"))
         .withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("team")))

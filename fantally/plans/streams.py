@@ -1,7 +1,6 @@
 """Plans that take a stream job through the stored history and return its final result."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fantally.models.text_classifier import TextClassifier
 from fantally.operators.feed import POST_CONTENT
@@ -65,10 +64,9 @@ def stream_feed_archive(
 ) -> DataFrame:
     """Every record of the raw CSV files, archived once with the listed name of its file."""
     lines, files = read_tables(spark, data_dir, "feed_lines", "feed_files")
-    names = files.select("file_id", F.col("file_name").alias("source_file"))
+    job = FeedArchive(spark, output_path(spark, output_dir, "feed_archive"), files)
     with replay_feed_files(lines) as replay:
-        replay.stream = replay.stream.join(names, "file_id", "left")
-        return replay.run(FeedArchive(spark, output_path(spark, output_dir, "feed_archive")))
+        return replay.run(job)
 
 
 def stream_post_mentions(

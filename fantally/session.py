@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SMALLEST_SPLIT_BYTES = 256 << 10
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Languages in which the JVM's own rules do not lower "I" to a plain "i".
 _SPECIAL_CASING = ("az", "lt", "tr")
@@ -18,11 +18,15 @@ def tune(spark: SparkSession) -> SparkSession:
         # ICU's case tables take seconds to load in each JVM, and only ASCII case matters here.
         "spark.sql.icu.caseMappings.enabled": str(language in _SPECIAL_CASING).lower(),
         # Searching text costs far more than opening a file, so small inputs are worth splitting.
-        "spark.sql.files.openCostInBytes": str(SMALLEST_SPLIT_BYTES),
+        "spark.sql.files.openCostInBytes": "256k",
     }
+    _set_defaults(spark, defaults)
+    return spark
+
+
+def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
     for key, value in defaults.items():
         spark.conf.set(key, spark.conf.get(key, value))
-    return spark
 
 
 @contextmanager
@@ -55,4 +59,7 @@ def job_session(name: str) -> SparkSession:
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", "ERROR"))
+    if spark.sparkContext.master.startswith("local"):
+        # A stream opens a state store for each partition in each batch: 200 by default.
+        _set_defaults(spark, {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)})
     return tune(spark)

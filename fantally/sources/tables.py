@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fantally.session import SMALLEST_SPLIT_BYTES, tune
+from fantally.session import tune
 from fantally.sources import storage
 
 SCHEMAS = {
@@ -23,6 +23,8 @@ SCHEMAS = {
 }
 
 _ROW_GROUP_BYTES = 128 << 20
+# Below this size, dealing a table out takes less time than finding out whether it is needed.
+_WORTH_PROBING_BYTES = 16 << 20
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -59,7 +61,7 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     size = storage.size_in_bytes(spark, _path(data_dir, name))
     if size >= enough_tasks * _ROW_GROUP_BYTES:
         return table
-    if size >= enough_tasks * SMALLEST_SPLIT_BYTES and _tasks_with_rows(table) >= enough_tasks:
+    if size >= _WORTH_PROBING_BYTES and _tasks_with_rows(table) >= enough_tasks:
         return table
     return table.repartition(cores, table.columns[0])
 

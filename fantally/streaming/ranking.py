@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fantally.operators.feed import POST_CONTENT
 from fantally.operators.rankings import COUNTS_SCHEMA, count_mentions, rank_counts
 from fantally.operators.teams import team_mentions
+from fantally.session import session_settings
 from fantally.sources.outputs import BatchTable, UpsertTable
 from fantally.sources.storage import checkpoint
 
@@ -43,7 +44,10 @@ class LiveRanking:
 
     def _publish(self, counts: DataFrame, batch: int) -> None:
         # Ranking reads its input twice, and the state should be updated only once.
-        ranking = self._rankings.write(rank_counts(checkpoint(counts)), batch)
+        counts = checkpoint(counts)
+        # Spark turns this off for the sake of the state. Here it fits the slices to the counts.
+        with session_settings(counts.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            ranking = self._rankings.write(rank_counts(counts), batch)
         if self._on_ranking:
             self._on_ranking(ranking, batch)
 

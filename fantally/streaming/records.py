@@ -5,28 +5,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fantally.models.text_classifier import TextClassifier
+from fantally.operators.joins import join_stored
 from fantally.operators.rankings import mentions_of_every_team
 from fantally.operators.teams import with_first_team
 from fantally.sources.outputs import BatchTable, UpsertTable
 
 
 class FeedArchive:
-    """Appends every record of the feed to a table exactly once, with the file it came in."""
+    """Appends every record of the feed to a table exactly once, with the file it came in.
+
+    Given a listing of ``files``, it takes their names from there and not from the stream.
+    """
 
     _SCHEMA = (
         "file_id bigint, source_file string, id int, time_text string, user_name string, "
         "text string, country string"
     )
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, files: DataFrame | None = None):
         self._archive = BatchTable(spark, path, self._SCHEMA)
+        self._files = files
 
     def writer(self, posts: DataFrame) -> DataStreamWriter:
-        return posts.select(*self._archive.columns).writeStream.foreachBatch(self._archive.write)
+        needed = [name for name in posts.columns if name in self._archive.columns]
+        return posts.select(*needed).writeStream.foreachBatch(self._append)
 
     def read(self) -> DataFrame:
         return self._archive.read_all()
 
+    def _append(self, posts: DataFrame, batch: int) -> None:
+        if self._files is not None:
+            names = self._files.select("file_id", F.col("file_name").alias("source_file"))
+            posts = join_stored(posts.drop("source_file"), names, "file_id", how="left")
+        self._archive.write(posts, batch)
+
 
 class MentionRecords:
     """Appends one record for each team that a post tags."""

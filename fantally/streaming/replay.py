@@ -10,15 +10,14 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fantally.operators.feed import record_lines
-from fantally.session import session_settings
+from fantally.operators.feed import record_lines, with_landing
+from fantally.session import SHUFFLE_PARTITIONS, session_settings
 from fantally.sources import feed_csv, storage
 from fantally.streaming.runner import StreamJob, running
 
 PORTIONS = 3
 _LINES_PER_FILE = 1_000_000
 _BYTES_PER_PARTITION = 32 << 20
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Replay:
@@ -61,7 +60,7 @@ def _sized_for(spark: SparkSession, folder: str) -> AbstractContextManager[None]
     cores = spark.sparkContext.defaultParallelism
     needed = storage.size_in_bytes(spark, folder) // _BYTES_PER_PARTITION
     tasks = {
-        _SHUFFLE_PARTITIONS: min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), max(needed, cores)),
+        SHUFFLE_PARTITIONS: min(int(spark.conf.get(SHUFFLE_PARTITIONS)), max(needed, cores)),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
     return session_settings(spark, {key: str(value) for key, value in tasks.items()})
@@ -91,8 +90,7 @@ def replay_in_landing_order(
     landings = files.select(F.unix_micros("landed_at").alias("micros"))
     cuts = landings.approxQuantile("micros", [n / portions for n in range(1, portions)], 0.01)
     passed = [(F.unix_micros("landed_at") > cut).cast("int") for cut in cuts]
-    landed = posts.join(files.select("file_id", "landed_at"), "file_id")
-    return replay_rows(landed, sum(passed, F.lit(0)))
+    return replay_rows(with_landing(posts, files), sum(passed, F.lit(0)))
 
 
 def replay_feed(lines: DataFrame, portions: int = PORTIONS) -> AbstractContextManager[Replay]:
@@ -108,7 +106,7 @@ def replay_feed_files(lines: DataFrame, portions: int = PORTIONS) -> AbstractCon
 
     A very long file becomes several, each under a header, so that no task writes it alone.
     """
-    tasks = int(lines.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
+    tasks = int(lines.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     in_files = (
         _records(lines, portions)
         .repartition(tasks, "file_id", F.floor(F.col("line_no") / _LINES_PER_FILE))

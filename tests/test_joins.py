@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fantally.operators.joins import broadcast_if_small, join_lookup, join_null_safe
+from fantally.operators.joins import join_lookup, join_null_safe
 from tests.support import frame, plan_of, rows_of, rows_per_task
 
 ROWS = 6000
@@ -25,13 +25,11 @@ def test_a_small_lookup_is_broadcast(rows, lookup):
     assert "BroadcastHashJoin" in plan_of(join_lookup(rows, lookup, "key", "count"))
 
 
-def test_a_large_table_is_not_broadcast(as_if_large, rows, lookup):
-    assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(lookup), "key"))
-
-
+@pytest.mark.parametrize("weight", ["count", None])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_large_lookup_splits_its_hot_key(as_if_large, rows, lookup, how):
-    joined = join_lookup(rows, lookup, "key", "count", how)
+def test_a_large_lookup_is_shuffled_and_splits_its_hot_key(as_if_large, rows, lookup, weight, how):
+    joined = join_lookup(rows, lookup, "key", weight, how)
+    assert "SortMergeJoin" in plan_of(joined)
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
     assert max(rows_per_task(joined)) < ROWS / 4
 

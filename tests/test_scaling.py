@@ -30,6 +30,8 @@ def cases(statements, *plans):
     [
         *cases(text_sql, text.word_tfidf, text.word_collocations, text.vocabulary_growth),
         *cases(feed_sql, feed.feed_producer_health, feed.feed_redelivered_files),
+        *cases(feed_sql, feed.feed_redelivery_compaction),
+        *cases(streams_sql, streams.stream_feed_archive),
         *cases(streams_sql, streams.stream_leader_changes, streams.stream_watermarked_mentions),
         *cases(
             mentions_sql,
@@ -38,7 +40,9 @@ def cases(statements, *plans):
             mentions.flood_adjusted_ranking,
             mentions.team_distinctive_words,
             mentions.watch_term_mentions,
+            mentions.template_tone_counts,
             mentions.hashtag_components,
+            mentions.hashtag_nearest_team,
         ),
     ],
 )
