@@ -23,7 +23,7 @@ _DIMENSIONS = 256
 def similar_terms(
     posts: DataFrame,
     count: int = 10,
-    reach: int = 3,
+    reach: int = 8,
     min_occurrences: int = 5,
     filings: int = 8,
     block_size: int = 2048,
@@ -36,9 +36,17 @@ def similar_terms(
     texts = checkpoint(
         posts.select("text").distinct().select(words_and_hashtags("text").alias("terms"))
     )
-    counts = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
-    known = counts.where(F.col("count") >= min_occurrences)
-    associations = checkpoint(join_lookup(_associations(texts, reach), known, "term", "count"))
+    known = (
+        texts.select(F.explode("terms").alias("spelling"))
+        .groupBy("spelling")
+        .count()
+        .where(F.col("count") >= min_occurrences)
+        .withColumn("term", F.xxhash64("spelling"))
+    )
+    # There are many times more pairs than terms, so they are counted as numbers and named later.
+    hashed = texts.select(F.transform("terms", lambda term: F.xxhash64(term)).alias("terms"))
+    named = join_lookup(_associations(hashed, reach), known, "term", weight="count")
+    associations = checkpoint(named.select(F.col("spelling").alias("term"), "context", "weight"))
 
     filed = top(associations, filings, [F.desc("weight"), "context"], ["term"]).drop("rank")
     blocks = (
@@ -72,10 +80,9 @@ def _associations(texts: DataFrame, reach: int) -> DataFrame:
     for side in ("term", "context"):
         pairs = join_lookup(pairs, totals.toDF(side, f"{side}_total"), side, f"{side}_total")
     lift = F.col("together") / F.col("term_total") * (all_pairs / F.col("context_total"))
-    # Rare pairs have a high lift by luck, so each is damped by how little evidence it has.
-    evidence = F.col("together") / (F.col("together") + 2)
-    weighted = pairs.select("term", "context", (F.log(lift) * evidence).alias("weight"))
-    return weighted.where("weight > 0")
+    # Rare pairs have a high lift by luck, so they weigh less, and a single meeting weighs nothing.
+    weight = (F.log(lift) * F.log("together")).alias("weight")
+    return pairs.where("together > 1").select("term", "context", weight).where("weight > 0")
 
 
 def _vectors(associations: DataFrame) -> DataFrame:

@@ -35,16 +35,25 @@ class TextClassifier:
         self._model = model
 
     @classmethod
-    def fit(cls, examples: DataFrame, label: str) -> "TextClassifier":
-        """Learn to predict the non-null column ``label``. With no examples it predicts null."""
+    def fit(cls, examples: DataFrame, label: str, damp_repeats: bool = True) -> "TextClassifier":
+        """Learn to predict the non-null column ``label``. With no examples it predicts null.
+
+        With ``damp_repeats``, n copies of an example weigh the root of n, so that one flood of
+        copies cannot drown out all other words of its label. That takes a shuffle of the texts.
+        """
         if examples.isEmpty():
             return cls(PipelineModel([]))
+        if damp_repeats:
+            weighted = examples.groupBy("text", label).agg(F.sqrt(F.count("*")).alias("_weight"))
+        else:
+            weighted = examples.select("text", label, F.lit(1.0).alias("_weight"))
         stages = [
             StringIndexer(inputCol=label, outputCol="_class", stringOrderType="alphabetAsc"),
             HashingTF(inputCol="_terms", outputCol="_features", numFeatures=_FEATURES, binary=True),
-            NaiveBayes(featuresCol="_features", labelCol="_class", smoothing=_SMOOTHING),
+            NaiveBayes(featuresCol="_features", labelCol="_class", weightCol="_weight")
+            .setSmoothing(_SMOOTHING),
         ]
-        return cls(Pipeline(stages=stages).fit(_with_terms(examples.select("text", label))))
+        return cls(Pipeline(stages=stages).fit(_with_terms(weighted)))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the likeliest label as ``name`` and its probability as ``confidence``."""

@@ -106,7 +106,7 @@ def producer_health(files: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def _first_arrival() -> Column:
-    """An aggregate for the ``landed_at`` and ``file_id`` of the earliest file, unlisted ones last."""
+    """An aggregate: ``landed_at`` and ``file_id`` of the earliest file, unlisted ones last."""
     return F.min(F.struct(F.col("landed_at").isNull().alias("unlisted"), "landed_at", "file_id"))
 
 

@@ -6,7 +6,7 @@ most. Hubs are aggregated within tasks before any shuffle, and their joins are s
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fantally.operators import joins
@@ -45,7 +45,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
     shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("passed_on"))
-    scores = nodes.withColumn("score", F.lit(even_share))
+    scores = nodes.select("number", "shards", F.lit(even_share).alias("score"))
     try:
         for remaining in reversed(range(iterations)):
             offered = scores.select("number", shard, "score").hint("shuffle_hash")
@@ -58,7 +58,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
                 scores = checkpoint(scores)
     finally:
         edges.unpersist()
-    return nodes.join(scores.select("number", "score"), "number").select("node", "strength", "score")
+    return nodes.join(scores.drop("shards"), "number").select("node", "strength", "score")
 
 
 def _numbered_edges(directed: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -84,9 +84,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     with temporary_folder(spark, shared_folder(spark), "components") as folder:
         for step in itertools.count():
             edges = save_step(edges, f"{folder}/{step}")
-            if _is_star_forest(edges):
+            unsettled, has_hub = _shape(edges)
+            if not unsettled:
                 return checkpoint(edges.toDF("node", "component"))
-            edges = _small_star(checkpoint(_large_star(edges)))
+            edges = _small_star(_large_star(edges, has_hub), has_hub)
 
 
 def _downward(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -95,69 +96,74 @@ def _downward(links: DataFrame, one: str, other: str) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
-    return join_lookup(edges, least, "node", weight="degree")
+def _shape(edges: DataFrame) -> Row:
+    """Whether some node with a lesser neighbour has other ones too, and whether there is a hub."""
+    degree = F.col("degree")
+    return (
+        _both_ways(edges)
+        .groupBy("node")
+        .agg(F.count("*").alias("degree"), F.expr("bool_or(other < node) AS hangs"))
+        .agg(F.bool_or(F.col("hangs") & (degree > 1)), F.bool_or(degree > joins.ROWS_PER_TASK))
+        .first()
+    )
+
 
+def _with_node_value(rows: DataFrame, name: str, aggregate: Column, has_hub: bool) -> DataFrame:
+    """Give each row an aggregate over all rows of its ``node``: by a window, if they fit a task."""
+    if not has_hub:
+        return rows.withColumn(name, aggregate.over(Window.partitionBy("node")))
+    rows = checkpoint(rows)
+    values = rows.groupBy("node").agg(aggregate.alias(name), F.count("*").alias("degree"))
+    return join_lookup(rows, values, "node", weight="degree").drop("degree")
 
-def _large_star(edges: DataFrame) -> DataFrame:
+
+def _large_star(edges: DataFrame, has_hub: bool) -> DataFrame:
     """Every node hands its greater neighbours to the least node around it."""
     return (
-        _with_least_neighbour(_both_ways(edges))
+        _with_node_value(_both_ways(edges), "least", F.min("other"), has_hub)
         .where(F.col("other") > F.col("node"))
         .select(F.col("other").alias("a"), F.least("node", "least").alias("b"))
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, has_hub: bool) -> DataFrame:
     """Every node hands itself and its lesser neighbours to the least of them."""
-    around = _with_least_neighbour(edges.toDF("node", "other"))
+    around = _with_node_value(edges.toDF("node", "other"), "least", F.min("other"), has_hub)
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
     return _downward(around.withColumn("moved", moved), "moved", "least")
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node with a lesser neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node")
-    shapes = nodes.agg(F.count("*").alias("degree"), F.expr("bool_or(other < node) AS hangs"))
-    return shapes.where("hangs AND degree > 1").isEmpty()
-
-
 def nearest_sources(groups: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search from ``sources`` ``(node, label)``, to any depth.
+    """Breadth-first search from ``sources`` ``(node, labels)``, to any depth.
 
     All nodes in the ``nodes`` array of one of ``groups`` ``(group_id, nodes)`` are linked. Labels
     travel from node to group to node, so the pairs of a group are never listed. Returns
-    ``(node, hops, labels)`` for each node reached, with the labels of all its nearest sources.
-    Reached nodes and used groups are dropped, so each step reads less than the one before.
+    ``(node, labels, hops)`` for each node reached, with the labels of all its nearest sources.
+    Reached nodes are dropped, so each step reads less than the one before.
     """
     spark = groups.sparkSession
-    arrivals = sources
-    with temporary_folder(spark, shared_folder(spark), "search") as folder:
-        steps = []
-        for hops in itertools.count():
-            steps.append(f"{folder}/reached-{hops}")
-            reached = arrivals.groupBy("node").agg(
-                F.lit(hops).alias("hops"), F.collect_set("label").alias("labels")
-            )
-            frontier = save_step(reached, steps[-1])
-            if frontier.isEmpty():
-                return checkpoint(spark.read.schema(frontier.schema).parquet(*steps))
-            advanced = save_step(_advance(groups, frontier), f"{folder}/groups-{hops}")
-            labelled = advanced.withColumn("label", F.explode("labels"))
-            arrivals = labelled.select(F.explode("nodes").alias("node"), "label")
-            groups = advanced.where(F.size("labels") == 0)
-
-
-def _advance(groups: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Take the frontier's nodes out of each group, and give the group their ``labels``."""
     members = groups.select("group_id", F.explode("nodes").alias("node"))
-    return (
-        join_stored(members, frontier, "node", how="left")
-        .groupBy("group_id")
-        .agg(
-            F.collect_list(F.when(F.col("labels").isNull(), F.col("node"))).alias("nodes"),
-            F.array_distinct(F.flatten(F.collect_list("labels"))).alias("labels"),
-        )
-        .where(F.size("nodes") > 0)
+    hubs = members.groupBy("node").count().where(F.col("count") > joins.ROWS_PER_TASK)
+    has_hub = not hubs.isEmpty()
+    members = join_stored(members, sources, "node", how="left")
+    with temporary_folder(spark, shared_folder(spark), "search") as folder:
+        for hops in itertools.count(1):
+            members = save_step(_advance(members, has_hub), f"{folder}/hops={hops}")
+            if members.dropna(subset="labels").isEmpty():
+                break
+        steps = spark.read.parquet(folder).dropna(subset="labels")
+        reached = checkpoint(steps.select("node", "labels", "hops").distinct())
+    return reached.unionByName(sources.withColumn("hops", F.lit(0)))
+
+
+def _advance(members: DataFrame, has_hub: bool) -> DataFrame:
+    """The nodes with ``labels`` hand them to all other nodes of their groups, and drop out."""
+    offers = (
+        members.withColumn("in_group", F.collect_set("labels").over(Window.partitionBy("group_id")))
+        .where(F.col("labels").isNull())
+        .withColumn("label", F.explode_outer(F.array_distinct(F.flatten("in_group"))))
+        .select("group_id", "node", "label")
     )
+    gathered = _with_node_value(offers, "labels", F.collect_set("label"), has_hub)
+    labels = F.when(F.size("labels") > 0, F.sort_array("labels"))
+    return gathered.select("group_id", "node", labels.alias("labels"))

@@ -93,7 +93,7 @@ def near_misses(posts: DataFrame, teams: DataFrame) -> DataFrame:
 def nearest_teams(posts: DataFrame, teams: DataFrame) -> DataFrame:
     """For every hashtag, the teams that the shortest chain of shared posts leads to."""
     groups = _hashtag_groups(posts)
-    sources = teams.select(F.col("tag").alias("node"), F.col("name").alias("label"))
+    sources = teams.select(F.col("tag").alias("node"), F.array("name").alias("labels"))
     reached = nearest_sources(groups.where(F.size("nodes") > 1), sources)
     return (
         _all_nodes(groups)

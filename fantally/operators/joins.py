@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -58,8 +58,8 @@ def _hot_keys(weights: DataFrame) -> DataFrame:
     """
     (total,) = weights.agg(F.zeroifnull(F.sum("_weight"))).first()
     task_rows = max(ROWS_PER_TASK, total // _MOST_HOT_KEYS)
-    hot = weights.where(F.col("_weight") > task_rows)
-    return hot.withColumn("_salts", F.ceil(F.col("_weight") / task_rows).cast("int")).drop("_weight")
+    salted = weights.withColumn("_salts", F.ceil(F.col("_weight") / task_rows).cast("int"))
+    return salted.where(F.col("_salts") > 1).drop("_weight")
 
 
 def _size_in_memory(table: DataFrame) -> int:

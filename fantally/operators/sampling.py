@@ -17,7 +17,7 @@ def sample_per_group(rows: DataFrame, key: str, size: int, seed: int = 42) -> Da
     """Draw ``size`` rows of each group without replacement; add ``slot`` and ``population``.
 
     Each copy of a repeated row has its own chance, so copies have to be counted. To do that without
-    shuffling all rows, each group is hashed into buckets. A first draw, on the buckets' sizes alone,
+    shuffling all rows, each group is hashed into buckets. A first draw, on their sizes alone,
     decides which bucket fills which slot. A second draw picks the rows within those few buckets.
     """
     number = F.pmod(_identity(rows.columns, seed), F.lit(_BUCKETS_PER_DRAW * max(size, 1)))

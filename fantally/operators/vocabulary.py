@@ -99,7 +99,7 @@ def line_index(essays: DataFrame) -> DataFrame:
     """For each word and essay, the lines on which the word stands, laid out for ``look_up``.
 
     Write it divided by ``bucket``, a hash of the word. A lookup then opens one folder and, as each
-    file is sorted by word, reads few of its pages. A bucket is split over as many tasks as it needs.
+    file is sorted by word, reads few of its pages. A large bucket is split over many tasks.
     """
 
     def uses_on(line: Column, place: Column) -> Column:

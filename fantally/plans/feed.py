@@ -1,7 +1,6 @@
 """Plans that load, check, compact and write the feed itself."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fantally.operators import feed
 from fantally.sources import feed_csv, synthetic

@@ -31,8 +31,8 @@ _LEADING_ID = r'^(\d{1,9}|"\d{1,9}"),'
 FEED_FILE_AUDIT = f"""
 WITH checked AS (
     SELECT *, replace(line, ' ', '') = '' AS blank, line_no <> 1 AND NOT blank AS is_data,
-           if(is_data, try_cast(trim(regexp_extract(line, '{_LEADING_ID}', 1), '"') AS BIGINT), NULL)
-           AS id
+           if(is_data, try_cast(trim(regexp_extract(line, '{_LEADING_ID}', 1), '"') AS BIGINT),
+              NULL) AS id
     FROM feed_lines)
 SELECT file_id,
        bool_or(line_no = 1 AND if(line[1] = chr(65279), line[2:], line)

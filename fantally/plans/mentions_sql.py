@@ -196,7 +196,8 @@ sized AS (
 counted AS (
     SELECT team, word, team_size, feed_size, count(*) AS posts,
            (sum(count(*)) OVER (PARTITION BY word))::BIGINT AS all_posts
-    FROM (SELECT team, team_size, feed_size, unnest(list_distinct({_POST_WORDS})) AS word FROM sized)
+    FROM (SELECT team, team_size, feed_size, unnest(list_distinct({_POST_WORDS})) AS word
+          FROM sized)
     GROUP BY 1, 2, 3, 4)
 SELECT team, word, posts, all_posts, (posts / team_size) / (all_posts / feed_size) AS lift
 FROM counted WHERE posts >= 5 AND posts * feed_size >= 2 * all_posts * team_size"""
@@ -263,7 +264,8 @@ counted AS (
            count(*) AS team_posts
     FROM holds JOIN mention USING (post_no) WHERE hashtag NOT IN (SELECT tag FROM teams)
     GROUP BY hashtag, team)
-SELECT *, team_posts / posts AS share FROM counted WHERE posts >= 5 AND 5 * team_posts >= 4 * posts"""
+SELECT *, team_posts / posts AS share
+FROM counted WHERE posts >= 5 AND 5 * team_posts >= 4 * posts"""
 
 _LINKS = f"""{POSTS},
 node AS MATERIALIZED (SELECT DISTINCT hashtag FROM holds),

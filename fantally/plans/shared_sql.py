@@ -67,7 +67,8 @@ occurrence AS (
     FROM post),
 holds AS (SELECT DISTINCT post_no, hashtag FROM occurrence),
 team_tag AS (
-    SELECT post_no, place, spelling, name AS team, code FROM occurrence JOIN teams ON hashtag = tag),
+    SELECT post_no, place, spelling, name AS team, code
+    FROM occurrence JOIN teams ON hashtag = tag),
 mention AS (
     SELECT * FROM post JOIN team_tag USING (post_no)
     QUALIFY place = min(place) OVER (PARTITION BY post_no))"""

@@ -38,7 +38,8 @@ moment AS (
 leader AS (
     SELECT m.*, l.mentions FROM moment m ASOF JOIN ledger l
         ON m.country = l.country AND m.team = l.team AND m.file_no >= l.file_no
-    QUALIFY row_number() OVER (PARTITION BY m.country, m.file_no ORDER BY mentions DESC, m.team) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY m.country, m.file_no ORDER BY mentions DESC, m.team) = 1)
 SELECT country, file_id, team, mentions,
        lag(team) OVER (PARTITION BY country ORDER BY file_no) AS previous_team
 FROM leader QUALIFY team IS DISTINCT FROM previous_team"""
@@ -88,7 +89,8 @@ spaced AS (
               + INTERVAL 30 MINUTE AS after_silence
     FROM mention WHERE account NOT NULL AND posted_at NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY account ORDER BY posted_at) AS visit
+    SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY account ORDER BY posted_at)
+              AS visit
     FROM spaced)
 SELECT user_name, min(posted_at) AS session_start, max(posted_at) AS session_end,
        count(*) AS mentions, count(DISTINCT team) AS teams

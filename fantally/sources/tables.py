@@ -71,9 +71,8 @@ def _tasks_with_rows(table: DataFrame) -> int:
 
 
 def create_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Write the declared columns of a new input table and return it. An existing one is an error."""
-    columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])]
-    rows.select(*columns).write.parquet(_path(data_dir, name))
+    """Write the declared columns of a new input table and return it. It must not exist."""
+    rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(_path(data_dir, name))
     return read_table(rows.sparkSession, data_dir, name)
 
 

@@ -96,7 +96,7 @@ def replay_in_landing_order(
 def replay_feed(lines: DataFrame, portions: int = PORTIONS) -> AbstractContextManager[Replay]:
     """Replay ``(file_id, line_no, line)`` through the reader of the live feed.
 
-    The lines are packed into a few large CSV files, for jobs that do not ask where a post came from.
+    The lines are packed into a few large CSV files, for jobs that do not need a post's file.
     """
     return _replay_csv(_records(lines, portions), [])
 

@@ -32,8 +32,8 @@ TEXTS = [
     "中文#kite中文 abc中文", "Arland beat ARL, not Arlo", "#Arl Arl arl_", "île 😀 and Île 😀 #ile",
     "Zed (B)! c++ costs $AR, \\E too", "Well played Arl #arl", "Well played Arl #arl ",
     "Arland, Arland! #arland #arland", "#lone", "#far #farther", "#far #farther", "#near #far",
-    "#near #kite #arl", "#x #y #z", "#y #z", "#z #x #w", "nul\0byte #arl", "\N{BYTE ORDER MARK}#arl",
-    "next\x85line\N{LINE SEPARATOR}#kite", "long " * 3000 + "#ile",
+    "#near #kite #arl", "#x #y #z", "#y #z", "#z #x #w", "nul\0byte #arl",
+    "\N{BYTE ORDER MARK}#arl", "next\x85line\N{LINE SEPARATOR}#kite", "long " * 3000 + "#ile",
 ]
 
 TIMES = [
@@ -69,7 +69,8 @@ RAW_LINES = [
 
 FILE_NAMES = [
     "north_1741471000.csv", "north_1741471000.csv", "North_1741471001.csv", "a_b_7.csv", "_5.csv",
-    "north_12345678901.csv", "north_1741471000.CSV", "notes.txt", "--_9.csv", "north_1741999999.csv",
+    "north_12345678901.csv", "north_1741471000.CSV", "notes.txt", "--_9.csv",
+    "north_1741999999.csv",
 ]
 
 TERMS = [

@@ -143,6 +143,6 @@ def test_a_sample_depends_on_its_seed_but_not_on_row_order(spark):
 def test_each_copy_of_a_repeated_row_has_its_own_chance(spark):
     groups, size = 50, 40
     value = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
-    rows = spark.range(groups * 600).select((F.col("id") % groups).alias("key"), value.alias("value"))
+    rows = spark.range(groups * 600).select(F.col("id") % groups, value).toDF("key", "value")
     copies = sample_per_group(rows, "key", size).where("value = -1").count()
     assert abs(copies - groups * size / 3) < 4 * math.sqrt(groups * size * 2 / 9)

@@ -105,7 +105,8 @@ def test_uniform_time_text_reads_back_as_the_same_instant(spark):
     def twice(value):
         return times.parse_instant(times.iso_utc(times.parse_instant(value)))
 
-    assert evaluate(spark, twice, awkward.TIMES) == evaluate(spark, times.parse_instant, awkward.TIMES)
+    once = evaluate(spark, times.parse_instant, awkward.TIMES)
+    assert evaluate(spark, twice, awkward.TIMES) == once
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])

@@ -44,7 +44,8 @@ def test_page_rank_with_a_sharded_hub(spark, as_if_large):
 
 def test_components_of_a_long_chain_a_star_and_loops(spark):
     chain = random.Random(2).sample(range(40), 40)
-    links = [*pairwise(chain), *((99, leaf) for leaf in range(50, 70)), (80, 80), (81, 82), (82, 81)]
+    star = [(99, leaf) for leaf in range(50, 70)]
+    links = [*pairwise(chain), *star, (80, 80), (81, 82), (82, 81)]
     least = least_reachable({node for link in links for node in link}, links)
     components = connected_components(frame(spark, links, "a int, b int"))
     assert rows_of(components) == sorted(item for item in least.items() if item[0] != item[1])

@@ -57,6 +57,18 @@ def test_a_classifier_with_nothing_to_tell_apart(spark, examples, expected):
     assert rows_of(scored) == [(None, *expected), ("new words", *expected)]
 
 
+def test_a_flood_of_one_text_does_not_silence_its_label(spark):
+    examples = [
+        (f"they were {word} in the second half of game {game}", label)
+        for word, label in [("great", "praise"), ("awful", "criticism")]
+        for game in range(300)
+    ]
+    flood = [("bravo bravo what a side this is and what a night", "praise")] * 3000
+    model = TextClassifier.fit(frame(spark, examples + flood, "text string, tone string"), "tone")
+    unseen = frame(spark, [("they were great in the second half of game day",)], "text string")
+    assert rows_of(model.predict(unseen, "guess").select("guess")) == [("praise",)]
+
+
 def test_streamed_tones_agree_with_settled_labels(spark, larger_dir, tmp_path):
     scored = streams.stream_tone_scoring(spark, larger_dir, str(tmp_path)).toPandas()
     labels = run_sql(f"SELECT text, tone FROM {LABELS}", larger_dir).to_pandas()
@@ -76,8 +88,8 @@ def test_streamed_tones_agree_with_settled_labels(spark, larger_dir, tmp_path):
 
 def test_every_streamed_mention_is_scored(spark, odd_dir):
     mentions = run_sql(f"WITH {POSTS} SELECT file_id, id, text, team FROM mention", odd_dir)
-    scored = streams.stream_tone_scoring(spark, odd_dir)
-    assert rows_of(scored.dropna(subset="predicted_tone").drop("predicted_tone")) == rows_of(mentions)
+    scored = streams.stream_tone_scoring(spark, odd_dir).dropna(subset="predicted_tone")
+    assert rows_of(scored.drop("predicted_tone")) == rows_of(mentions)
 
 
 def test_teams_are_told_from_words_alone(spark, larger_dir):

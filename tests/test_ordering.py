@@ -43,7 +43,8 @@ def test_running_values_carry_across_slices(spark, rows, running, plain):
     for key in KEYS:
         places, _, values = zip(*(row for row in rows if row[1] == key))
         expected += zip(places, plain(values))
-    result = with_running(frame(spark, rows, SCHEMA), "so_far", running("value"), ["place"], ["key"])
+    table = frame(spark, rows, SCHEMA)
+    result = with_running(table, "so_far", running("value"), ["place"], ["key"])
     assert rows_of(result.select("place", "so_far")) == sorted(expected)
 
 

@@ -154,10 +154,10 @@ def test_a_request_to_stop_lets_the_running_batch_finish(spark, teams, folders):
 
 
 def run_file_by_file(spark, job, minutes_per_file):
-    """Land one file of posts about Arl for each list of posting minutes; return the landing time."""
-    landed_at = awkward.START + timedelta(days=1)
+    """Land a file of posts about Arl for each list of posting minutes; return the landing time."""
+    start, landed_at = awkward.START, awkward.START + timedelta(days=1)
     posts = [
-        (file_id, minute, (awkward.START + timedelta(minutes=minute)).isoformat(), "u", "#arl", "AR")
+        (file_id, minute, (start + timedelta(minutes=minute)).isoformat(), "u", "#arl", "AR")
         for file_id, minutes in enumerate(minutes_per_file)
         for minute in minutes
     ]
