@@ -14,6 +14,7 @@ from fantally.operators.ordering import greatest_before, with_running
 from fantally.sources.feed_csv import HEADER, with_record
 from fantally.sources.storage import checkpoint
 
+FILE_ORDER = ("landed_at", "file_id")
 POST_CONTENT = ("time_text", "user_name", "text", "country")
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"

@@ -11,7 +11,8 @@ from fantally.operators.rows import with_post_time
 
 # 2^14 registers make a standard error of 0.8%, so being 5% off takes six of them.
 _REGISTER_BITS = 14
-_QUANTILE_ACCURACY = 10_000
+# A quantile's rank is off by at most one in this many rows.
+_QUANTILE_ACCURACY = 2_000
 _MERGING_TASKS = 512
 
 

@@ -59,6 +59,15 @@ def live_mention_ranking_restart(
         return replay.run(LiveRanking(teams, path))
 
 
+def stream_ranking_asof(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The live ranking as it was published after each batch, with files arriving in order."""
+    job = LiveRanking(_teams(spark, data_dir), output_path(spark, output_dir, "batch_rankings"))
+    _over_landings(spark, data_dir, job, "text", "country")
+    return job.history()
+
+
 def stream_feed_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,20 @@ LIVE_MENTION_RANKING_JOB = f"WITH {RECORDS}, posts AS (FROM record), {POSTS} {RA
 
 LIVE_MENTION_RANKING_RESTART = f"WITH {POSTS} {RANKING}"
 
+STREAM_RANKING_ASOF = f"""
+WITH {POSTS},
+portioned AS (
+    SELECT file_id,
+           (row_number() OVER (ORDER BY landed_at, file_id) - 1) * 3 // count(*) OVER () AS portion
+    FROM listed),
+batches AS (
+    SELECT portion AS last_portion, row_number() OVER (ORDER BY portion) - 1 AS batch
+    FROM post JOIN portioned USING (file_id) GROUP BY portion)
+SELECT batch, row_number() OVER (PARTITION BY batch ORDER BY count(*) DESC, team, country) AS rank,
+       team, country, count(*) AS mentions
+FROM mention JOIN portioned USING (file_id) JOIN batches ON portion <= last_portion
+GROUP BY batch, team, country"""
+
 STREAM_FEED_ARCHIVE = f"""
 WITH {RECORDS}
 SELECT file_id, file_name AS source_file, id, time_text, user_name, text, country

@@ -68,10 +68,7 @@ def read_feed(spark: SparkSession, path: str | list[str], id_type: str = "int")
 
 def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like ``read_feed``, as a stream that reads each new file under ``folder`` once."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _read_posts(reader, folder, "int")
+    return _read_posts(storage.new_files(spark, files_per_batch), folder, "int")
 
 
 def list_feed_files(spark: SparkSession, path: str) -> DataFrame:

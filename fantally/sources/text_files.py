@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from fantally.sources import storage
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``line`` per line of the files. A large file is read by many tasks."""
@@ -17,10 +19,7 @@ def read_essays(spark: SparkSession, path: str) -> DataFrame:
 
 def watch_essays(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like ``read_essays``, as a stream that reads each new file under ``folder`` once."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _read_whole(reader, folder)
+    return _read_whole(storage.new_files(spark, files_per_batch), folder)
 
 
 def _read_whole(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fantally.functions.times import HOUR, utc_hour
+from fantally.operators.feed import FILE_ORDER
 from fantally.operators.joins import join_lookup
 from fantally.operators.ordering import greatest_before, least_before, running_sum, with_running
 from fantally.operators.rankings import COUNTS_SCHEMA, rank_counts
@@ -21,8 +22,6 @@ from fantally.operators.teams import team_mentions, with_first_team
 from fantally.sources.outputs import BatchTable, UpsertTable
 from fantally.sources.storage import checkpoint
 
-_FILE_ORDER = ("landed_at", "file_id")
-
 
 class _RunningCounts(ABC):
     """The base of jobs that need each team and country's count after every file."""
@@ -32,15 +31,15 @@ class _RunningCounts(ABC):
         self._totals = BatchTable(teams.sparkSession, f"{path}/totals", COUNTS_SCHEMA)
 
     def writer(self, posts: DataFrame) -> DataStreamWriter:
-        mentions = team_mentions(posts, self._teams).select(*_FILE_ORDER, "team", "country")
+        mentions = team_mentions(posts, self._teams).select(*FILE_ORDER, "team", "country")
         return mentions.writeStream.foreachBatch(self._count)
 
     def _count(self, mentions: DataFrame, batch: int) -> None:
         pair = ["team", "country"]
         opening = self._totals.read_previous(batch).withColumnRenamed("mentions", "delta")
-        deltas = mentions.groupBy(*_FILE_ORDER, *pair).agg(F.count("*").alias("delta"))
+        deltas = mentions.groupBy(*FILE_ORDER, *pair).agg(F.count("*").alias("delta"))
         both = deltas.unionByName(opening, allowMissingColumns=True)
-        entries = with_running(both, "mentions", running_sum("delta"), _FILE_ORDER, pair)
+        entries = with_running(both, "mentions", running_sum("delta"), FILE_ORDER, pair)
         self._totals.write(entries.groupBy(*pair).agg(F.sum("delta").alias("mentions")), batch)
         self._record(entries, batch)
 
@@ -92,11 +91,11 @@ class LeaderChanges(_RunningCounts):
 
     def _record(self, entries: DataFrame, batch: int) -> None:
         standing = F.struct((-F.col("mentions")).alias("negated"), "team")
-        files = entries.groupBy("country", *_FILE_ORDER).agg(F.min(standing).alias("best"))
+        files = entries.groupBy("country", *FILE_ORDER).agg(F.min(standing).alias("best"))
         best, leader = F.col("best"), F.col("leader")
         takes_over = leader.isNull() | ((best < leader) & (best["team"] != leader["team"]))
         alerts = (
-            with_running(files, "leader", least_before("best"), _FILE_ORDER, ["country"])
+            with_running(files, "leader", least_before("best"), FILE_ORDER, ["country"])
             .where(F.col("file_id").isNotNull() & takes_over)
             .select("country", "file_id", best["team"], -best["negated"], leader["team"])
         )
@@ -139,11 +138,11 @@ class WatermarkedCounts:
     def _count(self, posts: DataFrame, batch: int) -> None:
         posts = checkpoint(posts)
         files = (
-            posts.groupBy(*_FILE_ORDER)
+            posts.groupBy(*FILE_ORDER)
             .agg(F.max("posted_at").alias("newest"), F.count("*").alias("posts"))
             .unionByName(self._newest.read_previous(batch), allowMissingColumns=True)
         )
-        files = with_running(files, "newest_before", greatest_before("newest"), _FILE_ORDER)
+        files = with_running(files, "newest_before", greatest_before("newest"), FILE_ORDER)
         marks = files.select("file_id", "posts", "newest_before")
         age = F.zeroifnull(F.unix_micros("newest_before") - F.unix_micros("posted_at"))
         is_late = age > self._allowed_delay

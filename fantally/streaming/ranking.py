@@ -21,6 +21,8 @@ class LiveRanking:
     and a batch costs the same however many came before. ``on_ranking`` is told of each ranking.
     """
 
+    _SCHEMA = f"batch bigint, rank bigint, {COUNTS_SCHEMA}"
+
     def __init__(
         self,
         teams: DataFrame,
@@ -28,7 +30,7 @@ class LiveRanking:
         on_ranking: Callable[[DataFrame, int], None] | None = None,
     ):
         self._teams = teams
-        self._rankings = BatchTable(teams.sparkSession, path, f"rank bigint, {COUNTS_SCHEMA}")
+        self._rankings = BatchTable(teams.sparkSession, path, self._SCHEMA)
         self._on_ranking = on_ranking
 
     def writer(self, posts: DataFrame) -> DataStreamWriter:
@@ -36,18 +38,23 @@ class LiveRanking:
         return counts.writeStream.outputMode("complete").foreachBatch(self._publish)
 
     def read(self) -> DataFrame:
-        return self._rankings.read_last()
+        return self._rankings.read_last().drop("batch")
 
     def as_of(self, batch: int) -> DataFrame:
         """The ranking as it stood after the given batch."""
-        return self._rankings.read_last(before=batch + 1)
+        return self._rankings.read_last(before=batch + 1).drop("batch")
+
+    def history(self) -> DataFrame:
+        """Every ranking published so far, with its ``batch``."""
+        return self._rankings.read_all()
 
     def _publish(self, counts: DataFrame, batch: int) -> None:
         # Ranking reads its input twice, and the state should be updated only once.
         counts = checkpoint(counts)
         # Spark turns this off for the sake of the state. Here it fits the slices to the counts.
         with session_settings(counts.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            ranking = self._rankings.write(rank_counts(counts), batch)
+            numbered = rank_counts(counts).withColumn("batch", F.lit(batch))
+            ranking = self._rankings.write(numbered, batch)
         if self._on_ranking:
             self._on_ranking(ranking, batch)
 

@@ -4,18 +4,21 @@ The stored rows are laid out as files in a few portions. The portions then land
 folder one after another, and each becomes one micro-batch, read by as many tasks as it needs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fantally.operators.feed import record_lines, with_landing
+from fantally.operators.feed import FILE_ORDER, record_lines
+from fantally.operators.joins import join_lookup
+from fantally.operators.ordering import with_rank
 from fantally.session import SHUFFLE_PARTITIONS, session_settings
 from fantally.sources import feed_csv, storage
 from fantally.streaming.runner import StreamJob, running
 
 PORTIONS = 3
+MOST_SEPARATE_FILES = 1_000
 _LINES_PER_FILE = 1_000_000
 _BYTES_PER_PARTITION = 32 << 20
 
@@ -72,25 +75,33 @@ def by_hash(key: str, portions: int = PORTIONS) -> Column:
 
 
 @contextmanager
-def replay_rows(rows: DataFrame, portion: Column) -> Iterator[Replay]:
-    """Replay a table. ``portion`` gives each row a whole number; lower numbers arrive first."""
+def replay_rows(
+    rows: DataFrame, portion: Column, on_arrival: Callable[[DataFrame], DataFrame] | None = None
+) -> Iterator[Replay]:
+    """Replay a table. ``portion`` gives each row a whole number; lower numbers arrive first.
+
+    ``on_arrival`` is applied to the stream before a job sees it.
+    """
     spark = rows.sparkSession
     with _replay_folder(spark) as folder:
         staged = rows.withColumn("portion", portion)
         staged.write.partitionBy("portion").parquet(f"{folder}/waiting")
-        reader = spark.readStream.schema(rows.schema)
+        reader = storage.new_files(spark).schema(staged.drop("portion").schema)
+        stream = reader.parquet(f"{folder}/landed")
         with _sized_for(spark, folder):
-            yield Replay(folder, reader.parquet(f"{folder}/landed", recursiveFileLookup=True))
+            yield Replay(folder, on_arrival(stream) if on_arrival else stream)
 
 
 def replay_in_landing_order(
     posts: DataFrame, files: DataFrame, portions: int = PORTIONS
 ) -> AbstractContextManager[Replay]:
-    """Replay the posts of listed files with their ``landed_at``, earlier files first."""
-    landings = files.select(F.unix_micros("landed_at").alias("micros"))
-    cuts = landings.approxQuantile("micros", [n / portions for n in range(1, portions)], 0.01)
-    passed = [(F.unix_micros("landed_at") > cut).cast("int") for cut in cuts]
-    return replay_rows(with_landing(posts, files), sum(passed, F.lit(0)))
+    """Replay the posts of listed files with their ``landed_at``, earlier files first.
+
+    Each portion has an equal share of the files.
+    """
+    portion = F.floor((F.col("rank") - 1) * portions / max(files.count(), 1)).alias("portion")
+    in_order = with_rank(files.select(*FILE_ORDER), FILE_ORDER).select(*FILE_ORDER, portion)
+    return replay_rows(join_lookup(posts, in_order, "file_id"), F.col("portion"))
 
 
 def replay_feed(lines: DataFrame, portions: int = PORTIONS) -> AbstractContextManager[Replay]:
@@ -104,8 +115,13 @@ def replay_feed(lines: DataFrame, portions: int = PORTIONS) -> AbstractContextMa
 def replay_feed_files(lines: DataFrame, portions: int = PORTIONS) -> AbstractContextManager[Replay]:
     """Like ``replay_feed`` with one CSV file per ``file_id``, which each post then carries.
 
-    A very long file becomes several, each under a header, so that no task writes it alone.
+    A very long file becomes several, each under a header, so that no task writes it alone. Beyond
+    ``MOST_SEPARATE_FILES``, creating and listing files would dwarf the work on their content. The
+    lines then travel in large files beside their ``file_id``, and meet the same parser on arrival.
     """
+    if lines.select("file_id").distinct().count() > MOST_SEPARATE_FILES:
+        packed = record_lines(lines).select("file_id", "line")
+        return replay_rows(packed, by_hash("file_id", portions), feed_csv.with_record)
     tasks = int(lines.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     in_files = (
         _records(lines, portions)

@@ -15,6 +15,7 @@ from fantally.plans import (
     text,
     text_sql,
 )
+from fantally.streaming import replay
 from tests.support import assert_matches_sql, plan_of
 
 
@@ -61,6 +62,12 @@ def test_a_dictionary_too_large_to_inline_is_joined(spark, monkeypatch, awkward_
     assert_matches_sql(plan(spark, awkward_dir), sql, awkward_dir)
 
 
+def test_a_feed_of_very_many_files_is_replayed_packed(spark, monkeypatch, awkward_dir):
+    monkeypatch.setattr(replay, "MOST_SEPARATE_FILES", 2)
+    archive = streams.stream_feed_archive(spark, awkward_dir)
+    assert_matches_sql(archive, streams_sql.STREAM_FEED_ARCHIVE, awkward_dir)
+
+
 @pytest.mark.parametrize("plan", [mentions.post_first_mention, feed.feed_time_normalize])
 def test_work_on_single_posts_needs_no_shuffle_join_or_python(spark, sample_dir, plan):
     assert not re.search("Exchange|Join|Python", plan_of(plan(spark, sample_dir)))

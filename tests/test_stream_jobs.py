@@ -3,6 +3,7 @@
 All posts here are made up.
 """
 
+import os
 import threading
 from datetime import timedelta
 from pathlib import Path
@@ -125,6 +126,17 @@ def test_the_archive_takes_each_file_once(spark, crash_in_second_batch, folders)
     assert rows_of(archived) == [("a_1.csv", "one"), ("a_2.csv", "two")]
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, folders):
+    incoming, checkpoint, output = folders
+    job, posts = FeedArchive(spark, output), watch_feed(spark, incoming)
+    deliver(incoming, "a_2.csv", "new")
+    run_one_batch(job, posts, checkpoint)
+    deliver(incoming, "a_1.csv", "old")
+    os.utime(f"{incoming}/a_1.csv", (1e9, 1e9))
+    run_one_batch(job, posts, checkpoint)
+    assert rows_of(job.read().select("text")) == [("new",), ("old",)]
+
+
 def test_the_batch_limit_is_exact_and_each_batch_keeps_its_ranking(spark, teams, folders):
     incoming, checkpoint, output = folders
     for number in range(3):
