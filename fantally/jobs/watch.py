@@ -53,6 +53,7 @@ def add_stream_arguments(parser: ArgumentParser) -> None:
 def add_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("job", choices=JOB_NAMES)
     parser.add_argument("--model", help="the published tone model, which 'tones' needs")
+    parser.add_argument("--show", type=non_negative, default=0, help="rows to print at the end (0)")
     add_stream_arguments(parser)
 
 
@@ -66,7 +67,9 @@ def run(spark: SparkSession, arguments: Namespace) -> None:
             raise SystemExit("the job 'tones' needs --model")
         return ToneScoring(teams, path, arguments.model)
 
-    follow(spark, arguments, arguments.job, make_job)
+    job = follow(spark, arguments, arguments.job, make_job)
+    if arguments.show:
+        job.read().show(arguments.show, truncate=60)
 
 
 def follow(
@@ -74,7 +77,7 @@ def follow(
     arguments: Namespace,
     name: str,
     make_job: Callable[[DataFrame, str], StreamJob],
-) -> None:
+) -> StreamJob:
     """Run the job that ``make_job(teams, output_dir)`` gives, until its limit or a signal."""
     folder_key = hashlib.sha256(storage.absolute(spark, arguments.watch_dir).encode()).hexdigest()
     checkpoint_dir = (
@@ -88,6 +91,7 @@ def follow(
         print(f"Watching {arguments.watch_dir} every {arguments.trigger_seconds} s")
         print(f"Checkpoint: {checkpoint_dir}\nOutput: {output_dir}", flush=True)
         run_live(job, rows, checkpoint_dir, arguments.trigger_seconds, arguments.max_batches, stop)
+    return job
 
 
 @contextmanager

@@ -86,18 +86,14 @@ def _associations(texts: DataFrame, reach: int) -> DataFrame:
 
 
 def _vectors(associations: DataFrame) -> DataFrame:
-    """Hash each term's contexts into a ``vector``; random signs make collisions cancel out."""
+    """Hash each term's contexts onto ``axes`` with ``values``; random signs offset collisions."""
     sign = F.when(F.hash("context") < 0, -1).otherwise(1)
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(_DIMENSIONS - 1)),
-        lambda axis: F.zeroifnull(F.try_element_at("axes", axis)).cast("float"),
-    )
     return (
-        associations.groupBy("term", F.pmod(F.xxhash64("context"), _DIMENSIONS).alias("axis"))
-        .agg(F.sum(sign * F.col("weight")).alias("value"))
+        associations.groupBy("term", F.pmod("context", _DIMENSIONS).alias("axis"))
+        .agg(F.sum(sign * F.col("weight")).cast("float").alias("value"))
         .groupBy("term")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "value"))).alias("axes"))
-        .select("term", dense.alias("vector"))
+        .agg(F.collect_list(F.struct("axis", "value")).alias("cells"))
+        .select("term", F.col("cells.axis").alias("axes"), F.col("cells.value").alias("values"))
     )
 
 
@@ -106,7 +102,9 @@ def _closest_in_blocks(vectors: DataFrame, count: int) -> DataFrame:
 
     def closest(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("term")
-        terms, matrix = block["term"].to_numpy(), np.stack(block["vector"])
+        terms, matrix = block["term"].to_numpy(), np.zeros((len(block), _DIMENSIONS), np.float32)
+        for row, axes, values in zip(matrix, block["axes"], block["values"]):
+            row[axes] = values
         matrix /= np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-12)
         scores = matrix @ matrix.T
         np.fill_diagonal(scores, -np.inf)

@@ -63,10 +63,14 @@ class TextClassifier:
                 {name: nothing.cast("string"), "confidence": nothing.cast("double")}
             )
         indexer, hashing, bayes = self._model.stages
-        return bayes.transform(hashing.transform(_with_terms(rows))).select(
-            *rows.columns,
-            F.get(F.lit(indexer.labels), F.col("prediction").cast("int")).alias(name),
-            F.array_max(vector_to_array("probability")).alias("confidence"),
+        only_probability = {bayes.rawPredictionCol: "", bayes.predictionCol: ""}
+        likeliest = F.array_position("_chances", F.col("confidence")).cast("int")
+        return (
+            bayes.transform(hashing.transform(_with_terms(rows)), only_probability)
+            .withColumn("_chances", vector_to_array("probability"))
+            .withColumn("confidence", F.array_max("_chances"))
+            .withColumn(name, F.element_at(F.lit(indexer.labels), likeliest))
+            .select(*rows.columns, name, "confidence")
         )
 
     def save(self, spark: SparkSession, path: str) -> None:

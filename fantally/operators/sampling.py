@@ -50,18 +50,20 @@ def _identity(columns: Sequence[str], seed: int) -> Column:
 def _draw(counted: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
     """``size`` rows of each group, with the ``rank`` of their draw, from rows with ``_copies``.
 
-    Every copy draws an exponential waiting time and the earliest win. Only the ``size`` earliest
-    times of a row are drawn, as sums of gaps (Renyi, 1953), so a billion copies are no more work
-    than a hundred.
+    Every copy draws an exponential waiting time and the earliest win. A row's times are drawn in
+    order, as sums of gaps (Renyi, 1953), so a billion copies are no more work than a hundred. Only
+    the rows whose first time is among the earliest need a second.
     """
 
-    def add_gap(time: Column, place: Column) -> Column:
+    def gap(place: Column) -> Column:
         still_waiting = F.col("_copies") - place + 1
-        return time - F.log1p(-unit_draw("_identity", place)) / still_waiting
+        return -F.log1p(-unit_draw("_identity", place)) / still_waiting
 
-    waiting = (
-        counted.withColumn("_identity", _identity(counted.columns, seed))
-        .withColumn("_place", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
-        .withColumn("_time", F.aggregate(F.sequence(F.lit(1), "_place"), F.lit(0.0), add_gap))
-    )
-    return top(waiting, size, ["_time", "_identity"], keys).select("rank", *counted.columns)
+    def earliest(rows: DataFrame, time: Column) -> DataFrame:
+        return top(rows.withColumn("_time", time), size, ["_time", "_identity"], keys)
+
+    identified = counted.withColumn("_identity", _identity(counted.columns, seed))
+    places = F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size))))
+    copies = earliest(identified, gap(F.lit(1))).drop("rank").withColumn("_place", places)
+    time = F.aggregate(F.sequence(F.lit(1), "_place"), F.lit(0.0), lambda t, place: t + gap(place))
+    return earliest(copies, time).select("rank", *counted.columns)

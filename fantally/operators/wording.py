@@ -46,14 +46,17 @@ def _exact_product(one: str, other: str) -> Column:
 def campaigns(mentions: DataFrame, min_users: int = 5, min_teams: int = 3) -> DataFrame:
     """Wordings that many accounts post about different teams, hashtags and team name aside."""
     wording = F.replace(replace_hashtags("text", "#"), F.col("team"), F.lit("{team}"))
+    worded = mentions.withColumns({"wording": wording, "account": known_user("user_name")})
+    # One row per wording and team and one per wording and account: both counts from one shuffle.
+    sets = [["wording", "team"], ["wording", "account"]]
     return (
-        mentions.groupBy(wording.alias("wording"), "team", known_user("user_name").alias("account"))
+        worded.groupingSets(sets, "wording", "team", "account")
         .count()
         .groupBy("wording")
         .agg(
-            F.sum("count").alias("posts"),
-            F.count_distinct("account").alias("users"),
-            F.count_distinct("team").alias("teams"),
+            F.sum(F.when(F.col("team").isNotNull(), F.col("count"))).alias("posts"),
+            F.count("account").alias("users"),
+            F.count("team").alias("teams"),
         )
         .where((F.col("users") >= min_users) & (F.col("teams") >= min_teams))
     )
