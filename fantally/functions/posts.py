@@ -46,16 +46,21 @@ def replace_hashtags(text: Column | str, replacement: str = " ") -> Column:
 
 
 def hashtag_pattern(tags: Iterable[str]) -> str:
-    """A regular expression for the given tags in any case; its group 1 leaves out the ``#``.
-
-    Tags are grouped by their initial, so a hashtag is compared with only a few of them.
-    """
-    possible = sorted(tag for tag in tags if re.fullmatch("[a-z0-9_]+", tag))
-    choices = [
-        f"{initial}(?:{'|'.join(tag[1:] for tag in alike)})"
-        for initial, alike in groupby(possible, key=lambda tag: tag[0])
+    """A regular expression for the given tags in any case; its group 1 leaves out the ``#``."""
+    possible = sorted({tag for tag in tags if re.fullmatch("[a-z0-9_]+", tag)})
+    choices = _any_of(possible) if possible else "(?!)"
+    return rf"{_HASH}((?i:{choices}))(?!\w)"
+
+
+def _any_of(words: list[str]) -> str:
+    """Sorted words as alternatives that share their beginnings, so few of them are ever tried."""
+    if len(words) == 1:
+        return words[0]
+    branches = [
+        initial + _any_of([word[1:] for word in alike])
+        for initial, alike in groupby(words, key=lambda word: word[:1])
     ]
-    return rf"{_HASH}((?i:{'|'.join(choices) or '(?!)'}))(?!\w)"
+    return f"(?:{'|'.join(branches)})"
 
 
 def known_user(user_name: Column | str) -> Column:

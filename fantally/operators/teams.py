@@ -4,9 +4,13 @@
 may share a name and then stand for the same team.
 
 A dictionary of up to ``INLINE_TAGS`` tags becomes part of the plan: matching is then one
-expression, with no join and no shuffle, and works on streams. A larger one is joined instead.
+expression, with no join and no shuffle. A larger one is joined instead. That join cannot run on a
+stream, which therefore puts up with a heavier plan of up to ``INLINE_TAGS_IN_STREAMS`` tags.
 """
 
+import zlib
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +20,9 @@ from fantally.functions.text import find_all
 from fantally.operators.joins import join_lookup
 from fantally.operators.rows import with_computed
 
-INLINE_TAGS = 1_000
+INLINE_TAGS = 5_000
+INLINE_TAGS_IN_STREAMS = 50_000
+_TAGS_PER_MAP = 4
 
 
 def with_first_team(posts: DataFrame, teams: DataFrame, keep_untagged: bool = False) -> DataFrame:
@@ -25,15 +31,15 @@ def with_first_team(posts: DataFrame, teams: DataFrame, keep_untagged: bool = Fa
     Posts that tag no team are dropped, or with ``keep_untagged`` get nulls.
     """
     hashtag = F.col("matched_hashtag")
-    inlined = _inline(teams)
+    inlined = _inline(teams, posts.isStreaming)
     if inlined is None:
         first = F.get("tagged", 0)
         matched = _join_tagged_teams(posts, teams).withColumn(
             "matched_hashtag", F.concat(F.lit("#"), first["written"])
         )
     else:
-        pattern, entries = inlined
-        first = entries[F.lower(F.substr(hashtag, F.lit(2)))]
+        pattern, entry_of = inlined
+        first = entry_of(F.substr(hashtag, F.lit(2)))
         matched = with_computed(posts, "matched_hashtag", F.regexp_extract("text", pattern, 0))
     if not keep_untagged:
         matched = matched.where(hashtag != "")
@@ -50,12 +56,12 @@ def with_tagged_teams(posts: DataFrame, teams: DataFrame) -> DataFrame:
 
     They have one element for each team hashtag of the post, in order and with repeats.
     """
-    inlined = _inline(teams)
+    inlined = _inline(teams, posts.isStreaming)
     if inlined is None:
         matched = _join_tagged_teams(posts, teams)
     else:
-        pattern, entries = inlined
-        tagged = F.transform(find_all("text", pattern, 1), lambda tag: entries[F.lower(tag)])
+        pattern, entry_of = inlined
+        tagged = F.transform(find_all("text", pattern, 1), entry_of)
         matched = with_computed(posts, "tagged", tagged)
     return matched.where(F.size("tagged") > 0).select(
         *posts.columns,
@@ -69,22 +75,29 @@ def team_mentions(posts: DataFrame, teams: DataFrame) -> DataFrame:
     return with_first_team(posts, teams).withColumn("country", country_or("country"))
 
 
-def _inline(teams: DataFrame) -> tuple[str, Column] | None:
-    """A pattern for the tags and a constant map from tag to team, unless there are too many."""
-    rows = teams.select("tag", "name", "code").take(INLINE_TAGS + 1)
-    if len(rows) > INLINE_TAGS:
+def _inline(teams: DataFrame, in_stream: bool) -> tuple[str, Callable[[Column], Column]] | None:
+    """A pattern for the tags and a lookup from a written tag to its team, unless they are many."""
+    limit = INLINE_TAGS_IN_STREAMS if in_stream else INLINE_TAGS
+    rows = teams.select("tag", "name", "code").take(limit + 1)
+    if len(rows) > limit:
+        if in_stream:
+            raise ValueError(f"a dictionary of over {limit} tags has to be matched in foreachBatch")
         return None
-    entries = {tag: {"team": name, "team_code": code} for tag, name, code in rows}
-    map_type = "map<string, struct<team: string, team_code: string>>"
-    return hashtag_pattern(entries), constant(entries, map_type)
+    # Spark searches a map from its start, so the tags are hashed into many small ones.
+    maps = [{} for _ in range(len(rows) // _TAGS_PER_MAP + 1)]
+    for tag, name, code in rows:
+        maps[zlib.crc32(tag.encode()) % len(maps)][tag] = {"team": name, "team_code": code}
+    table = constant(maps, "array<map<string, struct<team: string, team_code: string>>>")
+
+    def entry_of(written: Column) -> Column:
+        tag = F.lower(written)
+        return F.get(table, (F.crc32(tag) % len(maps)).cast("int"))[tag]
+
+    return hashtag_pattern(row.tag for row in rows), entry_of
 
 
 def _join_tagged_teams(posts: DataFrame, teams: DataFrame) -> DataFrame:
     """Resolve each different list of hashtags once, and join the answers back as ``tagged``."""
-    if posts.isStreaming:
-        raise ValueError(
-            f"a dictionary of over {INLINE_TAGS} tags has to be matched inside foreachBatch"
-        )
     written = written_hashtags("text")
     keyed = posts.withColumn("_list", F.sha2(F.array_join(written, " "), 256))
     lists = keyed.groupBy("_list", written.alias("hashtags")).agg(F.count("*").alias("_posts"))

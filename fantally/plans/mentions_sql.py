@@ -254,7 +254,7 @@ SELECT name AS team, 'glued' AS kind, form, count(*) AS posts
 FROM glued JOIN teams ON form = tag GROUP BY name, form
 UNION ALL
 SELECT arg_max(name, length(tag)), 'extended', hashtag, count(DISTINCT post_no)
-FROM holds JOIN teams ON starts_with(hashtag, tag)
+FROM holds JOIN teams ON starts_with(hashtag, tag) AND tag <> ''
 WHERE hashtag NOT IN (SELECT tag FROM teams) GROUP BY hashtag"""
 
 HASHTAG_ALIAS_CANDIDATES = f"""

@@ -23,6 +23,7 @@ TEAMS = [
     ("silent", "Silent", "SI"),
     ("Upper", "Upper", "UP"),
     ("a.b", 'Dot "A\\B"', "DO"),
+    ("", "Tagless", "TA"),
 ]
 
 TEXTS = [

@@ -16,7 +16,7 @@ from fantally.plans import (
     text_sql,
 )
 from fantally.streaming import replay
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, write_tables
 
 
 def cases(statements, *plans):
@@ -62,6 +62,16 @@ def test_a_dictionary_too_large_to_inline_is_joined(spark, monkeypatch, awkward_
     assert_matches_sql(plan(spark, awkward_dir), sql, awkward_dir)
 
 
+def test_a_stream_matches_thousands_of_tags_that_begin_alike(spark, tmp_path):
+    tables = {
+        "teams": [(f"t{number}", f"Team {number // 2}", "TT") for number in range(5000)],
+        "posts": [(n % 5, n, None, None, f"#T{n * 7} #t{n}x #t{n}", None) for n in range(1000)],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    records = streams.stream_post_mentions(spark, data_dir)
+    assert_matches_sql(records, streams_sql.STREAM_POST_MENTIONS, data_dir)
+
+
 def test_a_feed_of_very_many_files_is_replayed_packed(spark, monkeypatch, awkward_dir):
     monkeypatch.setattr(replay, "MOST_SEPARATE_FILES", 2)
     archive = streams.stream_feed_archive(spark, awkward_dir)
