@@ -1,6 +1,6 @@
 """Graph algorithms as loops of joins and aggregations.
 
-Every step is saved to shared storage, so plans stay short and a lost executor costs one step at
+Steps are saved to shared storage, so plans stay short and a lost executor costs a few of them at
 most. Hubs are aggregated within tasks before any shuffle, and their joins are split.
 """
 
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fantally.operators import joins
 from fantally.operators.joins import join_lookup, join_stored
-from fantally.session import SHUFFLE_PARTITIONS
-from fantally.sources.storage import checkpoint, save_step, shared_folder, temporary_folder
+from fantally.session import SHUFFLE_PARTITIONS, partitions_for, session_settings
+from fantally.sources.storage import cached, checkpoint, save_step, shared_folder, temporary_folder
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -30,6 +30,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     place; an iteration moves only scores. A hub's edges are split into shards that each get its
     score, which takes a second shuffle of the scores and is done only if there is a hub.
     """
+    spark = links.sparkSession
     directed = _both_ways(checkpoint(links), "weight")
     nodes = checkpoint(
         directed.groupBy("node")
@@ -37,16 +38,18 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         .withColumn("shards", F.ceil(F.col("degree") / joins.ROWS_PER_TASK).cast("int"))
         .withColumn("number", F.monotonically_increasing_id())
     )
-    node_count, hubs = nodes.agg(F.count("*"), F.count_if(F.col("shards") > 1)).first()
-    even_share = 1 / max(node_count, 1)
+    node_count, edge_count, hubs = nodes.agg(
+        F.count("*"), F.zeroifnull(F.sum("degree")), F.count_if(F.col("shards") > 1)
+    ).first()
     keys = ["number", "shard"] if hubs else ["number"]
-    partitions = int(links.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    edges = _numbered_edges(directed, nodes).repartition(partitions, *keys).persist()
+    partitions = partitions_for(spark, edge_count // joins.ROWS_PER_TASK)
+    edges = _numbered_edges(directed, nodes).repartition(partitions, *keys)
 
+    even_share = 1 / max(node_count, 1)
     shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("passed_on"))
     scores = nodes.select("number", "shards", F.lit(even_share).alias("score"))
-    try:
+    with cached(edges), session_settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
         for remaining in reversed(range(iterations)):
             offered = scores.select("number", shard, "score").hint("shuffle_hash")
             scores = (
@@ -56,8 +59,6 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
             )
             if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = checkpoint(scores)
-    finally:
-        edges.unpersist()
     return nodes.join(scores.drop("shards"), "number").select("node", "strength", "score")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fantally.functions.constants import constant
 from fantally.functions.posts import country_or, hashtag_pattern, written_hashtags
 from fantally.functions.text import find_all
-from fantally.operators.joins import join_lookup
+from fantally.operators.joins import join_lookup, join_stored
 from fantally.operators.rows import with_computed
 
 INLINE_TAGS = 5_000
@@ -104,10 +104,10 @@ def _join_tagged_teams(posts: DataFrame, teams: DataFrame) -> DataFrame:
     entry = F.struct(
         "position", "written", F.col("name").alias("team"), F.col("code").alias("team_code")
     )
+    each = lists.select("_list", "_posts", F.posexplode("hashtags").alias("position", "written"))
     resolved = (
-        lists.select("_list", "_posts", F.posexplode("hashtags").alias("position", "written"))
-        .join(teams, F.lower("written") == F.col("tag"), "left")
+        join_stored(each.withColumn("tag", F.lower("written")), teams, "tag", how="left")
         .groupBy("_list", "_posts")
-        .agg(F.sort_array(F.collect_list(F.when(F.col("tag").isNotNull(), entry))).alias("tagged"))
+        .agg(F.sort_array(F.collect_list(F.when(F.col("name").isNotNull(), entry))).alias("tagged"))
     )
     return join_lookup(keyed, resolved, "_list", weight="_posts")

@@ -42,7 +42,7 @@ def _anchored(terms: DataFrame) -> DataFrame:
     )
     rarest_first = F.struct(F.col("_unit") == " ", "count", -F.length("_unit"), "_unit")
     return (
-        units.join(units.groupBy("_unit").count(), "_unit")
+        join_lookup(units, units.groupBy("_unit").count(), "_unit", weight="count")
         .groupBy("term_id", "_term")
         .agg(F.min_by("_unit", rarest_first).alias("_unit"))
     )

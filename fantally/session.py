@@ -1,4 +1,4 @@
-"""Session defaults. The library works with any session and never overrides a chosen setting."""
+"""Session settings: defaults, changes for the length of a job, and the commands' own session."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -45,6 +45,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def partitions_for(spark: SparkSession, needed: int) -> int:
+    """How many partitions to use where adaptive execution cannot merge small ones.
+
+    That is as many as ``needed`` or as there are cores, but no more than the session's number.
+    """
+    enough = max(needed, spark.sparkContext.defaultParallelism)
+    return min(enough, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def job_session(name: str) -> SparkSession:
     """The active session, or a new one whose master and resources come from ``spark-submit``."""
     if active := SparkSession.getActiveSession():

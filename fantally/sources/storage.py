@@ -104,6 +104,15 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
         file_system.delete(location, True)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors during a block. What is lost with one is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions as they are."""
     context = rows.sparkSession.sparkContext

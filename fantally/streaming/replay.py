@@ -2,6 +2,7 @@
 
 The stored rows are laid out as files in a few portions. The portions then land in a watched
 folder one after another, and each becomes one micro-batch, read by as many tasks as it needs.
+A portion lands by the renaming of its folder, which the shared storage has to do at once.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from fantally.operators.feed import FILE_ORDER, record_lines
 from fantally.operators.joins import join_lookup
 from fantally.operators.ordering import with_rank
-from fantally.session import SHUFFLE_PARTITIONS, session_settings
+from fantally.session import SHUFFLE_PARTITIONS, partitions_for, session_settings
 from fantally.sources import feed_csv, storage
 from fantally.streaming.runner import StreamJob, running
 
@@ -60,13 +61,10 @@ def _replay_folder(spark: SparkSession) -> Iterator[str]:
 
 def _sized_for(spark: SparkSession, folder: str) -> AbstractContextManager[None]:
     """Adaptive execution does not merge a stream's tasks, so fit their number to the volume."""
-    cores = spark.sparkContext.defaultParallelism
     needed = storage.size_in_bytes(spark, folder) // _BYTES_PER_PARTITION
-    tasks = {
-        SHUFFLE_PARTITIONS: min(int(spark.conf.get(SHUFFLE_PARTITIONS)), max(needed, cores)),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-    }
-    return session_settings(spark, {key: str(value) for key, value in tasks.items()})
+    tasks = str(partitions_for(spark, needed))
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return session_settings(spark, {SHUFFLE_PARTITIONS: tasks, listing_tasks: tasks})
 
 
 def by_hash(key: str, portions: int = PORTIONS) -> Column:
@@ -119,10 +117,11 @@ def replay_feed_files(lines: DataFrame, portions: int = PORTIONS) -> AbstractCon
     ``MOST_SEPARATE_FILES``, creating and listing files would dwarf the work on their content. The
     lines then travel in large files beside their ``file_id``, and meet the same parser on arrival.
     """
-    if lines.select("file_id").distinct().count() > MOST_SEPARATE_FILES:
+    file_count, line_count = lines.agg(F.count_distinct("file_id"), F.count("*")).first()
+    if file_count > MOST_SEPARATE_FILES:
         packed = record_lines(lines).select("file_id", "line")
         return replay_rows(packed, by_hash("file_id", portions), feed_csv.with_record)
-    tasks = int(lines.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    tasks = partitions_for(lines.sparkSession, line_count // _LINES_PER_FILE)
     in_files = (
         _records(lines, portions)
         .repartition(tasks, "file_id", F.floor(F.col("line_no") / _LINES_PER_FILE))
