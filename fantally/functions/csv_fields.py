@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fantally.functions.text import find_all
 
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_FIELD = f',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
+_INSIDE_QUOTES = '[^"]*(?:""[^"]*)*+'
+_FIELD = f',((?:"{_INSIDE_QUOTES})?[^,]*)'
 
 
 def raw_fields(line: Column | str) -> Column:

@@ -57,7 +57,8 @@ def _draw(counted: DataFrame, keys: Sequence[str], size: int, seed: int) -> Data
 
     def gap(place: Column) -> Column:
         still_waiting = F.col("_copies") - place + 1
-        return -F.log1p(-unit_draw("_identity", place)) / still_waiting
+        # A hash depends on its argument's type, and both passes must draw the same first gap.
+        return -F.log1p(-unit_draw("_identity", place.cast("bigint"))) / still_waiting
 
     def earliest(rows: DataFrame, time: Column) -> DataFrame:
         return top(rows.withColumn("_time", time), size, ["_time", "_identity"], keys)

@@ -39,7 +39,7 @@ def with_first_team(posts: DataFrame, teams: DataFrame, keep_untagged: bool = Fa
         )
     else:
         pattern, entry_of = inlined
-        first = entry_of(F.substr(hashtag, F.lit(2)))
+        first = entry_of(F.when(hashtag != "", F.substr(hashtag, F.lit(2))))
         matched = with_computed(posts, "matched_hashtag", F.regexp_extract("text", pattern, 0))
     if not keep_untagged:
         matched = matched.where(hashtag != "")

@@ -146,3 +146,13 @@ def test_each_copy_of_a_repeated_row_has_its_own_chance(spark):
     rows = spark.range(groups * 600).select(F.col("id") % groups, value).toDF("key", "value")
     copies = sample_per_group(rows, "key", size).where("value = -1").count()
     assert abs(copies - groups * size / 3) < 4 * math.sqrt(groups * size * 2 / 9)
+
+
+def test_rows_that_share_a_bucket_are_drawn_in_proportion_to_their_copies(spark):
+    groups, size = 300, 4
+    place = F.floor(F.col("id") / groups)
+    value = F.when(place < 1000, place).otherwise(-F.floor(place / 5))
+    rows = spark.range(groups * 2000).select(F.col("id") % groups, value).toDF("key", "value")
+    values = [value for *_, value in rows_of(sample_per_group(rows, "key", size))]
+    assert len(values) == groups * size
+    assert abs(sum(value < 0 for value in values) - len(values) / 2) < 2 * math.sqrt(len(values))

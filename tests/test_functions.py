@@ -121,6 +121,11 @@ def test_records_written_by_the_csv_module_are_read_back(spark, quoting):
     ]
 
 
+def test_a_field_may_hold_any_number_of_quotes(spark):
+    lines = frame(spark, [('1,t,u,"' + 'a,""' * 100_000 + '",AR',)], "line string")
+    assert rows_of(with_record(lines).select("text", "country")) == [('a,"' * 100_000, "AR")]
+
+
 def test_each_faulty_line_gets_its_first_problem(spark):
     # Deliberately broken lines, made up for this test.
     problems = {
