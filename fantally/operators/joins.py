@@ -41,7 +41,7 @@ def join_stored(
     if _size_in_memory(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
 
-    weights = lookup.select(key, weight) if weight else checkpoint(rows.groupBy(key).count())
+    weights = lookup.groupBy(key).max(weight) if weight else checkpoint(rows.groupBy(key).count())
     hot_keys = F.broadcast(_hot_keys(weights.toDF(key, "_weight")))
     salts = F.coalesce("_salts", F.lit(1))
     split = rows.join(hot_keys, key, "left").withColumn("_salt", F.spark_partition_id() % salts)

@@ -34,6 +34,11 @@ def test_a_large_lookup_is_shuffled_and_splits_its_hot_key(as_if_large, rows, lo
     assert max(rows_per_task(joined)) < ROWS / 4
 
 
+def test_a_hot_key_with_several_lookup_rows_meets_each_once(as_if_large, rows, lookup):
+    doubled = lookup.withColumn("copy", F.explode(F.lit([1, 2])))
+    assert rows_of(join_lookup(rows, doubled, "key", "count")) == rows_of(rows.join(doubled, "key"))
+
+
 def test_null_keys_meet_in_a_null_safe_join(spark):
     left = frame(spark, [(None, 1), ("a", 2), ("b", 3)], "key string, one int")
     right = frame(spark, [(None, 4), ("a", 5)], "key string, other int")
