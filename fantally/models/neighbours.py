@@ -1,42 +1,39 @@
 """Finding words and hashtags that are used alike, as candidates for the dictionary.
 
-A term is described by the terms that stand near it, weighted by positive pointwise mutual
-information (Levy and Goldberg, 2014) and hashed into a short vector. Terms that are used alike
-share their most telling contexts. So each term is filed under those, the file is cut into blocks
-of a fixed size, and vectors are compared within blocks (Hernandez and Stolfo, 1995). The search is
-approximate, every term can be found, and the work grows in proportion to the vocabulary.
+A term is tied to each *context*, a term that stands near it, by how much more often they meet than
+chance would have it. Its similarity to another term is the chance of arriving there by following a
+tie to a context and another one back: the confusion probability of Essen and Steinbiss (1992). It
+leads from a nickname or a rare spelling to the established terms that it stands in for.
+
+Chances add up to 1, so few terms can have a large one. That makes the search exact without pairing
+the terms of a context, and its work grows in proportion to the number of ties.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fantally.functions.posts import words_and_hashtags
-from fantally.operators.joins import join_lookup
-from fantally.operators.ordering import top, with_rank
+from fantally.operators.joins import join_lookup, join_stored
+from fantally.operators.ordering import top
 from fantally.sources.storage import checkpoint
 
-_DIMENSIONS = 256
-
 
 def similar_terms(
     posts: DataFrame,
     count: int = 10,
     reach: int = 8,
     min_occurrences: int = 5,
-    filings: int = 8,
-    block_size: int = 2048,
+    min_similarity: float = 0.01,
 ) -> DataFrame:
-    """``(term, rank, neighbour, similarity)``: the ``count`` terms closest to each, by cosine.
+    """``(term, rank, neighbour, similarity)``: the ``count`` terms most similar to each.
 
-    Terms need ``min_occurrences``, and contexts lie up to ``reach`` terms away. Repeated texts are
-    learned from once. More ``filings`` per term and a larger ``block_size`` miss fewer neighbours.
+    Terms need ``min_occurrences`` and neighbours ``min_similarity``. Contexts lie up to ``reach``
+    terms away. Repeated texts are learned from once.
     """
     texts = checkpoint(
         posts.select("text").distinct().select(words_and_hashtags("text").alias("terms"))
     )
-    known = (
+    known = checkpoint(
         texts.select(F.explode("terms").alias("spelling"))
         .groupBy("spelling")
         .count()
@@ -45,18 +42,12 @@ def similar_terms(
     )
     # There are many times more pairs than terms, so they are counted as numbers and named later.
     hashed = texts.select(F.transform("terms", lambda term: F.xxhash64(term)).alias("terms"))
-    named = join_lookup(_associations(hashed, reach), known, "term", weight="count")
-    associations = checkpoint(named.select(F.col("spelling").alias("term"), "context", "weight"))
-
-    filed = top(associations, filings, [F.desc("weight"), "context"], ["term"]).drop("rank")
-    blocks = (
-        with_rank(filed, ["context", "weight", "term"])
-        .select("term", F.ceil(F.col("rank") / block_size).alias("block"))
-        .distinct()
-    )
-    found = _closest_in_blocks(blocks.join(_vectors(associations), "term"), count)
-    pairs = found.groupBy("term", "neighbour").agg(F.max("similarity").alias("similarity"))
-    return top(pairs, count, [F.desc("similarity"), "neighbour"], ["term"])
+    ties = join_stored(_associations(hashed, reach), known.drop("spelling"), "term", "count")
+    found = likely_substitutes(ties.drop("count"), count, min_similarity)
+    for side in ("term", "neighbour"):
+        named = join_stored(found, known.withColumnRenamed("term", side), side)
+        found = named.withColumn(side, F.col("spelling")).select(*found.columns)
+    return top(found, count, [F.desc("similarity"), "neighbour"], ["term"])
 
 
 def _associations(texts: DataFrame, reach: int) -> DataFrame:
@@ -78,45 +69,62 @@ def _associations(texts: DataFrame, reach: int) -> DataFrame:
     totals = checkpoint(pairs.groupBy("term").agg(F.sum("together").alias("total")))
     all_pairs = totals.agg(F.sum("total")).scalar()
     for side in ("term", "context"):
-        pairs = join_lookup(pairs, totals.toDF(side, f"{side}_total"), side, f"{side}_total")
+        pairs = join_stored(pairs, totals.toDF(side, f"{side}_total"), side, f"{side}_total")
     lift = F.col("together") / F.col("term_total") * (all_pairs / F.col("context_total"))
     # Rare pairs have a high lift by luck, so they weigh less, and a single meeting weighs nothing.
-    weight = (F.log(lift) * F.log("together")).alias("weight")
+    weight = (F.log(lift) * (F.col("together") - 1)).alias("weight")
     return pairs.where("together > 1").select("term", "context", weight).where("weight > 0")
 
 
-def _vectors(associations: DataFrame) -> DataFrame:
-    """Hash each term's contexts onto ``axes`` with ``values``; random signs offset collisions."""
-    sign = F.when(F.hash("context") < 0, -1).otherwise(1)
-    return (
-        associations.groupBy("term", F.pmod("context", _DIMENSIONS).alias("axis"))
-        .agg(F.sum(sign * F.col("weight")).cast("float").alias("value"))
-        .groupBy("term")
-        .agg(F.collect_list(F.struct("axis", "value")).alias("cells"))
-        .select("term", F.col("cells.axis").alias("axes"), F.col("cells.value").alias("values"))
+def likely_substitutes(ties: DataFrame, count: int, min_similarity: float) -> DataFrame:
+    """``(term, neighbour, similarity)`` from ``(term, context, weight)``, with exact similarities.
+
+    It holds each term's ``count`` best neighbours of ``min_similarity`` or more, and a few others.
+
+    A step back from a context is *minor* if its chance is under half of ``min_similarity``. All
+    paths that end in a minor step add less than that half to a similarity, so the other paths must
+    supply the rest. Those paths name the contenders, and only theirs are then summed in full. A
+    context has at most ``2 / min_similarity`` major steps, and a term at most as many contenders.
+    """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
+    margin = min_similarity / 2
+    steps = _steps(ties)
+    outward = steps.select("term", "context", "out")
+    back = steps.select("context", F.col("term").alias("neighbour"), "back", "context_ties")
+    is_major, similarity = F.col("back") >= margin, F.col("similarity")
+    path = (F.col("out") * F.col("back")).alias("similarity")
+
+    best_first = Window.partitionBy("term").orderBy(similarity.desc())
+    to_beat = F.greatest(F.nth_value(similarity, count).over(best_first), F.lit(min_similarity))
+    contenders = checkpoint(
+        join_stored(outward, back.where(is_major), "context", weight="context_ties")
+        .where(F.col("term") != F.col("neighbour"))
+        .groupBy("term", "neighbour")
+        .agg(F.sum(path).alias("similarity"))
+        .where(similarity >= margin)
+        .withColumn("to_beat", to_beat)
+        .where(similarity + margin >= F.col("to_beat"))
+        .drop("to_beat")
+    )
+    step = F.struct("context", "neighbour").alias("step")
+    wanted = join_stored(outward, contenders.drop("similarity"), "term").select("*", step)
+    minor_paths = join_stored(wanted, back.where(~is_major).select(step, "back"), "step")
+    return checkpoint(
+        contenders.unionByName(minor_paths.select("term", "neighbour", path))
+        .groupBy("term", "neighbour")
+        .agg(F.least(F.sum(similarity), F.lit(1.0)).alias("similarity"))
+        .where(similarity >= min_similarity)
     )
 
 
-def _closest_in_blocks(vectors: DataFrame, count: int) -> DataFrame:
-    """The ``count`` nearest terms to each term in its ``block``, from one matrix product."""
-
-    def closest(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("term")
-        terms, matrix = block["term"].to_numpy(), np.zeros((len(block), _DIMENSIONS), np.float32)
-        for row, axes, values in zip(matrix, block["axes"], block["values"]):
-            row[axes] = values
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-12)
-        scores = matrix @ matrix.T
-        np.fill_diagonal(scores, -np.inf)
-        kept = min(count, len(terms) - 1)
-        best = np.argpartition(-scores, kept, axis=1)[:, :kept]
-        return pd.DataFrame(
-            {
-                "term": terms.repeat(kept),
-                "neighbour": terms[best.ravel()],
-                "similarity": np.take_along_axis(scores, best, axis=1).ravel().clip(-1, 1),
-            }
+def _steps(ties: DataFrame) -> DataFrame:
+    """Each tie with its chance of leading ``out`` from its term and ``back`` from its context."""
+    steps = ties = checkpoint(ties)
+    for side, chance in (("term", "out"), ("context", "back")):
+        totals = ties.groupBy(side).agg(
+            F.sum("weight").alias("total"), F.count("*").alias(f"{side}_ties")
         )
-
-    schema = "term string, neighbour string, similarity double"
-    return vectors.groupBy("block").applyInPandas(closest, schema)
+        steps = join_lookup(steps, totals, side, weight=f"{side}_ties")
+        steps = steps.withColumn(chance, F.col("weight") / F.col("total")).drop("total")
+    return checkpoint(steps.select("term", "context", "out", "back", "context_ties"))

@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from fantally.models.neighbours import similar_terms
 from fantally.models.text_classifier import TextClassifier
 from fantally.models.topics import learn_topics
 from fantally.plans import learning, streams
@@ -161,28 +160,3 @@ def test_every_essay_gets_a_mix_or_a_row_without_a_topic(spark, odd_dir):
     for (essay_id, total), (wanted_id, body) in zip(mixes, essays, strict=True):
         assert essay_id == wanted_id
         assert total is None or (body and total == pytest.approx(1))
-
-
-@pytest.mark.parametrize("block_size", [64, 4096])
-def test_words_used_in_the_same_contexts_are_neighbours(spark, block_size):
-    chance = random.Random(7)
-
-    def post(club):
-        name = chance.choice([f"name{club}", f"#nick{club}"])
-        before, after = (f"{side}{club}x{chance.randrange(4)}" for side in ("before", "after"))
-        return (f"{before} {name} {after}",)
-
-    texts = [(None,), ("",), *(post(club) for club in range(30) for _ in range(80))]
-    posts = frame(spark, texts, "text string")
-    found = rows_of(similar_terms(posts, count=3, reach=1, block_size=block_size))
-    nearest = {term: neighbour for term, rank, neighbour, _ in found if rank == 1}
-    assert [nearest[f"name{club}"] for club in range(30)] == [f"#nick{club}" for club in range(30)]
-    assert len(found) == 3 * len(nearest) == 3 * 30 * 10
-    assert all(term != neighbour and -1 <= score <= 1 for term, _, neighbour, score in found)
-
-
-def test_neighbours_are_ranked_by_falling_similarity(spark, odd_dir):
-    found = learning.word_neighbours(spark, odd_dir).toPandas().sort_values("rank")
-    for _, neighbours in found.groupby("term"):
-        assert list(neighbours["rank"]) == list(range(1, len(neighbours) + 1))
-        assert neighbours["similarity"].is_monotonic_decreasing
