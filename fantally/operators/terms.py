@@ -5,6 +5,8 @@ hold a term only if it holds all its units. So each term is joined to the posts
 and only these candidates are searched for the whole term.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +21,16 @@ def _units(folded: Column | str) -> Column:
     return F.array_append(F.array_distinct(find_all(folded, r"\w+|[^\w ]")), " ")
 
 
-def find_terms(posts: DataFrame, terms: DataFrame, not_after: str = r"\w") -> DataFrame:
+def find_terms(posts: DataFrame, terms: DataFrame, not_after: str = "") -> DataFrame:
     """One row per post and ``term_id`` whose ``term`` it holds literally, ASCII case aside.
 
-    No ASCII word character may follow the term, and none of the class ``not_after`` may precede it.
+    No ASCII word character may touch the term, and none of ``not_after`` may precede it.
     """
     folded = posts.withColumn("_text", ascii_lower("text"))
     units = folded.withColumn("_unit", F.explode(_units("_text")))
     return (
         join_lookup(units, _anchored(terms), "_unit")
-        .where(_holds(F.col("_text"), F.col("_term"), not_after))
+        .where(_holds_term(re.escape(not_after)))
         .select(*posts.columns, "term_id")
     )
 
@@ -45,19 +47,22 @@ def _anchored(terms: DataFrame) -> DataFrame:
         join_lookup(units, units.groupBy("_unit").count(), "_unit", weight="count")
         .groupBy("term_id", "_term")
         .agg(F.min_by("_unit", rarest_first).alias("_unit"))
+        .withColumn("_is_word", F.col("_term").rlike(r"^\w+\z"))
     )
 
 
-def _padded(text: Column) -> Column:
-    return F.concat(F.lit(" "), text, F.lit(" "))
-
+def _holds_term(not_after: str) -> Column:
+    """Whether a candidate holds its term on its own. Few rows get as far as compiling a pattern.
 
-def _holds(text: Column, term: Column, not_after: str) -> Column:
-    """Whether a text holds a term on its own. Two cheap searches spare most rows the pattern."""
-    # A folded term has no capital E, so it cannot end the quoting early.
-    pattern = F.concat(F.lit(rf"(?<!{not_after})\Q"), term, F.lit(r"\E(?!\w)"))
-    between_spaces = _padded(text).contains(_padded(term))
-    return text.contains(term) & (between_spaces | F.rlike(text, pattern))
+    Folded texts and terms have no capitals, so X can mark a term and no term can end a quotation.
+    Marking only misses occurrences that overlap or touch another, as a whole word never does.
+    """
+    text, term, is_word = F.col("_text"), F.col("_term"), F.col("_is_word")
+    before, after = rf"(?<![\w{not_after}]", r"(?!\w)"
+    marked = F.replace(text, term, F.lit("X")).rlike(f"X{before}X){after}")
+    searched = F.rlike(text, F.concat(F.lit(rf"{before})\Q"), term, F.lit(rf"\E{after}")))
+    proven_by_join = is_word & F.lit(not not_after)
+    return proven_by_join | (text.contains(term) & (marked | (~is_word & searched)))
 
 
 def count_watch_terms(posts: DataFrame, terms: DataFrame, teams: DataFrame) -> DataFrame:
@@ -75,7 +80,7 @@ def count_untagged_names(posts: DataFrame, teams: DataFrame) -> DataFrame:
     names = teams.select(F.col("tag").alias("term_id"), F.col("name").alias("term"))
     also_tagged = F.array_contains(hashtags("text"), F.col("term_id"))
     named = (
-        find_terms(posts, names, not_after=r"[#\w]")
+        find_terms(posts, names, not_after="#")
         .groupBy(F.col("term_id").alias("tag"))
         .agg(F.count("*").alias("named"), F.count_if(~also_tagged).alias("named_only"))
     )
