@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fantally.functions.constants import constant
 from fantally.operators.joins import join_null_safe
 from fantally.sources.storage import checkpoint
 
@@ -80,9 +81,26 @@ def _carried_over(sliced: DataFrame, running: Running, keys: Sequence[str]) -> D
 
 def with_rank(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFrame:
     """Number all rows of each group from 1. Columns: the keys, ``rank``, then the others."""
+    if not keys:
+        return _numbered(rows.orderBy(*order))
     return _rank_first(with_running(rows, "rank", running_sum(F.lit(1)), order, keys), keys)
 
 
+def _numbered(ordered: DataFrame) -> DataFrame:
+    """Rank a sorted table with no further shuffle: each slice counts on from those before it."""
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    sliced = checkpoint(ordered.withColumns(places))
+    shifts = [1] * sliced.rdd.getNumPartitions()
+    if len(shifts) > 1:
+        next_rank = 1
+        extents = sliced.groupBy("_slice").agg(F.min("_place"), F.count("*"))
+        for number, first_place, size in sorted(extents.collect()):
+            shifts[number] = next_rank - first_place
+            next_rank += size
+    rank = F.col("_place") + F.get(constant(shifts, "array<bigint>"), "_slice")
+    return sliced.select(rank.alias("rank"), *ordered.columns)
+
+
 def top(rows: DataFrame, count: int, order: Order, keys: Sequence[str] = ()) -> DataFrame:
     """The first ``count`` rows of each group. Columns: the keys, ``rank``, then the others.
 

@@ -14,7 +14,7 @@ from fantally.operators.ordering import (
     with_rank,
     with_running,
 )
-from tests.support import frame, rows_of, rows_per_task
+from tests.support import frame, plan_of, rows_of, rows_per_task
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -53,6 +53,13 @@ def test_a_whole_table_is_ranked_without_any_task_holding_much_of_it(spark, rows
     in_order = sorted(rows, key=lambda row: (-row[2], row[0]))
     assert rows_of(ranked) == [(rank, *row) for rank, row in enumerate(in_order, start=1)]
     assert max(rows_per_task(ranked)) < len(rows) / 5
+    assert "Exchange" not in plan_of(ranked)
+
+
+@pytest.mark.parametrize("size", [0, 1, 3])
+def test_a_table_with_fewer_rows_than_tasks_is_ranked(spark, rows, size):
+    ranked = with_rank(frame(spark, rows[:size], SCHEMA), [F.desc("place")])
+    assert rows_of(ranked.select("rank", "place")) == [(n + 1, size - n - 1) for n in range(size)]
 
 
 @pytest.mark.parametrize("count", [0, 3, 1200])
