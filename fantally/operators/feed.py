@@ -3,7 +3,7 @@
 *Lines* have ``(file_id, line_no, line)``; *files* have ``(file_id, file_name, landed_at)``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fantally.functions.csv_fields import has_odd_quotes, is_blank
@@ -71,16 +71,37 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def _producer() -> Column:
+    """The ``producer`` in a stamped ``file_name``; ``--`` for any other name or none."""
+    producer = F.nullif(F.regexp_extract("file_name", _STAMPED_NAME, 1), F.lit(""))
+    return F.coalesce(producer, F.lit(UNKNOWN)).alias("producer")
+
+
+def rejects_per_producer(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Each producer's faulty ``lines`` by ``problem``, and the ``files`` that hold them.
+
+    ``share`` is their part of all the producer's parsed records, sound ones included.
+    """
+    return (
+        records.groupBy("file_id", "problem")
+        .count()
+        .join(files, "file_id", "left")
+        .groupBy(_producer(), "problem")
+        .agg(F.sum("count").alias("lines"), F.count("*").alias("files"))
+        .withColumn("share", F.col("lines") / F.sum("lines").over(Window.partitionBy("producer")))
+        .where(F.col("problem").isNotNull())
+    )
+
+
 def producer_health(files: DataFrame, posts: DataFrame) -> DataFrame:
     """Volume, name clashes, longest silence and slowest delivery of each producer.
 
     Producer and time of writing come from names like ``<producer>_<Unix seconds>.csv``.
     """
-    producer = F.nullif(F.regexp_extract("file_name", _STAMPED_NAME, 1), F.lit(""))
     deliveries = files.select(
         "file_id",
         "file_name",
-        F.coalesce(producer, F.lit(UNKNOWN)).alias("producer"),
+        _producer(),
         F.regexp_extract("file_name", _STAMPED_NAME, 2).try_cast("bigint").alias("stamp"),
         F.unix_seconds("landed_at").alias("landed"),
     )

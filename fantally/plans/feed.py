@@ -41,6 +41,12 @@ def feed_producer_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.producer_health(*read_tables(spark, data_dir, "feed_files", "posts"))
 
 
+def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which producers send faulty lines, of what kind, and as what share of their records."""
+    lines, files = read_tables(spark, data_dir, "feed_lines", "feed_files")
+    return feed.rejects_per_producer(feed.parse_lines(lines), files)
+
+
 def feed_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole files that were delivered again, and so count twice in the live ranking."""
     return feed.redelivered_files(*read_tables(spark, data_dir, "posts", "feed_files"))

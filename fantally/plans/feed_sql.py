@@ -45,10 +45,10 @@ SELECT file_id,
 FROM checked GROUP BY file_id"""
 
 _STAMPED = r"(?s)^(.+)_(\d{1,10})\.csv$"
+_PRODUCER = f"coalesce(nullif(regexp_extract(file_name, '{_STAMPED}', 1), ''), '--')"
 FEED_PRODUCER_HEALTH = f"""
 WITH delivery AS (
-    SELECT file_name,
-           coalesce(nullif(regexp_extract(file_name, '{_STAMPED}', 1), ''), '--') AS producer,
+    SELECT file_name, {_PRODUCER} AS producer,
            try_cast(regexp_extract(file_name, '{_STAMPED}', 2) AS BIGINT) AS stamp,
            epoch(date_trunc('second', {in_utc("landed_at")}))::BIGINT AS landed,
            (SELECT count(*) FROM posts WHERE posts.file_id = feed_files.file_id) AS posts
@@ -61,6 +61,12 @@ SELECT producer, count(*) AS files, count(*) - count(DISTINCT file_name) AS name
        max(landed - stamp) AS longest_delay_seconds
 FROM spaced GROUP BY producer"""
 
+FEED_REJECTS = f"""
+SELECT {_PRODUCER} AS producer, problem, count(*) AS lines, count(DISTINCT file_id) AS files,
+       count(*) / sum(count(*)) OVER (PARTITION BY producer) AS share
+FROM ({FEED_CSV_INGEST}) LEFT JOIN feed_files USING (file_id)
+GROUP BY producer, problem QUALIFY problem NOT NULL"""
+
 FEED_REDELIVERED_FILES = """
 WITH content AS (
     SELECT file_id, list_sort(list((id, time_text, user_name, text, country))) AS records
