@@ -136,6 +136,5 @@ def export_feed(posts: DataFrame, folder: str, producer: str) -> list[str]:
         )
         parts = [n for n in storage.list_names(spark, f"{hidden}/parts") if n.endswith(".csv")]
         paths = [f"{stem}-{number:05d}.csv" for number in range(len(parts))]
-        for part, path in zip(parts, paths):
-            storage.move(spark, f"{hidden}/parts/{part}", path)
+        storage.move_all(spark, (f"{hidden}/parts/{part}" for part in parts), paths)
     return paths

@@ -6,12 +6,16 @@ reach, so losing an executor never loses them.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+_MOVES_AT_ONCE = 16
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -66,6 +70,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_all(spark: SparkSession, sources: Iterable[str], targets: Iterable[str]) -> None:
+    """Rename many files, several at a time, since each rename mostly waits for the storage."""
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(partial(move, spark), sources, targets))
+
+
 def new_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes each file of a watched folder once, however old the file says it is.
 
