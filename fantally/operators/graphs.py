@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fantally.operators import joins
 from fantally.operators.joins import join_lookup, join_stored
-from fantally.session import SHUFFLE_PARTITIONS, partitions_for, session_settings
+from fantally.session import ADAPTIVE, SHUFFLE_PARTITIONS, partitions_for, session_settings
 from fantally.sources.storage import cached, checkpoint, save_step, shared_folder, temporary_folder
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -49,7 +49,9 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("passed_on"))
     scores = nodes.select("number", "shards", F.lit(even_share).alias("score"))
-    with cached(edges), session_settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+    # Every iteration has the same shape, so there is nothing to gain from planning between them.
+    fixed_plan = {SHUFFLE_PARTITIONS: str(partitions), ADAPTIVE: "false"}
+    with session_settings(spark, fixed_plan), cached(edges):
         for remaining in reversed(range(iterations)):
             offered = scores.select("number", shard, "score").hint("shuffle_hash")
             scores = (
@@ -64,14 +66,14 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
 def _numbered_edges(directed: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each edge from node ``number`` to ``target``, with the share of the score it passes on."""
-    leaving = join_lookup(directed, nodes, "node", weight="degree").select(
+    leaving = join_stored(directed, nodes, "node", weight="degree").select(
         "number",
         F.pmod(F.hash("other"), "shards").alias("shard"),
         (F.col("weight") / F.col("strength")).alias("passed_on"),
         "other",
     )
     targets = nodes.withColumnsRenamed({"node": "other", "number": "target"}).drop("strength")
-    return join_lookup(leaving, targets, "other", weight="degree").drop("other", "degree")
+    return join_stored(leaving, targets, "other", weight="degree").drop("other", "degree")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fantally.functions import text as T
 from fantally.functions.times import utc_day
 from fantally.operators.graphs import page_rank
-from fantally.operators.joins import join_lookup
+from fantally.operators.joins import join_lookup, join_stored
 from fantally.operators.ordering import running_sum, with_running
 from fantally.operators.words import split_lines
 from fantally.sources.storage import checkpoint
@@ -57,7 +57,7 @@ def tfidf(essays: DataFrame) -> DataFrame:
         "essay_id", "length", "word", _occurrences()
     )
     weight = F.col("occurrences") / F.col("length") * F.log(essays_with_words / F.col("essays"))
-    return join_lookup(postings, spread.drop("opened"), "word", weight="essays").select(
+    return join_stored(postings, spread.drop("opened"), "word", weight="essays").select(
         "essay_id", "word", "occurrences", "essays", weight.alias("weight")
     )
 

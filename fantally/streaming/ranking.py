@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fantally.functions.posts import country_or
 from fantally.operators.feed import POST_CONTENT
 from fantally.operators.rankings import COUNTS_SCHEMA, count_mentions, rank_counts
-from fantally.operators.teams import team_mentions
-from fantally.session import session_settings
+from fantally.operators.teams import team_mentions, with_first_team
+from fantally.session import ADAPTIVE, session_settings
 from fantally.sources.outputs import BatchTable, UpsertTable
 from fantally.sources.storage import checkpoint
 
@@ -52,7 +53,7 @@ class LiveRanking:
         # Ranking reads its input twice, and the state should be updated only once.
         counts = checkpoint(counts)
         # Spark turns this off for the sake of the state. Here it fits the slices to the counts.
-        with session_settings(counts.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with session_settings(counts.sparkSession, {ADAPTIVE: "true"}):
             numbered = rank_counts(counts).withColumn("batch", F.lit(batch))
             ranking = self._rankings.write(numbered, batch)
         if self._on_ranking:
@@ -73,10 +74,10 @@ class DeduplicatedCounts:
 
     def writer(self, posts: DataFrame) -> DataStreamWriter:
         digest = F.unhex(F.sha2(F.to_json(F.struct(*POST_CONTENT)), 256))
-        stamped = posts.withColumns({"digest": digest, "batch_time": F.current_timestamp()})
         seen = (
-            team_mentions(stamped, self._teams)
-            .groupBy("digest", "team", "country")
+            with_first_team(posts, self._teams)
+            .withColumns({"digest": digest, "batch_time": F.current_timestamp()})
+            .groupBy("digest", "team", country_or("country").alias("country"))
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
         return seen.writeStream.outputMode("update").foreachBatch(self._add_new)
