@@ -90,13 +90,12 @@ def _numbered(ordered: DataFrame) -> DataFrame:
     """Rank a sorted table with no further shuffle: each slice counts on from those before it."""
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     sliced = checkpoint(ordered.withColumns(places))
-    shifts = [1] * sliced.rdd.getNumPartitions()
-    if len(shifts) > 1:
-        next_rank = 1
-        extents = sliced.groupBy("_slice").agg(F.min("_place"), F.count("*"))
-        for number, first_place, size in sorted(extents.collect()):
-            shifts[number] = next_rank - first_place
-            next_rank += size
+    extents = sorted(sliced.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
+    shifts = [0] * (extents[-1]["_slice"] + 1 if extents else 0)
+    next_rank = 1
+    for number, first_place, size in extents:
+        shifts[number] = next_rank - first_place
+        next_rank += size
     rank = F.col("_place") + F.get(constant(shifts, "array<bigint>"), "_slice")
     return sliced.select(rank.alias("rank"), *ordered.columns)
 

@@ -4,9 +4,9 @@ Intermediate results go to the folder named by ``spark.checkpoint.dir``, which e
 reach, so losing an executor never loses them.
 """
 
-import tempfile
+import itertools
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
@@ -14,7 +14,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from fantally.session import session_settings
+
+Save = Callable[[DataFrame], DataFrame]
+
 _MOVES_AT_ONCE = 16
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -86,15 +91,15 @@ def new_files(spark: SparkSession, files_per_batch: int | None = None) -> DataSt
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate results. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
+    """The folder for intermediate results, which is the same on every start.
+
+    Only a session on one machine may leave it unset. It then lies in the session's warehouse.
+    """
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
         return configured
-    if not context.master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fantally-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/fantally-shared"
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
@@ -139,3 +144,17 @@ def save_step(rows: DataFrame, path: str) -> DataFrame:
     """
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def saved_steps(spark: SparkSession, label: str) -> Iterator[Save]:
+    """Offer a ``save_step`` whose tables last for the block. Checkpoint what must outlive it.
+
+    A saved step no longer needs its shuffle files, so Spark is told to drop them at once.
+    """
+    numbers = itertools.count()
+    with (
+        temporary_folder(spark, shared_folder(spark), label) as folder,
+        session_settings(spark, _DROP_SHUFFLE_FILES),
+    ):
+        yield lambda rows: save_step(rows, f"{folder}/{next(numbers)}")
