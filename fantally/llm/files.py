@@ -1,0 +1,29 @@
+"""Files that tasks read and write themselves, in formats that Spark has no writer for."""
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+
+
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The file system and the path of a full URI, as Hadoop spells it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
+
+
+def unused_uri(folder: str, suffix: str) -> str:
+    """A name that no other task has, nor another attempt of the same task."""
+    return f"{folder}/{uuid.uuid4().hex}{suffix}"
+
+
+@contextmanager
+def new_file(uri: str) -> Iterator[pa.NativeFile]:
+    """Write a file that gets its name only when it is complete."""
+    file_system, path = locate(uri)
+    with file_system.open_output_stream(f"{path}.open", compression=None) as stream:
+        yield stream
+    file_system.move(f"{path}.open", path)
