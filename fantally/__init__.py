@@ -1,3 +1,10 @@
 """Word statistics and live team-mention rankings on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the little Python code that they run, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,7 +8,7 @@ as holding that quote, so lines are split here.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fantally.functions.text import find_all
+from fantally.functions.text import find_all, on_one_line
 
 _INSIDE_QUOTES = '[^"]*(?:""[^"]*)*+'
 _FIELD = f',((?:"{_INSIDE_QUOTES})?[^,]*)'
@@ -29,6 +29,13 @@ def field_value(raw: Column) -> Column:
     )
 
 
+def written_field(value: Column) -> Column:
+    """A value as a raw field on one line: empty for a null, and in quotes where it needs them."""
+    flat, quote = on_one_line(value), F.lit('"')
+    quoted = F.concat(quote, F.replace(flat, quote, F.lit('""')), quote)
+    return F.coalesce(F.when(value.contains(",") | value.contains('"'), quoted), flat, F.lit(""))
+
+
 def whole_number(value: Column, data_type: str) -> Column:
     """Read optionally signed ASCII digits; null for anything else or if the type is too small."""
     return F.when(value.rlike(r"^[+-]?\d+\z"), value).try_cast(data_type)

@@ -35,5 +35,5 @@ def run(spark: SparkSession, arguments: Namespace) -> None:
         random.getrandbits(63) if arguments.seed is None else arguments.seed,
         F.least(still_to_write, F.lit(_MOST_POSTS_PER_FILE)),
     )
-    paths = export_feed(posts, arguments.outdir, arguments.producer)
-    print(f"Wrote {arguments.rows} posts to:", *paths, sep="\n")
+    folder = export_feed(posts, arguments.outdir, arguments.producer)
+    print(f"Wrote {arguments.rows} posts to {folder}")

@@ -3,24 +3,29 @@
 import re
 import time
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from fantally.functions.csv_fields import field_value, has_odd_quotes, raw_fields, whole_number
-from fantally.functions.text import on_one_line
+from fantally.functions.csv_fields import (
+    field_value,
+    has_odd_quotes,
+    is_blank,
+    raw_fields,
+    whole_number,
+    written_field,
+)
 from fantally.sources import storage
+from fantally.sources.task_files import write_text_files
 
 # The header of a feed file, and the columns that its fields become, by position.
 HEADER = "id,timestamp,user,text,country"
 FIELDS = ("id", "time_text", "user_name", "text", "country")
 
-# No line holds a line end. With these options the CSV source only drops the header and blank lines.
-_WHOLE_LINES = {"header": True, "sep": "\n", "quote": "\r", "escape": "\r"}
-_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_RUN_AND_PART = r"\.[0-9a-f]{12}-\d+(?=\.csv\z)"
-
 
 def with_record(lines: DataFrame, id_type: str = "int") -> DataFrame:
     """Add the five ``FIELDS`` of each ``line``, and its first ``problem`` if it has one.
@@ -51,14 +56,32 @@ def _file_columns() -> list[Column]:
     ]
 
 
+def _opens_block(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether each row is the first that its task reads from a block of a file."""
+    previous = None
+    for batch in blocks:
+        block = batch.to_numpy()
+        yield pa.array(np.r_[block[0] != previous, block[1:] != block[:-1]])
+        previous = block[-1]
+
+
 def _read_posts(
     reader: DataFrameReader | DataStreamReader, path: str | list[str], id_type: str
 ) -> DataFrame:
-    reader = reader.options(**_WHOLE_LINES, recursiveFileLookup=True)
-    lines = reader.csv(path, f"`{HEADER}` string").select(
-        *_file_columns(), F.col("_metadata.file_path"), F.col(f"`{HEADER}`").alias("line")
+    """A post for every line but the first of each file and those of nothing but spaces.
+
+    Spark's CSV source takes the first line that is not blank for the header and drops lines of
+    tabs, and a stream cannot number its rows. So first lines are found by a small function that
+    sees one number per row. The lines themselves stay in the JVM.
+    """
+    lines = reader.text(path, recursiveFileLookup=True).select(
+        *_file_columns(), "_metadata.file_path", "_metadata.file_block_start", "value"
     )
-    return with_record(lines, id_type).drop("line")
+    opens_block = F.arrow_udf(_opens_block, "boolean").asNondeterministic()
+    start = F.col("file_block_start")
+    is_first = opens_block(F.xxhash64("file_id", start)) & (start == 0)
+    records = lines.withColumn("line", F.when(~is_first, F.col("value"))).where(~is_blank("line"))
+    return with_record(records, id_type).drop("line", "value", "file_block_start")
 
 
 def read_feed(spark: SparkSession, path: str | list[str], id_type: str = "int") -> DataFrame:
@@ -72,13 +95,9 @@ def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = N
 
 
 def list_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_id, file_name, landed_at)`` of the non-empty files at ``path``, none of them read.
-
-    A file from ``export_feed`` is listed without its run and part, like any other stamped file.
-    """
+    """``(file_id, file_name, landed_at)`` of the non-empty files at ``path``, none of them read."""
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    stamped = F.regexp_replace("source_file", _RUN_AND_PART, "")
-    return files.select(*_file_columns()).select("file_id", stamped.alias("file_name"), "landed_at")
+    return files.select(*_file_columns()).withColumnRenamed("source_file", "file_name")
 
 
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -106,35 +125,31 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_lines(lines: DataFrame, folder: str, partition_by: list[str]) -> None:
-    """Write each ``line`` under the feed's header, so that it is read back as the same record.
+def record_line() -> Column:
+    """The five ``FIELDS`` of a post as one line. Line breaks in values become spaces."""
+    return F.concat_ws(",", *(written_field(F.col(name).cast("string")) for name in FIELDS))
 
-    Spark's CSV source skips a line of nothing but tabs or other control characters. Such a line
-    gets an empty second field, which changes none of its values; every other is written as it is.
-    """
-    line = F.col("line")
-    kept = F.when(line.rlike(r"^[\x00- ]+\z"), F.concat(line, F.lit(","))).otherwise(line)
-    named = lines.select(*partition_by, kept.alias(HEADER))
-    named.write.options(**_WHOLE_LINES, **_KEEP_SPACES).partitionBy(*partition_by).csv(folder)
+
+def stamped_name(producer: Column, seconds: Column) -> Column:
+    """The name of a feed file: ``<producer>_<Unix seconds>.csv``."""
+    return F.concat(producer, F.lit("_"), seconds.cast("string"), F.lit(".csv"))
 
 
-def export_feed(posts: DataFrame, folder: str, producer: str) -> list[str]:
-    """Deliver posts to ``folder`` as feed files and return their paths.
+def export_feed(posts: DataFrame, folder: str, producer: str) -> str:
+    """Deliver posts as feed files in a new subfolder of ``folder``, and return that subfolder.
 
-    Names are ``<producer>_<Unix seconds>.<run>-<part>.csv``; the random run id keeps two runs in
-    one second apart. Files are written out of sight and renamed in, so a stream never sees half of
-    one. Line breaks in values become spaces.
+    The first task writes ``<producer>_<Unix seconds>.csv``, and each further one signs as
+    ``<producer>.<number>``. The subfolder keeps two runs in one second apart. It is filled out of
+    sight and renamed in, so a stream sees all of an export or none of it.
     """
     if not re.fullmatch(r"[^\W_][\w.-]*", producer):
         raise ValueError(f"{producer!r} cannot begin a visible file name")
-    spark = posts.sparkSession
-    stem = f"{folder}/{producer}_{int(time.time())}.{uuid.uuid4().hex[:12]}"
-    records = posts.select("id", *map(on_one_line, FIELDS[1:])).toDF(*HEADER.split(","))
+    spark, seconds = posts.sparkSession, int(time.time())
+    task = F.spark_partition_id()
+    signature = F.concat_ws(".", F.lit(producer), F.when(task > 0, task.cast("string")))
+    lines = posts.select(stamped_name(signature, F.lit(seconds)), record_line())
+    delivered = f"{folder}/{producer}_{seconds}.{uuid.uuid4().hex[:12]}"
     with storage.temporary_folder(spark, folder, "_writing") as hidden:
-        records.write.options(**_KEEP_SPACES).csv(
-            f"{hidden}/parts", header=True, escape='"', emptyValue=""
-        )
-        parts = [n for n in storage.list_names(spark, f"{hidden}/parts") if n.endswith(".csv")]
-        paths = [f"{stem}-{number:05d}.csv" for number in range(len(parts))]
-        storage.move_all(spark, (f"{hidden}/parts/{part}" for part in parts), paths)
-    return paths
+        write_text_files(lines.toDF("path", "line"), f"{hidden}/files", HEADER)
+        storage.move(spark, f"{hidden}/files", delivered)
+    return delivered

@@ -6,10 +6,8 @@ reach, so losing an executor never loses them.
 
 import itertools
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -18,7 +16,6 @@ from fantally.session import session_settings
 
 Save = Callable[[DataFrame], DataFrame]
 
-_MOVES_AT_ONCE = 16
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -44,7 +41,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    if not len(paths):
+        return []
+    # Fetched as one text, "{path,path}", since one by one would take several calls for each name.
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    parent = paths[0].toString().rpartition("/")[0]
+    return sorted(f",{listed}".split(f",{parent}/")[1:])
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -75,12 +78,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def move_all(spark: SparkSession, sources: Iterable[str], targets: Iterable[str]) -> None:
-    """Rename many files, several at a time, since each rename mostly waits for the storage."""
-    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-        list(pool.map(partial(move, spark), sources, targets))
-
-
 def new_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes each file of a watched folder once, however old the file says it is.
 
@@ -129,11 +126,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, keeping their partitions as they are."""
+    """Compute ``rows`` once into the shared folder, keeping their partitions as they are.
+
+    Spark removes the files when nothing refers to them any more, whatever the session's settings.
+    """
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    cleaner, data = context._jsc.sc().cleaner(), saved._jdf.logicalPlan().rdd()
+    if cleaner.isDefined():
+        cleaner.get().registerRDDCheckpointDataForCleanup(data, data.id())
+    return saved
 
 
 def save_step(rows: DataFrame, path: str) -> DataFrame:

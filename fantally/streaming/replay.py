@@ -1,6 +1,6 @@
 """Running a stream job over stored history, to rebuild its tables or to try out a change.
 
-The stored rows are laid out as files in a few portions. The portions then land in a watched
+The stored rows are laid out as files in a number of portions. These then land in a watched
 folder one after another, and each becomes one micro-batch, read by as many tasks as it needs.
 A portion lands by the renaming of its folder, which the shared storage has to do at once.
 """
@@ -8,28 +8,28 @@ A portion lands by the renaming of its folder, which the shared storage has to d
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fantally.operators.feed import FILE_ORDER, record_lines
-from fantally.operators.joins import join_lookup
+from fantally.functions.times import floor_div
+from fantally.operators.feed import FILE_ORDER
+from fantally.operators.joins import join_stored
 from fantally.operators.ordering import with_rank
 from fantally.session import SHUFFLE_PARTITIONS, partitions_for, session_settings
 from fantally.sources import feed_csv, storage
-from fantally.streaming.runner import StreamJob, running
+from fantally.sources.task_files import write_text_files
+from fantally.streaming.runner import StreamJob, default_checkpoint, running
 
-PORTIONS = 3
-MOST_SEPARATE_FILES = 1_000
-_LINES_PER_FILE = 1_000_000
+LINES_PER_FILE = 1_000_000
 _BYTES_PER_PARTITION = 32 << 20
 
 
 class Replay:
     """Portions that wait to land, the ``stream`` that sees them land, and a checkpoint for it."""
 
-    def __init__(self, folder: str, stream: DataFrame):
+    def __init__(self, folder: str, stream: DataFrame, checkpoint_dir: str | None = None):
         self.stream = stream
-        self.checkpoint_dir = f"{folder}/checkpoint"
+        self.checkpoint_dir = checkpoint_dir or f"{folder}/checkpoint"
         self._spark = stream.sparkSession
         self._folder = folder
         names = storage.list_names(self._spark, f"{folder}/waiting")
@@ -45,7 +45,7 @@ class Replay:
 
     def run(self, job: StreamJob) -> DataFrame:
         """Start or resume a job, take it through all remaining portions and return its result."""
-        with running(job, self.stream, self.checkpoint_dir) as query:
+        with running(job.flow(self.stream), self.checkpoint_dir) as query:
             query.processAllAvailable()
             while self.land_next():
                 query.processAllAvailable()
@@ -67,31 +67,25 @@ def _sized_for(spark: SparkSession, folder: str) -> AbstractContextManager[None]
     return session_settings(spark, {SHUFFLE_PARTITIONS: tasks, listing_tasks: tasks})
 
 
-def by_hash(key: str, portions: int = PORTIONS) -> Column:
+def by_hash(key: str, portions: int) -> Column:
     """Portions that keep the rows of each key together, for jobs to which order does not matter."""
-    return F.pmod(F.hash(key), F.lit(portions))
+    return F.pmod(F.xxhash64(key), F.lit(portions))
 
 
 @contextmanager
-def replay_rows(
-    rows: DataFrame, portion: Column, on_arrival: Callable[[DataFrame], DataFrame] | None = None
-) -> Iterator[Replay]:
-    """Replay a table. ``portion`` gives each row a whole number; lower numbers arrive first.
-
-    ``on_arrival`` is applied to the stream before a job sees it.
-    """
+def replay_rows(rows: DataFrame, portion: Column) -> Iterator[Replay]:
+    """Replay a table. ``portion`` gives each row a whole number; lower numbers arrive first."""
     spark = rows.sparkSession
     with _replay_folder(spark) as folder:
         staged = rows.withColumn("portion", portion)
         staged.write.partitionBy("portion").parquet(f"{folder}/waiting")
         reader = storage.new_files(spark).schema(staged.drop("portion").schema)
-        stream = reader.parquet(f"{folder}/landed")
         with _sized_for(spark, folder):
-            yield Replay(folder, on_arrival(stream) if on_arrival else stream)
+            yield Replay(folder, reader.parquet(f"{folder}/landed"))
 
 
 def replay_in_landing_order(
-    posts: DataFrame, files: DataFrame, portions: int = PORTIONS
+    posts: DataFrame, files: DataFrame, portions: int
 ) -> AbstractContextManager[Replay]:
     """Replay the posts of listed files with their ``landed_at``, earlier files first.
 
@@ -99,51 +93,67 @@ def replay_in_landing_order(
     """
     portion = F.floor((F.col("rank") - 1) * portions / max(files.count(), 1)).alias("portion")
     in_order = with_rank(files.select(*FILE_ORDER), FILE_ORDER).select(*FILE_ORDER, portion)
-    return replay_rows(join_lookup(posts, in_order, "file_id"), F.col("portion"))
+    return replay_rows(join_stored(posts, in_order, "file_id"), F.col("portion"))
 
 
-def replay_feed(lines: DataFrame, portions: int = PORTIONS) -> AbstractContextManager[Replay]:
-    """Replay ``(file_id, line_no, line)`` through the reader of the live feed.
+@contextmanager
+def replay_feed(lines: DataFrame, portions: int) -> Iterator[Replay]:
+    """Replay ``(file_id, line_no, line)`` as the CSV files they came from, to the live reader.
 
-    The lines are packed into a few large CSV files, for jobs that do not need a post's file.
+    Every line is written as it is. So that no task writes a very long file alone, it continues in
+    further files. Those, and a file whose line 1 was not stored, open with the feed's header.
     """
-    return _replay_csv(_records(lines, portions), [])
+    spark, line_no = lines.sparkSession, F.col("line_no")
+    in_file = Window.partitionBy("path").orderBy(line_no)
+    lacks_first_line = (F.row_number().over(in_file) == 1) & (line_no != 1)
+    part = floor_div(line_no - 1, LINES_PER_FILE)
+    path = _staged_path(by_hash("file_id", portions), F.lit("."), part, F.lit(".csv"))
+    staged = lines.withColumn("path", path).withColumn(
+        "line", F.concat_ws("\n", F.when(lacks_first_line, feed_csv.HEADER), "line")
+    )
+    with _replay_folder(spark) as folder:
+        write_text_files(staged.sortWithinPartitions("path", line_no), f"{folder}/waiting")
+        with _sized_for(spark, folder):
+            yield Replay(folder, _watch_staged(spark, folder))
 
 
-def replay_feed_files(lines: DataFrame, portions: int = PORTIONS) -> AbstractContextManager[Replay]:
-    """Like ``replay_feed`` with one CSV file per ``file_id``, which each post then carries.
+@contextmanager
+def replay_deliveries(
+    posts: DataFrame, files: DataFrame, job_name: str, files_per_batch: Callable[[int], int]
+) -> Iterator[Replay]:
+    """Deliver the posts of each listed file as ``replay_<Unix seconds of its landing>.csv``.
 
-    A very long file becomes several, each under a header, so that no task writes it alone. Beyond
-    ``MOST_SEPARATE_FILES``, creating and listing files would dwarf the work on their content. The
-    lines then travel in large files beside their ``file_id``, and meet the same parser on arrival.
+    ``files_per_batch`` turns the number of files into the stream's limit, and they land that many
+    at a time, in order. Each lies in a folder of its own, since names repeat. Progress is saved
+    where the live job ``job_name`` saves it by default.
     """
-    file_count, line_count = lines.agg(F.count_distinct("file_id"), F.count("*")).first()
-    if file_count > MOST_SEPARATE_FILES:
-        packed = record_lines(lines).select("file_id", "line")
-        return replay_rows(packed, by_hash("file_id", portions), feed_csv.with_record)
-    tasks = partitions_for(lines.sparkSession, line_count // _LINES_PER_FILE)
-    in_files = (
-        _records(lines, portions)
-        .repartition(tasks, "file_id", F.floor(F.col("line_no") / _LINES_PER_FILE))
-        .sortWithinPartitions("portion", "file_id", "line_no")
+    spark = posts.sparkSession
+    filled = files.select(*FILE_ORDER).join(posts.groupBy("file_id").count(), "file_id")
+    in_order = with_rank(filled, FILE_ORDER)
+    limit = max(files_per_batch(in_order.count()), 1)
+    name = feed_csv.stamped_name(F.lit("replay"), F.unix_seconds("landed_at"))
+    path = _staged_path(floor_div(F.col("rank") - 1, limit), F.lit("/"), name)
+    staged = (
+        join_stored(posts, in_order, "file_id", weight="count")
+        .repartition("file_id")
+        .sortWithinPartitions("file_id", "id")
+        .select(path.alias("path"), feed_csv.record_line().alias("line"))
     )
-    return _replay_csv(in_files, ["file_id"])
+    with _replay_folder(spark) as folder:
+        write_text_files(staged, f"{folder}/waiting", feed_csv.HEADER)
+        checkpoint_dir = default_checkpoint(spark, job_name, f"{folder}/landed")
+        with _sized_for(spark, folder):
+            yield Replay(folder, _watch_staged(spark, folder, limit), checkpoint_dir)
 
 
-def _records(lines: DataFrame, portions: int) -> DataFrame:
-    return record_lines(lines).withColumn("portion", by_hash("file_id", portions))
+def _staged_path(portion: Column, *ending: Column) -> Column:
+    """A path that holds a file's portion and its id."""
+    parts = [F.lit("portion="), portion, F.lit("/file"), F.col("file_id"), *ending]
+    return F.concat(*(part.cast("string") for part in parts))
 
 
-@contextmanager
-def _replay_csv(records: DataFrame, ids: list[str]) -> Iterator[Replay]:
-    """Replay lines as CSV files. The columns ``ids`` travel in the names of the files' folders."""
-    spark = records.sparkSession
-    from_path = [
-        F.regexp_extract("file_path", rf".*/{name}=(-?\d+)/", 1).cast("bigint").alias(name)
-        for name in ids
-    ]
-    with _replay_folder(spark) as folder:
-        feed_csv.write_lines(records, f"{folder}/waiting", ["portion", *ids])
-        posts = feed_csv.watch_feed(spark, f"{folder}/landed")
-        with _sized_for(spark, folder):
-            yield Replay(folder, posts.select(*from_path, *feed_csv.FIELDS))
+def _watch_staged(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
+    """The live feed on staged files, with the stored ``file_id`` in place of the path's hash."""
+    stored_id = F.regexp_extract(F.substring_index("file_path", "/file", -1), r"^-?\d+", 0)
+    posts = feed_csv.watch_feed(spark, f"{folder}/landed", limit)
+    return posts.withColumn("file_id", stored_id.cast("bigint"))
