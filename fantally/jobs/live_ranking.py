@@ -22,6 +22,8 @@ def run(spark: SparkSession, arguments: Namespace) -> None:
     def show(ranking: DataFrame, batch: int) -> None:
         report = mention_table(ranking.where(F.col("rank") <= arguments.top))
         print_report(f"Ranking after batch {batch}", report)
+        if (ranks := ranking.count()) > arguments.top:
+            print(f"These are the first {arguments.top} of {ranks:,} published ranks.", flush=True)
 
     on_ranking = show if arguments.top else None
     follow(spark, arguments, "ranking", lambda teams, path: LiveRanking(teams, path, on_ranking))

@@ -1,6 +1,5 @@
 """Run one of the stream jobs on the feed files, or for 'words' the text files, of a folder."""
 
-import hashlib
 import signal
 import threading
 from argparse import ArgumentParser, Namespace
@@ -10,17 +9,18 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from fantally.jobs.console import non_negative
-from fantally.sources import storage, tournament
+from fantally.sources import tournament
 from fantally.sources.feed_csv import watch_feed
 from fantally.sources.text_files import watch_essays
 from fantally.streaming.file_order import LeaderChanges, MentionLedger, WatermarkedCounts
 from fantally.streaming.frequencies import FrequentHashtags, WordFrequency
-from fantally.streaming.ranking import DeduplicatedCounts
+from fantally.streaming.ranking import AuditedRanking, DeduplicatedCounts
 from fantally.streaming.records import FeedArchive, MentionRecords, ToneScoring
-from fantally.streaming.runner import StreamJob, run_live
+from fantally.streaming.runner import StreamJob, default_checkpoint, run_live
 from fantally.streaming.windows import HourlyRanking, TrendingHashtags, UserSessions
 
 _JOBS_ON_TEAMS = {
+    "audited": AuditedRanking,
     "deduplicated": DeduplicatedCounts,
     "hourly": HourlyRanking,
     "leaders": LeaderChanges,
@@ -79,10 +79,8 @@ def follow(
     make_job: Callable[[DataFrame, str], StreamJob],
 ) -> StreamJob:
     """Run the job that ``make_job(teams, output_dir)`` gives, until its limit or a signal."""
-    folder_key = hashlib.sha256(storage.absolute(spark, arguments.watch_dir).encode()).hexdigest()
-    checkpoint_dir = (
-        arguments.checkpoint_dir or f"{storage.shared_folder(spark)}/{name}-{folder_key[:16]}"
-    ).rstrip("/")
+    named = arguments.checkpoint_dir and arguments.checkpoint_dir.rstrip("/")
+    checkpoint_dir = named or default_checkpoint(spark, name, arguments.watch_dir)
     output_dir = arguments.output_dir or f"{checkpoint_dir}-output"
     job = make_job(tournament.teams(spark, arguments.teams), output_dir)
     watch = watch_essays if isinstance(job, WordFrequency) else watch_feed

@@ -1,9 +1,9 @@
 """Ranks and running totals that never put a whole table or a whole group into one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fantally.functions.constants import constant
@@ -22,6 +22,11 @@ class Running:
     combine: Callable[[Column, Column], Column]
     include_current: bool
 
+    def over(self, value: Column | str, ordered: WindowSpec) -> Column:
+        """The aggregate of ``value`` from the start of a window to each row."""
+        last = 0 if self.include_current else -1
+        return self.aggregate(value).over(ordered.rowsBetween(Window.unboundedPreceding, last))
+
 
 def running_sum(value: Column | str) -> Running:
     """The sum of ``value`` up to and including each row."""
@@ -49,11 +54,7 @@ def with_running(
     """
     ranged = rows.repartitionByRange(*keys, *order)
     sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
-    in_slice = running.aggregate(running.value).over(
-        Window.partitionBy("_slice", *keys)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, 0 if running.include_current else -1)
-    )
+    in_slice = running.over(running.value, Window.partitionBy("_slice", *keys).orderBy(*order))
     slices = sliced.rdd.getNumPartitions()
     if slices <= 1:
         return sliced.withColumn(name, in_slice).drop("_slice")
@@ -79,6 +80,38 @@ def _carried_over(sliced: DataFrame, running: Running, keys: Sequence[str]) -> D
     )
 
 
+def with_running_by_period(
+    rows: DataFrame,
+    values: Mapping[str, Running],
+    period: Column,
+    order: Order,
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """Like ``with_running``, where the order has natural periods that split a large group.
+
+    Nothing is stored, but ``rows`` are read twice. Each period of a group opens with an extra row
+    that sums up the periods before it. ``period`` must never fall as ``order`` rises.
+    """
+    inputs = {name: F.coalesce(running.value) for name, running in values.items()}
+    valued = rows.withColumns({"_period": period, **inputs})
+    by_period = Window.partitionBy(*keys).orderBy("_period")
+    earlier = by_period.rowsBetween(Window.unboundedPreceding, -1)
+    openings = (
+        valued.groupBy(*keys, "_period")
+        .agg(*(running.aggregate(name).alias(name) for name, running in values.items()))
+        .withColumns({name: values[name].aggregate(name).over(earlier) for name in values})
+        .withColumn("_opens", F.lit(True))
+    )
+    in_period = Window.partitionBy(*keys, "_period").orderBy(F.desc("_opens"), *order)
+    results = {name: running.over(name, in_period) for name, running in values.items()}
+    return (
+        valued.unionByName(openings, allowMissingColumns=True)
+        .withColumns(results)
+        .where(F.col("_opens").isNull())
+        .drop("_period", "_opens")
+    )
+
+
 def with_rank(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFrame:
     """Number all rows of each group from 1. Columns: the keys, ``rank``, then the others."""
     if not keys:

@@ -1,4 +1,9 @@
-"""Plans that take a stream job through the stored history and return its final result."""
+"""Plans that take a stream job through the stored history and return its final result.
+
+The history arrives in ``portions`` micro-batches. Choose so many that one is a comfortable load.
+"""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,163 +13,194 @@ from fantally.sources.outputs import output_path
 from fantally.sources.tables import read_table, read_tables, read_texts
 from fantally.streaming.file_order import LeaderChanges, MentionLedger, WatermarkedCounts
 from fantally.streaming.frequencies import FrequentHashtags, WordFrequency
-from fantally.streaming.ranking import DeduplicatedCounts, LiveRanking
+from fantally.streaming.ranking import AuditedRanking, DeduplicatedCounts, LiveRanking
 from fantally.streaming.records import FeedArchive, MentionRecords, ToneScoring
 from fantally.streaming.replay import (
     by_hash,
+    replay_deliveries,
     replay_feed,
-    replay_feed_files,
     replay_in_landing_order,
     replay_rows,
 )
 from fantally.streaming.runner import StreamJob, run_one_batch
 from fantally.streaming.windows import HourlyRanking, TrendingHashtags, UserSessions
 
+PORTIONS = 3
+
 
 def _teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "teams")
 
 
-def _over_posts(spark: SparkSession, data_dir: str, job: StreamJob, *columns: str) -> DataFrame:
+def _over_posts(
+    spark: SparkSession, data_dir: str, job: StreamJob, portions: int, *columns: str
+) -> DataFrame:
     posts = read_table(spark, data_dir, "posts").select("file_id", *columns)
-    with replay_rows(posts, by_hash("file_id")) as replay:
+    with replay_rows(posts, by_hash("file_id", portions)) as replay:
         return replay.run(job)
 
 
-def _over_landings(spark: SparkSession, data_dir: str, job: StreamJob, *columns: str) -> DataFrame:
+def _over_landings(
+    spark: SparkSession, data_dir: str, job: StreamJob, portions: int, *columns: str
+) -> DataFrame:
     posts, files = read_tables(spark, data_dir, "posts", "feed_files")
-    with replay_in_landing_order(posts.select("file_id", *columns), files) as replay:
+    with replay_in_landing_order(posts.select("file_id", *columns), files, portions) as replay:
         return replay.run(job)
 
 
 def live_mention_ranking_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = PORTIONS
 ) -> DataFrame:
     """The cumulative ranking by team and country, kept while the raw CSV files land."""
     job = LiveRanking(_teams(spark, data_dir), output_path(spark, output_dir, "live_ranking"))
-    with replay_feed(read_table(spark, data_dir, "feed_lines")) as replay:
+    with replay_feed(read_table(spark, data_dir, "feed_lines"), portions) as replay:
         return replay.run(job)
 
 
 def live_mention_ranking_restart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = PORTIONS
 ) -> DataFrame:
     """The live ranking across an outage: it stops after one batch, posts pile up, it resumes."""
     posts, teams = read_tables(spark, data_dir, "posts", "teams")
     path = output_path(spark, output_dir, "restarted_ranking")
-    with replay_rows(posts.select("file_id", "text", "country"), by_hash("file_id")) as replay:
+    posts = posts.select("file_id", "text", "country")
+    with replay_rows(posts, by_hash("file_id", portions)) as replay:
         replay.land_next()
         run_one_batch(LiveRanking(teams, path), replay.stream, replay.checkpoint_dir)
         replay.land_next()
         return replay.run(LiveRanking(teams, path))
 
 
+def live_feed_replay_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Deliver the posts as stamped CSV files, rank them live and log each file's batch.
+
+    A batch takes ``files_per_batch`` files: by default a fifth of them, but at most 5,000. The job
+    is stopped after its first batch and resumes from its default checkpoint.
+    """
+
+    def limit(delivered: int) -> int:
+        return files_per_batch or min(math.ceil(delivered / 5), 5_000)
+
+    posts, files, teams = read_tables(spark, data_dir, "posts", "feed_files", "teams")
+    path = output_path(spark, output_dir, "audited_ranking")
+    with replay_deliveries(posts, files, "audited", limit) as replay:
+        replay.land_next()
+        run_one_batch(AuditedRanking(teams, path), replay.stream, replay.checkpoint_dir)
+        return replay.run(AuditedRanking(teams, path))
+
+
 def stream_ranking_asof(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = PORTIONS
 ) -> DataFrame:
     """The live ranking as it was published after each batch, with files arriving in order."""
     job = LiveRanking(_teams(spark, data_dir), output_path(spark, output_dir, "batch_rankings"))
-    _over_landings(spark, data_dir, job, "text", "country")
+    _over_landings(spark, data_dir, job, portions, "text", "country")
     return job.history()
 
 
 def stream_feed_archive(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = PORTIONS
 ) -> DataFrame:
     """Every record of the raw CSV files, archived once with the listed name of its file."""
     lines, files = read_tables(spark, data_dir, "feed_lines", "feed_files")
     job = FeedArchive(spark, output_path(spark, output_dir, "feed_archive"), files)
-    with replay_feed_files(lines) as replay:
+    with replay_feed(lines, portions) as replay:
         return replay.run(job)
 
 
 def stream_post_mentions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = PORTIONS
 ) -> DataFrame:
     """One appended record for each team that a post tags."""
     job = MentionRecords(_teams(spark, data_dir), output_path(spark, output_dir, "post_mentions"))
-    return _over_posts(spark, data_dir, job, "id", *POST_CONTENT)
+    return _over_posts(spark, data_dir, job, portions, "id", *POST_CONTENT)
 
 
 def stream_mention_ledger(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = PORTIONS
 ) -> DataFrame:
     """Each file's mention counts, and the running totals after it."""
     job = MentionLedger(_teams(spark, data_dir), output_path(spark, output_dir, "mention_ledger"))
-    return _over_landings(spark, data_dir, job, "text", "country")
+    return _over_landings(spark, data_dir, job, portions, "text", "country")
 
 
 def stream_leader_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = PORTIONS
 ) -> DataFrame:
     """An alert for each file that gave a country a new most mentioned team."""
     job = LeaderChanges(_teams(spark, data_dir), output_path(spark, output_dir, "leader_changes"))
-    return _over_landings(spark, data_dir, job, "text", "country")
+    return _over_landings(spark, data_dir, job, portions, "text", "country")
 
 
 def stream_watermarked_mentions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = PORTIONS
 ) -> DataFrame:
     """Each team's hourly mentions, split into on time and late by a watermark of one hour."""
     job = WatermarkedCounts(_teams(spark, data_dir), output_path(spark, output_dir, "watermarked"))
-    return _over_landings(spark, data_dir, job, "id", "time_text", "user_name", "text")
+    return _over_landings(spark, data_dir, job, portions, "id", "time_text", "user_name", "text")
 
 
 def stream_hourly_ranking(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = PORTIONS
 ) -> DataFrame:
     """The ranking of each hour of posting time, corrected by late posts."""
     job = HourlyRanking(_teams(spark, data_dir), output_path(spark, output_dir, "hourly_counts"))
-    return _over_posts(spark, data_dir, job, "time_text", "text", "country")
+    return _over_posts(spark, data_dir, job, portions, "time_text", "text", "country")
 
 
 def stream_trending_hashtags(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = PORTIONS
 ) -> DataFrame:
     """The ten most used hashtags of the hour that starts at each quarter of an hour."""
     job = TrendingHashtags(spark, output_path(spark, output_dir, "trending_hashtags"))
-    return _over_posts(spark, data_dir, job, "time_text", "text")
+    return _over_posts(spark, data_dir, job, portions, "time_text", "text")
 
 
 def stream_deduplicated_mentions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = PORTIONS
 ) -> DataFrame:
     """Mentions by team and country, with each redelivered post counted once."""
     path = output_path(spark, output_dir, "deduplicated_counts")
     job = DeduplicatedCounts(_teams(spark, data_dir), path)
-    return _over_posts(spark, data_dir, job, *POST_CONTENT)
+    return _over_posts(spark, data_dir, job, portions, *POST_CONTENT)
 
 
 def stream_user_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = PORTIONS
 ) -> DataFrame:
     """Each account's sessions of mentions, which end after 30 quiet minutes."""
     job = UserSessions(_teams(spark, data_dir), output_path(spark, output_dir, "user_sessions"))
-    return _over_posts(spark, data_dir, job, "time_text", "user_name", "text")
+    return _over_posts(spark, data_dir, job, portions, "time_text", "user_name", "text")
 
 
 def stream_approx_hashtag_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = PORTIONS
 ) -> DataFrame:
     """The hashtags with one in 200 of all uses or more, tracked in state of a fixed size."""
     job = FrequentHashtags(spark, output_path(spark, output_dir, "frequent_hashtags"))
-    return _over_posts(spark, data_dir, job, "text")
+    return _over_posts(spark, data_dir, job, portions, "text")
 
 
 def stream_tone_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = PORTIONS
 ) -> DataFrame:
     """Each mention with the tone given by a model that is trained on all labels beforehand."""
     path = output_path(spark, output_dir, "tone_scoring")
     labels = read_table(spark, data_dir, "tone_labels").dropna()
     TextClassifier.fit(labels, "tone").save(spark, f"{path}/model")
     job = ToneScoring(_teams(spark, data_dir), path, f"{path}/model")
-    return _over_posts(spark, data_dir, job, "id", "text")
+    return _over_posts(spark, data_dir, job, portions, "id", "text")
 
 
 def stream_word_frequency(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = PORTIONS
 ) -> DataFrame:
     """The word frequency table, kept up to date while the essays arrive."""
-    with replay_rows(read_texts(spark, data_dir, "essays"), by_hash("essay_id")) as replay:
+    essays = read_texts(spark, data_dir, "essays")
+    with replay_rows(essays, by_hash("essay_id", portions)) as replay:
         return replay.run(WordFrequency(spark, output_path(spark, output_dir, "live_words")))

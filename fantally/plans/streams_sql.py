@@ -6,6 +6,21 @@ LIVE_MENTION_RANKING_JOB = f"WITH {RECORDS}, posts AS (FROM record), {POSTS} {RA
 
 LIVE_MENTION_RANKING_RESTART = f"WITH {POSTS} {RANKING}"
 
+LIVE_FEED_REPLAY_JOB = f"""
+WITH {POSTS},
+delivered AS (
+    SELECT file_id, landed_at, count(*) AS posts, count(team) AS mentions
+    FROM post JOIN listed USING (file_id)
+    LEFT JOIN (SELECT post_no, team FROM mention) USING (post_no)
+    GROUP BY file_id, landed_at),
+batched AS (
+    SELECT *, (row_number() OVER (ORDER BY landed_at, file_id) - 1)
+              // least((count(*) OVER () + 4) // 5, 5000) AS batch_no
+    FROM delivered)
+SELECT file_id, 'replay_' || floor(epoch(landed_at))::BIGINT || '.csv' AS file_name, batch_no,
+       posts, mentions, (sum(mentions) OVER (ORDER BY batch_no))::BIGINT AS total_mentions
+FROM batched"""
+
 STREAM_RANKING_ASOF = f"""
 WITH {POSTS},
 portioned AS (

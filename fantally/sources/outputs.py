@@ -83,8 +83,8 @@ def publish_report(report: DataFrame, path: str) -> DataFrame:
 class BatchTable:
     """Rows published under batch numbers. Writing the last batch again replaces its rows.
 
-    Read all batches to use it as a log, or only one to use it as a series of snapshots. A stream's
-    table belongs to its checkpoint: a new checkpoint starts again at 0 and needs a new table.
+    A stream's table belongs to its checkpoint: a new checkpoint starts again at 0 and needs a new
+    table.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -109,18 +109,7 @@ class BatchTable:
 
     def read(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, which must all be complete."""
-        versions = [self._version(batch) for batch in batches]
-        if None in versions:
-            missing = batches[versions.index(None)]
-            raise FileNotFoundError(f"batch {missing} is missing from {self._path}")
-        if not versions:
-            return self._empty
-        return self._spark.read.schema(self._empty.schema).parquet(*versions)
-
-    def read_all(self) -> DataFrame:
-        """The rows of all batches from 0 to the last complete one."""
-        last = self.last_batch()
-        return self.read([] if last is None else range(last + 1))
+        return self._read_folders([self._folder(batch) for batch in batches])
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the last complete batch; none if there is no such batch."""
@@ -131,6 +120,12 @@ class BatchTable:
         """The snapshot that a stream's ``batch`` starts from: none for 0, else the one before."""
         return self.read([batch - 1] if batch else [])
 
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self._empty
+        versions = [published_folder(self._spark, folder) for folder in folders]
+        return self._spark.read.schema(self._empty.schema).parquet(*versions)
+
     def _folder(self, batch: int) -> str:
         return f"{self._path}/batch-{batch:09d}"
 
@@ -138,6 +133,42 @@ class BatchTable:
         return _current_version(self._spark, self._folder(batch))
 
 
+class LogTable(BatchTable):
+    """The batches 0, 1, 2 and so on of a stream, to be read together.
+
+    Every ``FAN_IN`` finished batches are merged into a segment, and as many segments into a larger
+    one. A reader of a million batches thus opens under a hundred folders.
+    """
+
+    FAN_IN = 16
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        span = self.FAN_IN
+        while batch and batch % span == 0:
+            step = span // self.FAN_IN
+            parts = [self._segment(first, step) for first in range(batch - span, batch, step)]
+            publish(self._read_folders(parts), self._segment(batch - span, span))
+            span *= self.FAN_IN
+        return super().write(rows, batch)
+
+    def read_all(self) -> DataFrame:
+        """The rows of all batches from 0 to the last complete one."""
+        last = self.last_batch()
+        folders, end, span = [] if last is None else [self._folder(last)], last or 0, 1
+        while end:
+            if end % (span * self.FAN_IN):
+                end -= span
+                folders.append(self._segment(end, span))
+            else:
+                span *= self.FAN_IN
+        return self._read_folders(folders)
+
+    def _segment(self, first: int, span: int) -> str:
+        if span == 1:
+            return self._folder(first)
+        return f"{self._path}/segments/{first:09d}-{first + span - 1:09d}"
+
+
 class UpsertTable:
     """One row per key, where each micro-batch writes only the rows that it changed.
 
@@ -166,12 +197,15 @@ class UpsertTable:
             changes = self._merged(earlier.unionByName(changes.select(*earlier.columns)))
         self._batches.write(changes, batch)
 
-    def read(self) -> DataFrame:
-        """The table after the last complete batch."""
-        last = self._batches.last_batch()
-        if last is None:
-            return self._batches.read([])
-        return self._merged(self._since_compaction(last))
+    def last_batch(self) -> int | None:
+        """The highest complete batch number."""
+        return self._batches.last_batch()
+
+    def read(self, pending: DataFrame | None = None) -> DataFrame:
+        """The table after the last complete batch, with any ``pending`` changes merged in."""
+        last = self.last_batch()
+        rows = self._batches.read([]) if last is None else self._since_compaction(last)
+        return self._merged(rows if pending is None else rows.unionByName(pending))
 
     def _since_compaction(self, last: int) -> DataFrame:
         return self._batches.read(range(last - last % self.COMPACT_EVERY, last + 1))

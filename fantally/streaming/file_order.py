@@ -1,77 +1,138 @@
 """Stream jobs whose results are defined file by file, whatever the size of a batch.
 
-Their posts carry ``file_id`` and ``landed_at`` and arrive as whole files, earlier landings first.
-Each batch starts from a snapshot that the batch before wrote. That snapshot joins the batch as
-rows without a file, which sort first, so one running aggregate covers old and new alike.
+Their posts carry ``file_id`` and ``landed_at`` and arrive as whole files. Each batch starts from a
+snapshot that the batch before wrote. That snapshot joins the batch as rows without a file, which
+sort first, so one running aggregate covers old and new alike.
+
+Spark delivers earlier landings first, but files of one instant in any order. So the newest instant
+stays *open*: its results are provisional, and the next batch works them out again together with
+its own files. A file that sorts before one already settled cannot be put in its place. It is
+counted as it comes, and reported by ``read_out_of_order``.
 """
 
 from abc import ABC, abstractmethod
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from fantally.functions.times import HOUR, utc_hour
+from fantally.functions.times import HOUR, period_number, utc_hour
 from fantally.operators.feed import FILE_ORDER
-from fantally.operators.joins import join_lookup
-from fantally.operators.ordering import greatest_before, least_before, running_sum, with_running
-from fantally.operators.rankings import COUNTS_SCHEMA, rank_counts
+from fantally.operators.joins import join_stored
+from fantally.operators.ordering import (
+    Running,
+    greatest_before,
+    least_before,
+    running_sum,
+    with_running_by_period,
+)
+from fantally.operators.rankings import rank_counts
 from fantally.operators.rows import with_post_time
 from fantally.operators.teams import team_mentions, with_first_team
-from fantally.sources.outputs import BatchTable, UpsertTable
-from fantally.sources.storage import checkpoint
+from fantally.sources.outputs import BatchTable, LogTable, UpsertTable
+from fantally.sources.storage import cached
+from fantally.streaming.runner import Flow
 
+_FILE = "landed_at timestamp, file_id bigint"
+_LAST_SETTLED = "last_settled array<bigint>"
 
-class _RunningCounts(ABC):
-    """The base of jobs that need each team and country's count after every file."""
 
-    def __init__(self, teams: DataFrame, path: str):
+def _place() -> Column:
+    """Where a row's file stands in the order of files; null in a row of the snapshot."""
+    return F.when(F.col("file_id").isNotNull(), F.array(F.unix_micros("landed_at"), "file_id"))
+
+
+def _last_settled(is_open: Column) -> Column:
+    return F.max(F.when(~is_open, F.coalesce(_place(), "last_settled"))).alias("last_settled")
+
+
+def _file_by_file(rows: DataFrame, name: str, running: Running, *keys: str) -> DataFrame:
+    hour = period_number("landed_at", HOUR)
+    return with_running_by_period(rows, {name: running}, hour, FILE_ORDER, keys)
+
+
+class _InFileOrder:
+    """The base of jobs with a log whose rows of the open instant are provisional."""
+
+    def __init__(self, teams: DataFrame, path: str, log_name: str, log_schema: str):
+        spark = teams.sparkSession
         self._teams = teams
-        self._totals = BatchTable(teams.sparkSession, f"{path}/totals", COUNTS_SCHEMA)
+        self._log = LogTable(spark, f"{path}/{log_name}", f"{log_schema}, open_in_batch bigint")
+        self._out_of_order = BatchTable(spark, f"{path}/out_of_order", _FILE)
+
+    def read_out_of_order(self) -> DataFrame:
+        """The files that came too late to be counted in their place."""
+        return self._out_of_order.read_last()
+
+    def _find_open_instant(self, rows: DataFrame, batch: int) -> Column:
+        """Tell which rows belong to the open instant, and report files that are out of order."""
+        extent = rows.agg(F.max("last_settled"), F.min(_place()), F.max(_place()))
+        settled, first, last = extent.first()
+        if settled and first and first < settled:
+            behind = rows.where(_place() < F.lit(settled)).select(*FILE_ORDER).distinct()
+            known = self._out_of_order.read_last(before=batch)
+            self._out_of_order.write(known.union(behind), batch)
+        return F.unix_micros("landed_at").eqNullSafe(last[0]) if last else F.lit(False)
+
+    def _append(self, rows: DataFrame, is_open: Column, batch: int) -> None:
+        self._log.write(rows.withColumn("open_in_batch", F.when(is_open, batch)), batch)
 
-    def writer(self, posts: DataFrame) -> DataStreamWriter:
+    def _read_log(self) -> DataFrame:
+        open_in = F.col("open_in_batch")
+        stands = open_in.isNull() | (open_in == self._log.last_batch())
+        return self._log.read_all().where(stands).drop("open_in_batch")
+
+
+class _RunningCounts(_InFileOrder, ABC):
+    """The base of jobs that need each team and country's count after every file."""
+
+    _SNAPSHOT = f"{_FILE}, team string, country string, delta bigint, {_LAST_SETTLED}"
+
+    def __init__(self, teams: DataFrame, path: str, log_name: str, log_schema: str):
+        super().__init__(teams, path, log_name, log_schema)
+        self._totals = BatchTable(teams.sparkSession, f"{path}/totals", self._SNAPSHOT)
+
+    def flow(self, posts: DataFrame) -> Flow:
         mentions = team_mentions(posts, self._teams).select(*FILE_ORDER, "team", "country")
-        return mentions.writeStream.foreachBatch(self._count)
+        return Flow(mentions, self._count)
 
     def _count(self, mentions: DataFrame, batch: int) -> None:
         pair = ["team", "country"]
-        opening = self._totals.read_previous(batch).withColumnRenamed("mentions", "delta")
         deltas = mentions.groupBy(*FILE_ORDER, *pair).agg(F.count("*").alias("delta"))
-        both = deltas.unionByName(opening, allowMissingColumns=True)
-        entries = with_running(both, "mentions", running_sum("delta"), FILE_ORDER, pair)
-        self._totals.write(entries.groupBy(*pair).agg(F.sum("delta").alias("mentions")), batch)
-        self._record(entries, batch)
+        opening = self._totals.read_previous(batch)
+        with cached(deltas.unionByName(opening, allowMissingColumns=True)) as rows:
+            is_open = self._find_open_instant(rows, batch)
+            open_file = [F.when(is_open, F.col(name)).alias(name) for name in FILE_ORDER]
+            totals = F.sum("delta").alias("delta"), _last_settled(is_open)
+            self._totals.write(rows.groupBy(*open_file, *pair).agg(*totals), batch)
+            entries = _file_by_file(rows, "mentions", running_sum("delta"), *pair)
+            self._append(self._logged(entries).where(F.col("file_id").isNotNull()), is_open, batch)
 
     @abstractmethod
-    def _record(self, entries: DataFrame, batch: int) -> None:
-        """Store what the job keeps of a batch's counts after each file."""
+    def _logged(self, entries: DataFrame) -> DataFrame:
+        """What the job keeps of the counts after each file."""
 
 
 class MentionLedger(_RunningCounts):
     """Records what each file added to each team and country, and their totals after it."""
 
-    _SCHEMA = (
-        "landed_at timestamp, file_id bigint, team string, country string, delta bigint, "
-        "mentions bigint"
-    )
+    _SCHEMA = f"{_FILE}, team string, country string, delta bigint, mentions bigint"
 
     def __init__(self, teams: DataFrame, path: str):
-        super().__init__(teams, path)
-        self._ledger = BatchTable(teams.sparkSession, f"{path}/ledger", self._SCHEMA)
+        super().__init__(teams, path, "ledger", self._SCHEMA)
 
     def read(self) -> DataFrame:
-        return self._ledger.read_all().drop("landed_at")
+        return self._read_log().drop("landed_at")
 
     def ranking_after(self, landed_at: datetime, file_id: int) -> DataFrame:
         """The ranking as it stood once the given file had been counted."""
         earlier = F.col("landed_at") < F.lit(landed_at)
         with_it = (F.col("landed_at") == F.lit(landed_at)) & (F.col("file_id") <= file_id)
-        entries = self._ledger.read_all().where(earlier | with_it).groupBy("team", "country")
+        entries = self._read_log().where(earlier | with_it).groupBy("team", "country")
         return rank_counts(entries.agg(F.max("mentions").alias("mentions")))
 
-    def _record(self, entries: DataFrame, batch: int) -> None:
-        self._ledger.write(entries.where(F.col("file_id").isNotNull()), batch)
+    def _logged(self, entries: DataFrame) -> DataFrame:
+        return entries
 
 
 class LeaderChanges(_RunningCounts):
@@ -83,26 +144,23 @@ class LeaderChanges(_RunningCounts):
     _SCHEMA = "country string, file_id bigint, team string, mentions bigint, previous_team string"
 
     def __init__(self, teams: DataFrame, path: str):
-        super().__init__(teams, path)
-        self._alerts = BatchTable(teams.sparkSession, f"{path}/alerts", self._SCHEMA)
+        super().__init__(teams, path, "alerts", self._SCHEMA)
 
     def read(self) -> DataFrame:
-        return self._alerts.read_all()
+        return self._read_log()
 
-    def _record(self, entries: DataFrame, batch: int) -> None:
+    def _logged(self, entries: DataFrame) -> DataFrame:
         standing = F.struct((-F.col("mentions")).alias("negated"), "team")
         files = entries.groupBy("country", *FILE_ORDER).agg(F.min(standing).alias("best"))
         best, leader = F.col("best"), F.col("leader")
         takes_over = leader.isNull() | ((best < leader) & (best["team"] != leader["team"]))
-        alerts = (
-            with_running(files, "leader", least_before("best"), FILE_ORDER, ["country"])
-            .where(F.col("file_id").isNotNull() & takes_over)
-            .select("country", "file_id", best["team"], -best["negated"], leader["team"])
+        alerts = _file_by_file(files, "leader", least_before("best"), "country").where(takes_over)
+        return alerts.withColumns(
+            {"team": best["team"], "mentions": -best["negated"], "previous_team": leader["team"]}
         )
-        self._alerts.write(alerts.toDF(*self._alerts.columns), batch)
 
 
-class WatermarkedCounts:
+class WatermarkedCounts(_InFileOrder):
     """Hourly counts per team that close behind a watermark; late posts are counted and kept apart.
 
     A post is late if it is more than ``allowed_delay`` microseconds older than the newest post of
@@ -110,46 +168,66 @@ class WatermarkedCounts:
     is kept in a table. Posts dated after their file landed are ignored and cannot move it.
     """
 
-    _LATE = (
-        "file_id bigint, id bigint, posted_at timestamp, user_name string, text string, team string"
+    _POST = ("id", "posted_at", "user_name", "text", "team")
+    _SET_ASIDE = (
+        f"{_FILE}, id bigint, posted_at timestamp, user_name string, text string, team string, "
+        "is_late boolean"
     )
     _COUNTS = "hour_start timestamp, team string, on_time bigint, late bigint"
 
     def __init__(self, teams: DataFrame, path: str, allowed_delay: int = HOUR):
+        super().__init__(teams, path, "late_posts", self._SET_ASIDE)
         spark = teams.sparkSession
-        self._teams = teams
         self._allowed_delay = allowed_delay
-        self._newest = BatchTable(spark, f"{path}/watermark", "newest timestamp")
-        self._late = BatchTable(spark, f"{path}/late_posts", self._LATE)
+        self._newest = BatchTable(spark, f"{path}/watermark", f"newest timestamp, {_LAST_SETTLED}")
         increments = {"on_time": F.sum, "late": F.sum}
         self._counts = UpsertTable(spark, f"{path}/counts", self._COUNTS, increments)
 
-    def writer(self, posts: DataFrame) -> DataStreamWriter:
+    def flow(self, posts: DataFrame) -> Flow:
         timed = with_post_time(with_first_team(posts, self._teams)).where("posted_at <= landed_at")
-        return timed.select("landed_at", *self._late.columns).writeStream.foreachBatch(self._count)
+        return Flow(timed.select(*FILE_ORDER, *self._POST), self._count)
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        last = self._counts.last_batch()
+        provisional = self._open_posts(self._log.read([] if last is None else [last]))
+        return self._counts.read(pending=self._per_hour(provisional))
 
     def read_late_posts(self) -> DataFrame:
         """The posts that arrived behind the watermark."""
-        return self._late.read_all()
-
-    def _count(self, posts: DataFrame, batch: int) -> None:
-        posts = checkpoint(posts)
+        return self._read_log().where("is_late").select("file_id", *self._POST)
+
+    def _count(self, new_posts: DataFrame, batch: int) -> None:
+        reopened = self._open_posts(self._log.read_previous(batch)).select(*new_posts.columns)
+        with cached(new_posts.union(reopened)) as posts, cached(self._files(posts, batch)) as files:
+            is_open = self._find_open_instant(files, batch)
+            newest = F.max(F.when(~is_open, F.col("newest"))).alias("newest")
+            self._newest.write(files.agg(newest, _last_settled(is_open)), batch)
+            set_aside = is_open | F.col("is_late")
+            wording = {name: F.when(set_aside, F.col(name)) for name in ("user_name", "text")}
+            with cached(self._judged(posts, files).withColumns(wording)) as judged:
+                self._append(judged.where(set_aside), is_open, batch)
+                self._counts.upsert(self._per_hour(judged.where(~is_open)), batch)
+
+    def _files(self, posts: DataFrame, batch: int) -> DataFrame:
         files = (
             posts.groupBy(*FILE_ORDER)
             .agg(F.max("posted_at").alias("newest"), F.count("*").alias("posts"))
             .unionByName(self._newest.read_previous(batch), allowMissingColumns=True)
         )
-        files = with_running(files, "newest_before", greatest_before("newest"), FILE_ORDER)
+        return _file_by_file(files, "newest_before", greatest_before("newest"))
+
+    def _judged(self, posts: DataFrame, files: DataFrame) -> DataFrame:
         marks = files.select("file_id", "posts", "newest_before")
         age = F.zeroifnull(F.unix_micros("newest_before") - F.unix_micros("posted_at"))
-        is_late = age > self._allowed_delay
-        judged = join_lookup(posts, marks, "file_id", weight="posts")
-        counts = judged.groupBy(utc_hour("posted_at").alias("hour_start"), "team").agg(
-            F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late")
+        joined = join_stored(posts, marks, "file_id", weight="posts")
+        return joined.select(*posts.columns, (age > self._allowed_delay).alias("is_late"))
+
+    @staticmethod
+    def _open_posts(set_aside: DataFrame) -> DataFrame:
+        return set_aside.where(F.col("open_in_batch").isNotNull())
+
+    @staticmethod
+    def _per_hour(judged: DataFrame) -> DataFrame:
+        return judged.groupBy(utc_hour("posted_at").alias("hour_start"), "team").agg(
+            F.count_if(~F.col("is_late")).alias("on_time"), F.count_if("is_late").alias("late")
         )
-        self._newest.write(files.agg(F.max("newest").alias("newest")), batch)
-        self._late.write(judged.where(is_late), batch)
-        self._counts.upsert(counts, batch)

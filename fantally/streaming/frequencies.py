@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fantally.functions.text import words
 from fantally.operators.hashtags import hashtag_uses
 from fantally.operators.sketches import frequent_in_summary, summarize_items
 from fantally.operators.words import count_with_essays
 from fantally.sources.outputs import BatchTable, UpsertTable
+from fantally.sources.storage import cached
+from fantally.streaming.runner import Flow
 
 
 class WordFrequency:
@@ -20,10 +21,10 @@ class WordFrequency:
         growing = dict.fromkeys(("occurrences", "essays", "last_seen"), F.max)
         self._words = UpsertTable(spark, path, self._SCHEMA, growing)
 
-    def writer(self, essays: DataFrame) -> DataStreamWriter:
+    def flow(self, essays: DataFrame) -> Flow:
         last_seen = F.max("saved_at").alias("last_seen")
         counts = count_with_essays(essays, words("body"), "word", last_seen)
-        return counts.writeStream.outputMode("update").foreachBatch(self._words.upsert)
+        return Flow(counts, self._words.upsert, "update")
 
     def read(self) -> DataFrame:
         return self._words.read()
@@ -32,19 +33,28 @@ class WordFrequency:
 class FrequentHashtags:
     """The hashtags that make up one in ``one_in`` of all uses so far.
 
-    The whole state is one sketch of fixed size and one total, however many hashtags appear.
+    Hashtags are dealt to a fixed number of shards, so that no one task merges all that was read.
+    The state is a sketch of fixed size and a total for each, however many hashtags appear.
     """
 
+    _SHARDS = 64
     _SCHEMA = "hashtag string, estimate bigint, total_uses bigint"
 
     def __init__(self, spark: SparkSession, path: str, one_in: int = 200):
         self._one_in = one_in
         self._reports = BatchTable(spark, path, self._SCHEMA)
 
-    def writer(self, posts: DataFrame) -> DataStreamWriter:
-        summary = summarize_items(hashtag_uses(posts), "hashtag", self._one_in)
-        frequent = frequent_in_summary(summary, self._one_in).toDF(*self._reports.columns)
-        return frequent.writeStream.outputMode("complete").foreachBatch(self._reports.write)
+    def flow(self, posts: DataFrame) -> Flow:
+        shard = F.pmod(F.xxhash64("hashtag"), F.lit(self._SHARDS)).alias("shard")
+        summaries = summarize_items(hashtag_uses(posts), "hashtag", self._one_in, shard)
+        return Flow(summaries, self._report, "complete")
 
     def read(self) -> DataFrame:
         return self._reports.read_last()
+
+    def _report(self, summaries: DataFrame, batch: int) -> None:
+        with cached(summaries):
+            (total,) = summaries.agg(F.zeroifnull(F.sum("total"))).first()
+            of_all = summaries.withColumn("total", F.lit(total))
+            frequent = frequent_in_summary(of_all, self._one_in)
+            self._reports.write(frequent.toDF(*self._reports.columns), batch)

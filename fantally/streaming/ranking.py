@@ -4,15 +4,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fantally.functions.posts import country_or
 from fantally.operators.feed import POST_CONTENT
-from fantally.operators.rankings import COUNTS_SCHEMA, count_mentions, rank_counts
+from fantally.operators.rankings import COUNTS_SCHEMA, count_mentions, merge_counts, rank_counts
 from fantally.operators.teams import team_mentions, with_first_team
 from fantally.session import ADAPTIVE, session_settings
-from fantally.sources.outputs import BatchTable, UpsertTable
-from fantally.sources.storage import checkpoint
+from fantally.sources.outputs import BatchTable, LogTable, UpsertTable
+from fantally.sources.storage import cached
+from fantally.streaming.runner import Flow, batch_number
+
+_RANKING = f"batch bigint, rank bigint, {COUNTS_SCHEMA}"
 
 
 class LiveRanking:
@@ -22,8 +24,6 @@ class LiveRanking:
     and a batch costs the same however many came before. ``on_ranking`` is told of each ranking.
     """
 
-    _SCHEMA = f"batch bigint, rank bigint, {COUNTS_SCHEMA}"
-
     def __init__(
         self,
         teams: DataFrame,
@@ -31,12 +31,12 @@ class LiveRanking:
         on_ranking: Callable[[DataFrame, int], None] | None = None,
     ):
         self._teams = teams
-        self._rankings = BatchTable(teams.sparkSession, path, self._SCHEMA)
+        self._rankings = LogTable(teams.sparkSession, path, _RANKING)
         self._on_ranking = on_ranking
 
-    def writer(self, posts: DataFrame) -> DataStreamWriter:
+    def flow(self, posts: DataFrame) -> Flow:
         counts = count_mentions(team_mentions(posts, self._teams))
-        return counts.writeStream.outputMode("complete").foreachBatch(self._publish)
+        return Flow(counts, self._publish, "complete")
 
     def read(self) -> DataFrame:
         return self._rankings.read_last().drop("batch")
@@ -50,20 +50,61 @@ class LiveRanking:
         return self._rankings.read_all()
 
     def _publish(self, counts: DataFrame, batch: int) -> None:
-        # Ranking reads its input twice, and the state should be updated only once.
-        counts = checkpoint(counts)
         # Spark turns this off for the sake of the state. Here it fits the slices to the counts.
-        with session_settings(counts.sparkSession, {ADAPTIVE: "true"}):
+        adaptive = session_settings(counts.sparkSession, {ADAPTIVE: "true"})
+        # Ranking reads its input twice, and the state should be updated only once.
+        with cached(counts), adaptive:
             numbered = rank_counts(counts).withColumn("batch", F.lit(batch))
             ranking = self._rankings.write(numbered, batch)
         if self._on_ranking:
             self._on_ranking(ranking, batch)
 
 
+class AuditedRanking:
+    """Publishes the cumulative ranking after every batch, and logs which batch took each file.
+
+    Each ranking builds on the published one before it, so the log and the rankings always agree.
+    """
+
+    _LOG = (
+        "file_id bigint, file_name string, batch_no bigint, posts bigint, mentions bigint, "
+        "total_mentions bigint"
+    )
+
+    def __init__(self, teams: DataFrame, path: str):
+        self._teams = teams
+        self._rankings = BatchTable(teams.sparkSession, f"{path}/ranking", _RANKING)
+        self._files = LogTable(teams.sparkSession, f"{path}/files", self._LOG)
+
+    def flow(self, posts: DataFrame) -> Flow:
+        tagged = with_first_team(posts, self._teams, keep_untagged=True)
+        name = F.col("source_file").alias("file_name")
+        return Flow(tagged.select("file_id", name, "team", "country"), self._publish)
+
+    def read(self) -> DataFrame:
+        return self._files.read_all()
+
+    def ranking_after(self, batch: int) -> DataFrame:
+        """The ranking as it was published after the given batch."""
+        return self._rankings.read([batch]).drop("batch")
+
+    def _publish(self, posts: DataFrame, batch: int) -> None:
+        tallies = F.count("*").alias("posts"), F.count("team").alias("mentions")
+        with cached(posts.groupBy(posts.columns).agg(*tallies)) as counts:
+            totals = merge_counts(self._rankings.read_previous(batch), counts.where("mentions > 0"))
+            ranking = rank_counts(totals).withColumn("batch", F.lit(batch))
+            total = self._rankings.write(ranking, batch).agg(F.zeroifnull(F.sum("mentions")))
+            files = counts.groupBy("file_id", "file_name").agg(
+                *(F.sum(name).alias(name) for name in ("posts", "mentions"))
+            )
+            logged = files.withColumns({"batch_no": F.lit(batch), "total_mentions": total.scalar()})
+            self._files.write(logged, batch)
+
+
 class DeduplicatedCounts:
     """Mention counts in which a post counts once, however often and however late it comes again.
 
-    The state remembers a 32-byte digest of each post with the times of the first and last batch
+    The state remembers a 32-byte digest of each post with the numbers of the first and last batch
     that held it; a post is new while the two are equal. Unlike ``dropDuplicates``, an aggregation
     merges copies before the shuffle, so a post repeated a billion times does not swamp one task.
     """
@@ -72,15 +113,15 @@ class DeduplicatedCounts:
         self._teams = teams
         self._counts = UpsertTable(teams.sparkSession, path, COUNTS_SCHEMA, {"mentions": F.sum})
 
-    def writer(self, posts: DataFrame) -> DataStreamWriter:
+    def flow(self, posts: DataFrame) -> Flow:
         digest = F.unhex(F.sha2(F.to_json(F.struct(*POST_CONTENT)), 256))
         seen = (
             with_first_team(posts, self._teams)
-            .withColumns({"digest": digest, "batch_time": F.current_timestamp()})
+            .withColumns({"digest": digest, "batch": batch_number()})
             .groupBy("digest", "team", country_or("country").alias("country"))
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .agg((F.min("batch") == F.max("batch")).alias("is_new"))
         )
-        return seen.writeStream.outputMode("update").foreachBatch(self._add_new)
+        return Flow(seen, self._add_new, "update")
 
     def read(self) -> DataFrame:
         return self._counts.read()

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fantally.models.text_classifier import TextClassifier
 from fantally.operators.joins import join_stored
 from fantally.operators.rankings import mentions_of_every_team
 from fantally.operators.teams import with_first_team
-from fantally.sources.outputs import BatchTable, UpsertTable
+from fantally.sources.outputs import LogTable, UpsertTable
+from fantally.streaming.runner import Flow
 
 
 class FeedArchive:
@@ -23,12 +23,12 @@ class FeedArchive:
     )
 
     def __init__(self, spark: SparkSession, path: str, files: DataFrame | None = None):
-        self._archive = BatchTable(spark, path, self._SCHEMA)
+        self._archive = LogTable(spark, path, self._SCHEMA)
         self._files = files
 
-    def writer(self, posts: DataFrame) -> DataStreamWriter:
+    def flow(self, posts: DataFrame) -> Flow:
         needed = [name for name in posts.columns if name in self._archive.columns]
-        return posts.select(*needed).writeStream.foreachBatch(self._append)
+        return Flow(posts.select(*needed), self._append)
 
     def read(self) -> DataFrame:
         return self._archive.read_all()
@@ -50,11 +50,11 @@ class MentionRecords:
 
     def __init__(self, teams: DataFrame, path: str):
         self._teams = teams
-        self._records = BatchTable(teams.sparkSession, path, self._SCHEMA)
+        self._records = LogTable(teams.sparkSession, path, self._SCHEMA)
 
-    def writer(self, posts: DataFrame) -> DataStreamWriter:
+    def flow(self, posts: DataFrame) -> Flow:
         records = mentions_of_every_team(posts, self._teams).select(*self._records.columns)
-        return records.writeStream.foreachBatch(self._records.write)
+        return Flow(records, self._records.write)
 
     def read(self) -> DataFrame:
         return self._records.read_all()
@@ -70,12 +70,12 @@ class ToneScoring:
         spark = teams.sparkSession
         self._teams = teams
         self._model = TextClassifier.load(spark, model_path)
-        self._scored = BatchTable(spark, f"{path}/scored", self._SCORED)
+        self._scored = LogTable(spark, f"{path}/scored", self._SCORED)
         self._counts = UpsertTable(spark, f"{path}/counts", self._COUNTS, {"mentions": F.sum})
 
-    def writer(self, posts: DataFrame) -> DataStreamWriter:
+    def flow(self, posts: DataFrame) -> Flow:
         scored = self._model.predict(with_first_team(posts, self._teams), "predicted_tone")
-        return scored.select(*self._scored.columns).writeStream.foreachBatch(self._record)
+        return Flow(scored.select(*self._scored.columns), self._record)
 
     def read(self) -> DataFrame:
         return self._scored.read_all()

@@ -1,15 +1,20 @@
 """Starting and stopping stream jobs."""
 
+import hashlib
 import threading
-import time
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import Protocol
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager, suppress
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fantally.session import session_settings
+from fantally.sources import storage
 
 # State lives on disk, so it may outgrow memory, and a batch uploads only what it changed.
 _STATE_DEFAULTS = {
@@ -19,29 +24,54 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _FIRST_TRIGGER_ONLY = "36500 days"
-_POLL_SECONDS = 0.02
+_POLL_SECONDS = 0.05
+_STREAM_LOGGER = "org.apache.spark.sql.execution.streaming"
+
+
+class Flow(NamedTuple):
+    """What a job makes of a stream, and how it stores the ``rows`` of each numbered batch."""
+
+    rows: DataFrame
+    write: Callable[[DataFrame, int], object]
+    output_mode: str = "append"
 
 
 class StreamJob(Protocol):
     """A job that follows a stream and keeps its results in tables."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's query on ``stream``, complete but for its checkpoint and trigger."""
+    def flow(self, stream: DataFrame) -> Flow:
+        """The job's query on ``stream``."""
 
     def read(self) -> DataFrame:
         """The job's result after its last complete batch."""
 
 
+def default_checkpoint(spark: SparkSession, job_name: str, watch_dir: str) -> str:
+    """Where a job on a folder saves its progress unless told otherwise, in any process."""
+    folder_key = hashlib.sha256(storage.absolute(spark, watch_dir).encode()).hexdigest()
+    return f"{storage.shared_folder(spark)}/{job_name}-{folder_key[:16]}"
+
+
+def batch_number() -> Column:
+    """The number of the running micro-batch, which Spark tells to tasks but not to SQL."""
+
+    def of_this_task(rows: pa.Array) -> pa.Array:
+        number = TaskContext.get().getLocalProperty("streaming.sql.batchId")
+        return pa.repeat(int(number), len(rows))
+
+    return F.arrow_udf(of_this_task, "bigint").asNondeterministic()(F.lit(True))
+
+
 @contextmanager
 def running(
-    job: StreamJob, stream: DataFrame, checkpoint_dir: str, trigger: str = "0 seconds"
+    flow: Flow, checkpoint_dir: str, trigger: str = "0 seconds"
 ) -> Iterator[StreamingQuery]:
-    """Start a job, or resume it from its checkpoint, and stop it on leaving the block."""
-    spark = stream.sparkSession
+    """Start a query, or resume it from its checkpoint, and stop it on leaving the block."""
+    spark = flow.rows.sparkSession
     defaults = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
-    writer = job.writer(stream).option("checkpointLocation", checkpoint_dir)
+    writer = flow.rows.writeStream.outputMode(flow.output_mode).foreachBatch(flow.write)
     with session_settings(spark, defaults):
-        query = writer.trigger(processingTime=trigger).start()
+        query = writer.trigger(processingTime=trigger).start(checkpointLocation=checkpoint_dir)
     try:
         yield query
     finally:
@@ -60,41 +90,68 @@ def run_live(
 
     A batch in progress is finished first. If the query fails, its error is raised.
     """
-    stop = stop or threading.Event()
-    if not max_batches:
-        with running(job, stream, checkpoint_dir, f"{trigger_seconds} seconds") as query:
-            while not stop.is_set() and not query.awaitTermination(1):
-                pass
-            _await_trigger(query)
-        return
-
-    done = 0
-    while not stop.is_set():
-        next_trigger = time.monotonic() + trigger_seconds
-        done += run_one_batch(job, stream, checkpoint_dir)
-        if done == max_batches:
-            return
-        stop.wait(next_trigger - time.monotonic())
+    flow, trigger = job.flow(stream), f"{trigger_seconds} seconds"
+    with (
+        _Gate(flow.write, max_batches, stop or threading.Event()) as gate,
+        running(flow._replace(write=gate.write), checkpoint_dir, trigger) as query,
+    ):
+        while not gate.is_closed_and_quiet(query) and not query.awaitTermination(_POLL_SECONDS):
+            pass
 
 
-def run_one_batch(job: StreamJob, stream: DataFrame, checkpoint_dir: str) -> bool:
-    """Run a single trigger, and tell whether it found new input.
+class _Gate(ExitStack):
+    """Lets batches through until a limit or a request to stop.
 
-    Stopping a running query after so many batches races with its next one. Here there is no next.
+    With a backlog, the next batch begins before the query can be stopped. It is turned away before
+    it has written anything, which ends the query, and the next start runs it.
     """
-    with running(job, stream, checkpoint_dir, _FIRST_TRIGGER_ONLY) as query:
-        while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
-            pass
-        return _last_batch(query) is not None
 
+    def __init__(self, write: Callable, max_batches: int, stop: threading.Event):
+        super().__init__()
+        self._write, self._max_batches, self._stop = write, max_batches, stop
+        self._admitted, self._last_admitted = 0, None
+        self._deciding = threading.Lock()
 
-def _last_batch(query: StreamingQuery) -> int | None:
+    def write(self, rows: DataFrame, batch: int) -> None:
+        with self._deciding:
+            if self._is_closed():
+                self.enter_context(suppress(StreamingQueryException))
+                self.enter_context(_without_stream_log(rows.sparkSession))
+                raise InterruptedError(f"batch {batch} is left for the next start")
+            self._admitted, self._last_admitted = self._admitted + 1, batch
+        self._write(rows, batch)
+
+    def is_closed_and_quiet(self, query: StreamingQuery) -> bool:
+        with self._deciding:
+            last = self._last_admitted
+            is_done = self._is_closed() and (last is None or _has_committed(query, last))
+        return is_done and not query.status["isTriggerActive"]
+
+    def _is_closed(self) -> bool:
+        return self._stop.is_set() or 0 < self._max_batches <= self._admitted
+
+
+@contextmanager
+def _without_stream_log(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from logging an intended end of a query as a failure."""
+    log4j = spark._jvm.org.apache.logging.log4j
+    level = log4j.LogManager.getLogger(_STREAM_LOGGER).getLevel()
+    log4j.core.config.Configurator.setLevel(_STREAM_LOGGER, log4j.Level.OFF)
+    try:
+        yield
+    finally:
+        log4j.core.config.Configurator.setLevel(_STREAM_LOGGER, level)
+
+
+def _has_committed(query: StreamingQuery, batch: int) -> bool:
+    """An idle query reports progress too, under the number of the batch that it waits for."""
     progress = query.lastProgress
-    return progress.batchId if progress and "addBatch" in progress.durationMs else None
+    return bool(progress) and progress.batchId + ("addBatch" in progress.durationMs) > batch
 
 
-def _await_trigger(query: StreamingQuery) -> None:
-    seen = _last_batch(query)
-    while query.status["isTriggerActive"] and _last_batch(query) == seen:
-        if query.awaitTermination(_POLL_SECONDS):
-            return
+def run_one_batch(job: StreamJob, stream: DataFrame, checkpoint_dir: str) -> bool:
+    """Run a single trigger without waiting for input, and tell whether it found any."""
+    with running(job.flow(stream), checkpoint_dir, _FIRST_TRIGGER_ONLY) as query:
+        while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
+            pass
+        return "addBatch" in query.lastProgress.durationMs

@@ -6,7 +6,6 @@ greatest value of a key is also its latest.
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fantally.functions.times import MINUTE, period_number, utc_hour
 from fantally.operators.hashtags import hashtag_uses
@@ -15,6 +14,7 @@ from fantally.operators.rankings import COUNTS_SCHEMA, rank_counts
 from fantally.operators.rows import by_known_users, with_post_time
 from fantally.operators.teams import team_mentions, with_first_team
 from fantally.sources.outputs import UpsertTable
+from fantally.streaming.runner import Flow
 
 
 class HourlyRanking:
@@ -25,13 +25,13 @@ class HourlyRanking:
         schema = f"hour_start timestamp, {COUNTS_SCHEMA}"
         self._counts = UpsertTable(teams.sparkSession, path, schema, {"mentions": F.max})
 
-    def writer(self, posts: DataFrame) -> DataStreamWriter:
+    def flow(self, posts: DataFrame) -> Flow:
         counts = (
             with_post_time(team_mentions(posts, self._teams))
             .groupBy(utc_hour("posted_at").alias("hour_start"), "team", "country")
             .agg(F.count("*").alias("mentions"))
         )
-        return counts.writeStream.outputMode("update").foreachBatch(self._counts.upsert)
+        return Flow(counts, self._counts.upsert, "update")
 
     def read(self) -> DataFrame:
         return rank_counts(self._counts.read(), ["hour_start"])
@@ -50,14 +50,14 @@ class TrendingHashtags:
         self._count = count
         self._contenders = UpsertTable(spark, path, self._SCHEMA, {"posts": F.max})
 
-    def writer(self, posts: DataFrame) -> DataStreamWriter:
+    def flow(self, posts: DataFrame) -> Flow:
         window = F.window("posted_at", "60 minutes", "15 minutes")
         counts = (
             hashtag_uses(with_post_time(posts))
             .groupBy(window["start"].alias("window_start"), "hashtag")
             .agg(F.count("*").alias("posts"))
         )
-        return counts.writeStream.outputMode("update").foreachBatch(self._store)
+        return Flow(counts, self._store, "update")
 
     def read(self) -> DataFrame:
         return self._top(self._contenders.read())
@@ -88,7 +88,7 @@ class UserSessions:
         widest = {"first": F.min, "last": F.max, "mentions": F.max}
         self._slots = UpsertTable(teams.sparkSession, path, self._SCHEMA, widest)
 
-    def writer(self, posts: DataFrame) -> DataStreamWriter:
+    def flow(self, posts: DataFrame) -> Flow:
         slots = (
             with_post_time(with_first_team(by_known_users(posts), self._teams))
             .groupBy("user_name", period_number("posted_at", self._gap).alias("slot"), "team")
@@ -98,7 +98,7 @@ class UserSessions:
                 F.count("*").alias("mentions"),
             )
         )
-        return slots.writeStream.outputMode("update").foreachBatch(self._slots.upsert)
+        return Flow(slots, self._slots.upsert, "update")
 
     def read(self) -> DataFrame:
         in_order = Window.partitionBy("user_name").orderBy("first", "team")

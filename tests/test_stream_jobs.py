@@ -19,9 +19,14 @@ from fantally.sources.feed_csv import HEADER, watch_feed
 from fantally.sources.tables import read_table, read_tables
 from fantally.streaming.file_order import LeaderChanges, MentionLedger, WatermarkedCounts
 from fantally.streaming.frequencies import FrequentHashtags, WordFrequency
-from fantally.streaming.ranking import DeduplicatedCounts, LiveRanking
+from fantally.streaming.ranking import AuditedRanking, DeduplicatedCounts, LiveRanking
 from fantally.streaming.records import FeedArchive, MentionRecords
-from fantally.streaming.replay import by_hash, replay_in_landing_order, replay_rows
+from fantally.streaming.replay import (
+    by_hash,
+    replay_deliveries,
+    replay_in_landing_order,
+    replay_rows,
+)
 from fantally.streaming.runner import run_live, run_one_batch
 from fantally.streaming.windows import HourlyRanking, TrendingHashtags, UserSessions
 from tests import awkward
@@ -81,20 +86,30 @@ def test_post_jobs_recover_from_a_crash(
     posts, files, teams = read_tables(spark, awkward_dir, "posts", "feed_files", "teams")
     needs = spark if job in (TrendingHashtags, FrequentHashtags) else teams
     if job in (MentionLedger, LeaderChanges, WatermarkedCounts):
-        history = replay_in_landing_order(posts, files)
+        history = replay_in_landing_order(posts, files, 3)
     else:
-        history = replay_rows(posts, by_hash("file_id"))
+        history = replay_rows(posts, by_hash("file_id", 3))
     with history as replay:
         result = recover(replay, lambda: job(needs, str(tmp_path)))
     assert_matches_sql(result, sql, awkward_dir)
 
 
 def test_word_frequencies_recover_from_a_crash(spark, crash_in_second_batch, awkward_dir, tmp_path):
-    with replay_rows(read_table(spark, awkward_dir, "essays"), by_hash("essay_id")) as replay:
+    with replay_rows(read_table(spark, awkward_dir, "essays"), by_hash("essay_id", 3)) as replay:
         result = recover(replay, lambda: WordFrequency(spark, str(tmp_path)))
     assert_matches_sql(result, streams_sql.STREAM_WORD_FREQUENCY, awkward_dir)
 
 
+def test_the_file_log_recovers_from_a_crash(spark, crash_in_second_batch, awkward_dir, tmp_path):
+    posts, files, teams = read_tables(spark, awkward_dir, "posts", "feed_files", "teams")
+    job = AuditedRanking(teams, str(tmp_path))
+    with replay_deliveries(posts, files, "audited", lambda count: -(-count // 5)) as replay:
+        log = recover(replay, lambda: job)
+    assert_matches_sql(log, streams_sql.LIVE_FEED_REPLAY_JOB, awkward_dir)
+    published = job.ranking_after(1).groupBy().sum("mentions")
+    assert rows_of(published) == rows_of(log.where("batch_no = 1")[["total_mentions"]].distinct())
+
+
 @pytest.fixture
 def teams(spark):
     return frame(spark, awkward.TEAMS, "teams")
@@ -126,6 +141,15 @@ def test_the_archive_takes_each_file_once(spark, crash_in_second_batch, folders)
     assert rows_of(archived) == [("a_1.csv", "one"), ("a_2.csv", "two")]
 
 
+def test_only_line_one_and_lines_of_spaces_are_no_posts(spark, folders):
+    incoming, checkpoint, output = folders
+    for number in range(1001):
+        Path(incoming, f"a_{number}.csv").write_text("\n1,t,u,one,AR\n\t\n  \n\n2,t,u,two,AR\n")
+    job = FeedArchive(spark, output)
+    run_one_batch(job, watch_feed(spark, incoming), checkpoint)
+    assert rows_of(job.read().groupBy("id").count()) == [(None, 1001), (1, 1001), (2, 1001)]
+
+
 def test_a_file_that_lands_with_an_old_date_is_still_read(spark, folders):
     incoming, checkpoint, output = folders
     job, posts = FeedArchive(spark, output), watch_feed(spark, incoming)
@@ -191,3 +215,39 @@ def test_the_ledger_gives_the_ranking_after_any_file(spark, teams, tmp_path):
     landed_at = run_file_by_file(spark, job, [[0, 1], [2], [3, 4]])
     rankings = [rows_of(job.ranking_after(landed_at, file_id)) for file_id in (-1, 0, 1)]
     assert rankings == [[], [(1, "Arl", "AR", 2)], [(1, "Arl", "AR", 3)]]
+
+
+def land(folder, name, hour, minute, *tags):
+    """A file that lands at an hour after the start, with posts from a minute after the start."""
+    posted = (awkward.START + timedelta(minutes=minute)).isoformat()
+    Path(folder, name).write_text("\n".join([HEADER, *(f"1,{posted},u,#{tag},AR" for tag in tags)]))
+    landed = (awkward.START + timedelta(hours=hour)).timestamp()
+    os.utime(Path(folder, name), (landed, landed))
+
+
+@pytest.mark.parametrize("job", [MentionLedger, LeaderChanges, WatermarkedCounts])
+def test_tied_files_give_the_same_rows_one_by_one_as_all_at_once(spark, teams, folders, job):
+    incoming, checkpoint, output = folders
+    for number, (hour, tag) in enumerate(zip([9, 10, 10, 10, 10, 11, 11], ["arl", "kite"] * 4)):
+        land(incoming, f"a_{number}.csv", hour, 70 * number, *[tag] * 2**number)
+
+    def result(files_per_batch, batches):
+        run = job(teams, f"{output}{batches}")
+        posts = watch_feed(spark, incoming, files_per_batch)
+        run_live(run, posts, f"{checkpoint}{batches}", trigger_seconds=0, max_batches=batches)
+        assert run.read_out_of_order().isEmpty()
+        return rows_of(run.read())
+
+    assert result(files_per_batch=1, batches=7) == result(files_per_batch=7, batches=1) != []
+
+
+def test_a_file_behind_the_settled_ones_is_counted_and_reported(spark, teams, folders):
+    incoming, checkpoint, output = folders
+    job, posts = MentionLedger(teams, output), watch_feed(spark, incoming)
+    for hours in [2, 4], [1, 3]:
+        for hour in hours:
+            land(incoming, f"a_{hour}.csv", hour, 0, *["arl"] * hour)
+        run_one_batch(job, posts, checkpoint)
+    assert rows_of(job.read().select("mentions", "delta")) == [(2, 2), (3, 1), (6, 3), (10, 4)]
+    late = awkward.START.replace(tzinfo=None) + timedelta(hours=1)
+    assert rows_of(job.read_out_of_order().select("landed_at")) == [(late,)]
