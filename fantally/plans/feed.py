@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fantally.operators import feed
+from fantally.operators import feed, recovery
 from fantally.sources import feed_csv, synthetic
 from fantally.sources.outputs import output_path, publish
 from fantally.sources.tables import read_table, read_tables
@@ -21,8 +21,13 @@ def feed_csv_export(
 ) -> DataFrame:
     """Write the posts as feed files, and return what the feed's reader makes of those files."""
     folder = output_path(spark, output_dir, "feed")
-    paths = feed_csv.export_feed(read_table(spark, data_dir, "posts"), folder, producer)
-    return feed_csv.read_feed(spark, paths, id_type="bigint").select(*feed_csv.FIELDS)
+    delivered = feed_csv.export_feed(read_table(spark, data_dir, "posts"), folder, producer)
+    return feed_csv.read_feed(spark, delivered, id_type="bigint").select(*feed_csv.FIELDS)
+
+
+def feed_record_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that the live reader misses: cut in two, in swapped columns or on line 1."""
+    return recovery.recover_records(read_table(spark, data_dir, "feed_lines"))
 
 
 def feed_time_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB statements of the plans in ``feed``."""
 
-from fantally.plans.shared_sql import POSTED_AT, RECORDS, in_utc
+from fantally.plans.shared_sql import POSTED_AT, RECORDS, fields_of, in_utc
 
 _ODD_QUOTES = """(length(line) - length(replace(line, '"', ''))) % 2 = 1"""
 
@@ -22,6 +22,38 @@ SELECT id, {_on_one_line("time_text")}, {_on_one_line("user_name")}, {_on_one_li
        {_on_one_line("country")}
 FROM posts"""
 
+FEED_RECORD_RECOVERY = rf"""
+WITH unmarked AS (
+    SELECT file_id, line_no, if(line[1] = chr(65279), line[2:], line) AS line FROM feed_lines),
+kinded AS (
+    SELECT *, {_ODD_QUOTES} AS odd,
+           list_sort(string_split(line, ',')) = ['country', 'id', 'text', 'timestamp', 'user']
+           AS is_header
+    FROM unmarked),
+placed AS (
+    SELECT *, count(*) FILTER (NOT odd) OVER in_file AS run,
+           lead(if(odd, line, NULL)) OVER in_file AS next_odd_line,
+           coalesce(last_value(if(is_header, line, NULL) IGNORE NULLS) OVER in_file,
+                    'id,timestamp,user,text,country') AS header
+    FROM kinded WINDOW in_file AS (PARTITION BY file_id ORDER BY line_no)),
+started AS (
+    SELECT *, odd AND next_odd_line NOT NULL AS joined FROM placed
+    QUALIFY NOT odd OR row_number() OVER (PARTITION BY file_id, run, odd ORDER BY line_no) % 2 = 1),
+repaired AS (
+    SELECT file_id, line_no, string_split(header, ',') AS names,
+           {fields_of("if(joined, line || chr(10) || next_odd_line, line)")} AS fields,
+           CASE WHEN joined THEN 'joined'
+                WHEN header <> 'id,timestamp,user,text,country' THEN 'reordered'
+                WHEN line_no = 1 THEN 'headerless' END AS repair
+    FROM started WHERE NOT is_header AND replace(line, ' ', '') <> '')
+SELECT file_id, line_no, repair,
+       try_cast(regexp_extract(fields[list_position(names, 'id')], '^[+-]?\d+$') AS INT) AS id,
+       fields[list_position(names, 'timestamp')] AS time_text,
+       fields[list_position(names, 'user')] AS user_name,
+       fields[list_position(names, 'text')] AS text,
+       fields[list_position(names, 'country')] AS country
+FROM repaired WHERE repair NOT NULL"""
+
 FEED_TIME_NORMALIZE = f"""
 SELECT *, epoch_ms(date_trunc('millisecond', posted_at)) AS epoch_ms,
        replace(strftime(posted_at, '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '') AS iso_utc

@@ -76,11 +76,17 @@ mention AS (
 _FIELD = ',("(?:[^"]|"")*"?|[^,]*)'
 _UNQUOTED = """replace(regexp_extract(f, '^"((?:[^"]|"")*)', 1), '""', '"')"""
 
+
+def fields_of(record: str) -> str:
+    """The list of the values in a CSV record."""
+    raw = f"regexp_extract_all(',' || {record}, '{_FIELD}', 1)"
+    return f"""[nullif(if(f LIKE '"%', {_UNQUOTED}, f), '') FOR f IN {raw}]"""
+
+
 # The record on each line of the raw feed.
 RECORDS = rf"""
 split AS (
-    SELECT *, [nullif(if(f LIKE '"%', {_UNQUOTED}, f), '')
-               FOR f IN regexp_extract_all(',' || line, '{_FIELD}', 1)] AS fields
+    SELECT *, {fields_of("line")} AS fields
     FROM feed_lines WHERE line_no <> 1 AND replace(line, ' ', '') <> ''),
 record AS (
     SELECT *, if(regexp_full_match(fields[1], '[+-]?\d+'), try_cast(fields[1] AS INT), NULL) AS id,

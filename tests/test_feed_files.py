@@ -7,6 +7,8 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from fantally.operators import recovery
+from fantally.operators.feed import producer_health
 from fantally.plans import feed
 from fantally.session import session_settings
 from fantally.sources import feed_csv, synthetic, tournament
@@ -21,16 +23,26 @@ def test_exports_are_standard_csv_under_names_that_never_clash(spark, tmp_path):
     for _ in range(2):
         feed_csv.export_feed(posts, str(tmp_path), "north_gate")
 
-    visible = [path for path in tmp_path.iterdir() if not path.name.startswith(".")]
+    visible = [path for path in tmp_path.rglob("*") if path.is_file()]
     assert len(visible) == 2
     for path in visible:
-        assert re.fullmatch(r"north_gate_\d{10}\.[0-9a-f]+-\d+\.csv", path.name)
+        assert re.fullmatch(r"north_gate_\d{10}\.csv", path.name)
         assert list(csv.reader(path.read_text("utf-8").splitlines())) == [
             feed_csv.HEADER.split(","),
             ["7", "t", "", 'a "b", c\\  d', " AR"],
         ]
 
 
+def test_an_export_in_several_parts_keeps_its_stamp_and_shows_no_clash(spark, tmp_path):
+    posts = frame(spark, [(1, number, "t", "u", "text", "AR") for number in range(30)], "posts")
+    folder = feed_csv.export_feed(posts.repartition(3), f"{tmp_path}/in coming", "north")
+    files = feed_csv.list_feed_files(spark, folder)
+    health = producer_health(files, feed_csv.read_feed(spark, folder)).toPandas()
+    assert sorted(health["producer"]) == ["north", "north.1", "north.2"]
+    assert (health["name_clashes"].sum(), health["posts"].sum()) == (0, 30)
+    assert rows_of(files.select("file_name")) == sorted((p.name,) for p in tmp_path.rglob("*.csv"))
+
+
 def test_a_failed_export_delivers_nothing(spark, tmp_path):
     posts = frame(spark, [(1, 1, "t", "u", "text", "AR")], "posts")
     failing = posts.union(posts.where("assert_true(id > spark_partition_id() + 5) IS NULL"))
@@ -55,6 +67,36 @@ def test_a_file_read_in_many_blocks_keeps_its_lines_in_order(spark, tmp_path):
         assert rows_of(ids) == [(number,) for number in range(500)]
 
 
+@pytest.mark.parametrize("lines_per_task", [1000, 2])
+def test_cut_swapped_and_headerless_records_are_recovered(spark, monkeypatch, lines_per_task):
+    monkeypatch.setattr(recovery, "LINES_PER_TASK", lines_per_task)
+    # The damage is deliberate.
+    lines = [
+        "\N{BYTE ORDER MARK}1,t,u,first,AR",
+        "2,t,u,sound,AR",
+        '3,t,u,"cut',
+        'in two",AR',
+        '4,t,u,"cut',
+        '""again""",KI',
+        '5,t,u,"never closed',
+        "user,id,timestamp,country,text",
+        "  ",
+        "ann,x,t,IL",
+        'bo,7,t,AR,"swapped',
+        'and cut"',
+        feed_csv.HEADER,
+        "8,t,u,sound,AR",
+    ]
+    table = frame(spark, [(1, *line) for line in enumerate(lines, start=1)], "feed_lines")
+    assert rows_of(recovery.recover_records(table).drop("file_id")) == [
+        (1, "headerless", 1, "t", "u", "first", "AR"),
+        (3, "joined", 3, "t", "u", "cut\nin two", "AR"),
+        (5, "joined", 4, "t", "u", 'cut\n"again"', "KI"),
+        (10, "reordered", None, "t", "ann", None, "IL"),
+        (11, "joined", 7, "t", "bo", "swapped\nand cut", "AR"),
+    ]
+
+
 def test_the_quarantine_holds_each_faulty_line_as_it_came(spark, awkward_dir, tmp_path):
     faulty = feed.feed_csv_ingest(spark, awkward_dir, str(tmp_path)).dropna(subset="problem")
     expected = faulty.join(read_table(spark, awkward_dir, "feed_lines"), ["file_id", "line_no"])
@@ -72,6 +114,12 @@ def test_invented_posts_depend_on_the_seed_alone(spark):
     assert invent(spark, 1) == invent(spark, 1, partitions=5) != invent(spark, 2)
 
 
+def test_joined_dictionaries_invent_the_same_posts_as_inlined_ones(spark, monkeypatch):
+    inlined = invent(spark, 1)
+    monkeypatch.setattr(synthetic, "INLINE_CHOICES", 2)
+    assert invent(spark, 1) == inlined
+
+
 def test_invented_posts_follow_their_shares_and_ranges(spark):
     renderings = {
         wording.format(team=name, tag=tag): (tone, name, code)
