@@ -12,6 +12,13 @@ def non_negative(text: str) -> int:
     return int(text)
 
 
+def positive(text: str) -> int:
+    """An argument type for counts that cannot be 0."""
+    if not text.isdecimal() or not int(text):
+        raise ArgumentTypeError(f"{text!r} is not a whole number of 1 or more")
+    return int(text)
+
+
 def print_report(title: str, report: DataFrame) -> None:
     """Print a report of bounded length in a frame, with a rule under its header."""
     lines = sorted(report.collect())

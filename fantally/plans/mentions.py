@@ -39,15 +39,16 @@ def mention_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def mention_state_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: int = 0
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: int | None = None
 ) -> DataFrame:
-    """Add the posts, as load number ``batch``, to the running counts and save them.
+    """Add the posts to the running counts, unless they were added before, and save the counts.
 
+    The posts are one load, which takes the next free number unless ``batch`` gives it one.
     Until counts have been saved in ``output_dir``, they start from the ``mention_state`` table.
     """
     saved = SavedCounts(spark, output_path(spark, output_dir, "mention_state"))
     opening = read_table(spark, data_dir, "mention_state", missing_ok=True)
-    return saved.add(_counts(spark, data_dir), batch, opening)
+    return saved.add(post_first_mention(spark, data_dir), batch, opening)
 
 
 def mention_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:

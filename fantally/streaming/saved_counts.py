@@ -1,35 +1,59 @@
-"""Running mention counts kept in a table, for loads that arrive as numbered batches."""
+"""Running mention counts kept in a table, for posts that arrive in separate loads."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fantally.operators.rankings import COUNTS_SCHEMA, merge_counts
 from fantally.sources.outputs import BatchTable
-from fantally.sources.storage import checkpoint
+from fantally.sources.storage import cached, checkpoint
 
 
 class SavedCounts:
-    """``(team, country, mentions)`` after each batch, with one row per key."""
+    """``(team, country, mentions)`` after each load, with one row per key.
+
+    A load is known by its content: the number of its rows and the sum of their hashes.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._snapshots = BatchTable(spark, path, COUNTS_SCHEMA)
+        self._loads = BatchTable(spark, f"{path}/loads", "batch bigint, content string")
 
-    def add(self, counts: DataFrame, batch: int, opening: DataFrame | None = None) -> DataFrame:
-        """Add one batch's counts and return each key's ``prior``, ``delta`` and ``mentions``.
+    def add(
+        self, mentions: DataFrame, batch: int | None = None, opening: DataFrame | None = None
+    ) -> DataFrame:
+        """Add a load of mentions and return each key's ``prior``, ``delta`` and ``mentions``.
 
-        A batch always builds on the state *before* its number, so adding it again changes nothing.
-        The first batch builds on ``opening``, or on an empty state. New numbers must ascend.
+        A new load takes the next number, and one that was added before changes nothing. A given
+        ``batch`` number overrides that, but must be higher than all others or be the load's own.
+        The first load builds on ``opening``, or on an empty state.
         """
-        last = self._snapshots.last_batch()
-        superseded = last is not None and batch < last
-        if superseded and self._snapshots.last_batch(before=batch + 1) != batch:
-            raise ValueError(f"batch {batch} comes too late: batch {last} has been added already")
-        if opening is None or self._snapshots.last_batch(before=batch) is not None:
-            opening = self._snapshots.read_last(before=batch)
-        merged = checkpoint(merge_counts(opening, counts))
-        if not superseded:
+        row_hash = F.xxhash64(*mentions.columns, *map(F.isnull, mentions.columns))
+        counts = mentions.groupBy("team", "country").agg(
+            F.count("*").alias("mentions"), F.sum(row_hash.cast("decimal(20)")).alias("hashes")
+        )
+        with cached(counts):
+            (content,) = counts.agg(F.concat_ws(" ", F.sum("mentions"), F.sum("hashes"))).first()
+            last = self._snapshots.last_batch()
+            loads = self._loads.read([] if last is None else [last])
+            batch, is_new = _number(loads, content, batch, -1 if last is None else last)
+            if opening is None or self._snapshots.last_batch(before=batch) is not None:
+                opening = self._snapshots.read_last(before=batch)
+            merged = checkpoint(merge_counts(opening, counts))
+        if is_new:
+            this_load = loads.sparkSession.range(0, 1, 1, 1).select(F.lit(batch), F.lit(content))
+            self._loads.write(loads.union(this_load), batch)
             self._snapshots.write(merged, batch)
         return merged
 
     def read(self) -> DataFrame:
-        """The counts after the last batch."""
+        """The counts after the last load."""
         return self._snapshots.read_last()
+
+
+def _number(loads: DataFrame, content: str, asked: int | None, last: int) -> tuple[int, bool]:
+    """The number of a load, and whether it has yet to be added."""
+    own = [row.batch for row in loads.where(F.col("content") == content).collect()]
+    batch = max(own, default=last + 1) if asked is None else asked
+    if batch <= last and batch not in own:
+        raise ValueError(f"batch {batch} comes too late: batch {last} has been added already")
+    return batch, batch > last

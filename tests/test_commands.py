@@ -2,8 +2,11 @@
 
 import os
 import signal
+import subprocess
+import sys
 import threading
 import time
+from pathlib import Path
 
 import pytest
 
@@ -13,7 +16,9 @@ from fantally.sources.feed_csv import HEADER
 from fantally.sources.outputs import read_published
 from fantally.streaming.frequencies import WordFrequency
 from fantally.streaming.ranking import LiveRanking
-from tests.support import rows_of
+from fantally.streaming.saved_counts import SavedCounts
+from tests import awkward
+from tests.support import rows_of, write_tables
 
 # A made-up feed file whose last line is deliberately cut short.
 FEED = f'''{HEADER}
@@ -83,6 +88,39 @@ def test_live_ranking_prints_the_batch_and_resumes_with_generated_posts(
     assert rows_of(ranking.groupBy().sum("mentions")) == [(253,)]
 
 
+def test_live_ranking_resumes_in_a_new_process_of_a_spark_without_settings(incoming, tmp_path):
+    stock = {"SPARK_CONF_DIR": str(incoming), "PYTHONPATH": str(Path(__file__).parents[1])}
+    options = ["--watch-dir", incoming, "--output-dir", "out", "--max-batches", "1", "--top", "1"]
+
+    def start():
+        command = [sys.executable, "-m", "fantally", "live-ranking", *options]
+        return subprocess.check_output(
+            command, cwd=tmp_path, env=os.environ | stock, text=True, timeout=300
+        )
+
+    assert "These are the first 1 of 2 published ranks." in start()
+    (incoming / "north_1780000001.csv").write_text(FEED)
+    assert {"Ranking after batch 1", "   1  Peru                PE                 4"} <= set(
+        start().splitlines()
+    )
+
+
+def test_different_loads_add_up_and_a_repeated_one_changes_nothing(spark, fantally, tmp_path):
+    def load(file_id):
+        posts = [(file_id, 1, None, None, "#arl", "AR")]
+        return write_tables(tmp_path / str(file_id), {"teams": awkward.TEAMS, "posts": posts})
+
+    def total_after(data_dir, *options):
+        fantally("run", "mention_state_merge", data_dir, "--output-dir", tmp_path, *options)
+        return SavedCounts(spark, f"{tmp_path}/mention_state").read().first().mentions
+
+    first, second = load(1), load(2)
+    assert [total_after(data_dir) for data_dir in (first, second, first, second)] == [1, 2, 2, 2]
+    assert total_after(first, "--batch", 7) == 3
+    with pytest.raises(SystemExit, match="takes no --portions"):
+        total_after(first, "--portions", 2)
+
+
 def test_an_interrupt_stops_a_job_cleanly(spark, fantally, texts, tmp_path):
     def interrupt_after_a_batch():
         for _ in range(600):

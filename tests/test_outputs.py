@@ -10,7 +10,7 @@ from fantally.operators.vocabulary import look_up
 from fantally.plans import feed, mentions, text
 from fantally.sources import storage
 from fantally.sources.outputs import (
-    BatchTable,
+    LogTable,
     UpsertTable,
     publish,
     published_folder,
@@ -64,7 +64,7 @@ def test_looking_up_a_word_opens_one_bucket_of_the_index(spark, awkward_dir, tmp
 
 
 def test_only_the_last_batch_can_be_written_again(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), "id bigint")
+    table = LogTable(spark, str(tmp_path), "id bigint")
     assert rows_of(table.read_all()) == rows_of(table.read_last()) == []
     for batch, value in [(0, 5), (1, 6), (1, 7)]:
         table.write(spark.range(value, value + 1), batch)
@@ -75,6 +75,15 @@ def test_only_the_last_batch_can_be_written_again(spark, tmp_path):
         table.read_previous(3)
 
 
+def test_a_long_log_is_read_from_a_few_merged_segments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(LogTable, "FAN_IN", 2)
+    table = LogTable(spark, str(tmp_path), "id bigint")
+    for batch in [0, 1, 2, 2, 3, 4, 4, 5, 6, 7, 8, 9]:
+        table.write(spark.range(batch, batch + 1, 1, 1), batch)
+        assert rows_of(table.read_all()) == [(number,) for number in range(batch + 1)]
+    assert len({Path(file).parent for file in table.read_all().inputFiles()}) == 3
+
+
 def test_upserts_count_once_across_repeats_and_compactions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(UpsertTable, "COMPACT_EVERY", 2)
     schema = "key string, total bigint"
@@ -87,13 +96,15 @@ def test_upserts_count_once_across_repeats_and_compactions(spark, tmp_path, monk
 
 def test_saved_counts_take_each_load_once(spark, tmp_path):
     saved = SavedCounts(spark, str(tmp_path))
-    first = frame(spark, [("Arl", "AR", 2), (None, None, 1)], "mention_state")
-    second = frame(spark, [("Kite", "KI", 5), (None, "", 3)], "mention_state")
-    for counts, batch in [(first, 0), (first, 0), (second, 5), (second, 5), (first, 0)]:
-        saved.add(counts, batch)
+    schema = "team string, country string"
+    first = frame(spark, [("Arl", "AR")] * 2 + [(None, None)], schema)
+    second = frame(spark, [("Kite", "KI")] * 5 + [(None, "")] * 3, schema)
+    for load, batch in [(first, 0), (first, 0), (second, 5), (second, 5), (first, 0)]:
+        saved.add(load, batch)
     assert rows_of(saved.read()) == [(None, "--", 4), ("Arl", "AR", 2), ("Kite", "KI", 5)]
-    with pytest.raises(ValueError, match="too late"):
-        saved.add(first, 3)
+    for taken_or_passed in 5, 3:
+        with pytest.raises(ValueError, match="too late"):
+            saved.add(first, taken_or_passed)
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
