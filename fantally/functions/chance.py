@@ -14,7 +14,7 @@ def unit_draw(*identity: Column | str) -> Column:
     return F.pmod(F.xxhash64(*identity), F.lit(_DOUBLE_STEPS)) / _DOUBLE_STEPS
 
 
-def integer_between(low: int, high: Column | int, draw: Column) -> Column:
+def integer_between(low: Column | int, high: Column | int, draw: Column) -> Column:
     """Turn a unit draw into a uniform whole number from ``low`` to ``high`` inclusive."""
     return low + F.floor(draw * (high - low + 1))
 

@@ -3,22 +3,22 @@
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fantally.functions.constants import constant
+from fantally.operators.joins import join_stored
+from fantally.operators.ordering import with_rank
 from fantally.operators.rows import by_known_users
-from fantally.sources.storage import checkpoint
+from fantally.sources.storage import cached, checkpoint
 
-MOST_TEAMS = 10_000
+_SPARSE = 0
 
 
 class Segmentation(NamedTuple):
     """``members``: ``(user_name, mentions, segment, distance)``, the last to the segment's mean.
 
-    ``segments``: ``(segment, users, profile)``, the last a map from team to its mean share.
+    ``segments``: ``(segment, users, team, share)``, the mean share of each team that has one.
     """
 
     members: DataFrame
@@ -26,42 +26,55 @@ class Segmentation(NamedTuple):
 
 
 def segment_fans(
-    mentions: DataFrame, teams: DataFrame, segments: int = 8, min_posts: int = 3, seed: int = 42
+    mentions: DataFrame, segments: int = 8, min_posts: int = 3, seed: int = 42
 ) -> Segmentation:
-    """Run k-means on each account's *profile*: every team's share of its mentions."""
-    names = sorted(row.name for row in teams.select("name").distinct().take(MOST_TEAMS + 1))
-    if len(names) > MOST_TEAMS:
-        raise ValueError(f"profiles can span at most {MOST_TEAMS} teams")
-    axes = constant(names, "array<string>")
-    shares = F.transform(
-        axes, lambda team: F.zeroifnull(F.try_element_at("counts", team)) / F.col("mentions")
-    )
-    profiles = checkpoint(
+    """Run k-means on each account's *profile*: every team's share of its mentions.
+
+    Profiles are sparse, so an account costs only the teams that it mentions, however many exist.
+    """
+    shares = (
         by_known_users(mentions)
         .groupBy("user_name", "team")
         .count()
-        .groupBy("user_name")
-        .agg(
-            F.sum("count").alias("mentions"),
-            F.map_from_entries(F.collect_list(F.struct("team", "count"))).alias("counts"),
-        )
+        .withColumn("mentions", F.sum("count").over(Window.partitionBy("user_name")))
         .where(F.col("mentions") >= min_posts)
-        .select("user_name", "mentions", shares.alias("shares"))
-    ).withColumn("features", array_to_vector("shares"))
+        .withColumn("share", F.col("count") / F.col("mentions"))
+    )
+    share, mean, cell = F.col("share"), F.col("mean"), F.struct("segment", "team").alias("cell")
+    with cached(shares):
+        assigned = shares.join(_clusters(shares, segments, seed), "user_name")
+        # These tables have one row per segment, whatever the number of accounts and teams.
+        sizes = assigned.groupBy("segment").agg(F.count_distinct("user_name").alias("users"))
+        means = checkpoint(
+            assigned.groupBy("segment", "team")
+            .agg(F.sum(share).alias("total"))
+            .join(F.broadcast(sizes), "segment")
+            .select("segment", "users", "team", (F.col("total") / F.col("users")).alias("mean"))
+        )
+        lengths = means.groupBy("segment").agg(F.sum(mean * mean).alias("squared_mean"))
+        squared = F.sum(share * (share - 2 * mean)) + F.max("squared_mean")
+        by_cell = means.select(cell, mean, "users")
+        members = checkpoint(
+            join_stored(assigned.select("*", cell), by_cell, "cell", weight="users")
+            .join(F.broadcast(lengths), "segment")
+            .groupBy("user_name", "mentions", "segment")
+            .agg(F.sqrt(F.greatest(squared, F.lit(0))).alias("distance"))
+        )
+    return Segmentation(members, means.withColumnRenamed("mean", "share"))
 
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("segment", F.lit(0))
-    else:
-        k_means = KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment")
-        assigned = k_means.fit(profiles).transform(profiles)
 
-    mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
-    means = checkpoint(assigned.groupBy("segment").agg(F.count("*").alias("users"), mean))
-    squares = F.zip_with("shares", "mean", lambda own, usual: (own - usual) * (own - usual))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # There is one mean per segment, whatever the number of accounts.
-    members = assigned.join(F.broadcast(means), "segment")
-    return Segmentation(
-        members.select("user_name", "mentions", "segment", distance.alias("distance")),
-        means.select("segment", "users", F.map_from_arrays(axes, "mean").alias("profile")),
-    )
+def _clusters(shares: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Each account's ``segment``."""
+    axes = with_rank(shares.groupBy("team").agg(F.count("*").alias("fans")), ["team"])
+    if not (teams := axes.count()):
+        return shares.select("user_name", F.lit(0).alias("segment"))
+    axis = (F.col("rank") - 1).cast("int").alias("axis")
+    entries = F.sort_array(F.collect_list(F.struct(axis, "share")))
+    vector = F.struct(F.lit(_SPARSE), F.lit(teams), entries["axis"], entries["share"])
+    stored_form = vector.cast(VectorUDT.sqlType().simpleString()).alias("features")
+    profiles = join_stored(shares, axes, "team", "fans").groupBy("user_name").agg(stored_form)
+    # SQL cannot make a sparse vector, but one comes back from Arrow in its stored form.
+    as_vectors = profiles.select("user_name").schema.add("features", VectorUDT())
+    with cached(profiles.mapInArrow(lambda batches: batches, as_vectors)) as vectors:
+        k_means = KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment")
+        return checkpoint(k_means.fit(vectors).transform(vectors).drop("features"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -11,6 +11,7 @@ from fantally.sources.storage import checkpoint
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_TASK = 2_000_000
 _MOST_HOT_KEYS = 100_000
+_SALTS_IN_STREAMS = 32
 
 
 def join_null_safe(
@@ -36,18 +37,25 @@ def join_stored(
 
     The lookup is measured, and a small one is broadcast. Otherwise both sides are shuffled, and the
     rows of each hot key are split over as many tasks as they need. ``weight`` names a lookup column
-    that says about how many rows have that key; without it, they are counted.
+    that says about how many rows have that key; without it, they are counted. Those of a stream
+    cannot be, so each of its keys is split in the same few parts.
     """
     if _size_in_memory(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
+    if rows.isStreaming:
+        return _join_salted(rows, lookup, key, F.lit(_SALTS_IN_STREAMS), how)
 
     weights = lookup.groupBy(key).max(weight) if weight else checkpoint(rows.groupBy(key).count())
     hot_keys = F.broadcast(_hot_keys(weights.toDF(key, "_weight")))
-    salts = F.coalesce("_salts", F.lit(1))
-    split = rows.join(hot_keys, key, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    copied = lookup.join(hot_keys, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
+    rows, lookup = (side.join(hot_keys, key, "left") for side in (rows, lookup))
+    return _join_salted(rows, lookup, key, F.coalesce("_salts", F.lit(1)), how)
+
+
+def _join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, salts: Column, how: str
+) -> DataFrame:
+    split = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return split.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 

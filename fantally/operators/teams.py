@@ -4,15 +4,18 @@
 may share a name and then stand for the same team.
 
 A dictionary of up to ``INLINE_TAGS`` tags becomes part of the plan: matching is then one
-expression, with no join and no shuffle. A larger one is joined instead. That join cannot run on a
-stream, which therefore puts up with a heavier plan of up to ``INLINE_TAGS_IN_STREAMS`` tags.
+expression, with no join and no shuffle. A larger one is joined instead, in a stream as well.
 """
 
 import zlib
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fantally.functions.constants import constant
 from fantally.functions.posts import country_or, hashtag_pattern, written_hashtags
@@ -21,8 +24,8 @@ from fantally.operators.joins import join_lookup, join_stored
 from fantally.operators.rows import with_computed
 
 INLINE_TAGS = 5_000
-INLINE_TAGS_IN_STREAMS = 50_000
 _TAGS_PER_MAP = 4
+_GROUPS_PER_TASK = 16
 
 
 def with_first_team(posts: DataFrame, teams: DataFrame, keep_untagged: bool = False) -> DataFrame:
@@ -31,7 +34,7 @@ def with_first_team(posts: DataFrame, teams: DataFrame, keep_untagged: bool = Fa
     Posts that tag no team are dropped, or with ``keep_untagged`` get nulls.
     """
     hashtag = F.col("matched_hashtag")
-    inlined = _inline(teams, posts.isStreaming)
+    inlined = _inline(teams)
     if inlined is None:
         first = F.get("tagged", 0)
         matched = _join_tagged_teams(posts, teams).withColumn(
@@ -56,7 +59,7 @@ def with_tagged_teams(posts: DataFrame, teams: DataFrame) -> DataFrame:
 
     They have one element for each team hashtag of the post, in order and with repeats.
     """
-    inlined = _inline(teams, posts.isStreaming)
+    inlined = _inline(teams)
     if inlined is None:
         matched = _join_tagged_teams(posts, teams)
     else:
@@ -75,13 +78,10 @@ def team_mentions(posts: DataFrame, teams: DataFrame) -> DataFrame:
     return with_first_team(posts, teams).withColumn("country", country_or("country"))
 
 
-def _inline(teams: DataFrame, in_stream: bool) -> tuple[str, Callable[[Column], Column]] | None:
+def _inline(teams: DataFrame) -> tuple[str, Callable[[Column], Column]] | None:
     """A pattern for the tags and a lookup from a written tag to its team, unless they are many."""
-    limit = INLINE_TAGS_IN_STREAMS if in_stream else INLINE_TAGS
-    rows = teams.select("tag", "name", "code").take(limit + 1)
-    if len(rows) > limit:
-        if in_stream:
-            raise ValueError(f"a dictionary of over {limit} tags has to be matched in foreachBatch")
+    rows = teams.select("tag", "name", "code").take(INLINE_TAGS + 1)
+    if len(rows) > INLINE_TAGS:
         return None
     # Spark searches a map from its start, so the tags are hashed into many small ones.
     maps = [{} for _ in range(len(rows) // _TAGS_PER_MAP + 1)]
@@ -96,18 +96,62 @@ def _inline(teams: DataFrame, in_stream: bool) -> tuple[str, Callable[[Column],
     return hashtag_pattern(row.tag for row in rows), entry_of
 
 
+def _entry() -> Column:
+    """A hashtag that was joined with the dictionary, or null if that does not have it."""
+    team, code = F.col("name").alias("team"), F.col("code").alias("team_code")
+    return F.when(F.col("name").isNotNull(), F.struct("position", "written", team, code))
+
+
 def _join_tagged_teams(posts: DataFrame, teams: DataFrame) -> DataFrame:
     """Resolve each different list of hashtags once, and join the answers back as ``tagged``."""
     written = written_hashtags("text")
     keyed = posts.withColumn("_list", F.sha2(F.array_join(written, " "), 256))
+    if posts.isStreaming:
+        return _join_in_stream(keyed, teams)
     lists = keyed.groupBy("_list", written.alias("hashtags")).agg(F.count("*").alias("_posts"))
-    entry = F.struct(
-        "position", "written", F.col("name").alias("team"), F.col("code").alias("team_code")
-    )
     each = lists.select("_list", "_posts", F.posexplode("hashtags").alias("position", "written"))
     resolved = (
         join_stored(each.withColumn("tag", F.lower("written")), teams, "tag", how="left")
         .groupBy("_list", "_posts")
-        .agg(F.sort_array(F.collect_list(F.when(F.col("name").isNotNull(), entry))).alias("tagged"))
+        .agg(F.sort_array(F.collect_list(_entry())).alias("tagged"))
     )
     return join_lookup(keyed, resolved, "_list", weight="_posts")
+
+
+def _join_in_stream(posts: DataFrame, teams: DataFrame) -> DataFrame:
+    """Join each hashtag on a row of its own, the first of which carries the post, and regroup.
+
+    An aggregation would keep state for every post. A grouped map works on one batch alone, and its
+    groups are parts of what one task has read, so neither a hot text nor a hot tag swells one.
+    """
+    list_hash = F.pmod(F.xxhash64("_list"), F.lit(_GROUPS_PER_TASK))
+    group = (F.spark_partition_id() * _GROUPS_PER_TASK + list_hash).alias("group")
+    hashtag = F.posexplode_outer(written_hashtags("post.text")).alias("position", "written")
+    carried = F.when(F.zeroifnull("position") == 0, F.col("post"))
+    each = (
+        posts.select(group, "_list", F.struct(*posts.columns).alias("post"))
+        .select("*", hashtag)
+        .withColumns({"post": carried, "tag": F.lower("written")})
+    )
+    joined = join_stored(each, teams, "tag", how="left")
+    rows = joined.select("group", "_list", "post", _entry().alias("entry"))
+    schema = rows.select("post", F.array("entry").alias("tagged")).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+    regrouped = rows.groupBy("group").applyInArrow(
+        lambda table: _with_entries(table).cast(arrow_schema), schema
+    )
+    return regrouped.select("post.*", "tagged")
+
+
+def _with_entries(rows: pa.Table) -> pa.Table:
+    """Each post of a group, with the entries of its list of hashtags in order."""
+    posts = rows.filter(pc.field("post").is_valid())
+    found = rows.filter(pc.field("entry").is_valid())
+    lists = pc.unique(posts["_list"])
+    list_numbers = pc.index_in(found["_list"], lists).to_numpy().astype(np.int64)
+    positions = pc.struct_field(found["entry"], "position").to_numpy()
+    _, distinct = np.unique(list_numbers << 32 | positions, return_index=True)
+    offsets = np.searchsorted(list_numbers[distinct], np.arange(len(lists) + 1))
+    tagged = pa.ListArray.from_arrays(offsets, found["entry"].combine_chunks().take(distinct))
+    of_posts = tagged.take(pc.index_in(posts["_list"], lists))
+    return pa.table({"post": posts["post"], "tagged": of_posts})

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from fantally.functions import text as T
 from fantally.functions.posts import fill_slots, known_user, replace_hashtags
-from fantally.operators.joins import join_lookup
+from fantally.operators.joins import join_lookup, join_stored
 from fantally.operators.words import TOP_WORDS, count_words, top_words
 from fantally.sources.storage import checkpoint
 
-MOST_TEMPLATES = 100_000
+_SLOT = r"\{team\}|\{tag\}"
 
 
 def top_words_per_team(mentions: DataFrame, count: int = TOP_WORDS) -> DataFrame:
@@ -63,27 +63,62 @@ def campaigns(mentions: DataFrame, min_users: int = 5, min_teams: int = 3) -> Da
 
 
 def template_tones(posts: DataFrame, templates: DataFrame, teams: DataFrame) -> DataFrame:
-    """Posts per team and tone, among posts that are a stock phrase with its slots filled."""
-    return (
-        join_lookup(posts, _renderings(templates, teams), "text")
-        .groupBy("team", "tone")
+    """Posts per team and tone, among posts that are a stock phrase with its slots filled.
+
+    Phrases are never rendered for all teams. A post is joined to phrases by one of their words,
+    then to teams by what stands in the first slot, and only those renderings are compared with it.
+    """
+    text, wording = F.col("text"), F.col("wording")
+    words = F.array_distinct(F.array_append(F.split(text, " "), ""))
+    phrased = (
+        join_lookup(posts.select(text, F.explode(words).alias("word")), _phrases(templates), "word")
+        .where(text.startswith(F.col("opening")) & text.endswith(F.col("ending")))
+        .groupBy(text, "template_id", "tone", wording, "opening")
         .agg(F.count("*").alias("posts"))
+    )
+    fillers = checkpoint(_fillers(teams))
+    lengths = fillers.agg(F.collect_set(F.length("value"))).scalar()
+    value = F.substr(text, F.length("opening") + 1, F.col("length"))
+    slotted = (
+        phrased.withColumn("lengths", lengths)
+        .withColumn("length", F.explode("lengths"))
+        .withColumn("filled", F.concat(F.regexp_extract(wording, _SLOT, 0), value))
+    )
+    return (
+        join_stored(slotted, fillers, "filled")
+        .where(fill_slots(wording, "team", "tag") == text)
+        .groupBy(text)
+        .agg(F.min(F.struct("template_id", "tag", "team", "tone", "posts")).alias("first"))
+        .groupBy("first.team", "first.tone")
+        .agg(F.sum("first.posts").alias("posts"))
         .withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("team")))
     )
 
 
-def _renderings(templates: DataFrame, teams: DataFrame) -> DataFrame:
-    """``(text, team, tone)`` for each stock phrase as each team fills it.
+def _phrases(templates: DataFrame) -> DataFrame:
+    """Each phrase with its literal ``opening`` and ``ending``, and the ``word`` to join it by.
 
-    Its size depends on the two dictionaries alone and makes matching a post one hash lookup.
+    That is its word without a slot that the fewest phrases share, or else the empty word.
     """
-    if templates.count() > MOST_TEMPLATES:
-        raise ValueError(f"at most {MOST_TEMPLATES} stock phrases can be rendered for each team")
-    phrase_book = templates.agg(F.collect_list(F.struct("template_id", "tone", "wording"))).scalar()
+    word, literals = F.col("word"), F.split("wording", _SLOT)
+    words = F.array_distinct(F.array_append(F.split("wording", " "), ""))
+    worded = templates.withColumn("word", F.explode(words)).where(~word.rlike(_SLOT))
+    rarest_first = F.struct(word == "", "count", -F.length(word), word)
+    return (
+        join_lookup(worded, worded.groupBy(word).count(), "word", weight="count")
+        .groupBy("template_id", "tone", "wording")
+        .agg(F.min_by(word, rarest_first).alias("word"))
+        .withColumns({"opening": literals[0], "ending": F.element_at(literals, -1)})
+    )
+
+
+def _fillers(teams: DataFrame) -> DataFrame:
+    """The ``value`` that each team puts in either slot. The least tag takes a phrase with none."""
+    named = teams.select("tag", F.col("name").alias("team"))
+    least = named.orderBy("tag").limit(1).withColumn("slot", F.lit(""))
     return (
-        teams.withColumn("phrase_book", phrase_book)
-        .select("tag", F.col("name").alias("team"), F.inline("phrase_book"))
-        .groupBy(fill_slots("wording", "team", "tag").alias("text"))
-        .agg(F.min(F.struct("template_id", "tag", "team", "tone")).alias("first"))
-        .select("text", "first.team", "first.tone")
+        named.withColumn("slot", F.explode(F.lit(["{team}", "{tag}"])))
+        .union(least)
+        .withColumn("value", fill_slots("slot", "team", "tag"))
+        .withColumn("filled", F.concat("slot", "value"))
     )

@@ -1,6 +1,7 @@
 """Invented fan posts, for demonstrations and load tests of any size."""
 
 from itertools import accumulate
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from fantally.functions.chance import integer_between, pick, unit_draw
 from fantally.functions.constants import constant
 from fantally.functions.posts import fill_slots
 from fantally.functions.times import HOUR, MILLISECOND, iso_utc
+from fantally.operators.joins import join_stored
+from fantally.operators.ordering import with_rank
 
 POSTS_PER_FILE = 300
-MOST_CHOICES = 10_000
+INLINE_CHOICES = 10_000
 
 # The share of each tone among invented posts, and the range of the number in a user's name.
 TONE_SHARES = {"praise": 0.55, "criticism": 0.15, "neutral": 0.30}
@@ -40,20 +43,23 @@ def invent_posts(
     def draw(purpose: str) -> Column:
         return unit_draw(F.lit(seed), "file_id", "id", F.lit(purpose))
 
-    entries, wordings = _choices(teams, "tag"), _wordings_by_tone(templates)
-    if not (entries and wordings) and not files.isEmpty():
+    phrases = templates.where(F.col("tone").isin(*TONE_SHARES))
+    phrases_per_tone = dict(sorted(phrases.groupBy("tone").count().collect()))
+    phrase_count, team_count = sum(phrases_per_tone.values()), teams.count()
+    if not (team_count and phrase_count) and not files.isEmpty():
         raise ValueError(f"posts need a team and a template with one of {list(TONE_SHARES)}")
-    team_choices = constant(entries, "array<struct<tag: string, name: string, code: string>>")
     age = integer_between(0, HOUR // MILLISECOND, draw("age"))
     last_id = F.lit(posts_per_file).cast("bigint")
     ids = F.when(last_id > 0, F.sequence(F.lit(1), last_id))
     drawn = files.withColumn("id", F.explode(ids)).withColumns(
         {
-            "team": pick(team_choices, draw("team")),
-            "wording": pick(_wordings_of_tone(wordings, draw("tone")), draw("wording")),
+            "team": integer_between(1, team_count, draw("team")),
+            "phrase": _phrase_number(phrases_per_tone, draw("tone"), draw("wording")),
             "posted_at": F.timestamp_millis(F.unix_millis("landed_at") - age),
         }
     )
+    drawn = _look_up(drawn, "team", teams, ["tag"], team_count)
+    drawn = _look_up(drawn, "phrase", phrases, ["tone", "template_id"], phrase_count)
     stem = pick(constant(_USER_STEMS, "array<string>"), draw("stem"))
     number = integer_between(*USER_NUMBERS, draw("number"))
     return drawn.select(
@@ -61,27 +67,31 @@ def invent_posts(
         "id",
         iso_utc("posted_at").alias("time_text"),
         F.concat(stem, number.cast("string")).alias("user_name"),
-        fill_slots("wording", "team.name", "team.tag").alias("text"),
+        fill_slots("phrase.wording", "team.name", "team.tag").alias("text"),
         F.col("team.code").alias("country"),
     )
 
 
-def _choices(table: DataFrame, key: str) -> list[dict]:
-    rows = table.take(MOST_CHOICES + 1)
-    if len(rows) > MOST_CHOICES:
-        raise ValueError(f"there can be at most {MOST_CHOICES} values of {key} to draw from")
-    return [row.asDict() for row in sorted(rows, key=lambda row: row[key])]
+def _phrase_number(phrases_per_tone: dict[str, int], tone_draw: Column, draw: Column) -> Column:
+    """Draw a tone by its share, among those that have phrases, and then one of its phrases."""
+    shares = [TONE_SHARES[tone] for tone in phrases_per_tone]
+    passed = [(tone_draw * sum(shares) >= bound).cast("int") for bound in accumulate(shares[:-1])]
+    tone = sum(passed, F.lit(0))
+    ends = constant([0, *accumulate(phrases_per_tone.values())], "array<bigint>")
+    return integer_between(F.get(ends, tone) + 1, F.get(ends, tone + 1), draw)
 
 
-def _wordings_by_tone(templates: DataFrame) -> dict[str, list[str]]:
-    wordings = {}
-    for row in _choices(templates.where(F.col("tone").isin(*TONE_SHARES)), "template_id"):
-        wordings.setdefault(row["tone"], []).append(row["wording"])
-    return wordings
-
+def _look_up(
+    rows: DataFrame, name: str, choices: DataFrame, order: list[str], count: int
+) -> DataFrame:
+    """Replace the number in the column ``name`` by that row of the ``count`` ordered choices.
 
-def _wordings_of_tone(wordings: dict[str, list[str]], draw: Column) -> Column:
-    """The wordings of a tone drawn by its share, among the tones that have any."""
-    shares = [TONE_SHARES[tone] for tone in wordings]
-    passed = [(draw * sum(shares) >= bound).cast("int") for bound in accumulate(shares[:-1])]
-    return F.get(constant(list(wordings.values()), "array<array<string>>"), sum(passed, F.lit(0)))
+    A few choices become part of the plan, and more are joined.
+    """
+    if count <= INLINE_CHOICES:
+        entries = sorted(choices.collect(), key=itemgetter(*order))
+        array = f"array<{choices.schema.simpleString()}>"
+        inlined = constant([entry.asDict() for entry in entries], array)
+        return rows.withColumn(name, F.get(inlined, F.col(name).cast("int") - 1))
+    numbered = with_rank(choices, order).select("rank", F.struct(*choices.columns).alias(name))
+    return join_stored(rows.withColumnRenamed(name, "rank"), numbered, "rank").drop("rank")

@@ -1,13 +1,15 @@
 """What only matters on large data: the code paths that it takes, and the shape of plans."""
 
 import re
+from pathlib import Path
 
 import pytest
 
-from fantally.operators import teams
+from fantally.operators import joins, teams
 from fantally.plans import (
     feed,
     feed_sql,
+    learning,
     mentions,
     mentions_sql,
     streams,
@@ -15,8 +17,10 @@ from fantally.plans import (
     text,
     text_sql,
 )
+from fantally.sources.tables import read_tables
 from fantally.streaming import replay
-from tests.support import assert_matches_sql, plan_of, write_tables
+from tests import awkward
+from tests.support import assert_matches_sql, plan_of, rows_of, write_tables
 
 
 def cases(statements, *plans):
@@ -72,10 +76,72 @@ def test_a_stream_matches_thousands_of_tags_that_begin_alike(spark, tmp_path):
     assert_matches_sql(records, streams_sql.STREAM_POST_MENTIONS, data_dir)
 
 
-def test_a_feed_of_very_many_files_is_replayed_packed(spark, monkeypatch, awkward_dir):
-    monkeypatch.setattr(replay, "MOST_SEPARATE_FILES", 2)
-    archive = streams.stream_feed_archive(spark, awkward_dir)
-    assert_matches_sql(archive, streams_sql.STREAM_FEED_ARCHIVE, awkward_dir)
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+@pytest.mark.parametrize(
+    ("plan", "sql"),
+    cases(streams_sql, streams.stream_post_mentions, streams.live_mention_ranking_job),
+)
+def test_a_stream_joins_a_dictionary_too_large_to_inline(
+    spark, monkeypatch, awkward_dir, plan, sql, broadcast_bytes
+):
+    monkeypatch.setattr(teams, "INLINE_TAGS", 2)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    assert_matches_sql(plan(spark, awkward_dir, portions=2), sql, awkward_dir)
+
+
+def test_unused_entries_of_huge_dictionaries_change_no_result(spark, awkward_dir, tmp_path):
+    tables = awkward.tables()
+    tables["teams"] = [*tables["teams"], *((f"x{n}", f"X {n}", "XX") for n in range(50_001))]
+    unused = ((10 + n, "praise", f"Phrase {n} about {{team}}") for n in range(100_001))
+    tables["post_templates"] = [*tables["post_templates"], *unused]
+    data_dir = write_tables(tmp_path, tables)
+    for plan in mentions.template_tone_counts, streams.stream_hourly_ranking:
+        assert rows_of(plan(spark, data_dir)) == rows_of(plan(spark, awkward_dir))
+    fans = [learning.fan_segments(spark, folder) for folder in (data_dir, awkward_dir)]
+    assert rows_of(fans[0].drop("distance")) == rows_of(fans[1].drop("distance"))
+
+
+def test_many_files_and_a_very_long_one_are_replayed_as_csv(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(replay, "LINES_PER_FILE", 3)
+    lines = [(file, n, f"{n},t,u,#arl,AR") for file in range(1001) for n in (1, 2)]
+    lines += [(-1, n, f"{n},t,u,#arl,AR") for n in range(1, 11)]
+    data_dir = write_tables(tmp_path, {"feed_lines": lines})
+    archive = streams.stream_feed_archive(spark, data_dir)
+    assert_matches_sql(archive, streams_sql.STREAM_FEED_ARCHIVE, data_dir)
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        mentions.user_team_loyalty,
+        streams.stream_mention_ledger,
+        streams.stream_leader_changes,
+        streams.stream_watermarked_mentions,
+    ],
+)
+def test_no_copy_of_the_posts_is_checkpointed(spark, monkeypatch, larger_dir, plan):
+    posts, files = read_tables(spark, larger_dir, "posts", "feed_files")
+    checkpoint, saved = type(posts).checkpoint, []
+
+    def remembered(rows):
+        saved.append(checkpoint(rows))
+        return saved[-1]
+
+    def stored():
+        folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        return set(folder.glob("rdd-*/part-*"))
+
+    monkeypatch.setattr(type(posts), "checkpoint", remembered)
+    before = stored()
+    plan(spark, larger_dir).collect()
+    assert sum(file.stat().st_size for file in stored() - before) <= 100 * files.count()
+
+
+def test_reading_a_table_leaves_the_session_as_it_is(spark, sample_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_tables(session, sample_dir, "posts")
+    assert session.conf.getAll == before
 
 
 @pytest.mark.parametrize("plan", [mentions.post_first_mention, feed.feed_time_normalize])
