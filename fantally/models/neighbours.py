@@ -1,130 +1,83 @@
 """Finding words and hashtags that are used alike, as candidates for the dictionary.
 
 A term is tied to each *context*, a term that stands near it, by how much more often they meet than
-chance would have it. Its similarity to another term is the chance of arriving there by following a
-tie to a context and another one back: the confusion probability of Essen and Steinbiss (1992). It
-leads from a nickname or a rare spelling to the established terms that it stands in for.
-
-Chances add up to 1, so few terms can have a large one. That makes the search exact without pairing
-the terms of a context, and its work grows in proportion to the number of ties.
+chance would have it. Its ties are hashed into a vector of fixed width, so a spelling that was seen
+once has a vector like any other. Two terms are as similar as the cosine of their vectors.
 """
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fantally.functions.posts import words_and_hashtags
-from fantally.operators.joins import join_lookup, join_stored
-from fantally.operators.ordering import top
-from fantally.sources.storage import checkpoint
+from fantally.models.cell_search import nearest_terms, packed
+from fantally.operators.joins import join_stored
+from fantally.sources.storage import Save, checkpoint, saved_steps
+
+_WIDTH = 128
+_AXES_PER_CONTEXT = 2
 
 
-def similar_terms(
-    posts: DataFrame,
-    count: int = 10,
-    reach: int = 8,
-    min_occurrences: int = 5,
-    min_similarity: float = 0.01,
-) -> DataFrame:
+def similar_terms(posts: DataFrame, count: int = 10, reach: int = 8) -> DataFrame:
     """``(term, rank, neighbour, similarity)``: the ``count`` terms most similar to each.
 
-    Terms need ``min_occurrences`` and neighbours ``min_similarity``. Contexts lie up to ``reach``
-    terms away. Repeated texts are learned from once.
+    Every word and hashtag gets that many, however rare it is, unless the posts have fewer.
     """
-    texts = checkpoint(
-        posts.select("text").distinct().select(words_and_hashtags("text").alias("terms"))
-    )
-    known = checkpoint(
-        texts.select(F.explode("terms").alias("spelling"))
-        .groupBy("spelling")
-        .count()
-        .where(F.col("count") >= min_occurrences)
-        .withColumn("term", F.xxhash64("spelling"))
-    )
-    # There are many times more pairs than terms, so they are counted as numbers and named later.
-    hashed = texts.select(F.transform("terms", lambda term: F.xxhash64(term)).alias("terms"))
-    ties = join_stored(_associations(hashed, reach), known.drop("spelling"), "term", "count")
-    found = likely_substitutes(ties.drop("count"), count, min_similarity)
-    for side in ("term", "neighbour"):
-        named = join_stored(found, known.withColumnRenamed("term", side), side)
-        found = named.withColumn(side, F.col("spelling")).select(*found.columns)
-    return top(found, count, [F.desc("similarity"), "neighbour"], ["term"])
+    return nearest_terms(context_vectors(posts, reach), count)
+
 
+def context_vectors(posts: DataFrame, reach: int = 8) -> DataFrame:
+    """``(term, vector)`` for every term, from the contexts up to ``reach`` terms away.
 
-def _associations(texts: DataFrame, reach: int) -> DataFrame:
-    """``(term, context, weight)`` for terms that stand together more often than by chance."""
-    length = F.size("terms")
+    The edge of a post is a context too, so no term lacks one. Repeated texts count once.
+    """
+    term, edge = F.col("term"), F.lit([0])
+    with saved_steps(posts.sparkSession, "contexts") as save:
+        distinct = posts.select("text").distinct()
+        texts = save(distinct.select(words_and_hashtags("text").alias("terms")))
+        # There are far more pairs than terms, so they are counted as numbers and named later.
+        names = texts.select(F.explode("terms").alias("term")).distinct()
+        numbers = F.concat(edge, F.transform("terms", lambda one: F.xxhash64(one)), edge)
+        draws = [F.hash("context", F.lit(turn)) for turn in range(_AXES_PER_CONTEXT)]
+        return checkpoint(
+            _ties(texts.select(numbers.alias("numbers")), reach, save)
+            .withColumn("draw", F.explode(F.array(*draws)))
+            .groupBy("number", F.pmod("draw", F.lit(_WIDTH)).alias("axis"))
+            .agg(F.sum(F.signum("draw") * F.col("weight")).alias("value"))
+            .groupBy("number")
+            .agg(F.collect_list(F.struct("axis", "value")).alias("values"))
+            .join(names.withColumn("number", F.xxhash64(term)), "number")
+            .select(term, F.arrow_udf(_dense, "binary")("values").alias("vector"))
+        )
+
+
+def _ties(texts: DataFrame, reach: int, save: Save) -> DataFrame:
+    """``(number, context, weight)``: how often two terms meet, times their positive information."""
+    numbers = F.col("numbers")
     spans = [
-        F.arrays_zip(F.col("terms").alias("a"), F.slice("terms", 1 + distance, length).alias("b"))
+        F.arrays_zip(numbers.alias("a"), F.slice(numbers, 1 + distance, F.size(numbers)).alias("b"))
         for distance in range(1, reach + 1)
     ]
-    near = (
+    near = save(
         texts.select(F.inline(F.concat(*spans)))
         .where(F.col("a") != F.col("b"))
         .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .agg(F.count("*").alias("together"))
     )
-    pairs = checkpoint(near).select(
-        F.stack(F.lit(2), "a", "b", "b", "a").alias("term", "context"), "together"
-    )
-    totals = checkpoint(pairs.groupBy("term").agg(F.sum("together").alias("total")))
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("number", "context")
+    pairs = near.select(both_ways, "together")
+    totals = save(pairs.groupBy("number").agg(F.sum("together").alias("total")))
     all_pairs = totals.agg(F.sum("total")).scalar()
-    for side in ("term", "context"):
+    for side in ("number", "context"):
         pairs = join_stored(pairs, totals.toDF(side, f"{side}_total"), side, f"{side}_total")
-    lift = F.col("together") / F.col("term_total") * (all_pairs / F.col("context_total"))
-    # Rare pairs have a high lift by luck, so they weigh less, and a single meeting weighs nothing.
-    weight = (F.log(lift) * (F.col("together") - 1)).alias("weight")
-    return pairs.where("together > 1").select("term", "context", weight).where("weight > 0")
+    lift = F.col("together") / F.col("number_total") * (all_pairs / F.col("context_total"))
+    weight = F.col("together") * F.greatest(F.log(lift), F.lit(0))
+    return pairs.select("number", "context", weight.alias("weight"))
 
 
-def likely_substitutes(ties: DataFrame, count: int, min_similarity: float) -> DataFrame:
-    """``(term, neighbour, similarity)`` from ``(term, context, weight)``, with exact similarities.
-
-    It holds each term's ``count`` best neighbours of ``min_similarity`` or more, and a few others.
-
-    A step back from a context is *minor* if its chance is under half of ``min_similarity``. All
-    paths that end in a minor step add less than that half to a similarity, so the other paths must
-    supply the rest. Those paths name the contenders, and only theirs are then summed in full. A
-    context has at most ``2 / min_similarity`` major steps, and a term at most as many contenders.
-    """
-    if not 0 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0 and at most 1")
-    margin = min_similarity / 2
-    steps = _steps(ties)
-    outward = steps.select("term", "context", "out")
-    back = steps.select("context", F.col("term").alias("neighbour"), "back", "context_ties")
-    is_major, similarity = F.col("back") >= margin, F.col("similarity")
-    path = (F.col("out") * F.col("back")).alias("similarity")
-
-    best_first = Window.partitionBy("term").orderBy(similarity.desc())
-    to_beat = F.greatest(F.nth_value(similarity, count).over(best_first), F.lit(min_similarity))
-    contenders = checkpoint(
-        join_stored(outward, back.where(is_major), "context", weight="context_ties")
-        .where(F.col("term") != F.col("neighbour"))
-        .groupBy("term", "neighbour")
-        .agg(F.sum(path).alias("similarity"))
-        .where(similarity >= margin)
-        .withColumn("to_beat", to_beat)
-        .where(similarity + margin >= F.col("to_beat"))
-        .drop("to_beat")
-    )
-    step = F.struct("context", "neighbour").alias("step")
-    wanted = join_stored(outward, contenders.drop("similarity"), "term").select("*", step)
-    minor_paths = join_stored(wanted, back.where(~is_major).select(step, "back"), "step")
-    return checkpoint(
-        contenders.unionByName(minor_paths.select("term", "neighbour", path))
-        .groupBy("term", "neighbour")
-        .agg(F.least(F.sum(similarity), F.lit(1.0)).alias("similarity"))
-        .where(similarity >= min_similarity)
-    )
-
-
-def _steps(ties: DataFrame) -> DataFrame:
-    """Each tie with its chance of leading ``out`` from its term and ``back`` from its context."""
-    steps = ties = checkpoint(ties)
-    for side, chance in (("term", "out"), ("context", "back")):
-        totals = ties.groupBy(side).agg(
-            F.sum("weight").alias("total"), F.count("*").alias(f"{side}_ties")
-        )
-        steps = join_lookup(steps, totals, side, weight=f"{side}_ties")
-        steps = steps.withColumn(chance, F.col("weight") / F.col("total")).drop("total")
-    return checkpoint(steps.select("term", "context", "out", "back", "context_ties"))
+def _dense(values: pa.Array) -> pa.Array:
+    axes, amounts = values.flatten().flatten()
+    vectors = np.zeros((len(values), _WIDTH))
+    vectors[values.value_parent_indices(), axes] = amounts
+    return packed(vectors)

@@ -122,9 +122,10 @@ def test_fans_lie_nearest_to_the_mean_of_their_segment(spark, larger_dir, tmp_pa
     assert list(members["distance"]) == pytest.approx(own)
     assert np.mean(own <= distances.min(axis=1) + 1e-12) >= 0.95
     assert np.sum(own**2) <= 0.85 * np.sum((profiles - profiles.mean()).to_numpy() ** 2)
-    for segment, users, profile in rows_of(read_published(spark, f"{tmp_path}/fan_segments")):
-        assert users == sum(members["segment"] == segment)
-        assert [dict(profile)[team] for team in means] == pytest.approx(list(means.loc[segment]))
+    published = read_published(spark, f"{tmp_path}/fan_segments").toPandas()
+    assert dict(zip(published["segment"], published["users"])) == Counter(members["segment"])
+    shares = published.pivot(index="segment", columns="team", values="share").fillna(0)
+    assert shares[means.columns].to_numpy() == pytest.approx(means.to_numpy())
 
 
 def test_every_account_with_three_mentions_gets_a_segment(spark, odd_dir):
@@ -154,6 +155,21 @@ def test_topics_recover_separate_subjects(spark):
     assert sum(max(found.values()) for found in subjects_of_topic.values()) >= 0.8 * 200
 
 
+def test_topics_agree_with_folders_better_than_shuffled_labels_do(spark, larger_dir):
+    mixes = learning.essay_topics(spark, larger_dir).dropna().toPandas()
+    leading = mixes.sort_values("weight").groupby("essay_id").last()
+    folders = run_sql("SELECT essay_id, folder FROM essays WHERE folder NOT NULL", larger_dir)
+    essays = leading.merge(folders.to_pandas(), on="essay_id")
+    subjects = essays["folder"].str.rpartition("/")[2].to_numpy()
+
+    def purity(labels):
+        together = essays.assign(label=labels).value_counts(["topic", "label"])
+        return together.groupby("topic").max().sum() / len(essays)
+
+    shuffled = [purity(np.random.default_rng(seed).permutation(subjects)) for seed in range(100)]
+    assert purity(subjects) > max(shuffled) + 0.1
+
+
 def test_every_essay_gets_a_mix_or_a_row_without_a_topic(spark, odd_dir):
     mixes = rows_of(learning.essay_topics(spark, odd_dir).groupBy("essay_id").sum("weight"))
     essays = rows_of(run_sql("SELECT essay_id, body FROM essays", odd_dir))

@@ -3,47 +3,52 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from fantally.models.neighbours import likely_substitutes, similar_terms
+from fantally.models import cell_search
+from fantally.models.cell_search import nearest_terms, packed, unpacked
+from fantally.models.neighbours import context_vectors, similar_terms
 from fantally.plans import learning
+from fantally.sources.tables import read_table
 from tests.support import frame, rows_of, run_sql
 
-TERMS, CONTEXTS = 120, 40
 
+def recall(vectors, found, count):
+    """The share of neighbours that are as similar as a term's true ``count``-th."""
+    table = vectors.toArrow().sort_by("term")
+    cosines = unpacked(table["vector"]) @ unpacked(table["vector"]).T
+    np.fill_diagonal(cosines, -np.inf)
+    number = {term: place for place, term in enumerate(table["term"].to_pylist())}
+    terms, _, neighbours, similarities = zip(*rows_of(found))
+    rows, columns = [number[term] for term in terms], [number[term] for term in neighbours]
+    assert rows == list(np.repeat(range(len(table)), count))
+    assert np.allclose(similarities, cosines[rows, columns], atol=1e-5)
+    return np.mean(similarities >= np.sort(cosines)[rows, -count] - 1e-5)
 
-@pytest.fixture(scope="module")
-def weights():
-    """Skewed ties with a context that all terms have, a term with all contexts and equal terms."""
-    chance = np.random.default_rng(5)
-    weights = chance.pareto(1.5, (TERMS, CONTEXTS)) * (chance.random((TERMS, CONTEXTS)) < 0.15)
-    weights[:, 0] += 1
-    weights[0, :] += 1
-    weights[2:5] = weights[1]
-    return weights
 
+def test_every_sample_term_gets_ten_neighbours_and_most_are_its_nearest(spark, larger_dir):
+    vectors = context_vectors(read_table(spark, larger_dir, "posts"))
+    assert recall(vectors, nearest_terms(vectors, 10), 10) >= 0.9
 
-def assert_finds_the_best(spark, weights, count, min_similarity):
-    chances = weights / weights.sum(axis=1, keepdims=True) @ (weights / weights.sum(axis=0)).T
-    np.fill_diagonal(chances, 0)
-    bar = np.maximum(np.sort(chances)[:, [-count]], min_similarity)
-    best = {tuple(pair) for pair in np.argwhere(chances >= bar).tolist()}
 
-    ties = [(a, b, weights[a, b]) for a, b in np.argwhere(weights).tolist()]
-    ties = frame(spark, ties, "term bigint, context bigint, weight double")
-    found = rows_of(likely_substitutes(ties, count, min_similarity))
-    assert best and best <= {(term, neighbour) for term, neighbour, _ in found}
-    assert [row[2] for row in found] == pytest.approx([chances[row[:2]] for row in found])
-    assert min(row[2] for row in found) >= min_similarity
+def test_splitting_crowded_cells_loses_no_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(cell_search, "TERMS_PER_PART", 20)
+    points = np.random.default_rng(5).normal(size=(300, 8))
+    points[::3] = points[0]
+    points[1::3] = points[1] + points[1::3] / 100
+    terms = list(map(str, range(len(points))))
+    vectors = spark.createDataFrame(pa.table({"term": terms, "vector": packed(points)}))
+    assert recall(vectors, nearest_terms(vectors, 3, probes=100), 3) == 1
 
 
-@pytest.mark.parametrize(("count", "min_similarity"), [(1, 0.1), (3, 0.04), (10, 0.01)])
-def test_pruning_loses_no_neighbour(spark, weights, count, min_similarity):
-    assert_finds_the_best(spark, weights, count, min_similarity)
-
-
-def test_splitting_hot_contexts_loses_no_neighbour(spark, as_if_large, weights):
-    assert_finds_the_best(spark, weights, 3, 0.04)
+def test_a_misspelling_seen_once_leads_to_the_right_word(spark):
+    # The posts are made up.
+    chants = [f"cheer{n} name{n} song{n} {end}" for n in range(30) for end in ("now", "ever", "on")]
+    posts = frame(spark, zip([*chants, "cheer7 nmae7 song7 now", "lonely"]), "text string")
+    found = similar_terms(posts).toPandas().sort_values("rank").groupby("term")["neighbour"]
+    assert found.first()["nmae7"] == "name7"
+    assert found.size()["lonely"] == found.size().min() == 10
 
 
 def test_words_used_in_the_same_contexts_are_neighbours(spark):
@@ -62,10 +67,11 @@ def test_words_used_in_the_same_contexts_are_neighbours(spark):
     nearest = {term: neighbour for term, rank, neighbour, _ in found if rank == 1}
     assert [nearest[f"name{club}"] for club in range(30)] == [f"#nick{club}" for club in range(30)]
     assert nearest.keys() == club_of.keys()
+    assert len(found) == 3 * len(club_of)
     # A name shares contexts with its nickname alone; each of the eight other words with seven.
-    assert len(found) == 30 * (2 * 1 + 8 * 3)
-    assert all(club_of[term] == club_of[neighbour] for term, _, neighbour, _ in found)
-    assert all(term != neighbour and 0 < score <= 1 for term, _, neighbour, score in found)
+    sharing = [row for row in found if row[1] == 1 or row[0].startswith(("before", "after"))]
+    assert all(club_of[term] == club_of[neighbour] for term, _, neighbour, _ in sharing)
+    assert all(term != neighbour and 0 < score <= 1 for term, _, neighbour, score in sharing)
 
 
 def test_watched_terms_lead_to_terms_of_their_own_team(spark, larger_dir):
