@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fantally.functions.posts import known_user
-from fantally.functions.times import HOUR, period_number, utc_day
-from fantally.operators.ordering import greatest_before, top, with_rank, with_running
+from fantally.functions.times import HOUR, MINUTE, period_number, utc_day
+from fantally.operators.ordering import top, with_rank
 from fantally.operators.rows import by_known_users, with_post_time
 from fantally.operators.teams import with_tagged_teams
 
@@ -28,15 +28,36 @@ def top_users(mentions: DataFrame, count: int = 10) -> DataFrame:
 
 
 def loyalty(mentions: DataFrame) -> DataFrame:
-    """Each account's ``favourite`` team, that team's share, and how often it ``switches`` team."""
-    moments = with_post_time(by_known_users(mentions)).groupBy("user_name", "posted_at", "team")
-    order = ["posted_at", "team"]
-    followed = with_running(
-        moments.count(), "previous", greatest_before(F.struct(*order)), order, ["user_name"]
+    """Each account's ``favourite`` team, that team's share, and how often it ``switches`` team.
+
+    Switches are counted within each minute, which splits a busy account over many tasks. That
+    leaves one row per minute and team, from which the switches between minutes follow.
+    """
+    team, minute = F.col("team"), F.col("minute")
+    in_minute = Window.partitionBy("user_name", minute).orderBy("posted_at", team)
+    minutes = (
+        with_post_time(by_known_users(mentions))
+        .withColumn("minute", period_number("posted_at", MINUTE))
+        .withColumn("switched", F.lag(team).over(in_minute) != team)
+        .groupBy("user_name", minute, team)
+        .agg(
+            F.count("*").alias("posts"),
+            F.count_if("switched").alias("arrivals"),
+            F.min("posted_at").alias("first"),
+            F.max("posted_at").alias("last"),
+        )
     )
-    per_team = followed.groupBy("user_name", "team").agg(
-        F.sum("count").alias("posts"),
-        F.count_if(F.col("previous.team") != F.col("team")).alias("arrivals"),
+    in_order = Window.partitionBy("user_name").orderBy("first", team)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    opens_minute = F.lag(minute).over(in_order) != minute
+    after_other_team = F.max(F.struct("last", team)).over(before)["team"] != team
+    per_team = (
+        minutes.withColumn("switched", opens_minute & after_other_team)
+        .groupBy("user_name", team)
+        .agg(
+            F.sum("posts").alias("posts"),
+            (F.sum("arrivals") + F.count_if("switched")).alias("arrivals"),
+        )
     )
     return per_team.groupBy("user_name").agg(
         F.sum("posts").alias("mentions"),

@@ -64,8 +64,6 @@ def job_session(name: str) -> SparkSession:
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.sql.session.timeZone", "UTC")
-        # A live job takes a checkpoint in every batch; Spark drops each once it is out of use.
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", "ERROR"))
