@@ -3,10 +3,3 @@
 Documents have an integer ``doc_id`` and a ``text``. Nothing else in the library imports this
 package, so it can be left out.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import repeat
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fantally.llm.files import locate, new_file, unused_uri
 from fantally.sources import storage
+from fantally.sources.task_files import locate, new_file, unused_uri
 
 KEYS_PER_SHARD = 1_000_000
 
@@ -83,7 +84,7 @@ def build_index(rules: DataFrame, folder: str, copy_to_executors: bool | None =
     if copy_to_executors is None:
         copy_to_executors = not folder.startswith("file:")
     for uri in uris.values() if copy_to_executors else ():
-        spark.sparkContext.addFile(uri)
+        spark.sparkContext.addFile(quote(uri, safe=":/@"))
     return RuleIndex([uris.get(shard) for shard in range(shards)], copy_to_executors)
 
 

@@ -16,15 +16,17 @@ NOBODY = np.iinfo(np.int64).max
 _DISTANCE_SLACK = 1e-6
 _PRODUCT_SLACK = 1e-12
 _PRODUCTS_AT_ONCE = 1 << 21
+_LISTS_PER_HOME = 8
 
 
 @dataclass(frozen=True)
-class _Split:
-    """A vantage point, and each half's least and greatest distance from it."""
+class _Node:
+    """A leaf, or a vantage point with each half's least and greatest distance from it."""
 
-    vantage: np.ndarray
-    shells: tuple[tuple[float, float], ...]
-    halves: tuple
+    members: np.ndarray
+    vantage: np.ndarray | None = None
+    shells: tuple[tuple[float, float], ...] = ()
+    halves: tuple["_Node", ...] = ()
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
@@ -48,15 +50,16 @@ class VantageTree:
         self.root = _build(points, np.argsort(ids), leaf_size)
 
 
-def _build(points: np.ndarray, members: np.ndarray, leaf_size: int) -> _Split | np.ndarray:
+def _build(points: np.ndarray, members: np.ndarray, leaf_size: int) -> _Node:
     if len(members) <= leaf_size:
-        return members
+        return _Node(members)
     # The last member lies farthest from the vantage point above, and so near a corner.
     vantage = points[members[-1]].copy()
     distances = _distances(points[members], vantage)
     halves = np.array_split(np.argsort(distances, kind="stable"), 2)
     shells = tuple((distances[half[0]], distances[half[-1]]) for half in halves)
-    return _Split(vantage, shells, tuple(_build(points, members[h], leaf_size) for h in halves))
+    below = tuple(_build(points, members[half], leaf_size) for half in halves)
+    return _Node(members, vantage, shells, below)
 
 
 class Search:
@@ -80,31 +83,32 @@ class Search:
         self._go_home(tree.root, np.arange(len(queries)))
         self._explore(tree.root, np.arange(len(queries)))
 
-    def _gaps(self, split: _Split, active: np.ndarray) -> list[np.ndarray]:
+    def _gaps(self, node: _Node, active: np.ndarray) -> list[np.ndarray]:
         """How far each query is from each half at least, by the triangle inequality."""
-        distances = _distances(self._directions[active], split.vantage)
-        return [np.maximum(near - distances, distances - far) for near, far in split.shells]
+        distances = _distances(self._directions[active], node.vantage)
+        return [np.maximum(near - distances, distances - far) for near, far in node.shells]
 
-    def _go_home(self, node: _Split | np.ndarray, active: np.ndarray) -> None:
-        """Scan each query's own leaf first, which gives a tight bound to prune by."""
-        if isinstance(node, _Split):
+    def _go_home(self, node: _Node, active: np.ndarray) -> None:
+        """Fill each query's list from its own corner first, for a tight bound to prune by."""
+        if node.halves and len(node.members) > _LISTS_PER_HOME * self.ids.shape[1]:
             inward = np.less_equal(*self._gaps(node, active))
             for half, entering in zip(node.halves, (inward, ~inward)):
                 if entering.any():
                     self._go_home(half, active[entering])
         else:
-            self._homes[active] = node[0]
-            self._scan(node, active)
-
-    def _explore(self, node: _Split | np.ndarray, active: np.ndarray) -> None:
-        if isinstance(node, _Split):
-            for half, gaps in zip(node.halves, self._gaps(node, active)):
-                cosines = self.scores[active, -1] / self._largest_scores[active]
-                reach = np.sqrt(np.maximum(2 - 2 * cosines, 0))
-                if (entering := (gaps - _DISTANCE_SLACK) * self._factor <= reach).any():
-                    self._explore(half, active[entering])
-        else:
-            self._scan(node, active[self._homes[active] != node[0]])
+            self._homes[active] = id(node)
+            self._scan(node.members, active)
+
+    def _explore(self, node: _Node, active: np.ndarray) -> None:
+        active = active[self._homes[active] != id(node)]
+        if not node.halves:
+            self._scan(node.members, active)
+            return
+        for half, gaps in zip(node.halves, self._gaps(node, active)):
+            cosines = self.scores[active, -1] / self._largest_scores[active]
+            reach = np.sqrt(np.maximum(2 - 2 * cosines, 0))
+            if (entering := (gaps - _DISTANCE_SLACK) * self._factor <= reach).any():
+                self._explore(half, active[entering])
 
     def _scan(self, leaf: np.ndarray, active: np.ndarray) -> None:
         """Screen a leaf by one fast product, and score what may enter a list in a fixed order."""

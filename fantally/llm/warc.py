@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fantally.llm.batches import Batches, utf8
-from fantally.llm.files import locate, new_file, unused_uri
 from fantally.llm.warc_records import decode_records, encode_record, http_payload
 from fantally.sources import storage
+from fantally.sources.task_files import locate, new_file, unused_uri
 
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
