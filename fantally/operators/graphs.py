@@ -6,13 +6,20 @@ most. Hubs are aggregated within tasks before any shuffle, and their joins are s
 
 import itertools
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fantally.operators import joins
 from fantally.operators.joins import join_lookup, join_stored
 from fantally.session import ADAPTIVE, SHUFFLE_PARTITIONS, partitions_for, session_settings
-from fantally.sources.storage import cached, checkpoint, save_step, shared_folder, temporary_folder
+from fantally.sources.storage import (
+    cached,
+    checkpoint,
+    save_step,
+    saved_steps,
+    shared_folder,
+    temporary_folder,
+)
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -79,35 +86,30 @@ def _numbered_edges(directed: DataFrame, nodes: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for links ``(a, b)``, where a component is named by its least node.
 
-    That least node has no row itself. Large-star and small-star steps (Kiveris et al., 2014)
-    alternate until every component is a star, so a chain takes about log2 of its length in steps.
+    That least node has no row itself. In each step every node takes its least neighbour as its
+    parent. The link to the parent moves on to the grandparent, and any other link to the parents of
+    its ends (Liu and Tarjan, 2019), so a chain takes a small multiple of log2 of its length in
+    steps. A hub is only ever aggregated within tasks, or joined where Spark can split it.
     """
-    spark = links.sparkSession
-    edges = _downward(links, "a", "b")
-    with temporary_folder(spark, shared_folder(spark), "components") as folder:
-        for step in itertools.count():
-            edges = save_step(edges, f"{folder}/{step}")
-            unsettled, has_hub = _shape(edges)
-            if not unsettled:
-                return checkpoint(edges.toDF("node", "component"))
-            edges = _small_star(_large_star(edges, has_hub), has_hub)
-
-
-def _downward(links: DataFrame, one: str, other: str) -> DataFrame:
+    with saved_steps(links.sparkSession, "components") as save:
+        edges = save(_downward(links, "a", "b", F.lit(True)))
+        while not edges.where("moved").isEmpty():
+            parents = save(edges.groupBy("a").agg(F.min("b")))
+            around = edges.join(parents.toDF("a", "above_a"), "a")
+            around = around.join(parents.toDF("b", "above_b"), "b", "left")
+            to_parent = F.col("b") == F.col("above_a")
+            one = F.when(to_parent, F.col("a")).otherwise(F.col("above_a"))
+            moves = ~to_parent | F.col("above_b").isNotNull()
+            edges = save(_downward(around, one, F.coalesce("above_b", "b"), moves))
+        return checkpoint(edges.select("a", "b").toDF("node", "component"))
+
+
+def _downward(links: DataFrame, one: Column | str, other: Column | str, moved: Column) -> DataFrame:
     """Different links without loops, each from its greater node ``a`` to its lesser node ``b``."""
-    ordered = links.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
-
-
-def _shape(edges: DataFrame) -> Row:
-    """Whether some node with a lesser neighbour has other ones too, and whether there is a hub."""
-    degree = F.col("degree")
     return (
-        _both_ways(edges)
-        .groupBy("node")
-        .agg(F.count("*").alias("degree"), F.expr("bool_or(other < node) AS hangs"))
-        .agg(F.bool_or(F.col("hangs") & (degree > 1)), F.bool_or(degree > joins.ROWS_PER_TASK))
-        .first()
+        links.groupBy(F.greatest(one, other).alias("a"), F.least(one, other).alias("b"))
+        .agg(F.bool_or(moved).alias("moved"))
+        .where(F.col("a") != F.col("b"))
     )
 
 
@@ -120,22 +122,6 @@ def _with_node_value(rows: DataFrame, name: str, aggregate: Column, has_hub: boo
     return join_lookup(rows, values, "node", weight="degree").drop("degree")
 
 
-def _large_star(edges: DataFrame, has_hub: bool) -> DataFrame:
-    """Every node hands its greater neighbours to the least node around it."""
-    return (
-        _with_node_value(_both_ways(edges), "least", F.min("other"), has_hub)
-        .where(F.col("other") > F.col("node"))
-        .select(F.col("other").alias("a"), F.least("node", "least").alias("b"))
-    )
-
-
-def _small_star(edges: DataFrame, has_hub: bool) -> DataFrame:
-    """Every node hands itself and its lesser neighbours to the least of them."""
-    around = _with_node_value(edges.toDF("node", "other"), "least", F.min("other"), has_hub)
-    moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return _downward(around.withColumn("moved", moved), "moved", "least")
-
-
 def nearest_sources(groups: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first search from ``sources`` ``(node, labels)``, to any depth.
 
