@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from fantally.operators.bloom import BloomFilter
 from fantally.sources.storage import checkpoint
 
 BROADCAST_BYTES = 64 << 20
@@ -30,6 +31,16 @@ def join_lookup(
     return join_stored(rows, checkpoint(lookup), key, weight, how)
 
 
+def join_sparse(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner ``join_lookup`` in which few rows find a partner. The others are never shuffled."""
+    lookup = checkpoint(lookup)
+    if _size_in_memory(lookup) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key)
+    keys = BloomFilter(lookup.select(F.xxhash64(key)), bits_per_hash=16)
+    hopeful, _ = keys.split(rows, F.xxhash64(key))
+    return join_stored(hopeful, lookup, key)
+
+
 def join_stored(
     rows: DataFrame, lookup: DataFrame, key: str, weight: str | None = None, how: str = "inner"
 ) -> DataFrame:

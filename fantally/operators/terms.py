@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fantally.functions.posts import hashtags
 from fantally.functions.text import ascii_lower, find_all
 from fantally.operators.hashtags import hashtag_uses
-from fantally.operators.joins import join_lookup
+from fantally.operators.joins import join_lookup, join_sparse
 
 
 def _units(folded: Column | str) -> Column:
@@ -26,13 +26,14 @@ def find_terms(posts: DataFrame, terms: DataFrame, not_after: str = "") -> DataF
 
     No ASCII word character may touch the term, and none of ``not_after`` may precede it.
     """
+    found = _candidates(posts, terms).where(_holds_term(re.escape(not_after)))
+    return found.select(*posts.columns, "term_id")
+
+
+def _candidates(posts: DataFrame, terms: DataFrame) -> DataFrame:
     folded = posts.withColumn("_text", ascii_lower("text"))
     units = folded.withColumn("_unit", F.explode(_units("_text")))
-    return (
-        join_lookup(units, _anchored(terms), "_unit")
-        .where(_holds_term(re.escape(not_after)))
-        .select(*posts.columns, "term_id")
-    )
+    return join_sparse(units, _anchored(terms), "_unit")
 
 
 def _anchored(terms: DataFrame) -> DataFrame:
@@ -77,19 +78,19 @@ def count_watch_terms(posts: DataFrame, terms: DataFrame, teams: DataFrame) -> D
 
 def count_untagged_names(posts: DataFrame, teams: DataFrame) -> DataFrame:
     """For each team, the posts that tag it, that spell out its name, and that only name it."""
-    names = teams.select(F.col("tag").alias("term_id"), F.col("name").alias("term"))
-    also_tagged = F.array_contains(hashtags("text"), F.col("term_id"))
-    named = (
-        find_terms(posts, names, not_after="#")
-        .groupBy(F.col("term_id").alias("tag"))
-        .agg(F.count("*").alias("named"), F.count_if(~also_tagged).alias("named_only"))
-    )
-    tagged = (
-        hashtag_uses(posts).groupBy(F.col("hashtag").alias("tag")).agg(F.count("*").alias("tagged"))
-    )
-    return (
-        teams.join(tagged, "tag", "left")
-        .join(named, "tag", "left")
-        .select(F.col("name").alias("team"), "tagged", "named", "named_only")
-        .fillna(0)
+    spellings = F.create_map(F.lit(True), "name", F.lit(False), "tag")
+    terms = teams.select("tag", F.explode(spellings).alias("is_name", "term"))
+    tag, is_name = F.col("term_id.tag"), F.col("term_id.is_name")
+    tagged, named = F.array_contains(hashtags("text"), tag), is_name & _holds_term("#")
+    counts = (
+        _candidates(posts, terms.select(F.struct("tag", "is_name").alias("term_id"), "term"))
+        .select(tag, is_name, tagged.alias("tagged"), named.alias("named"))
+        .groupBy("tag")
+        .agg(
+            F.expr("count_if(tagged AND NOT is_name) AS tagged"),
+            F.expr("count_if(named) AS named"),
+            F.expr("count_if(named AND NOT tagged) AS named_only"),
+        )
     )
+    team = F.col("name").alias("team")
+    return teams.join(counts, "tag", "left").select(team, *counts.columns[1:]).fillna(0)

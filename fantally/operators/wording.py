@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fantally.functions import text as T
 from fantally.functions.posts import fill_slots, known_user, replace_hashtags
-from fantally.operators.joins import join_lookup, join_stored
+from fantally.operators.joins import join_lookup, join_sparse, join_stored
 from fantally.operators.words import TOP_WORDS, count_words, top_words
 from fantally.sources.storage import checkpoint
 
@@ -71,7 +71,7 @@ def template_tones(posts: DataFrame, templates: DataFrame, teams: DataFrame) ->
     text, wording = F.col("text"), F.col("wording")
     words = F.array_distinct(F.array_append(F.split(text, " "), ""))
     phrased = (
-        join_lookup(posts.select(text, F.explode(words).alias("word")), _phrases(templates), "word")
+        join_sparse(posts.select(text, F.explode(words).alias("word")), _phrases(templates), "word")
         .where(text.startswith(F.col("opening")) & text.endswith(F.col("ending")))
         .groupBy(text, "template_id", "tone", wording, "opening")
         .agg(F.count("*").alias("posts"))

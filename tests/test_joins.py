@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fantally.operators.joins import join_lookup, join_null_safe
+from fantally.operators import bloom
+from fantally.operators.joins import join_lookup, join_null_safe, join_sparse
 from tests.support import frame, plan_of, rows_of, rows_per_task
 
 ROWS = 6000
@@ -39,6 +40,20 @@ def test_a_hot_key_with_several_lookup_rows_meets_each_once(as_if_large, rows, l
     assert rows_of(join_lookup(rows, doubled, "key", "count")) == rows_of(rows.join(doubled, "key"))
 
 
+def test_a_bloom_filter_passes_all_its_hashes_and_few_others(spark):
+    numbers, value = spark.range(50_000), F.xxhash64("id")
+    members = bloom.BloomFilter(numbers.where("id < 1000").select(value), bits_per_hash=16)
+    passed, stopped = members.split(numbers, value)
+    assert stopped.where("id < 1000").isEmpty()
+    assert passed.count() == 50_000 - stopped.count() < 1000 + 500
+
+
+@pytest.mark.parametrize("filter_words", [bloom.MOST_WORDS, 1])
+def test_a_sparse_join_loses_no_row(as_if_large, monkeypatch, rows, lookup, filter_words):
+    monkeypatch.setattr(bloom, "MOST_WORDS", filter_words)
+    assert rows_of(join_sparse(rows, lookup, "key")) == rows_of(rows.join(lookup, "key"))
+
+
 def test_null_keys_meet_in_a_null_safe_join(spark):
     left = frame(spark, [(None, 1), ("a", 2), ("b", 3)], "key string, one int")
     right = frame(spark, [(None, 4), ("a", 5)], "key string, other int")
