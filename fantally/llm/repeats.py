@@ -39,7 +39,7 @@ from fantally.llm.hashing import SpanHashes
 from fantally.llm.suffix_arrays import longest_previous_factors
 from fantally.sources.storage import Save, checkpoint, saved_steps
 
-MOST_PIECES_PER_ANCHOR = 4096
+MOST_PIECES_PER_ANCHOR = 512
 
 _PIECES_PER_BLOCK = 512
 _PLACE_BITS = np.uint64((1 << 32) - 1)
