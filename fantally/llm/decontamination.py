@@ -19,15 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fantally.llm.batches import Batches, chunks, decoded, utf8
-from fantally.llm.documents import KEY, key_columns, keyed
+from fantally.llm.documents import KEY, key_columns, keyed, split_by_keys
 from fantally.llm.hashing import SpanHashes
 from fantally.llm.templates import NUMBER, WORD, Tokens, tokenize
+from fantally.operators.bloom import BloomFilter, passing
 from fantally.sources.storage import checkpoint, saved_steps
 
-MOST_FILTER_WORDS = 1 << 22
-
 _NEVER_BEFORE = (1 << 31) - 1
-_FILTER_SHIFTS = (46, 52, 58)
 _WINDOWS = "hash bigint, literal boolean, start int, end int, repeats array<int>"
 
 
@@ -65,7 +63,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, that ``find_contamination`` finds clean."""
     leaks = _leaks(documents, benchmark, window, min_tokens)
-    return keyed(documents).join(leaks, KEY, "left_anti").select("row.*")
+    suspect, clean = split_by_keys(keyed(documents), leaks)
+    return clean.union(suspect.join(leaks, KEY, "left_anti")).select("row.*")
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
@@ -83,8 +82,9 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, window: int, min_tokens:
             .groupBy("hash", "literal", "numbers", F.col("repeats").alias("item_repeats"))
             .agg(F.min("item_id").alias("item_id"))
         )
-        count, widths = known.agg(F.count("*"), F.collect_set(F.size("numbers"))).first()
-        probe = partial(_document_windows, widths=widths, bloom=_bloom_filter(known, count))
+        (widths,) = known.agg(F.collect_set(F.size("numbers"))).first()
+        bloom = BloomFilter(known.select("hash"), bits_per_hash=128).for_tasks()
+        probe = partial(_document_windows, widths=widths, bloom=bloom)
         candidates = texts.mapInArrow(probe, f"doc bigint, variant bigint, {_WINDOWS}")
         return checkpoint(
             _consistent_passages(candidates.join(known, ["hash", "literal"]))
@@ -126,25 +126,6 @@ def _consistent_passages(matches: DataFrame) -> DataFrame:
     )
 
 
-def _bloom_filter(known: DataFrame, count: int) -> Broadcast:
-    """A blocked Bloom filter, in which each hash sets three bits of one 64-bit word."""
-    words = np.zeros(min(2 << count.bit_length(), MOST_FILTER_WORDS), np.uint64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {by}) & 63))" for by in _FILTER_SHIFTS)
-    word = F.shiftright("hash", 16).bitwiseAND(len(words) - 1)
-    places, values = known.groupBy(word).agg(F.bit_or(F.expr(bits))).toArrow().columns
-    words[places.to_numpy()] = values.to_numpy().view(np.uint64)
-    return known.sparkSession.sparkContext.broadcast(words)
-
-
-def _passing(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The places of the hashes that the Bloom filter may hold."""
-    word = words[(hashes >> 16).view(np.int64) & len(words) - 1]
-    passes = np.ones(len(hashes), np.uint64)
-    for shift in _FILTER_SHIFTS:
-        passes &= word >> (hashes >> shift & 63)
-    return np.flatnonzero(passes)
-
-
 def _views(tokens: Tokens) -> Iterator[tuple[bool, SpanHashes]]:
     yield True, SpanHashes(tokens.values)
     yield False, SpanHashes(tokens.template())
@@ -205,7 +186,7 @@ def _document_windows(batches: Batches, widths: list[int], bloom: Broadcast) ->
         for first, texts in chunks(batch["text"]) if widths else ():
             tokens = tokenize(decoded(texts))
             for literal, spans in _views(tokens):
-                found = [_passing(bloom.value, spans.windows(width)) for width in widths]
+                found = [passing(bloom.value, spans.windows(width)) for width in widths]
                 starts = np.concatenate(found)
                 ends = starts + np.repeat(widths, list(map(len, found)))
                 in_one_text = tokens.rows[starts] == tokens.rows[ends - 1]

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fantally.operators.bloom import BloomFilter
+
 KEY = ["doc", "variant"]
 
 _AFTER_ALL_IDS = (1 << 63) - 1
@@ -26,6 +28,12 @@ def keyed(documents: DataFrame, *also: str) -> DataFrame:
     return documents.select(*key_columns(*also), F.struct("*").alias("row"))
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have their key in a stored table, and the rest, which need no join."""
+    key_hash = F.xxhash64(*KEY)
+    return BloomFilter(keys.select(key_hash), bits_per_hash=12).split(rows, key_hash)
+
+
 def one_per_key(rows: DataFrame) -> DataFrame:
     """One of the ``keyed`` rows for each key, the same one in every run."""
     other_columns = F.to_json(F.col("row").dropFields("text"))

@@ -34,7 +34,7 @@ from fantally.llm.batches import (
     utf8,
     whole_groups,
 )
-from fantally.llm.documents import KEY, key_columns, keyed
+from fantally.llm.documents import KEY, key_columns, keyed, split_by_keys
 from fantally.llm.hashing import SpanHashes
 from fantally.llm.suffix_arrays import longest_previous_factors
 from fantally.sources.storage import Save, checkpoint, saved_steps
@@ -44,6 +44,7 @@ MOST_PIECES_PER_ANCHOR = 512
 _PIECES_PER_BLOCK = 512
 _PLACE_BITS = np.uint64((1 << 32) - 1)
 _ANCHORS = "doc bigint, variant bigint, anchor bigint, start int, end int"
+_STRETCHES = "doc bigint, variant bigint, start int, bytes binary"
 _PIECES = "doc bigint, variant bigint, anchor bigint, start int, bytes binary, copied boolean"
 _RANGES = "doc bigint, variant bigint, start int, end int"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -87,7 +88,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int, keep_first: bool = True
 def _with_cuts(
     documents: DataFrame, min_bytes: int, keep_first: bool, whole_characters: bool
 ) -> DataFrame:
-    """Each ``row`` with its ``cut``. Only texts that may hold repeats are handed to Python."""
+    """Each ``row`` with its ``cut``. Only texts that may hold repeats are shuffled."""
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
 
@@ -98,10 +99,13 @@ def _with_cuts(
 
     cut = F.arrow_udf(cut_texts, "spans array<struct<start int, end int>>, kept binary")
     text = F.when(F.col("suspect").isNotNull(), utf8("row.text"))
+    judged = _judged_windows(documents, min_bytes, keep_first)
+    suspect, whole = split_by_keys(keyed(documents), judged)
+    no_cut = F.struct(F.array().alias("spans"), F.lit(None).alias("kept"))
     return (
-        keyed(documents)
-        .join(_judged_windows(documents, min_bytes, keep_first), KEY, "left")
+        suspect.join(judged, KEY, "left")
         .select("row", cut(text, "suspect", "cleared").alias("cut"))
+        .union(whole.select("row", no_cut))
     )
 
 
@@ -129,28 +133,27 @@ def _judged_windows(documents: DataFrame, min_bytes: int, keep_first: bool) -> D
 
 
 def _suspect_stretches(texts: DataFrame, min_bytes: int, width: int, save: Save) -> DataFrame:
-    """``(start, bytes)`` for each stretch of windows whose anchors also occur somewhere else."""
-    starts, ends = F.collect_list("start"), F.collect_list("end")
-    lone = save(
+    """``(start, bytes)`` for each stretch of windows whose anchors also occur somewhere else.
+
+    A text's ranges of lone windows, and one from its end back to 0, join up but for those gaps.
+    """
+    lone = (
         texts.mapInArrow(partial(_anchors, min_bytes=min_bytes, width=width), _ANCHORS)
         .groupBy("anchor")
         .agg(F.count("*").alias("pieces"), *map(_any, [*KEY, "start", "end"]))
         .where(F.col("pieces") == 1)
-        .groupBy(KEY)
-        .agg(F.concat(F.array_except(starts, ends), F.array_except(ends, starts)).alias("edges"))
+        .select(*KEY, "start", "end")
     )
-    first_and_last = F.array(F.lit(0), F.length("bytes") - min_bytes + 1)
-    edges = F.coalesce("edges", F.array())
-    between = F.concat(F.array_except(edges, first_and_last), F.array_except(first_and_last, edges))
-    return (
-        texts.join(lone, KEY, "left")
-        .select(*KEY, "bytes", F.sort_array(between).alias("edges"))
+    starts, ends = F.collect_list("start"), F.collect_list("end")
+    loose_ends = F.concat(F.array_except(starts, ends), F.array_except(ends, starts))
+    gaps = save(
+        lone.union(texts.select(*KEY, F.length("bytes") - min_bytes + 1, F.lit(0)))
+        .groupBy(KEY)
+        .agg(F.sort_array(loose_ends).alias("edges"))
         .where(F.size("edges") > 0)
-        .mapInArrow(
-            partial(_stretches, min_bytes=min_bytes),
-            "doc bigint, variant bigint, start int, bytes binary",
-        )
     )
+    suspect, _ = split_by_keys(texts, gaps)
+    return suspect.join(gaps, KEY).mapInArrow(partial(_stretches, min_bytes=min_bytes), _STRETCHES)
 
 
 def _any(name: str) -> Column:

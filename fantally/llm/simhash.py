@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from fantally.functions.constants import constant
 from fantally.llm.batches import Batches, map_texts, whole_groups
-from fantally.llm.documents import KEY, key_columns, keyed, one_per_key
+from fantally.llm.documents import KEY, key_columns, keyed, one_per_key, split_by_keys
 from fantally.operators.graphs import connected_components
 from fantally.sources.storage import Save, checkpoint, saved_steps
 
@@ -70,9 +70,10 @@ def near_duplicate_groups(
     prints = documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     with saved_steps(documents.sparkSession, "simhash") as save:
         prints = save(prints)
-        least = _least_in_group(prints, F.col("doc_id"), max_distance, save)
-        grouped = prints.join(save(least), "fingerprint")
-        return checkpoint(grouped.select(*prints.columns, F.col("least").alias("component_id")))
+        groups = save(_groups_of_several(prints, F.col("doc_id"), max_distance, save))
+        component = F.coalesce("least", "doc_id").alias("component_id")
+        grouped = prints.join(groups, "fingerprint", "left")
+        return checkpoint(grouped.select(*prints.columns, component))
 
 
 def drop_near_duplicates(
@@ -86,14 +87,21 @@ def drop_near_duplicates(
         *key_columns(), fingerprint("text", shingle_words).alias("fingerprint")
     )
     with saved_steps(documents.sparkSession, "simhash") as save:
-        least = _least_in_group(save(prints), F.struct(*KEY), max_distance, save)
-        staying = checkpoint(least.where(F.col("own") == F.col("least")).select("least.*"))
-    return one_per_key(keyed(documents)).join(staying, KEY, "left_semi").select("row.*")
+        prints = save(prints)
+        groups = save(_groups_of_several(prints, F.struct(*KEY), max_distance, save))
+        goes = (F.struct(*KEY) != F.col("least")).alias("goes")
+        members = checkpoint(prints.join(groups, "fingerprint").select(*KEY, goes).distinct())
+    grouped, single = split_by_keys(keyed(documents), members)
+    staying = one_per_key(grouped).join(members.where("goes"), KEY, "left_anti")
+    return single.union(staying).select("row.*")
 
 
-def _least_in_group(prints: DataFrame, value: Column, max_distance: int, save: Save) -> DataFrame:
-    """For each distinct fingerprint, the least ``value`` of its ``own`` rows and of its group."""
-    distinct = save(prints.groupBy("fingerprint").agg(F.min(value).alias("own")))
+def _groups_of_several(
+    prints: DataFrame, value: Column, max_distance: int, save: Save
+) -> DataFrame:
+    """Each fingerprint whose group has more than one row, with the group's ``least`` value."""
+    totals = F.min(value).alias("least"), F.count("*").alias("rows")
+    distinct = save(prints.groupBy("fingerprint").agg(*totals))
     links = spanning_links(distinct.select("fingerprint"), max_distance, save)
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     labelled = save(
@@ -101,8 +109,12 @@ def _least_in_group(prints: DataFrame, value: Column, max_distance: int, save: S
             "component", F.coalesce("component", "fingerprint")
         )
     )
-    least = save(labelled.groupBy("component").agg(F.min("own").alias("least")))
-    return labelled.join(least, "component").select("fingerprint", "own", "least")
+    several = save(
+        labelled.groupBy("component")
+        .agg(F.min("least").alias("least"), F.sum("rows").alias("rows"))
+        .where(F.col("rows") > 1)
+    )
+    return labelled.drop("least").join(several, "component").select("fingerprint", "least")
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, save: Save) -> DataFrame:
