@@ -1,5 +1,6 @@
 """Arrow batches inside a task: cut into parts of bounded size, and laid out for numpy."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -26,6 +27,14 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         start = stop
 
 
+def in_parts(chunk: pa.Array) -> list[pa.Array]:
+    """A chunk as it is, or the parts of its one long text, which are cut at white space."""
+    if len(chunk) > 1 or chunk[0].as_buffer().size <= CHUNK_BYTES:
+        return [chunk]
+    parts = re.findall(rb"(?s).{1,%d}\S*" % CHUNK_BYTES, chunk[0].as_py())
+    return [pa.array([part]) for part in parts]
+
+
 def utf8(text: Column | str) -> Column:
     """A text as bytes, none for a null."""
     return F.coalesce(text, F.lit("")).cast("binary")

@@ -18,13 +18,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fantally.llm.batches import Batches, chunks, decoded, utf8
+from fantally.llm.batches import Batches, chunks, decoded, in_parts, utf8
 from fantally.llm.documents import KEY, key_columns, keyed, split_by_keys
 from fantally.llm.hashing import SpanHashes
 from fantally.llm.templates import NUMBER, WORD, Tokens, tokenize
 from fantally.operators.bloom import BloomFilter, passing
 from fantally.sources.storage import checkpoint, saved_steps
 
+_LEAST_WORD_SHARE = 0.4
 _NEVER_BEFORE = (1 << 31) - 1
 _WINDOWS = "hash bigint, literal boolean, start int, end int, repeats array<int>"
 
@@ -126,6 +127,11 @@ def _consistent_passages(matches: DataFrame) -> DataFrame:
     )
 
 
+def _tokens(chunk: pa.Array) -> Tokens:
+    parts = [tokenize(decoded(part)) for part in in_parts(chunk)]
+    return Tokens(*map(np.concatenate, zip(*parts)))
+
+
 def _views(tokens: Tokens) -> Iterator[tuple[bool, SpanHashes]]:
     yield True, SpanHashes(tokens.values)
     yield False, SpanHashes(tokens.template())
@@ -164,14 +170,14 @@ def _window_columns(
 def _item_windows(batches: Batches, window: int, min_tokens: int) -> Batches:
     for batch in batches:
         for first, texts in chunks(batch["text"]):
-            tokens = tokenize(decoded(texts))
+            tokens = _tokens(texts)
             sizes = np.bincount(tokens.rows)
             widths = np.minimum(sizes, window)[tokens.rows]
             fits = np.arange(len(widths)) + widths <= np.cumsum(sizes)[tokens.rows]
             starts = np.flatnonzero(fits & (widths >= min_tokens))
             ends = starts + widths[starts]
             words = np.r_[0, np.cumsum(tokens.types == WORD)]
-            wordy = 2 * (words[ends] - words[starts]) >= window - 2
+            wordy = words[ends] - words[starts] >= _LEAST_WORD_SHARE * window
             for literal, spans in _views(tokens):
                 chosen = starts[wordy | literal], ends[wordy | literal]
                 item = {
@@ -184,7 +190,7 @@ def _item_windows(batches: Batches, window: int, min_tokens: int) -> Batches:
 def _document_windows(batches: Batches, widths: list[int], bloom: Broadcast) -> Batches:
     for batch in batches:
         for first, texts in chunks(batch["text"]) if widths else ():
-            tokens = tokenize(decoded(texts))
+            tokens = _tokens(texts)
             for literal, spans in _views(tokens):
                 found = [passing(bloom.value, spans.windows(width)) for width in widths]
                 starts = np.concatenate(found)

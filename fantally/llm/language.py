@@ -22,6 +22,7 @@ from fantally.llm.batches import (
     code_points,
     decoded,
     group_starts,
+    in_parts,
     map_texts,
     utf8,
 )
@@ -100,6 +101,15 @@ def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     Texts are lower-cased and composed, and all but letters and marks become single spaces.
     """
+    counted = [_count_part(part) for part in in_parts(texts)]
+    if len(counted) == 1:
+        return counted[0]
+    _, grams, counts = map(np.concatenate, zip(*counted))
+    grams, numbers = np.unique(grams, return_inverse=True)
+    return np.zeros_like(grams), grams, np.bincount(numbers, counts).astype(np.int64)
+
+
+def _count_part(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     strings = [unicodedata.normalize("NFC", " " + text.lower()) for text in decoded(texts)]
     points, offsets = code_points(strings)
     alphabet, places = alphabet_of(points)

@@ -1,7 +1,7 @@
 """Texts as templates: tokens in which numbers, names and units are typed placeholders."""
 
 import unicodedata
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -38,8 +38,7 @@ _BREAK, _LETTER, _DIGIT, _IDEOGRAPH, _UNIT_SIGN, _SEPARATOR = range(6)
 _HAN_AND_KANA = range(0x3040, 0xA000)
 
 
-@dataclass(frozen=True)
-class Tokens:
+class Tokens(NamedTuple):
     """The tokens of some texts end to end: each one's row, hash in lower case, and type."""
 
     rows: np.ndarray

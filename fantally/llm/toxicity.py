@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fantally.llm.batches import Batches, chunks, decoded, utf8
+from fantally.llm.batches import Batches, chunks, decoded, in_parts, utf8
 from fantally.llm.documents import labelled_sample
 from fantally.llm.folding import fold
 from fantally.operators.ordering import top
@@ -94,7 +94,8 @@ def _density(lexicon: Lexicon, text: Column | str) -> Column:
 
 def _folded(texts: pa.Array) -> Iterator[str]:
     for _, chunk in chunks(texts):
-        yield from fold(decoded(chunk))
+        for first, *others in zip(*(fold(decoded(part)) for part in in_parts(chunk))):
+            yield "".join([first, *(other[1:] for other in others)])
 
 
 def _length(folded: str) -> int:
@@ -189,7 +190,7 @@ def _term_presence(batches: Batches) -> Batches:
     for batch in batches:
         for first, texts in chunks(batch["text"].fill_null("").cast(pa.binary())):
             rows, terms, densities = [], [], []
-            for row, folded in enumerate(fold(decoded(texts)), first):
+            for row, folded in enumerate(_folded(texts), first):
                 words = folded.split()
                 counts = Counter(words)
                 for length in _STEM_LENGTHS:
