@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _BINS = 64
-_RIDGE = 1.0
+_RIDGE = 0.01
 _LEAST_GAIN = 1e-3
 
 

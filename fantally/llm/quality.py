@@ -1,56 +1,92 @@
 """Scoring the quality of documents by boosted trees over statistics of their whole texts."""
 
+import math
+import operator
 import string
+from collections import Counter
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from fantally.llm.batches import flat_bytes, group_starts, map_texts, owners, runs
+from fantally.llm.batches import map_texts
 from fantally.llm.boosting import Forest, fit_forest
 from fantally.llm.documents import labelled_sample
-from fantally.llm.hashing import SpanHashes
-
-_BYTE_KINDS = {
-    "symbol": b"",
-    "space": string.whitespace.encode(),
-    "lower": string.ascii_lowercase.encode(),
-    "upper": string.ascii_uppercase.encode(),
-    "digit": string.digits.encode(),
-    "stop": b".!?",
-    "pause": b",;:'\"()-",
-    "non_ascii": bytes(range(0x80, 0x100)),
+
+# Each kind of byte, under the byte that stands for it in the *shape* of a text. Others become "#".
+_KINDS = {
+    " ": string.whitespace.encode(),
+    "a": string.ascii_lowercase.encode(),
+    "A": string.ascii_uppercase.encode(),
+    "0": string.digits.encode(),
+    ".": b".!?",
+    ",": b",;:'\"()-",
+    "u": bytes(range(0x80, 0x100)),
 }
-_KINDS = list(_BYTE_KINDS)
-_KIND_NUMBERS = {byte: kind for kind, bytes_ in enumerate(_BYTE_KINDS.values()) for byte in bytes_}
-_KIND_OF_BYTE = np.array([_KIND_NUMBERS.get(byte, 0) for byte in range(256)], np.uint8)
-_NEW_LINE = ord("\n")
-_LONG_WORD_BYTES = 20
-_HASH_BITS = 48
-
-STATISTICS = (
-    "log_bytes",
-    *(f"{kind}_share" for kind in _KINDS),
-    "log_words",
-    "log_word_length",
-    "short_word_share",
-    "long_word_share",
-    "distinct_word_share",
-    "top_word_share",
-    "doubled_word_share",
-    "log_lines",
-    "log_line_length",
-    "distinct_line_share",
-    "finished_line_share",
-)
+_SHAPE_OF = {byte: ord(kind) for kind, members in _KINDS.items() for byte in members}
+_SHAPES = bytes(_SHAPE_OF.get(byte, ord("#")) for byte in range(256))
+
+
+class Statistics(NamedTuple):
+    """What the trees know of a text. The first shares are of its bytes. A share of nothing is 0."""
+
+    space_share: float
+    lower_share: float
+    upper_share: float
+    digit_share: float
+    stop_share: float
+    pause_share: float
+    non_ascii_share: float
+    symbol_share: float
+    log_bytes: float
+    log_words: float
+    log_word_length: float
+    short_word_share: float
+    long_word_share: float
+    distinct_word_share: float
+    top_word_share: float
+    doubled_word_share: float
+    log_lines: float
+    log_line_length: float
+    distinct_line_share: float
+    finished_line_share: float
+
+
+def document_statistics(text: bytes) -> Statistics:
+    """The statistics of a whole UTF-8 text."""
+    shape, words = text.translate(_SHAPES), text.split()
+    lines = list(filter(None, map(bytes.strip, text.splitlines())))
+    uses, lengths = Counter(words), np.fromiter(map(len, words), np.int32, len(words))
+    size, word_count, line_count = (len(units) or 1 for units in (text, words, lines))
+    return Statistics(
+        *(shape.count(ord(kind)) / size for kind in [*_KINDS, "#"]),
+        log_bytes=math.log1p(len(text)),
+        log_words=math.log1p(len(words)),
+        log_word_length=math.log1p(lengths.sum() / word_count),
+        short_word_share=np.count_nonzero(lengths <= 3) / word_count,
+        long_word_share=np.count_nonzero(lengths >= 20) / word_count,
+        distinct_word_share=len(uses) / word_count,
+        top_word_share=max(uses.values(), default=0) / word_count,
+        doubled_word_share=sum(map(operator.eq, words, islice(words, 1, None))) / word_count,
+        log_lines=math.log1p(len(lines)),
+        log_line_length=math.log1p(sum(map(len, lines)) / line_count),
+        distinct_line_share=len(set(lines)) / line_count,
+        finished_line_share=sum(line[-1] in _KINDS["."] for line in lines) / line_count,
+    )
+
+
+def _measured(texts: pa.Array) -> np.ndarray:
+    return np.array([document_statistics(text) for text in texts.to_pylist()])
 
 
 def fit_quality(
     documents: DataFrame,
     labels: DataFrame,
     max_training_rows: int = 50_000,
-    trees: int = 60,
-    depth: int = 4,
+    trees: int = 80,
+    depth: int = 3,
     learning_rate: float = 0.2,
 ) -> Forest:
     """Learn from the documents that ``labels`` ``(doc_id, quality)`` marks with 0 or 1.
@@ -61,13 +97,15 @@ def fit_quality(
     """
 
     def as_lists(texts: pa.Array) -> pa.Array:
-        return pa.array(list(document_statistics(texts)))
+        return pa.array(list(_measured(texts)))
 
     sample = labelled_sample(documents, labels, "quality", max_training_rows)
-    measured = sample.select("doc_id", "label", map_texts(as_lists, "text", "array<double>"))
-    _, answers, statistics = measured.toArrow().sort_by("doc_id").columns
-    rows = statistics.combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
-    return fit_forest(rows, answers.to_numpy().astype(float), trees, depth, learning_rate)
+    measured = sample.select("label", map_texts(as_lists, "text", "array<double>"))
+    answers, statistics = measured.toArrow().columns
+    rows = statistics.combine_chunks().flatten().to_numpy().reshape(-1, len(Statistics._fields))
+    answers = answers.to_numpy().astype(float)
+    order = np.lexsort([answers, *rows.T])
+    return fit_forest(rows[order], answers[order], trees, depth, learning_rate)
 
 
 def quality_score(forest: Forest, text: Column | str) -> Column:
@@ -78,65 +116,6 @@ def quality_score(forest: Forest, text: Column | str) -> Column:
     """
 
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array(forest.probability(document_statistics(texts)))
+        return pa.array(forest.probability(_measured(texts)))
 
     return map_texts(scores, text, "double")
-
-
-def document_statistics(texts: pa.Array) -> np.ndarray:
-    """A row of ``STATISTICS`` for each UTF-8 text of a chunk. A share of nothing is 0."""
-    data, offsets = flat_bytes(texts)
-    sizes, count = np.diff(offsets), len(texts)
-    cells = np.repeat(np.arange(count) * len(_KINDS), sizes) + _KIND_OF_BYTE[data]
-    by_kind = np.bincount(cells, minlength=count * len(_KINDS)).reshape(count, -1)
-    found = {f"{kind}_share": _share(total, sizes) for kind, total in zip(_KINDS, by_kind.T)}
-    found["log_bytes"] = np.log1p(sizes)
-
-    data, offsets = np.insert(data, offsets[1:], _NEW_LINE), offsets + np.arange(count + 1)
-    kinds, spans = _KIND_OF_BYTE[data], SpanHashes(data)
-    words = _Units(*runs(kinds != _KINDS.index("space")), offsets, spans)
-    lines = _Units(*runs((data != _NEW_LINE) & (data != ord("\r"))), offsets, spans)
-    distinct_words, top_word = words.repetition()
-    found |= {
-        "log_words": np.log1p(words.counts),
-        "log_word_length": np.log1p(words.mean(words.lengths)),
-        "short_word_share": words.mean(words.lengths <= 3),
-        "long_word_share": words.mean(words.lengths >= _LONG_WORD_BYTES),
-        "distinct_word_share": distinct_words,
-        "top_word_share": top_word,
-        "doubled_word_share": words.mean(np.diff(words.keys, prepend=np.uint64(0)) == 0),
-        "log_lines": np.log1p(lines.counts),
-        "log_line_length": np.log1p(lines.mean(lines.lengths)),
-        "distinct_line_share": lines.repetition()[0],
-        "finished_line_share": lines.mean(kinds[lines.ends - 1] == _KINDS.index("stop")),
-    }
-    return np.column_stack([found[name] for name in STATISTICS])
-
-
-def _share(parts: np.ndarray, wholes: np.ndarray) -> np.ndarray:
-    return parts / np.maximum(wholes, 1)
-
-
-class _Units:
-    """The words, or the lines, of a chunk of texts. Equal ones of one text have equal ``keys``."""
-
-    def __init__(
-        self, starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray, spans: SpanHashes
-    ):
-        self.rows, self.ends, self.lengths = owners(offsets, starts), ends, ends - starts
-        self.counts = np.bincount(self.rows, minlength=len(offsets) - 1)
-        hashes = spans.of(starts, ends) >> 64 - _HASH_BITS
-        self.keys = self.rows.astype(np.uint64) << _HASH_BITS | hashes
-
-    def mean(self, values: np.ndarray) -> np.ndarray:
-        return _share(np.bincount(self.rows, values, len(self.counts)), self.counts)
-
-    def repetition(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per text, the share of units that are distinct, and the share of the commonest one."""
-        keys = np.sort(self.keys)
-        firsts = group_starts(keys)
-        rows = self.rows[firsts]
-        commonest = np.zeros_like(self.counts)
-        np.maximum.at(commonest, rows, np.diff(firsts, append=len(keys)))
-        distinct = np.bincount(rows, minlength=len(self.counts))
-        return _share(distinct, self.counts), _share(commonest, self.counts)

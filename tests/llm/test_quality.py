@@ -3,24 +3,21 @@
 import math
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from fantally.llm import plans
 from fantally.llm.boosting import fit_forest
 from fantally.llm.documents import labelled_sample
-from fantally.llm.quality import STATISTICS, document_statistics, fit_quality, quality_score
+from fantally.llm.quality import document_statistics, fit_quality, quality_score
 from tests.llm.corpus import documents, in_fold, odd_documents, texts
 from tests.support import frame, rows_of
 
 LABELS = "doc_id bigint, quality int"
 
 
-def test_statistics_describe_each_text_on_its_own():
-    chunk = pa.array([b"Go", b"Go Go $1 go.\r\n\nGo Go $1 go.\nend", b"", b"end"])
-    rows = document_statistics(chunk)
-    assert all((document_statistics(chunk[n : n + 1]) == rows[n]).all() for n in range(4))
-    assert not rows[2].any()
+def test_statistics_count_bytes_words_and_lines():
+    found = document_statistics(b"Go Go $1 go.\r\n\nGo Go $1 go.\nend")._asdict()
+    assert not any(document_statistics(b""))
     expected = {
         "upper_share": 4 / 31,
         "symbol_share": 2 / 31,
@@ -31,7 +28,7 @@ def test_statistics_describe_each_text_on_its_own():
         "distinct_line_share": 2 / 3,
         "finished_line_share": 2 / 3,
     }
-    assert {name: rows[1][STATISTICS.index(name)] for name in expected} == pytest.approx(expected)
+    assert {name: found[name] for name in expected} == pytest.approx(expected)
 
 
 def test_flat_trees_learn_an_interaction_and_agree_with_a_walk_from_the_root():
