@@ -24,7 +24,7 @@ FAN_IN = 64
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _ROWS_PER_ARRAY = 1 << 16
-_PLANNED = ["variant", "doc", "doc_id", "size", "repeats", "source_size", "target", "copies"]
+_PLANNED = ["size", "variant", "doc", "doc_id", "repeats", "source_size", "target", "copies"]
 
 Weights = DataFrame | Sequence[float]
 
@@ -131,13 +131,16 @@ def _reduce_tree(fractions: DataFrame, widest: int, seed: int, save: Save) -> Da
 
 
 def _play_level(fractions: DataFrame, draw: Column) -> DataFrame:
-    """Pair off the fractions in each node, so that at most one of them keeps any ``mass``."""
+    """Pair off the fractions in each node, so that at most one of them keeps any ``mass``.
+
+    The longest documents go first, so the one left open tends to be short.
+    """
     member = F.struct(*_PLANNED, "mass", draw.alias("draw"))
     entrants = F.transform("members", lambda one, place: one.withField("place", place))
     nobody = _standing(F.lit(-1), F.lit(0).cast("bigint"), F.lit(0.0), F.array().cast("array<int>"))
     played = (
         fractions.groupBy("source", "node")
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .agg(F.sort_array(F.collect_list(member), asc=False).alias("members"))
         .withColumn("outcome", F.aggregate(entrants, nobody, _pivot))
         .select("source", "node", "outcome", F.posexplode("members").alias("place", "member"))
     )
