@@ -9,7 +9,6 @@ rules under it, and only those prefixes of a URL's path are looked up. URLs are
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import repeat
 from urllib.parse import quote
 
@@ -51,6 +50,7 @@ class RuleIndex:
     """The URIs of the shard files, with None for a shard without keys."""
 
     shards: list[str | None]
+    longest_host: int
     copied_to_executors: bool = False
 
     def mapped(self, shard: int) -> pa.RecordBatch:
@@ -73,7 +73,8 @@ def build_index(rules: DataFrame, folder: str, copy_to_executors: bool | None =
     spark = rules.sparkSession
     folder = storage.absolute(spark, folder)
     storage.make_folder(spark, folder)
-    shards = 2 * rules.count() // KEYS_PER_SHARD + 1
+    count, longest_host = rules.agg(F.count("*"), F.zeroifnull(F.max(F.length("host")))).first()
+    shards = 2 * count // KEYS_PER_SHARD + 1
     written = (
         _entries(rules)
         .withColumn("shard", F.pmod("digest", F.lit(shards)))
@@ -85,7 +86,7 @@ def build_index(rules: DataFrame, folder: str, copy_to_executors: bool | None =
         copy_to_executors = not folder.startswith("file:")
     for uri in uris.values() if copy_to_executors else ():
         spark.sparkContext.addFile(quote(uri, safe=":/@"))
-    return RuleIndex([uris.get(shard) for shard in range(shards)], copy_to_executors)
+    return RuleIndex([uris.get(shard) for shard in range(shards)], longest_host, copy_to_executors)
 
 
 def _entries(rules: DataFrame) -> DataFrame:
@@ -125,23 +126,26 @@ def judge_urls(index: RuleIndex, url: Column | str, otherwise: str = "allow") ->
 
     def judged(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for hosts, paths in batches:
-            best = _best_rules(partial(_look_up, index), hosts.to_pylist(), paths.to_pylist())
+            best = _best_rules(index, hosts.to_pylist(), paths.to_pylist())
             found = [best.get(row, (None, otherwise))[-2:] for row in range(len(hosts))]
             yield pa.array(found, _JUDGEMENT)
 
     return F.arrow_udf(judged, "rule string, verdict string")(host_of(url), path_of(url))
 
 
-def _domains(host: str) -> Iterator[str]:
-    """A host and all that it is a subdomain of."""
+def _domains(host: str, longest: int) -> Iterator[str]:
+    """A host and all that it is a subdomain of, if they are short enough to have a rule."""
+    host = host[-longest - 1 :]
     while host:
-        yield host
+        if len(host) <= longest:
+            yield host
         host = host.partition(".")[2]
 
 
-def _best_rules(look_up, hosts: list[str], paths: list[str]) -> dict[int, tuple]:
-    domains = {host: list(_domains(host)) for host in set(hosts)}
-    lengths = look_up({domain for chain in domains.values() for domain in chain}, "path_lengths")
+def _best_rules(index: RuleIndex, hosts: list[str], paths: list[str]) -> dict[int, tuple]:
+    """For each row that a rule fits: the lengths of key and host, the key and the verdict."""
+    domains = {host: list(_domains(host, index.longest_host)) for host in set(hosts)}
+    lengths = _look_up(index, set().union(*domains.values()), "path_lengths")
     fitting = [
         (row, len(domain), domain + path[:length])
         for row, (host, path) in enumerate(zip(hosts, paths))
@@ -149,7 +153,7 @@ def _best_rules(look_up, hosts: list[str], paths: list[str]) -> dict[int, tuple]
         for length in lengths.get(domain, ())
         if length <= len(path)
     ]
-    verdicts, best = look_up({key for _, _, key in fitting}, "verdict"), {}
+    verdicts, best = _look_up(index, {key for _, _, key in fitting}, "verdict"), {}
     for row, host_length, key in fitting:
         if verdict := verdicts.get(key):
             best[row] = max(best.get(row, ()), (len(key), host_length, key, verdict))
