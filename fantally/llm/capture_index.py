@@ -101,18 +101,21 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
 
 def _splitters(runs: DataFrame) -> list[str]:
-    """The first key of each range but the first: one for every ``CAPTURES_PER_RANGE`` captures."""
-    samples = min(_SAMPLES_PER_RANGE, CAPTURES_PER_RANGE)
-    drawn = F.xxhash64("sort_key") % (CAPTURES_PER_RANGE // samples) == 0
+    """The keys between ranges, which are enough for all cores and small enough for a task."""
+    per_core = runs.count() // runs.sparkSession.sparkContext.defaultParallelism + 1
+    per_range = min(per_core, CAPTURES_PER_RANGE)
+    samples = min(per_range, _SAMPLES_PER_RANGE)
+    drawn = F.xxhash64("sort_key") % (per_range // samples) == 0
     ranked = with_rank(runs.select("sort_key").where(drawn), ["sort_key"])
     return sorted(row["sort_key"] for row in ranked.where(F.col("rank") % samples == 0).collect())
 
 
 def _slices(batches: Batches, splitters: list[str]) -> Batches:
     """Cut stored runs where a range ends, and where one run ends and the next begins."""
+    borders = np.array(splitters, object)
     for batch in batches:
         keys = batch["sort_key"].to_numpy(zero_copy_only=False)
-        parts = np.searchsorted(np.array(splitters, object), keys, "right").astype(np.int32)
+        parts = np.searchsorted(borders, keys, "right").astype(np.int32)
         cuts = np.flatnonzero(np.r_[True, (np.diff(parts) != 0) | (keys[1:] < keys[:-1]), True])
         captures = pa.ListArray.from_arrays(cuts, batch.to_struct_array())
         yield pa.record_batch({"part": parts[cuts[:-1]], "captures": captures})

@@ -120,7 +120,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     warc.write_archives(read_table(spark, data_dir, "pages"), folder, captured_at=now)
     index = capture_index.build_capture_index(warc.read_archives(spark, folder), f"{folder}/index")
     return capture_index.resolve_revisits(index).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 

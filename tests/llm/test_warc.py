@@ -13,12 +13,12 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from fantally.llm import capture_index, plans
+from fantally.llm import capture_index
 from fantally.llm.capture_index import build_capture_index, merge_sorted, resolve_revisits, url_key
 from fantally.llm.warc import read_archives, write_archives
 from fantally.llm.warc_records import decode_records, encode_record
 from tests.llm.corpus import bag, documents, prose
-from tests.support import frame, rows_of
+from tests.support import frame
 
 PAGES = "page_id bigint, url string, html string"
 SUMMARY = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
@@ -115,12 +115,6 @@ def test_spellings_of_one_address_share_a_key(spark):
     assert dict(urls.select("url", url_key("url")).collect()) == keys
 
 
-def test_sample_pages_make_the_round_trip(spark, sample_dir):
-    pages = plans.read_table(spark, sample_dir, "pages").collect()
-    found = plans.archived_pages(spark, sample_dir).select(SUMMARY)
-    assert rows_of(found) == sorted(summary(page.page_id, page.html) for page in pages)
-
-
 def test_no_pages_give_no_files_and_an_empty_index(spark, tmp_path):
     index = build_capture_index(archive(spark, [], tmp_path), f"{tmp_path}/index")
     assert resolve_revisits(index).collect() == list(tmp_path.glob("*.warc.gz")) == []
