@@ -75,6 +75,8 @@ def nearest_terms(vectors: DataFrame, count: int, probes: int = 16) -> DataFrame
 def _nearest(vectors: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
     """For each vector, the rows of its ``count`` nearest others, ties to the first."""
     blocks = np.array_split(vectors, len(vectors) * len(others) // TERMS_PER_PART**2 + 1)
+    if count == 1:
+        return np.vstack([(block @ others.T).argmax(axis=1, keepdims=True) for block in blocks])
     orders = (np.argsort(-block @ others.T, kind="stable") for block in blocks)
     return np.vstack([order[:, :count].copy() for order in orders])
 

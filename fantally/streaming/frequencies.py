@@ -37,7 +37,7 @@ class FrequentHashtags:
     The state is a sketch of fixed size and a total for each, however many hashtags appear.
     """
 
-    _SHARDS = 64
+    SHARDS = 64
     _SCHEMA = "hashtag string, estimate bigint, total_uses bigint"
 
     def __init__(self, spark: SparkSession, path: str, one_in: int = 200):
@@ -45,7 +45,7 @@ class FrequentHashtags:
         self._reports = BatchTable(spark, path, self._SCHEMA)
 
     def flow(self, posts: DataFrame) -> Flow:
-        shard = F.pmod(F.xxhash64("hashtag"), F.lit(self._SHARDS)).alias("shard")
+        shard = F.pmod(F.xxhash64("hashtag"), F.lit(self.SHARDS)).alias("shard")
         summaries = summarize_items(hashtag_uses(posts), "hashtag", self._one_in, shard)
         return Flow(summaries, self._report, "complete")
 

@@ -14,6 +14,10 @@ from fantally.operators.sampling import sample_per_group
 from fantally.plans import estimates, streams
 from fantally.plans.shared_sql import ESSAY_WORDS, POSTS, words_of
 from fantally.sources.outputs import read_published
+from fantally.sources.tables import read_table
+from fantally.streaming.frequencies import FrequentHashtags
+from fantally.streaming.replay import by_hash, replay_rows
+from fantally.streaming.runner import run_one_batch
 from tests import awkward
 from tests.support import frame, rows_of, run_sql, write_tables
 
@@ -67,6 +71,18 @@ def test_frequent_hashtags_of_a_stream(spark, data_dir):
     assert_finds_the_frequent(result, dict(rows_of(exact)), 200)
 
 
+def test_overfull_hashtag_sketches_keep_their_bounds_after_a_restart(
+    spark, monkeypatch, long_tail_dir, tmp_path
+):
+    monkeypatch.setattr(FrequentHashtags, "SHARDS", 2)
+    exact = run_sql(f"WITH {POSTS} SELECT hashtag, count(*) FROM holds GROUP BY 1", long_tail_dir)
+    job = FrequentHashtags(spark, str(tmp_path))
+    with replay_rows(read_table(spark, long_tail_dir, "posts"), by_hash("file_id", 3)) as replay:
+        while replay.land_next():
+            run_one_batch(job, replay.stream, replay.checkpoint_dir)
+    assert_finds_the_frequent(job.read(), dict(rows_of(exact)), 200)
+
+
 def test_vocabulary_size(spark, data_dir):
     exact = f"""
         WITH used AS (SELECT folder, unnest({words_of("body")}) AS word FROM essays)

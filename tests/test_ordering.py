@@ -13,6 +13,7 @@ from fantally.operators.ordering import (
     top,
     with_rank,
     with_running,
+    with_running_by_period,
 )
 from tests.support import frame, plan_of, rows_of, rows_per_task
 
@@ -46,6 +47,9 @@ def test_running_values_carry_across_slices(spark, rows, running, plain):
     table = frame(spark, rows, SCHEMA)
     result = with_running(table, "so_far", running("value"), ["place"], ["key"])
     assert rows_of(result.select("place", "so_far")) == sorted(expected)
+    values, period = {"so_far": running("value")}, F.floor(F.col("place") / 7)
+    result = with_running_by_period(table, values, period, ["place"], ["key"])
+    assert rows_of(result.select("place", "so_far")) == sorted(expected)
 
 
 def test_a_whole_table_is_ranked_without_any_task_holding_much_of_it(spark, rows):
