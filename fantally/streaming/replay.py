@@ -15,13 +15,14 @@ from fantally.functions.times import floor_div
 from fantally.operators.feed import FILE_ORDER
 from fantally.operators.joins import join_stored
 from fantally.operators.ordering import with_rank
-from fantally.session import SHUFFLE_PARTITIONS, partitions_for, session_settings
+from fantally.session import ADAPTIVE, SHUFFLE_PARTITIONS, partitions_for, session_settings
 from fantally.sources import feed_csv, storage
 from fantally.sources.task_files import write_text_files
 from fantally.streaming.runner import StreamJob, default_checkpoint, running
 
 LINES_PER_FILE = 1_000_000
-_BYTES_PER_PARTITION = 32 << 20
+LEAST_BYTES_PER_TASK = 2 << 20
+_MOST_BYTES_PER_TASK = 32 << 20
 
 
 class Replay:
@@ -60,11 +61,13 @@ def _replay_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def _sized_for(spark: SparkSession, folder: str) -> AbstractContextManager[None]:
-    """Adaptive execution does not merge a stream's tasks, so fit their number to the volume."""
-    needed = storage.size_in_bytes(spark, folder) // _BYTES_PER_PARTITION
-    tasks = str(partitions_for(spark, needed))
+    """The volume is known, so fit the number of tasks to it once and plan no batch adaptively."""
+    size = storage.size_in_bytes(spark, folder)
+    worthwhile = size // LEAST_BYTES_PER_TASK + 1
+    tasks = str(min(partitions_for(spark, size // _MOST_BYTES_PER_TASK), worthwhile))
     listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return session_settings(spark, {SHUFFLE_PARTITIONS: tasks, listing_tasks: tasks})
+    settings = {SHUFFLE_PARTITIONS: tasks, listing_tasks: tasks, ADAPTIVE: "false"}
+    return session_settings(spark, settings)
 
 
 def by_hash(key: str, portions: int) -> Column:

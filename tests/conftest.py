@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from fantally.operators import joins
 from fantally.session import session_settings, tune
+from fantally.streaming import replay
 from tests import awkward
 from tests.support import write_tables
 
@@ -35,6 +36,7 @@ def as_if_large(spark, monkeypatch):
     """Make a few rows take the paths of a large table: many slices, salts and no broadcasts."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 4)
+    monkeypatch.setattr(replay, "LEAST_BYTES_PER_TASK", 1)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
