@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from fantally.functions.posts import hashtags
 from fantally.functions.text import ascii_lower, find_all
-from fantally.operators.hashtags import hashtag_uses
 from fantally.operators.joins import join_lookup, join_sparse
 
 
