@@ -42,6 +42,7 @@ from fantally.sources.storage import Save, checkpoint, saved_steps
 MOST_PIECES_PER_ANCHOR = 512
 
 _PIECES_PER_BLOCK = 512
+_WINDOWS_PER_FINE_PIECE = 24
 _PLACE_BITS = np.uint64((1 << 32) - 1)
 _ANCHORS = "doc bigint, variant bigint, anchor bigint, start int, end int"
 _STRETCHES = "doc bigint, variant bigint, start int, bytes binary"
@@ -92,66 +93,65 @@ def _with_cuts(
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
 
-    def cut_texts(texts: pa.Array, suspect: pa.Array, cleared: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), _ranges(suspect), _ranges(cleared))
+    def cut_texts(texts: pa.Array, edges: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), edges.to_numpy(zero_copy_only=False))
         cuts = [_cut_text(*row, min_bytes, whole_characters) for row in rows]
         return pa.array(cuts, pa.struct([("spans", _SPANS), ("kept", pa.binary())]))
 
     cut = F.arrow_udf(cut_texts, "spans array<struct<start int, end int>>, kept binary")
-    text = F.when(F.col("suspect").isNotNull(), utf8("row.text"))
-    judged = _judged_windows(documents, min_bytes, keep_first)
-    suspect, whole = split_by_keys(keyed(documents), judged)
+    repeated = _repeated_windows(documents, min_bytes, keep_first)
+    suspect, whole = split_by_keys(keyed(documents), repeated)
     no_cut = F.struct(F.array().alias("spans"), F.lit(None).alias("kept"))
     return (
-        suspect.join(judged, KEY, "left")
-        .select("row", cut(text, "suspect", "cleared").alias("cut"))
+        suspect.join(repeated, KEY, "left")
+        .select("row", cut(utf8("row.text"), "edges").alias("cut"))
         .union(whole.select("row", no_cut))
     )
 
 
-def _judged_windows(documents: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
-    """Per document, ranges of window starts: those ``suspect`` and not ``cleared`` are repeats."""
+def _repeated_windows(documents: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
+    """For each document with repeats, the ``edges`` of the ranges in which they start."""
     texts = documents.select(*key_columns(), utf8("text").alias("bytes"))
     texts = texts.where(F.length("bytes") >= min_bytes)
-    widths = sorted({max(min_bytes // 4, 1), max(min_bytes - 24, min_bytes // 4, 1), min_bytes})
+    shortest = max(min_bytes // 4, 1)
+    widths = sorted({shortest, max(min_bytes - _WINDOWS_PER_FINE_PIECE, shortest), min_bytes})
     with saved_steps(documents.sparkSession, "repeats") as save:
-        stretches = save(_suspect_stretches(texts, min_bytes, widths[0], save))
-        cleared = (
+        stretches = save(_suspect_stretches(texts, min_bytes, shortest, save))
+        unrepeated = (
             _spread_pieces(stretches, min_bytes, widths, save)
             .repartition("anchor")
             .sortWithinPartitions("anchor", *KEY, "start")
             .mapInArrow(partial(_unrepeated, min_bytes=min_bytes, keep_first=keep_first), _RANGES)
         )
-        end = F.col("start") + F.length("bytes") - min_bytes + 1
-        suspect = stretches.select(*KEY, F.array("start", end).alias("suspect")).distinct()
-        cleared = cleared.select(*KEY, F.array("start", "end").alias("cleared"))
-        return checkpoint(
-            suspect.unionByName(cleared, allowMissingColumns=True)
-            .groupBy(KEY)
-            .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("suspect", "cleared")))
-        )
+        return checkpoint(_other_windows(stretches, unrepeated, min_bytes))
 
 
-def _suspect_stretches(texts: DataFrame, min_bytes: int, width: int, save: Save) -> DataFrame:
-    """``(start, bytes)`` for each stretch of windows whose anchors also occur somewhere else.
+def _other_windows(stretches: DataFrame, ranges: DataFrame, min_bytes: int) -> DataFrame:
+    """Per document, the sorted ``edges`` of its stretches' windows that lie outside the ``ranges``.
 
-    A text's ranges of lone windows, and one from its end back to 0, join up but for those gaps.
+    The ranges, and one from the end of each stretch back to its start, join up but for those gaps.
     """
+    backwards = stretches.select(*KEY, F.col("start") + F.length("bytes") - min_bytes + 1, "start")
+    starts, ends = F.collect_set("start"), F.collect_set("end")
+    loose_ends = F.concat(F.array_except(starts, ends), F.array_except(ends, starts))
+    return (
+        ranges.select(*KEY, "start", "end")
+        .union(backwards)
+        .groupBy(KEY)
+        .agg(F.sort_array(loose_ends).alias("edges"))
+        .where(F.size("edges") > 0)
+    )
+
+
+def _suspect_stretches(texts: DataFrame, min_bytes: int, width: int, save: Save) -> DataFrame:
+    """``(start, bytes)`` for each stretch of windows whose anchors also occur somewhere else."""
     lone = (
         texts.mapInArrow(partial(_anchors, min_bytes=min_bytes, width=width), _ANCHORS)
         .groupBy("anchor")
         .agg(F.count("*").alias("pieces"), *map(_any, [*KEY, "start", "end"]))
         .where(F.col("pieces") == 1)
-        .select(*KEY, "start", "end")
-    )
-    starts, ends = F.collect_list("start"), F.collect_list("end")
-    loose_ends = F.concat(F.array_except(starts, ends), F.array_except(ends, starts))
-    gaps = save(
-        lone.union(texts.select(*KEY, F.length("bytes") - min_bytes + 1, F.lit(0)))
-        .groupBy(KEY)
-        .agg(F.sort_array(loose_ends).alias("edges"))
-        .where(F.size("edges") > 0)
     )
+    gaps = save(_other_windows(texts.withColumn("start", F.lit(0)), lone, min_bytes))
     suspect, _ = split_by_keys(texts, gaps)
     return suspect.join(gaps, KEY).mapInArrow(partial(_stretches, min_bytes=min_bytes), _STRETCHES)
 
@@ -284,25 +284,14 @@ def _in_documents(pieces: pa.RecordBatch, offsets: np.ndarray, marks: np.ndarray
     )
 
 
-def _ranges(lists: pa.Array) -> list[np.ndarray]:
-    """Lists of starts and ends in turn, each as a row of starts over a row of ends."""
-    counts = pc.list_value_length(lists).fill_null(0).to_numpy() // 2
-    return np.hsplit(lists.flatten().to_numpy().reshape(-1, 2).T, np.cumsum(counts)[:-1])
-
-
 def _cut_text(
-    text: bytes | None,
-    suspect: np.ndarray,
-    cleared: np.ndarray,
-    min_bytes: int,
-    whole_characters: bool,
+    text: bytes, edges: np.ndarray | None, min_bytes: int, whole_characters: bool
 ) -> tuple[list[tuple[int, int]], bytes | None]:
     """The removed spans of a text and its other bytes, which are None if it stays whole."""
-    if text is None:
+    if edges is None:
         return [], None
     data = np.frombuffer(text, np.uint8)
-    starts, ends = runs(covered(len(data), *suspect) & ~covered(len(data), *cleared))
-    starts, ends = runs(covered(len(data), starts, ends + min_bytes - 1))
+    starts, ends = runs(covered(len(data), edges[0::2], edges[1::2] + min_bytes - 1))
     if whole_characters:
         characters = np.flatnonzero(np.r_[True, data[1:] & 0xC0 != 0x80, True])
         starts = characters[np.searchsorted(characters, starts)]
