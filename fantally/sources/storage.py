@@ -16,7 +16,12 @@ from fantally.session import session_settings
 
 Save = Callable[[DataFrame], DataFrame]
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # A saved step no longer needs its shuffle files.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts for Python is copied several times outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -152,13 +157,10 @@ def save_step(rows: DataFrame, path: str) -> DataFrame:
 
 @contextmanager
 def saved_steps(spark: SparkSession, label: str) -> Iterator[Save]:
-    """Offer a ``save_step`` whose tables last for the block. Checkpoint what must outlive it.
-
-    A saved step no longer needs its shuffle files, so Spark is told to drop them at once.
-    """
+    """Offer a ``save_step`` whose tables last for the block. Checkpoint what must outlive it."""
     numbers = itertools.count()
     with (
         temporary_folder(spark, shared_folder(spark), label) as folder,
-        session_settings(spark, _DROP_SHUFFLE_FILES),
+        session_settings(spark, _STEP_SETTINGS),
     ):
         yield lambda rows: save_step(rows, f"{folder}/{next(numbers)}")
