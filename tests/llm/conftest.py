@@ -1,4 +1,4 @@
-"""Sample tables with enough labels to judge a classifier on."""
+"""Sample tables with enough labels to test a classifier on."""
 
 import os
 
