@@ -46,15 +46,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of long texts so that every core has some of them to split into words.
+    """Read a table of long texts so that every core has some of them to split into words."""
+    return on_all_cores(read_table(spark, data_dir, name), _path(data_dir, name))
 
-    Splitting costs far more than reading. A table with too few row groups to keep half the cores
-    busy is therefore dealt out by its id; a large table is never shuffled.
+
+def on_all_cores(table: DataFrame, path: str) -> DataFrame:
+    """The table stored at ``path``, laid out for work that costs far more than reading it.
+
+    A table with too few row groups to keep half the cores busy is dealt out by its first column;
+    a large table is never shuffled.
     """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
+    cores = table.sparkSession.sparkContext.defaultParallelism
     enough_tasks = cores // 2
-    size = storage.size_in_bytes(spark, _path(data_dir, name))
+    size = storage.size_in_bytes(table.sparkSession, path)
     if size >= enough_tasks * _ROW_GROUP_BYTES:
         return table
     if size >= _WORTH_PROBING_BYTES and _tasks_with_rows(table) >= enough_tasks:
