@@ -16,6 +16,8 @@ HOMOGLYPHS = {
 }
 # Digits and signs, and the letters that they are written for.
 SUBSTITUTES = dict(zip("0134578!$@", "oieastbisa"))
+# Stands in a folded word where either letter may be meant.
+I_OR_L = "|"
 
 _HIDDEN, _BREAK, _SIGN, _DIGIT, _LETTER = range(5)
 
@@ -35,14 +37,15 @@ def _plain(character: str) -> str:
     return HOMOGLYPHS.get(character) or SUBSTITUTES.get(character) or character.lower()[0]
 
 
-def fold(strings: list[str]) -> list[str]:
+def fold(strings: list[str], one: str = SUBSTITUTES["1"]) -> list[str]:
     """Each text as plain lower-case words, with a single space before, between and after them.
 
-    Full-width and other compatibility forms are normalized, and invisible characters and stray
-    accents dropped. A digit stands for a letter only in a word that has letters, and a sign only
-    directly before a letter or digit, so ``1d10t!`` gives ``idiot`` but ``1337`` stays.
+    Full-width and other compatibility forms are normalized, and invisible characters and accents
+    dropped. A digit stands for a letter only in a word that has letters, and a sign only directly
+    before a letter or digit, so ``1d10t!`` gives ``idiot`` but ``1337`` stays. The digit 1 is read
+    as ``one``; pass ``I_OR_L`` to leave that open.
     """
-    points, offsets = code_points([unicodedata.normalize("NFKC", " " + text) for text in strings])
+    points, offsets = code_points([unicodedata.normalize("NFKD", " " + text) for text in strings])
     if not len(points):
         return []
     alphabet, places = alphabet_of(points)
@@ -53,7 +56,8 @@ def fold(strings: list[str]) -> list[str]:
 
     in_word = kinds >= _DIGIT
     in_word[:-1] |= (kinds[:-1] == _SIGN) & (kinds[1:] >= _DIGIT)
-    folded = np.array([ord(_plain(character)) for character in alphabet], np.uint32)[places]
+    readings = [one if character == "1" else _plain(character) for character in alphabet]
+    folded = np.array(list(map(ord, readings)), np.uint32)[places]
     starts, _ = runs(in_word)
     stand_ins = np.flatnonzero(in_word & (kinds != _LETTER))
     has_letter = np.maximum.reduceat(kinds, starts) == _LETTER
@@ -66,3 +70,13 @@ def fold(strings: list[str]) -> list[str]:
     bounds = (offsets - np.searchsorted(np.flatnonzero(surplus), offsets)).tolist()
     joined = folded[~surplus].tobytes().decode("utf-32-le")
     return [joined[start:end] for start, end in zip(bounds, bounds[1:])]
+
+
+def skeleton(folded: str) -> str:
+    """The form that all readings of a folded text have in common."""
+    return folded.replace("l", "i").replace(I_OR_L, "i")
+
+
+def can_spell(written: str, term: str) -> bool:
+    """Whether a folded passage with the ``skeleton`` of a term can be read as that term."""
+    return written == term or all(own in (wanted, I_OR_L) for own, wanted in zip(written, term))

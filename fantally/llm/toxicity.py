@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fantally.llm.batches import Batches, chunks, decoded, in_parts, utf8
 from fantally.llm.documents import labelled_sample
-from fantally.llm.folding import fold
+from fantally.llm.folding import I_OR_L, can_spell, fold, skeleton
 from fantally.operators.ordering import top
 from fantally.sources.storage import Save, saved_steps
 
@@ -86,15 +86,16 @@ def _density(lexicon: Lexicon, text: Column | str) -> Column:
     def densities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = _automaton(lexicon)
         for texts in batches:
-            found = [_matched_weight(automaton, text) / _length(text) for text in _folded(texts)]
+            folded = _folded(texts, one=I_OR_L)
+            found = [_matched_weight(automaton, text) / _length(text) for text in folded]
             yield pa.array(found, pa.float64())
 
     return F.arrow_udf(densities, "double")(utf8(text))
 
 
-def _folded(texts: pa.Array) -> Iterator[str]:
+def _folded(texts: pa.Array, one: str) -> Iterator[str]:
     for _, chunk in chunks(texts):
-        for first, *others in zip(*(fold(decoded(part)) for part in in_parts(chunk))):
+        for first, *others in zip(*(fold(decoded(part), one) for part in in_parts(chunk))):
             yield "".join([first, *(other[1:] for other in others)])
 
 
@@ -103,22 +104,28 @@ def _length(folded: str) -> int:
 
 
 def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
-    """Spaces around a pattern hold it to word borders. An exception has no weight."""
-    entries = {**lexicon.weights, **dict.fromkeys(lexicon.exceptions)}
+    """Finds skeletons, and gives the weight of each pattern that has the one found.
+
+    Spaces around a pattern hold it to word borders. An exception has no weight.
+    """
+    entries = {**lexicon.weights, **dict.fromkeys(lexicon.exceptions, 0.0)}
     automaton = ahocorasick.Automaton()
     for (term, weight), pattern in zip(entries.items(), fold(list(entries))):
         if pattern.strip():
-            letters = len(pattern.strip())
             pattern = pattern.rstrip() if term.endswith("*") else pattern
-            automaton.add_word(pattern, (len(pattern), letters, weight))
+            key = skeleton(pattern)
+            automaton.add_word(key, automaton.get(key, {}) | {pattern: weight})
     automaton.make_automaton()
     return automaton
 
 
 def _matched_weight(automaton: ahocorasick.Automaton, folded: str) -> float:
     matches = []
-    for last, (length, letters, weight) in automaton.iter(folded) if len(automaton) else ():
-        matches.append((last - length, -letters, -length, weight or 0.0))
+    for last, weights in automaton.iter(skeleton(folded)) if len(automaton) else ():
+        for pattern, weight in weights.items():
+            before = last - len(pattern)
+            if can_spell(folded[before + 1 : last + 1], pattern):
+                matches.append((before, -len(pattern.strip()), -len(pattern), weight))
     total, reached = 0.0, -2
     for start, minus_letters, _, weight in sorted(matches):
         if start > reached:
@@ -190,7 +197,7 @@ def _term_presence(batches: Batches) -> Batches:
     for batch in batches:
         for first, texts in chunks(batch["text"].fill_null("").cast(pa.binary())):
             rows, terms, densities = [], [], []
-            for row, folded in enumerate(_folded(texts), first):
+            for row, folded in enumerate(_folded(texts, one="i"), first):
                 words = folded.split()
                 counts = Counter(words)
                 for length in _STEM_LENGTHS:

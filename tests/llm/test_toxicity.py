@@ -24,6 +24,7 @@ def test_disguises_are_folded_away_but_numbers_and_punctuation_are_not():
         "іdіоt, ΜΟRΟΝ": " idiot moron ",
         "ｉｄ\u200bｉｏｔ": " idiot ",
         "$tup!d  tra$h$$$": " stupid trash ",
+        "stüpíd mo\u0308rôn": " stupid moron ",
         "1337 is 4 x 334": " 1337 is 4 x 334 ",
         "": " ",
         "...": " ",
@@ -47,6 +48,15 @@ def test_weights_add_up_per_word_outside_exceptions(spark):
     assert scores(spark, lexicon, matched) == pytest.approx([d / (d + 0.02) for d in densities])
 
 
+def test_the_digit_one_stands_for_i_or_l_but_those_letters_stay_apart(spark):
+    lexicon = Lexicon({"villain": 1.0, "fail": 2.0, "fall": 3.0, "ill": 1.0}, ["film villain"])
+    plain, *disguised = scores(spark, lexicon, ["villain", "v111a1n", "vi11ain", "V1LLÄ1N"])
+    assert plain > 0 and disguised == [plain] * 3
+    assert scores(spark, lexicon, ["viiiain", "vlllaln", "111", "f11m vi11ain"]) == [0] * 4
+    fail, fall = scores(spark, lexicon, ["fai1", "fal1"])
+    assert plain < fail < fall
+
+
 def test_words_and_stems_are_learned_from_nothing(spark):
     chance = random.Random(2)
 
