@@ -4,6 +4,7 @@ Items and documents become templates, whose windows of tokens are joined by thei
 matches make up a passage, which counts if its slots are consistent: where the item repeats a value
 the document does too, and two names or units of the item never become one (Baker, 1993). Names are
 known by their capitals, so windows are also matched word for word, which survives a change of case.
+A third *view* of a text takes adjacent slots of one type as one, so a value may change its length.
 
 Only windows that pass a Bloom filter of the items leave the tasks that read the documents. The
 filter's size is bounded. A larger benchmark lets more windows through, and changes no result.
@@ -27,7 +28,8 @@ from fantally.sources.storage import checkpoint, saved_steps
 
 _LEAST_WORD_SHARE = 0.4
 _NEVER_BEFORE = (1 << 31) - 1
-_WINDOWS = "hash bigint, literal boolean, start int, end int, repeats array<int>"
+_LITERAL, _TEMPLATE, _WHOLE_SLOTS = range(3)
+_WINDOWS = "hash bigint, view tinyint, start int, end int, repeats array<int>"
 
 
 def find_contamination(
@@ -80,7 +82,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, window: int, min_tokens:
                 partial(_item_windows, window=window, min_tokens=min_tokens),
                 f"item_id bigint, numbers array<boolean>, {_WINDOWS}",
             )
-            .groupBy("hash", "literal", "numbers", F.col("repeats").alias("item_repeats"))
+            .groupBy("hash", "view", "numbers", F.col("repeats").alias("item_repeats"))
             .agg(F.min("item_id").alias("item_id"))
         )
         (widths,) = known.agg(F.collect_set(F.size("numbers"))).first()
@@ -88,10 +90,10 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, window: int, min_tokens:
         probe = partial(_document_windows, widths=widths, bloom=bloom)
         candidates = texts.mapInArrow(probe, f"doc bigint, variant bigint, {_WINDOWS}")
         return checkpoint(
-            _consistent_passages(candidates.join(known, ["hash", "literal"]))
+            _consistent_passages(candidates.join(known, ["hash", "view"]))
             .groupBy(KEY)
             .agg(
-                F.bool_or("literal").alias("verbatim"),
+                F.bool_or(F.col("view") == _LITERAL).alias("verbatim"),
                 F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("item_ids"),
                 F.max(F.col("end") - F.col("start")).alias("longest_match"),
             )
@@ -108,15 +110,15 @@ def _consistent_passages(matches: DataFrame) -> DataFrame:
         return F.when((in_item < in_document) | merged, earlier_slot).otherwise(-1)
 
     conflict = F.array_max(F.transform("item_repeats", at_odds_with))
-    windows = matches.groupBy(*KEY, "literal", "start", "end").agg(
+    windows = matches.groupBy(*KEY, "view", "start", "end").agg(
         F.min(F.struct(conflict.alias("conflict"), "item_id")).alias("best")
     )
     width = F.col("end") - F.col("start")
-    in_order = Window.partitionBy(*KEY, "literal", width).orderBy("start")
+    in_order = Window.partitionBy(*KEY, "view", width).orderBy("start")
     return (
         windows.repartition(*KEY)
         .withColumn("passage", F.struct(width, F.col("start") - F.row_number().over(in_order)))
-        .groupBy(*KEY, "literal", "passage")
+        .groupBy(*KEY, "view", "passage")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
@@ -127,14 +129,13 @@ def _consistent_passages(matches: DataFrame) -> DataFrame:
     )
 
 
-def _tokens(chunk: pa.Array) -> Tokens:
+def _views(chunk: pa.Array) -> Iterator[tuple[int, Tokens, SpanHashes]]:
     parts = [tokenize(decoded(part)) for part in in_parts(chunk)]
-    return Tokens(*map(np.concatenate, zip(*parts)))
-
-
-def _views(tokens: Tokens) -> Iterator[tuple[bool, SpanHashes]]:
-    yield True, SpanHashes(tokens.values)
-    yield False, SpanHashes(tokens.template())
+    tokens = Tokens(*map(np.concatenate, zip(*parts)))
+    yield _LITERAL, tokens, SpanHashes(tokens.values)
+    yield _TEMPLATE, tokens, SpanHashes(tokens.template())
+    whole = tokens.with_whole_slots()
+    yield _WHOLE_SLOTS, whole, SpanHashes(whole.template())
 
 
 def _repeat_distances(tokens: Tokens) -> np.ndarray:
@@ -154,44 +155,51 @@ def _per_window(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.
 
 
 def _window_columns(
-    tokens: Tokens, literal: bool, spans: SpanHashes, starts: np.ndarray, ends: np.ndarray
+    tokens: Tokens, view: int, spans: SpanHashes, starts: np.ndarray, ends: np.ndarray
 ) -> dict:
     first_tokens = np.searchsorted(tokens.rows, tokens.rows[starts])
     no_slots = np.full(len(tokens.values), _NEVER_BEFORE, np.int32)
+    distances = no_slots if view == _LITERAL else _repeat_distances(tokens)
     return {
         "hash": spans.of(starts, ends).view(np.int64),
-        "literal": np.full(len(starts), literal),
+        "view": np.full(len(starts), view, np.int8),
         "start": (starts - first_tokens).astype(np.int32),
         "end": (ends - first_tokens).astype(np.int32),
-        "repeats": _per_window(no_slots if literal else _repeat_distances(tokens), starts, ends),
+        "repeats": _per_window(distances, starts, ends),
     }
 
 
+def _telling_windows(
+    tokens: Tokens, window: int, min_tokens: int, least_words: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the items' windows that have enough tokens and words to count."""
+    sizes = np.bincount(tokens.rows)
+    widths = np.minimum(sizes, window)[tokens.rows]
+    fits = np.arange(len(widths)) + widths <= np.cumsum(sizes)[tokens.rows]
+    starts = np.flatnonzero(fits & (widths >= min_tokens))
+    ends = starts + widths[starts]
+    words = np.r_[0, np.cumsum(tokens.types == WORD)]
+    wordy = words[ends] - words[starts] >= least_words
+    return starts[wordy], ends[wordy]
+
+
 def _item_windows(batches: Batches, window: int, min_tokens: int) -> Batches:
     for batch in batches:
         for first, texts in chunks(batch["text"]):
-            tokens = _tokens(texts)
-            sizes = np.bincount(tokens.rows)
-            widths = np.minimum(sizes, window)[tokens.rows]
-            fits = np.arange(len(widths)) + widths <= np.cumsum(sizes)[tokens.rows]
-            starts = np.flatnonzero(fits & (widths >= min_tokens))
-            ends = starts + widths[starts]
-            words = np.r_[0, np.cumsum(tokens.types == WORD)]
-            wordy = words[ends] - words[starts] >= _LEAST_WORD_SHARE * window
-            for literal, spans in _views(tokens):
-                chosen = starts[wordy | literal], ends[wordy | literal]
+            for view, tokens, spans in _views(texts):
+                least_words = 0 if view == _LITERAL else _LEAST_WORD_SHARE * window
+                chosen = _telling_windows(tokens, window, min_tokens, least_words)
                 item = {
                     "item_id": batch["item_id"].take(first + tokens.rows[chosen[0]]),
                     "numbers": _per_window(tokens.types == NUMBER, *chosen),
                 }
-                yield pa.record_batch(item | _window_columns(tokens, literal, spans, *chosen))
+                yield pa.record_batch(item | _window_columns(tokens, view, spans, *chosen))
 
 
 def _document_windows(batches: Batches, widths: list[int], bloom: Broadcast) -> Batches:
     for batch in batches:
         for first, texts in chunks(batch["text"]) if widths else ():
-            tokens = _tokens(texts)
-            for literal, spans in _views(tokens):
+            for view, tokens, spans in _views(texts):
                 found = [passing(bloom.value, spans.windows(width)) for width in widths]
                 starts = np.concatenate(found)
                 ends = starts + np.repeat(widths, list(map(len, found)))
@@ -199,4 +207,4 @@ def _document_windows(batches: Batches, widths: list[int], bloom: Broadcast) ->
                 if in_one_text.any():
                     chosen = starts[in_one_text], ends[in_one_text]
                     key = {name: batch[name].take(first + tokens.rows[chosen[0]]) for name in KEY}
-                    yield pa.record_batch(key | _window_columns(tokens, literal, spans, *chosen))
+                    yield pa.record_batch(key | _window_columns(tokens, view, spans, *chosen))

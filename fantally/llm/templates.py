@@ -49,6 +49,13 @@ class Tokens(NamedTuple):
         """The hashes of the words, with its type standing in for each slot."""
         return np.where(self.types == WORD, self.values, self.types)
 
+    def with_whole_slots(self) -> "Tokens":
+        """One token for each run of slots of one type, such as ``Mary Jane`` or ``twenty-five``."""
+        opens = np.ones(len(self.types), bool)
+        opens[1:] = (self.types[1:] == WORD) | (np.diff(self.types) | np.diff(self.rows) != 0)
+        starts = np.flatnonzero(opens)
+        return Tokens(self.rows[starts], np.add.reduceat(self.values, starts), self.types[starts])
+
 
 def _class_of(character: str) -> int:
     category = unicodedata.category(character)

@@ -68,6 +68,23 @@ def test_copies_and_consistent_variants_are_found(spark, monkeypatch, filter_wor
     assert found[0][-1] == len(ORIGINAL.split())
 
 
+def test_a_value_may_have_more_or_fewer_words_than_the_one_it_replaces(spark):
+    def question(first, second, last):
+        return QUESTION.format(first, "twenty-five", "km", second, "two hundred", "km", last)
+
+    def flags(values, item):
+        found = find_contamination(texts(spark, values), benchmark(spark, [(1, item)]))
+        return [row[1:3] for row in rows_of(found)]
+
+    longer = question("Mary Jane", "Mary Lou", "Mary Jane")
+    split = question("Mary Jane", "Mary Lou", "Mary Ann")
+    merged = question("Mary Jane", "Mary Jane", "Mary Jane")
+    introduced = "Yesterday " + QUESTION.format("Uma", 4, "km", "Vic", 6, "km", "Uma")
+    variant, clean = (True, False), (False, False)
+    assert flags([longer, introduced, split, merged], ORIGINAL) == [variant, variant, clean, clean]
+    assert flags([ORIGINAL], longer) == [variant]
+
+
 def test_a_match_never_spans_two_documents(spark):
     halves = texts(spark, ["which river flows", "beneath the old bridge"])
     assert drop_contaminated(halves.coalesce(1).sort("doc_id"), benchmark(spark)).count() == 2
