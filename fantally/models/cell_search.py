@@ -2,9 +2,11 @@
 
 Every vector is filed in the cell of its nearest centre, and looks for neighbours in its few nearest
 cells. A crowded cell is split into parts that are all searched, so no candidate is cut off.
+How many cells it takes depends on the vectors, so that is measured before each search.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,9 @@ _MOST_CELLS = 16_384
 # The centres are placed from a sample of this many vectors for each. All vectors are then filed.
 _SAMPLE_PER_CELL = 32
 _CENTRE_STEPS = 3
+# So many terms are searched exactly, among all others, to see which cells their neighbours are in.
+_TRIAL_TERMS = 1_000
+_FOUND = "term string, neighbour string, similarity double"
 _PART = ("cell", "shard", "block")
 
 
@@ -38,24 +43,30 @@ def unpacked(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return _unit(numbers.reshape(len(vectors), -1).astype(np.float32))
 
 
-def nearest_terms(vectors: DataFrame, count: int, probes: int = 16) -> DataFrame:
+def nearest_terms(
+    vectors: DataFrame, count: int, probes: int = 16, recall: float = 0.93
+) -> DataFrame:
     """``(term, rank, neighbour, similarity)`` for a stored table ``(term, vector)``.
 
-    No cell is empty and a term probes over ``count`` of them, so its list is always full.
+    A term searches at least ``probes`` cells, and as many more as a trial needs for ``recall``. No
+    cell is empty and it searches over ``count`` of them, so its list is always full.
     """
     if not (terms := vectors.count()):
         return vectors.selectExpr("term", "0L AS rank", "term AS neighbour", "0D AS similarity")
     centres = vectors.sparkSession.sparkContext.broadcast(_centres(vectors, terms))
 
-    def nearest_cells(batch: pa.Array) -> pa.Array:
-        cells = _nearest(unpacked(batch), centres.value, max(probes, count + 1))
-        return pa.array(list(cells), pa.list_(pa.int64()))
+    def nearest_cells(number: int) -> Column:
+        def of_batch(batch: pa.Array) -> pa.Array:
+            cells = _nearest(unpacked(batch), centres.value, number)
+            return pa.array(list(cells), pa.list_(pa.int64()))
+
+        return F.arrow_udf(of_batch, "array<bigint>")("vector")
 
-    cells = F.arrow_udf(nearest_cells, "array<bigint>")("vector")
     # Terms with one vector tie for everyone, so only the first few can enter any list.
     contenders = top(vectors, count + 1, ["term"], ["vector"])
-    filed = contenders.select("term", "vector", cells[0].alias("cell"))
-    asking = vectors.withColumn("cell", F.explode(cells))
+    filed = contenders.select("term", "vector", nearest_cells(1)[0].alias("cell"))
+    needed = _probes_for(recall, vectors, filed, centres.value, count)
+    asking = vectors.withColumn("cell", F.explode(nearest_cells(max(probes, needed, count + 1))))
     # This has one row for each cell.
     sizes = F.broadcast(_parts(filed, "shards").join(_parts(asking, "blocks"), "cell"))
 
@@ -66,12 +77,35 @@ def nearest_terms(vectors: DataFrame, count: int, probes: int = 16) -> DataFrame
     members = in_parts(filed, _one_of("shards"), _each_of("blocks"))
     askers = in_parts(asking, _each_of("shards"), _one_of("blocks"))
     found = members.cogroup(askers).applyInArrow(
-        lambda shard, block: _best_of(shard, block, count),
-        "term string, neighbour string, similarity double",
+        lambda shard, block: _best_of(shard, block, count), _FOUND
     )
+    return _most_similar(found, count)
+
+
+def _most_similar(found: DataFrame, count: int) -> DataFrame:
     return top(found, count, [F.desc("similarity"), "neighbour"], ["term"])
 
 
+def _probes_for(
+    recall: float, vectors: DataFrame, filed: DataFrame, centres: np.ndarray, count: int
+) -> int:
+    """How many of their nearest cells hold this share of the trial terms' true neighbours."""
+    trial = vectors.orderBy(F.hash("term"), "term").limit(_TRIAL_TERMS).toArrow()
+
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _best_of(pa.table(batch), trial, count)
+            cells = pc.take(batch["cell"], pc.index_in(found["neighbour"], batch["term"]))
+            yield from found.append_column("cell", cells).to_batches()
+
+    exact = _most_similar(filed.mapInArrow(searched, f"{_FOUND}, cell bigint"), count).toArrow()
+    if not len(exact):
+        return 1
+    turns = _nearest(unpacked(trial["vector"]), centres, len(centres)).argsort() + 1
+    askers = pc.index_in(exact["term"], trial["term"]).to_numpy()
+    return math.ceil(np.quantile(turns[askers, exact["cell"].to_numpy()], recall))
+
+
 def _nearest(vectors: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
     """For each vector, the rows of its ``count`` nearest others, ties to the first."""
     blocks = np.array_split(vectors, len(vectors) * len(others) // TERMS_PER_PART**2 + 1)

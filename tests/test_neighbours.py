@@ -42,6 +42,14 @@ def test_splitting_crowded_cells_loses_no_neighbour(spark, monkeypatch):
     assert recall(vectors, nearest_terms(vectors, 3, probes=100), 3) == 1
 
 
+def test_vectors_without_clusters_are_searched_in_as_many_cells_as_recall_needs(spark):
+    points = np.random.default_rng(6).normal(size=(3000, 64))
+    terms = list(map(str, range(len(points))))
+    vectors = spark.createDataFrame(pa.table({"term": terms, "vector": packed(points)}))
+    assert recall(vectors, nearest_terms(vectors, 5, recall=0), 5) < 0.8
+    assert recall(vectors, nearest_terms(vectors, 5), 5) >= 0.9
+
+
 def test_a_misspelling_seen_once_leads_to_the_right_word(spark):
     # The posts are made up.
     chants = [f"cheer{n} name{n} song{n} {end}" for n in range(30) for end in ("now", "ever", "on")]
