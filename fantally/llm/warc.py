@@ -141,7 +141,24 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     revisit. A damaged file fails the job.
     """
     folder = storage.absolute(spark, folder)
-    listing = spark.read.schema(_LISTING).parquet(f"{folder}/listing")
+    return _read_listed(spark.read.schema(_LISTING).parquet(f"{folder}/listing"), folder)
+
+
+def read_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_archives``, for every ``*.warc.gz`` file that any crawler left under a folder.
+
+    Each record must be a gzip member of its own, as is usual. ``file`` is the path within the
+    folder, and ``page_id`` is null unless a record has that field. No files give no rows.
+    """
+    folder = storage.absolute(spark, folder)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.warc.gz")
+    within_folder = F.substr("path", F.lit(len(folder) + 2)).alias("file")
+    records = _read_listed(reader.load(folder, "binaryFile").select(within_folder), folder)
+    # Some writers of WARC 1.0 put angle brackets around a URI.
+    return records.withColumn("url", F.regexp_replace("url", r"\A<(.*)>\z", "$1"))
+
+
+def _read_listed(listing: DataFrame, folder: str) -> DataFrame:
     files = listing.select("file").repartitionByRange(max(listing.count(), 1), "file")
     records = files.mapInArrow(partial(_read_files, folder=folder), from_arrow_schema(_RECORDS))
     types = {"captured_at": "timestamp", "page_id": "bigint"}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fantally.llm import capture_index
 from fantally.llm.capture_index import build_capture_index, merge_sorted, resolve_revisits, url_key
-from fantally.llm.warc import read_archives, write_archives
+from fantally.llm.warc import read_archives, read_crawl, write_archives
 from fantally.llm.warc_records import decode_records, encode_record
 from tests.llm.corpus import bag, documents, prose
 from tests.support import frame
@@ -118,3 +118,44 @@ def test_spellings_of_one_address_share_a_key(spark):
 def test_no_pages_give_no_files_and_an_empty_index(spark, tmp_path):
     index = build_capture_index(archive(spark, [], tmp_path), f"{tmp_path}/index")
     assert resolve_revisits(index).collect() == list(tmp_path.glob("*.warc.gz")) == []
+
+
+def test_files_of_several_crawls_merge_into_one_history_for_each_url(spark, tmp_path):
+    def record(kind, name, url, month, body=b"", refers_to=None):
+        fields = {
+            "WARC-Type": kind,
+            "WARC-Record-ID": name,
+            "WARC-Target-URI": url,
+            "WARC-Date": f"2024-0{month}-15T00:00:00Z",
+            "WARC-Refers-To": refers_to,
+        }
+        return encode_record(fields, b"HTTP/1.1 200 OK\r\n\r\n" + body)
+
+    files = {
+        "a late crawl é/0.warc.gz": [
+            record("warcinfo", "<i>", None, 3),
+            record("response", "<c>", "<https://www.b.example/>", 3, b"changed"),
+            record("revisit", "<d>", "http://a.example/", 3, refers_to="<b>"),
+        ],
+        "early/0.warc.gz": [
+            record("request", "<q>", "http://b.example/", 1),
+            record("response", "<a>", "http://b.example/", 1, b"first"),
+            record("response", "<b>", "http://a.example/", 2, b"same"),
+        ],
+        "early/notes.txt": [b"no archive"],
+    }
+    crawls = tmp_path / "all crawls"
+    crawls.mkdir()
+    assert read_crawl(spark, str(crawls)).collect() == []
+    for name, records in files.items():
+        (crawls / name).parent.mkdir(exist_ok=True)
+        (crawls / name).write_bytes(b"".join(records))
+
+    index = build_capture_index(read_crawl(spark, str(crawls)), f"{tmp_path}/index")
+    history = resolve_revisits(index).orderBy("part", "position")
+    assert history.select("url_key", "record_id", "payload_bytes", "file").collect() == [
+        ("example,a)/", "<b>", 4, "early/0.warc.gz"),
+        ("example,a)/", "<d>", 4, "a late crawl é/0.warc.gz"),
+        ("example,b)/", "<a>", 5, "early/0.warc.gz"),
+        ("example,b)/", "<c>", 7, "a late crawl é/0.warc.gz"),
+    ]
