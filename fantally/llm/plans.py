@@ -20,6 +20,7 @@ from fantally.llm import (
 )
 from fantally.llm.documents import held_out
 from fantally.sources.storage import fresh_path
+from fantally.sources.tables import on_all_cores
 
 SOURCE_WEIGHTS = (1, 2, 3)
 PRUNING_FACTOR = 2.0
@@ -37,6 +38,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, so that every core has some even if they are stored in one piece."""
+    return on_all_cores(read_table(spark, data_dir, "documents"), f"{data_dir}/documents.parquet")
+
+
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~held_out(5, 0))
 
@@ -54,27 +60,27 @@ def learned_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the least id among its near duplicates."""
-    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), 3, 3)
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir), 3, 3)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, learned from four fifths of the labels."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     forest = quality.fit_quality(documents, _training_labels(spark, data_dir))
     return _verdicts(documents, quality.quality_score(forest, "text"), threshold=0.3)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words to take from each document, so that sources weigh 1, 2 and 3 in turn."""
-    plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    plan = mixing.plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every copy of every repeated 400 bytes is removed."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     return repeats.repeated_spans(documents, min_bytes=400, keep_first=False).select(
         "doc_id",
         "n_bytes",
@@ -86,7 +92,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned from three quarters of the documents."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     profiles = language.fit_profiles(documents.where(~held_out(4, 2)))
     guess = language.identify_language(profiles, "text").alias("guess")
     return documents.select("doc_id", held_out(4, 2).alias("held_out"), guess).select(
@@ -126,11 +132,11 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other values, and which."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     return decontamination.find_contamination(documents, read_table(spark, data_dir, "benchmark"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a lexicon learned from four fifths of the labels."""
     score = toxicity.toxicity_score(learned_lexicon(spark, data_dir), "text")
-    return _verdicts(read_table(spark, data_dir, "documents"), score, threshold=0.5)
+    return _verdicts(read_documents(spark, data_dir), score, threshold=0.5)
