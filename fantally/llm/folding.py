@@ -1,6 +1,8 @@
 """Folding the disguises out of words: case, look-alike letters, and digits or signs for letters."""
 
+import sys
 import unicodedata
+from functools import cache
 
 import numpy as np
 
@@ -20,6 +22,7 @@ SUBSTITUTES = dict(zip("0134578!$@", "oieastbisa"))
 I_OR_L = "|"
 
 _HIDDEN, _BREAK, _SIGN, _DIGIT, _LETTER = range(5)
+_ACCENTED_LATIN = [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]
 
 
 def _kind(character: str) -> int:
@@ -40,12 +43,12 @@ def _plain(character: str) -> str:
 def fold(strings: list[str], one: str = SUBSTITUTES["1"]) -> list[str]:
     """Each text as plain lower-case words, with a single space before, between and after them.
 
-    Full-width and other compatibility forms are normalized, and invisible characters and accents
-    dropped. A digit stands for a letter only in a word that has letters, and a sign only directly
-    before a letter or digit, so ``1d10t!`` gives ``idiot`` but ``1337`` stays. The digit 1 is read
-    as ``one``; pass ``I_OR_L`` to leave that open.
+    Full-width and other compatibility forms are normalized, and invisible characters and stray
+    accents dropped. A digit stands for a letter only in a word that has letters, and a sign only
+    directly before a letter or digit, so ``1d10t!`` gives ``idiot`` but ``1337`` stays. The digit 1
+    is read as ``one``; pass ``I_OR_L`` to leave that open.
     """
-    points, offsets = code_points([unicodedata.normalize("NFKD", " " + text) for text in strings])
+    points, offsets = code_points([unicodedata.normalize("NFKC", " " + text) for text in strings])
     if not len(points):
         return []
     alphabet, places = alphabet_of(points)
@@ -72,11 +75,30 @@ def fold(strings: list[str], one: str = SUBSTITUTES["1"]) -> list[str]:
     return [joined[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
+def _without_accents(letter: str) -> str:
+    return unicodedata.normalize("NFD", letter)[0]
+
+
+@cache
+def _skeleton_points() -> np.ndarray:
+    points = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    points[_ACCENTED_LATIN] = [ord(_without_accents(chr(point))) for point in _ACCENTED_LATIN]
+    points[(points == ord("l")) | (points == ord(I_OR_L))] = ord("i")
+    return points
+
+
 def skeleton(folded: str) -> str:
-    """The form that all readings of a folded text have in common."""
-    return folded.replace("l", "i").replace(I_OR_L, "i")
+    """The form that all readings of a folded text have in common, letter for letter."""
+    points = np.frombuffer(folded.encode("utf-32-le"), np.uint32)
+    return _skeleton_points().take(points).tobytes().decode("utf-32-le")
 
 
 def can_spell(written: str, term: str) -> bool:
-    """Whether a folded passage with the ``skeleton`` of a term can be read as that term."""
-    return written == term or all(own in (wanted, I_OR_L) for own, wanted in zip(written, term))
+    """Whether a folded passage with the ``skeleton`` of a term can be read as that term.
+
+    An added accent may be a disguise. One that the term has must be there, as it tells words apart.
+    """
+    return written == term or all(
+        own == I_OR_L or wanted in (own, _without_accents(own))
+        for own, wanted in zip(written, term)
+    )

@@ -24,7 +24,7 @@ def test_disguises_are_folded_away_but_numbers_and_punctuation_are_not():
         "іdіоt, ΜΟRΟΝ": " idiot moron ",
         "ｉｄ\u200bｉｏｔ": " idiot ",
         "$tup!d  tra$h$$$": " stupid trash ",
-        "stüpíd mo\u0308rôn": " stupid moron ",
+        "AÑO mo\u0308r\u0336on": " año möron ",
         "1337 is 4 x 334": " 1337 is 4 x 334 ",
         "": " ",
         "...": " ",
@@ -57,6 +57,13 @@ def test_the_digit_one_stands_for_i_or_l_but_those_letters_stay_apart(spark):
     assert plain < fail < fall
 
 
+def test_an_added_accent_is_a_disguise_but_the_accents_of_a_term_must_be_there(spark):
+    lexicon = Lexicon({"oaf": 1.0, "bête": 1.0})
+    plain, *alike = scores(spark, lexicon, ["oaf", "óäf", "ọaf", "BÊTE", "bêté"])
+    assert plain > 0 and alike == [plain] * 4
+    assert scores(spark, lexicon, ["bete", "béte"]) == [0, 0]
+
+
 def test_words_and_stems_are_learned_from_nothing(spark):
     chance = random.Random(2)
 
