@@ -84,37 +84,45 @@ def retention(mentions: DataFrame) -> DataFrame:
 
 def rank_without_floods(mentions: DataFrame, hourly_limit: int = 10) -> DataFrame:
     """Rank teams, setting aside posts that make more than ``hourly_limit`` in their user's hour."""
-    timed = with_post_time(mentions).withColumn("user_name", known_user("user_name"))
-    totals = timed.groupBy("team").agg(
-        F.count("*").alias("posts"), F.count("user_name").alias("named")
-    )
-    calm = _within_limit(by_known_users(timed), hourly_limit).groupBy("team").count()
-    flooded = F.col("named") - F.zeroifnull("count")
-    adjusted = totals.join(calm, "team", "left").select(
-        "team", (F.col("posts") - flooded).alias("mentions"), flooded.alias("flooded")
+    micros = F.col("micros")
+    in_order = Window.partitionBy("user_name").orderBy(micros)
+    over_limit = micros.isNull() | (F.lag(micros, hourly_limit).over(in_order) > micros - HOUR)
+    with_its_instant = F.bool_or("over_limit").over(Window.partitionBy("user_name", micros))
+    flooded = F.sum(F.when(F.col("floods"), F.col("posts")).otherwise(0))
+    adjusted = (
+        _ends_of_minutes(mentions, hourly_limit + 1)
+        .withColumn("over_limit", over_limit)
+        .withColumn("floods", F.col("user_name").isNotNull() & with_its_instant)
+        .groupBy("team")
+        .agg((F.sum("posts") - flooded).alias("mentions"), flooded.alias("flooded"))
     )
     return with_rank(adjusted, [F.desc("mentions"), "team"])
 
 
-def _within_limit(timed: DataFrame, limit: int) -> DataFrame:
-    """The posts that are among at most ``limit`` of their user in the hour up to them.
+def _ends_of_minutes(mentions: DataFrame, count: int) -> DataFrame:
+    """A row with its ``micros`` for each of an account's first and last ``count`` posts a minute.
 
-    Only the first posts of a clock hour can be, and only the last posts of the clock hour before
-    bear on them. Both are top-k selections, so a flooding account shrinks before the shuffle.
+    The posts between them flood for certain, and those without an account never do. Neither bear
+    on any other, so they are only counted by team, without a time. A flooding account is thus
+    split by minutes, and leaves a bounded number of rows for each.
     """
-    is_context, micros = F.col("is_context"), F.col("micros")
-    sides = timed.withColumn("is_context", F.explode(F.lit([False, True]))).select(
-        "user_name",
-        (period_number("posted_at", HOUR) + is_context.cast("int")).alias("hour"),
-        "is_context",
-        F.unix_micros("posted_at").alias("micros"),
-        "team",
-    )
-    nearest_first = F.abs(micros - F.col("hour") * HOUR)
-    near = top(sides, limit + 1, [nearest_first], ["user_name", "hour", "is_context"])
-    last_hour = Window.partitionBy("user_name", "hour").orderBy(micros).rangeBetween(1 - HOUR, 0)
-    return near.withColumn("recent", F.count("*").over(last_hour)).where(
-        ~is_context & (F.col("recent") <= limit)
+    place, in_minute = F.col("place"), Window.partitionBy("user_name", "minute").orderBy("micros")
+    whole_minute = in_minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    at_an_end = (place <= count) | (place > F.col("size") - count)
+    kept = F.col("user_name").isNotNull() & at_an_end
+    return (
+        with_post_time(mentions)
+        .select(
+            known_user("user_name").alias("user_name"),
+            period_number("posted_at", MINUTE).alias("minute"),
+            F.unix_micros("posted_at").alias("micros"),
+            "team",
+        )
+        .withColumn("place", F.row_number().over(in_minute))
+        .withColumn("size", F.count("*").over(whole_minute))
+        .withColumns({name: F.when(kept, F.col(name)) for name in ("place", "micros")})
+        .groupBy("user_name", "minute", "place", "micros", "team")
+        .agg(F.count("*").alias("posts"))
     )
 
 

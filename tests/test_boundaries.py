@@ -46,6 +46,14 @@ def test_the_eleventh_post_within_an_hour_floods(result):
     ]
 
 
+def test_a_burst_floods_until_its_tenth_last_post_is_an_hour_old(result):
+    burst = [post("#arl", minute(0) + number * TICK) for number in range(40)]
+    for ticks, expected in (29, (0, 1)), (30, (1, 0)):
+        posts = [*burst, post("#kite", minute(60) + ticks * TICK)]
+        ranking = result(mentions.flood_adjusted_ranking, posts=posts)
+        assert ranking == [(1, "Arl", 10, 30), (2, "Kite", *expected)]
+
+
 def test_switches_are_counted_across_minutes_and_ties_go_by_name(result):
     posts = [post("#kite"), post("#arl"), post("#arl", minute(1) - TICK), post("#kite", minute(1))]
     posts += [post("#kite", minute(500)), post("#arl", minute(500) + TICK)]
