@@ -9,6 +9,8 @@ from fantally.operators.joins import join_lookup, join_stored
 from fantally.operators.ordering import with_rank
 from fantally.sources.storage import checkpoint
 
+HASHTAGS_PER_TILE = 128
+
 
 def hashtag_uses(posts: DataFrame) -> DataFrame:
     """One row per post and different ``hashtag`` in it. Works on a stream as well."""
@@ -161,10 +163,14 @@ def _twice_shared_links(groups: DataFrame) -> DataFrame:
 
 
 def _cycles_led_by_hashtags(members: DataFrame) -> DataFrame:
-    standing = F.struct("degree", "node")
-    leaders = members.where("degree >= size").select("group_id", standing.alias("leader"))
+    """A long set is joined with itself in square tiles, so that many tasks share the work."""
+    standing, tile = F.struct("degree", "node"), ["group_id", "row", "column"]
+    parts = F.ceil(F.col("size") / HASHTAGS_PER_TILE)
+    own, each = F.pmod(F.xxhash64("node"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+    leaders = members.where("degree >= size").withColumns({"row": own, "column": each})
     return (
-        leaders.join(members, "group_id")
+        leaders.select(*tile, standing.alias("leader"))
+        .join(members.withColumns({"row": each, "column": own}), tile)
         .where(standing < F.col("leader"))
         .groupBy(F.col("leader.node").alias("a"), F.col("node").alias("b"))
         .count()

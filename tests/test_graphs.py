@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from fantally.operators import hashtags
 from fantally.operators.graphs import connected_components, page_rank
 from fantally.operators.hashtags import conversations, nearest_teams
 from tests.support import frame, rows_of
@@ -66,6 +67,15 @@ def test_conversations_with_a_hub_hashtag_and_huge_posts(spark):
     assert rows_of(conversations(posts_with(spark, groups))) == expected
 
 
+def test_long_posts_of_widely_used_hashtags_lose_no_link_between_tiles(spark, monkeypatch):
+    monkeypatch.setattr(hashtags, "HASHTAGS_PER_TILE", 2)
+    tags = [f"t{number:02}" for number in range(12)]
+    groups = [[tag, f"{tag}_{use}"] for tag in tags for use in range(len(tags))]
+    groups += [tags, *zip(tags[0::2], tags[1::2])]
+    linked = conversations(posts_with(spark, groups)).where("component_size > 1")
+    assert rows_of(linked) == [(tag, tags[place - place % 2], 2) for place, tag in enumerate(tags)]
+
+
 def test_nearest_teams_meet_in_the_middle_of_a_chain(spark):
     chain = ["east", "a", "b", "c", "d", "e", "west"]
     posts = posts_with(spark, [*pairwise(chain), ["far", "off"]])
