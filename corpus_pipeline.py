@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fantally.llm import decontamination, mixing, repeats, simhash, toxicity
-from fantally.llm.plans import SOURCE_WEIGHTS, learned_lexicon, read_table
+from fantally.llm.plans import SOURCE_WEIGHTS, learned_lexicon, read_documents, read_table
 from fantally.session import job_session
 from fantally.sources.storage import fresh_path, save_step, saved_steps
 
@@ -60,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     The last one is written to ``output_dir``, which must be new, or else to the shared folder.
     """
     *cleaning, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     with saved_steps(spark, "pipeline") as save:
         for _, stage in cleaning:
             docs = save(stage(spark, docs, sf_dir))
