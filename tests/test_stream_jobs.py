@@ -5,7 +5,7 @@ All posts here are made up.
 
 import os
 import threading
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -15,6 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fantally.plans import streams_sql
 from fantally.plans.shared_sql import POSTS
+from fantally.session import session_settings
+from fantally.sources import storage
 from fantally.sources.feed_csv import HEADER, watch_feed
 from fantally.sources.tables import read_table, read_tables
 from fantally.streaming.file_order import LeaderChanges, MentionLedger, WatermarkedCounts
@@ -115,6 +117,44 @@ def teams(spark):
     return frame(spark, awkward.TEAMS, "teams")
 
 
+def deliveries(spark, files, files_per_batch):
+    posts = [(number, 1, "t", "u", "#arl", "AR") for number in range(files)]
+    listed = [(number, "any", datetime(2025, 1, 1)) for number in range(files)]
+    tables = frame(spark, posts, "posts"), frame(spark, listed, "feed_files")
+    return replay_deliveries(*tables, "audited", lambda _: files_per_batch)
+
+
+def test_the_watched_folder_of_a_replay_does_not_fill_up(spark, teams, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path))
+    watched = []
+
+    class Counting(AuditedRanking):
+        def _publish(self, posts, batch):
+            watched.append(len(list(tmp_path.glob("replay-*/landed/**/*.csv"))))
+            super()._publish(posts, batch)
+
+    with deliveries(spark, 7, 2) as replay:
+        log = replay.run(Counting(teams, str(tmp_path / "output")))
+    assert watched == [2, 2, 2, 1]
+    assert rows_of(log["file_id", "batch_no"]) == [(number, number // 2) for number in range(7)]
+
+
+def test_small_files_of_a_replay_take_no_listing_job_and_few_tasks(spark, teams, tmp_path):
+    tracker, seen = spark.sparkContext.statusTracker(), []
+
+    class Counting(AuditedRanking):
+        def _publish(self, posts, batch):
+            (query,) = spark.streams.active
+            seen.append((tracker.getJobIdsForGroup(str(query.runId)), posts.rdd.getNumPartitions()))
+
+    untuned = session_settings(spark, {"spark.sql.files.openCostInBytes": "128m"})
+    with untuned, deliveries(spark, 200, 200) as replay:
+        replay.run(Counting(teams, str(tmp_path)))
+    ((jobs_before_the_batch, tasks),) = seen
+    assert jobs_before_the_batch == []
+    assert tasks <= spark.sparkContext.defaultParallelism
+
+
 @pytest.fixture
 def folders(tmp_path):
     """The watched folder, the checkpoint and the output."""
