@@ -3,6 +3,10 @@
 Every vector is filed in the cell of its nearest centre, and looks for neighbours in its few nearest
 cells. A crowded cell is split into parts that are all searched, so no candidate is cut off.
 How many cells it takes depends on the vectors, so that is measured before each search.
+
+Parts are bundled into *shards*, and a vector travels once to a shard, however many parts it
+searches there. A first look into its very nearest cells gives it a *floor*, a similarity that its
+neighbours are sure to reach. What lies below that is never sorted or shuffled.
 """
 
 import math
@@ -11,12 +15,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from fantally.functions.constants import constant
 from fantally.operators.ordering import top
+from fantally.sources.storage import checkpoint
 
 TERMS_PER_PART = 2_000
+ASKERS_PER_BLOCK = 50_000
+# The parts that a vector searches in a shard are the bits of one 64-bit number.
+PARTS_PER_SHARD = 63
 
 _MOST_CELLS = 16_384
 # The centres are placed from a sample of this many vectors for each. All vectors are then filed.
@@ -24,8 +34,15 @@ _SAMPLE_PER_CELL = 32
 _CENTRE_STEPS = 3
 # So many terms are searched exactly, among all others, to see which cells their neighbours are in.
 _TRIAL_TERMS = 1_000
+_FIRST_PROBES = 3
+_NO_FLOOR = -2.0
+# More than a cosine in single precision can differ from the similarity that is reported.
+_ROUNDING = 1e-4
+_VECTORS_AT_ONCE = 512
 _FOUND = "term string, neighbour string, similarity double"
-_PART = ("cell", "shard", "block")
+
+# Rows of askers, rows of members, and their similarities.
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -55,28 +72,67 @@ def nearest_terms(
         return vectors.selectExpr("term", "0L AS rank", "term AS neighbour", "0D AS similarity")
     centres = vectors.sparkSession.sparkContext.broadcast(_centres(vectors, terms))
 
-    def nearest_cells(number: int) -> Column:
-        def of_batch(batch: pa.Array) -> pa.Array:
-            cells = _nearest(unpacked(batch), centres.value, number)
-            return pa.array(list(cells), pa.list_(pa.int64()))
-
-        return F.arrow_udf(of_batch, "array<bigint>")("vector")
+    def nearest_cell(batch: pa.Array) -> pa.Array:
+        return pa.array(_nearest(unpacked(batch), centres.value, 1)[:, 0])
 
     # Terms with one vector tie for everyone, so only the first few can enter any list.
     contenders = top(vectors, count + 1, ["term"], ["vector"])
-    filed = contenders.select("term", "vector", nearest_cells(1)[0].alias("cell"))
-    needed = _probes_for(recall, vectors, filed, centres.value, count)
-    asking = vectors.withColumn("cell", F.explode(nearest_cells(max(probes, needed, count + 1))))
-    # This has one row for each cell.
-    sizes = F.broadcast(_parts(filed, "shards").join(_parts(asking, "blocks"), "cell"))
+    cell = F.arrow_udf(nearest_cell, "bigint")("vector")
+    filed = checkpoint(contenders.select("term", "vector", cell.alias("cell")))
+    probes = max(probes, _probes_for(recall, vectors, filed, centres.value, count), count + 1)
+    members, cell_of_part = _in_parts(filed)
 
-    def in_parts(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
-        placed = rows.join(sizes, "cell").select("cell", shard, block, "term", "vector")
-        return placed.toDF(*_PART, "term", "vector").groupBy(*_PART)
+    def search(askers: DataFrame, cells: int) -> DataFrame:
+        wanted = F.posexplode(_wanted_parts(centres, cell_of_part, cells)).alias("shard", "parts")
+        asking = askers.select("term", "vector", "floor", wanted).where(F.col("parts") != 0)
+        return _search_shards(members, asking, count)
 
-    members = in_parts(filed, _one_of("shards"), _each_of("blocks"))
-    askers = in_parts(asking, _each_of("shards"), _one_of("blocks"))
-    found = members.cogroup(askers).applyInArrow(
+    first = search(vectors.withColumn("floor", F.lit(_NO_FLOOR)), min(probes, _FIRST_PROBES))
+    floors = first.where(F.col("rank") == count).select("term", F.col("similarity").alias("floor"))
+    floored = vectors.join(floors, "term", "left").fillna(_NO_FLOOR, ["floor"])
+    return search(checkpoint(floored), probes)
+
+
+def _in_parts(filed: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The filed vectors with their ``shard`` and ``part`` in it, and the cell of each part."""
+    # This has one row for each cell.
+    cells, sizes = np.array(sorted(filed.groupBy("cell").count().collect())).T
+    cell_of_part = np.repeat(cells, -(-sizes // TERMS_PER_PART))
+    starts = constant(np.searchsorted(cell_of_part, range(cells[-1] + 2)).tolist(), "array<bigint>")
+    start, end = (F.get(starts, F.col("cell").cast("int") + step) for step in (0, 1))
+    part = start + _one_of(end - start)
+    places = {"shard": (part / PARTS_PER_SHARD).cast("int"), "part": part % PARTS_PER_SHARD}
+    return filed.withColumns(places).drop("cell"), cell_of_part
+
+
+def _wanted_parts(centres: Broadcast, cell_of_part: np.ndarray, cells: int) -> Column:
+    """For each shard, the bits of its parts that belong to the ``cells`` nearest to a vector."""
+
+    def of_batch(batch: pa.Array) -> pa.Array:
+        parts = np.arange(len(cell_of_part), dtype=np.int64)
+        bits, starts = 1 << parts % PARTS_PER_SHARD, parts[::PARTS_PER_SHARD]
+        wanted = [
+            np.add.reduceat(_is_largest(cosines, cells)[:, cell_of_part] * bits, starts, axis=1)
+            for _, cosines in _cosines(unpacked(batch), centres.value)
+        ]
+        return pa.array(list(np.vstack(wanted)), pa.list_(pa.int64()))
+
+    # Otherwise Spark computes it a second time, only to see that it is not empty.
+    return F.arrow_udf(of_batch, "array<bigint>").asNondeterministic()("vector")
+
+
+def _search_shards(members: DataFrame, asking: DataFrame, count: int) -> DataFrame:
+    """Bring each shard together with each block of the vectors that ask it."""
+    blocks = F.ceil(F.count("*") / ASKERS_PER_BLOCK).alias("blocks")
+    # This has one row for each shard.
+    sizes = F.broadcast(checkpoint(asking.groupBy("shard").agg(blocks)))
+
+    def in_blocks(rows: DataFrame, block: Column) -> GroupedData:
+        placed = rows.join(sizes, "shard").select(*rows.columns, block)
+        return placed.toDF(*rows.columns, "block").groupBy("shard", "block")
+
+    shards, askers = in_blocks(members, _each_of("blocks")), in_blocks(asking, _one_of("blocks"))
+    found = shards.cogroup(askers).applyInArrow(
         lambda shard, block: _best_of(shard, block, count), _FOUND
     )
     return _most_similar(found, count)
@@ -90,7 +146,9 @@ def _probes_for(
     recall: float, vectors: DataFrame, filed: DataFrame, centres: np.ndarray, count: int
 ) -> int:
     """How many of their nearest cells hold this share of the trial terms' true neighbours."""
-    trial = vectors.orderBy(F.hash("term"), "term").limit(_TRIAL_TERMS).toArrow()
+    drawn = vectors.orderBy(F.hash("term"), "term").limit(_TRIAL_TERMS)
+    trial = drawn.withColumns({"parts": F.lit(1), "floor": F.lit(_NO_FLOOR)}).toArrow()
+    members = filed.withColumn("part", F.lit(0))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,7 +156,7 @@ def _probes_for(
             cells = pc.take(batch["cell"], pc.index_in(found["neighbour"], batch["term"]))
             yield from found.append_column("cell", cells).to_batches()
 
-    exact = _most_similar(filed.mapInArrow(searched, f"{_FOUND}, cell bigint"), count).toArrow()
+    exact = _most_similar(members.mapInArrow(searched, f"{_FOUND}, cell bigint"), count).toArrow()
     if not len(exact):
         return 1
     turns = _nearest(unpacked(trial["vector"]), centres, len(centres)).argsort() + 1
@@ -106,13 +164,30 @@ def _probes_for(
     return math.ceil(np.quantile(turns[askers, exact["cell"].to_numpy()], recall))
 
 
+def _cosines(vectors: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """A few vectors at a time: the row of the first, and their cosines with all the others."""
+    for start in range(0, len(vectors), _VECTORS_AT_ONCE):
+        yield start, vectors[start : start + _VECTORS_AT_ONCE] @ others.T
+
+
 def _nearest(vectors: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
     """For each vector, the rows of its ``count`` nearest others, ties to the first."""
-    blocks = np.array_split(vectors, len(vectors) * len(others) // TERMS_PER_PART**2 + 1)
+    blocks = (cosines for _, cosines in _cosines(vectors, others))
     if count == 1:
-        return np.vstack([(block @ others.T).argmax(axis=1, keepdims=True) for block in blocks])
-    orders = (np.argsort(-block @ others.T, kind="stable") for block in blocks)
-    return np.vstack([order[:, :count].copy() for order in orders])
+        return np.vstack([block.argmax(axis=1, keepdims=True) for block in blocks])
+    return np.vstack([np.argsort(-block, kind="stable")[:, :count].copy() for block in blocks])
+
+
+def _is_largest(values: np.ndarray, count: int) -> np.ndarray:
+    """Mark the ``count`` largest values of each row, ties to the first, without sorting it."""
+    count = min(count, values.shape[1])
+    least = np.partition(values, -count)[:, [-count]]
+    marked = values >= least
+    surplus = marked.sum(axis=1, keepdims=True) - count
+    rows = np.flatnonzero(surplus)
+    tied = values[rows] == least[rows]
+    marked[rows] &= ~tied | (tied[:, ::-1].cumsum(axis=1)[:, ::-1] > surplus[rows])
+    return marked
 
 
 def _centres(vectors: DataFrame, terms: int) -> np.ndarray:
@@ -128,11 +203,7 @@ def _centres(vectors: DataFrame, terms: int) -> np.ndarray:
     return centres[np.unique(_nearest(sample, centres, 1))]
 
 
-def _parts(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("cell").agg(F.ceil(F.count("*") / TERMS_PER_PART).alias(name))
-
-
-def _one_of(parts: str) -> Column:
+def _one_of(parts: Column | str) -> Column:
     return F.pmod(F.xxhash64("term"), parts)
 
 
@@ -141,13 +212,46 @@ def _each_of(parts: str) -> Column:
 
 
 def _best_of(members: pa.Table, askers: pa.Table, count: int) -> pa.Table:
+    """Each asker's ``count`` most similar members in its ``parts``, down to its ``floor``."""
     schema = pa.schema({"term": pa.string(), "neighbour": pa.string(), "similarity": pa.float64()})
     if not len(members) or not len(askers):
         return schema.empty_table()
     members = members.sort_by("term")
-    offered, asked = unpacked(members["vector"]), unpacked(askers["vector"])
-    best = _nearest(asked, offered, count + 1)
-    rows, best = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-    cosines = (asked[rows] * offered[best]).sum(axis=1, dtype=np.float64).round(6).clip(-1, 1)
+    offered, parts = members["vector"].combine_chunks(), members["part"].to_numpy()
+    asked, wanted = unpacked(askers["vector"]), askers["parts"].to_numpy()
+    floors = askers["floor"].to_numpy() - _ROUNDING
+    # An asker may find itself, so one more is kept.
+    pairs, kept = [], count + 1
+    for part in np.unique(parts):
+        asking, inside = np.flatnonzero(wanted >> part & 1), np.flatnonzero(parts == part)
+        close = _close_pairs(asked[asking], unpacked(offered.take(inside)), floors[asking], kept)
+        pairs += [(asking[rows], inside[best], cosines) for rows, best, cosines in close]
+        if sum(len(rows) for rows, _, _ in pairs) > 2 * kept * len(askers):
+            pairs = [_best_pairs(pairs, kept)]
+    if not pairs:
+        return schema.empty_table()
+    rows, best, cosines = _best_pairs(pairs, kept)
     found = pa.table([askers["term"].take(rows), members["term"].take(best), cosines], schema)
     return found.filter(pc.field("term") != pc.field("neighbour"))
+
+
+def _close_pairs(
+    asked: np.ndarray, offered: np.ndarray, floors: np.ndarray, count: int
+) -> Iterator[_Pairs]:
+    """Each asked vector with those of its ``count`` nearest offered ones that reach its floor."""
+    for start, rough in _cosines(asked, offered):
+        hopeful = np.flatnonzero(rough.max(axis=1) >= floors[start : start + len(rough)])
+        rough = rough[hopeful]
+        rows, best = np.divmod(np.flatnonzero(_is_largest(rough, count)), len(offered))
+        reaches = rough[rows, best] >= floors[start + hopeful[rows]]
+        rows, best = start + hopeful[rows[reaches]], best[reaches]
+        cosines = (asked[rows] * offered[best]).sum(axis=1, dtype=np.float64)
+        yield rows, best, cosines.round(6).clip(-1, 1)
+
+
+def _best_pairs(pairs: list[_Pairs], count: int) -> _Pairs:
+    """The ``count`` most similar pairs of each asker, ties to the first member."""
+    rows, best, cosines = map(np.concatenate, zip(*pairs))
+    order = np.lexsort((best, -cosines, rows))
+    order = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < count]
+    return rows[order], best[order], cosines[order]

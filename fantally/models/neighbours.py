@@ -5,6 +5,9 @@ chance would have it. Its ties are hashed into a vector of fixed width, so a spe
 once has a vector like any other. Two terms are as similar as the cosine of their vectors.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -54,16 +57,10 @@ def context_vectors(posts: DataFrame, reach: int = 8) -> DataFrame:
 
 def _ties(texts: DataFrame, reach: int, save: Save) -> DataFrame:
     """``(number, context, weight)``: how often two terms meet, times their positive information."""
-    numbers = F.col("numbers")
-    spans = [
-        F.arrays_zip(numbers.alias("a"), F.slice(numbers, 1 + distance, F.size(numbers)).alias("b"))
-        for distance in range(1, reach + 1)
-    ]
     near = save(
-        texts.select(F.inline(F.concat(*spans)))
-        .where(F.col("a") != F.col("b"))
+        texts.mapInArrow(partial(_meetings, reach=reach), "a bigint, b bigint, together bigint")
         .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.count("*").alias("together"))
+        .agg(F.sum("together").alias("together"))
     )
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("number", "context")
     pairs = near.select(both_ways, "together")
@@ -76,6 +73,22 @@ def _ties(texts: DataFrame, reach: int, save: Save) -> DataFrame:
     return pairs.select("number", "context", weight.alias("weight"))
 
 
+def _meetings(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+    """How often two different numbers stand at most ``reach`` apart in the texts of each batch."""
+    for batch in batches:
+        coded = batch["numbers"].flatten().dictionary_encode()
+        codes = coded.indices.to_numpy().astype(np.int64)
+        owners = batch["numbers"].value_parent_indices().to_numpy()
+        met = []
+        for distance in range(1, reach + 1):
+            a, b = codes[:-distance], codes[distance:]
+            near = (owners[:-distance] == owners[distance:]) & (a != b)
+            met.append((np.minimum(a, b) << 32 | np.maximum(a, b))[near])
+        pairs, together = np.unique(np.concatenate(met), return_counts=True)
+        a, b = map(coded.dictionary.take, np.divmod(pairs, 1 << 32))
+        yield pa.record_batch({"a": a, "b": b, "together": together})
+
+
 def _dense(values: pa.Array) -> pa.Array:
     axes, amounts = values.flatten().flatten()
     vectors = np.zeros((len(values), _WIDTH))

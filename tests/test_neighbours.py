@@ -1,6 +1,7 @@
 """Word neighbours against brute force, planted nicknames and the hand-kept dictionary."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 
 from fantally.models import cell_search
 from fantally.models.cell_search import nearest_terms, packed, unpacked
-from fantally.models.neighbours import context_vectors, similar_terms
+from fantally.models.neighbours import _meetings, context_vectors, similar_terms
 from fantally.plans import learning
 from fantally.sources.tables import read_table
 from tests.support import frame, rows_of, run_sql
@@ -50,6 +51,53 @@ def test_vectors_without_clusters_are_searched_in_as_many_cells_as_recall_needs(
     assert recall(vectors, nearest_terms(vectors, 5), 5) >= 0.9
 
 
+def test_searching_many_cells_leaves_few_candidates_to_rank(spark, monkeypatch):
+    candidates, most_similar = [], cell_search._most_similar
+
+    def counting(found, count):
+        candidates.append(found.count())
+        return most_similar(found, count)
+
+    monkeypatch.setattr(cell_search, "_most_similar", counting)
+    points = np.random.default_rng(8).normal(size=(2000, 32))
+    terms = list(map(str, range(len(points))))
+    vectors = spark.createDataFrame(pa.table({"term": terms, "vector": packed(points)}))
+    assert recall(vectors, nearest_terms(vectors, 5, probes=100), 5) == 1
+    assert sum(candidates) <= 50 * len(points)
+
+
+def test_shards_and_blocks_change_no_neighbour_and_no_tie(spark, monkeypatch):
+    points = np.random.default_rng(9).normal(size=(400, 8))
+    points[:150] = np.eye(8)[np.arange(150) % 3]
+    points[150:170] = 0
+    terms = list(map(str, range(len(points))))
+    vectors = spark.createDataFrame(pa.table({"term": terms, "vector": packed(points)}))
+    whole = rows_of(nearest_terms(vectors, 3, probes=5, recall=0))
+    assert [row[2] for row in whole if row[0] == "99"] == ["0", "102", "105"]
+    monkeypatch.setattr(cell_search, "TERMS_PER_PART", 2)
+    monkeypatch.setattr(cell_search, "ASKERS_PER_BLOCK", 70)
+    assert rows_of(nearest_terms(vectors, 3, probes=5, recall=0)) == whole
+
+
+@pytest.mark.parametrize("reach", [1, 3, 40])
+def test_terms_meet_only_within_reach_and_within_one_text(reach):
+    texts = [[0, 5, -7, 5, 5, 1 << 62, 0], [], None, [0, 0], [0, -7, 9, 5, 0]]
+    table = pa.table({"numbers": pa.array(texts, pa.list_(pa.int64()))})
+    expected = Counter(
+        frozenset((a, b))
+        for text in filter(None, texts)
+        for place, a in enumerate(text, start=1)
+        for b in text[place : place + reach]
+        if a != b
+    )
+    for texts_per_batch in (1, 3, 5):
+        found = Counter()
+        for batch in _meetings(table.to_batches(texts_per_batch), reach):
+            for row in batch.to_pylist():
+                found[frozenset((row["a"], row["b"]))] += row["together"]
+        assert found == expected
+
+
 def test_a_misspelling_seen_once_leads_to_the_right_word(spark):
     # The posts are made up.
     chants = [f"cheer{n} name{n} song{n} {end}" for n in range(30) for end in ("now", "ever", "on")]
