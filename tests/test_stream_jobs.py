@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fantally.plans import streams_sql
 from fantally.plans.shared_sql import POSTS
-from fantally.session import session_settings
+from fantally.session import SHUFFLE_PARTITIONS, session_settings
 from fantally.sources import storage
 from fantally.sources.feed_csv import HEADER, watch_feed
 from fantally.sources.tables import read_table, read_tables
@@ -155,6 +155,16 @@ def test_small_files_of_a_replay_take_no_listing_job_and_few_tasks(spark, teams,
     assert tasks <= spark.sparkContext.defaultParallelism
 
 
+def test_a_longer_feed_gives_a_batch_no_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("fantally.streaming.replay.LEAST_BYTES_PER_TASK", 1)
+    monkeypatch.setattr("fantally.streaming.replay._MOST_BYTES_PER_TASK", 1)
+    tasks = []
+    for files in (2, 20):
+        with session_settings(spark, {SHUFFLE_PARTITIONS: "200"}), deliveries(spark, files, 1):
+            tasks.append(spark.conf.get(SHUFFLE_PARTITIONS))
+    assert tasks[0] == tasks[1]
+
+
 @pytest.fixture
 def folders(tmp_path):
     """The watched folder, the checkpoint and the output."""
