@@ -90,6 +90,21 @@ def test_sample_documents_lose_every_copy(spark, sample_dir):
     ]
 
 
+def test_shared_passages_go_from_400_bytes_and_n_bytes_is_the_input_length(spark, tmp_path):
+    # Two passages of 67 words each, made up for the test.
+    words = prose(random.Random(5), 134).replace("é", "e")
+    short, long = words[:399], words[402:802]
+    values = [f"[{short}]", f"<{short}>", f"[{long}]", f"<{long}>"]
+    texts(spark, values)["doc_id", "text"].write.parquet(str(tmp_path / "documents.parquet"))
+    digests = [hashlib.sha256(kept.encode()).hexdigest() for kept in [*values[:2], "[]", "<>"]]
+    assert rows_of(plans.repeated_passages(spark, str(tmp_path))) == [
+        (0, 401, 0, 0, digests[0]),
+        (1, 401, 0, 0, digests[1]),
+        (2, 402, 400, 1, digests[2]),
+        (3, 402, 400, 1, digests[3]),
+    ]
+
+
 def test_odd_rows_lose_every_copy(spark):
     rows = odd_documents()
     rows.append((7, rows[4][1][120_000:270_000], None, None))
