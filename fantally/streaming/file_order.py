@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fantally.functions.times import HOUR, period_number, utc_hour
 from fantally.operators.feed import FILE_ORDER
-from fantally.operators.joins import join_stored
+from fantally.operators.joins import join_lookup
 from fantally.operators.ordering import (
     Running,
     greatest_before,
@@ -209,17 +209,18 @@ class WatermarkedCounts(_InFileOrder):
                 self._counts.upsert(self._per_hour(judged.where(~is_open)), batch)
 
     def _files(self, posts: DataFrame, batch: int) -> DataFrame:
-        files = (
+        """A row for each file and one for the snapshot. The running maximum reads them twice."""
+        return (
             posts.groupBy(*FILE_ORDER)
             .agg(F.max("posted_at").alias("newest"), F.count("*").alias("posts"))
             .unionByName(self._newest.read_previous(batch), allowMissingColumns=True)
         )
-        return _file_by_file(files, "newest_before", greatest_before("newest"))
 
     def _judged(self, posts: DataFrame, files: DataFrame) -> DataFrame:
-        marks = files.select("file_id", "posts", "newest_before")
+        in_order = _file_by_file(files, "newest_before", greatest_before("newest"))
+        marks = in_order.select("file_id", "posts", "newest_before")
         age = F.zeroifnull(F.unix_micros("newest_before") - F.unix_micros("posted_at"))
-        joined = join_stored(posts, marks, "file_id", weight="posts")
+        joined = join_lookup(posts, marks, "file_id", weight="posts")
         return joined.select(*posts.columns, (age > self._allowed_delay).alias("is_late"))
 
     @staticmethod

@@ -32,7 +32,7 @@ from fantally.streaming.replay import (
 from fantally.streaming.runner import run_live, run_one_batch
 from fantally.streaming.windows import HourlyRanking, TrendingHashtags, UserSessions
 from tests import awkward
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import assert_matches_sql, frame, plan_of, rows_of
 
 FREQUENT_HASHTAGS = f"""
 WITH {POSTS}
@@ -260,6 +260,41 @@ def test_late_posts_are_set_aside_and_a_future_post_moves_no_watermark(spark, te
     assert [row[2:] for row in rows_of(job.read())] == [(1, 1), (1, 1), (1, 0)]
 
 
+def test_the_watermark_sums_up_the_files_of_a_batch_once(spark, teams, tmp_path, monkeypatch):
+    plans = []
+
+    def cached(rows):
+        plans.append(plan_of(rows.select("*")))
+        return storage.cached(rows)
+
+    monkeypatch.setattr("fantally.streaming.file_order.cached", cached)
+    batches = [[0, 130], [69, 70]]
+    run_file_by_file(spark, WatermarkedCounts(teams, str(tmp_path)), batches)
+    assert "".join(plans).count("partial_max(posted_at") == len(batches)
+
+
+def test_the_watermark_outlasts_odd_posts_and_batches_without_mentions(spark, teams, tmp_path):
+    def at(minute):
+        return (awkward.START + timedelta(minutes=minute)).isoformat()
+
+    posts = [
+        (0, 1, at(900), "u", None, None),
+        (1, 1, at(130), "u", "#arl", None),
+        (1, 1, None, "u", "#arl", None),
+        (2, 1, at(900), "u", "", None),
+        *[(3, None, at(0), None, "late #arl", None)] * 2,
+        (4, 1, at(70), "", "#arl", None),
+        (4, 1, at(69), "", "#ARL", None),
+    ]
+    files = [(number, "any", awkward.START + timedelta(days=1 + number)) for number in range(5)]
+    tables = frame(spark, posts, "posts"), frame(spark, files, "feed_files")
+    job = WatermarkedCounts(teams, str(tmp_path))
+    with replay_in_landing_order(*tables, portions=5) as replay:
+        assert [row[2:] for row in rows_of(replay.run(job))] == [(0, 2), (1, 1), (1, 0)]
+    late = job.read_late_posts().select("file_id", "id", "user_name", "text")
+    assert rows_of(late) == [*[(3, None, None, "late #arl")] * 2, (4, 1, "", "#ARL")]
+
+
 def test_the_ledger_gives_the_ranking_after_any_file(spark, teams, tmp_path):
     job = MentionLedger(teams, str(tmp_path))
     landed_at = run_file_by_file(spark, job, [[0, 1], [2], [3, 4]])
