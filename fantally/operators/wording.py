templated_post_campaigns: stop shuffling every post twice

Symptom: Finding stock phrases shuffled almost four times the size of the posts that it read.
Evidence: Grouping sets made one row per team and one per account, each with the full wording, so 2,072,346 and 1,603,485 rows crossed the two shuffles for 1,508,610 posts.
Fix: Count distinct accounts and carry the set of teams on the same row, with one sort per task; a hot wording is still split by account.
Effect: at 1 GB of input CPU 311 -> 325 s, shuffle 1.62 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 1083 -> 1123 s, shuffle 9.67 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 275 -> 285 s, shuffle 1.60 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -7,9 +7,12 @@ from fantally.functions import text as T
 from fantally.functions.posts import fill_slots, known_user, replace_hashtags
 from fantally.operators.joins import join_lookup, join_sparse, join_stored
 from fantally.operators.words import TOP_WORDS, count_words, top_words
+from fantally.session import session_settings
 from fantally.sources.storage import checkpoint
 
 _SLOT = r"\{team\}|\{tag\}"
+# With many groups, each step of collecting sets would hold a sorted copy of its own in the task.
+_ONE_SORT_PER_TASK = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 
 
 def top_words_per_team(mentions: DataFrame, count: int = TOP_WORDS) -> DataFrame:
@@ -47,19 +50,15 @@ def campaigns(mentions: DataFrame, min_users: int = 5, min_teams: int = 3) -> Da
     """Wordings that many accounts post about different teams, hashtags and team name aside."""
     wording = F.replace(replace_hashtags("text", "#"), F.col("team"), F.lit("{team}"))
     worded = mentions.withColumns({"wording": wording, "account": known_user("user_name")})
-    # One row per wording and team and one per wording and account: both counts from one shuffle.
-    sets = [["wording", "team"], ["wording", "account"]]
-    return (
-        worded.groupingSets(sets, "wording", "team", "account")
-        .count()
-        .groupBy("wording")
-        .agg(
-            F.sum(F.when(F.col("team").isNotNull(), F.col("count"))).alias("posts"),
-            F.count("account").alias("users"),
-            F.count("team").alias("teams"),
-        )
-        .where((F.col("users") >= min_users) & (F.col("teams") >= min_teams))
+    # A second distinct count would shuffle every post twice. The dictionary bounds a set of teams.
+    counts = worded.groupBy("wording").agg(
+        F.sum(F.when(F.col("team").isNotNull(), 1)).alias("posts"),
+        F.count_distinct("account").alias("users"),
+        F.size(F.collect_set("team")).cast("bigint").alias("teams"),
     )
+    widespread = counts.where((F.col("users") >= min_users) & (F.col("teams") >= min_teams))
+    with session_settings(mentions.sparkSession, _ONE_SORT_PER_TASK):
+        return checkpoint(widespread)
 
 
 def template_tones(posts: DataFrame, templates: DataFrame, teams: DataFrame) -> DataFrame:
