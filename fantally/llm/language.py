document_languages: sort fewer, narrower keys for n-gram profiles

Symptom: Identifying languages spent almost nine tenths of its CPU time in Python.
Evidence: A profile put most of that in building and sorting about three 64-bit keys per character, kept apart by document even when only totals per language were needed.
Fix: Sort one three-character window per character, by document or by language, read the shorter n-grams off its prefixes, and keep sort keys in the narrowest type that fits.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 529 -> 316 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3961 -> 1642 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 50 -> 23 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 272 -> 203 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,7 +7,7 @@ place in the language's profile, with the greatest penalty for one that is missi
 
 import unicodedata
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,8 @@ UNDETERMINED = "und"
 
 # Over the number of languages that have an ISO 639 code. It bounds what is sent to every executor.
 _MOST_LANGUAGES = 10_000
-# Unicode has under 2^18 letters and marks. Three of them and a chunk's row number fill 64 bits.
-_LETTER_BITS = 18
-_GRAM_BITS = 3 * _LETTER_BITS
+# Among the codes of a chunk's characters, 0 stands for none and the letters follow the space.
+_SPACE = 1
 _CODE_POINT_BITS = 21
 _CHUNKS_PER_SUM = 32
 
@@ -96,12 +95,12 @@ def identify_language(profiles: Profiles, text: Column | str, document_size: int
     return map_texts(identified, text, "lang string, score double")
 
 
-def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, n-grams and counts, sorted by both. An n-gram is its code points packed in an integer.
+def _gram_counts(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Groups, n-grams and counts, sorted by both. An n-gram is its code points in one integer.
 
-    Texts are lower-cased and composed, and all but letters and marks become single spaces.
+    ``groups`` numbers the texts from 0, and those with the same number are counted together.
     """
-    counted = [_count_part(part) for part in in_parts(texts)]
+    counted = [_count_part(part, groups) for part in in_parts(texts)]
     if len(counted) == 1:
         return counted[0]
     _, grams, counts = map(np.concatenate, zip(*counted))
@@ -109,41 +108,65 @@ def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.zeros_like(grams), grams, np.bincount(numbers, counts).astype(np.int64)
 
 
-def _count_part(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _count_part(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every n-gram is the prefix of a window, so one sort of the windows counts all lengths."""
+    windows, letters = _sorted_windows(texts, groups)
+    starts, base = group_starts(windows), len(letters)
+    owners, *prefixes = (windows[starts] // base**dropped for dropped in (3, 2, 1, 0))
+
+    # A row for each distinct window and a column for each length: row by row, that is in order.
+    counts = np.zeros((len(starts), 3), np.int64)
+    for column, prefix in enumerate(prefixes):
+        firsts = group_starts(prefix)
+        counts[firsts, column] = np.diff(starts[firsts], append=len(windows))
+    grams, in_words = _spelled([owners, *prefixes], letters)
+    kept = np.flatnonzero(in_words & (counts > 0))
+    return owners[kept // 3].astype(np.int64), grams.take(kept), counts.take(kept)
+
+
+def _sorted_windows(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All runs of three characters as sorted numbers, and the code point of each character code.
+
+    The digits of a number are its group and three codes, with the number of codes as their base.
+    Texts are lower-cased and composed, and all but letters and marks become spaces.
+    """
     strings = [unicodedata.normalize("NFC", " " + text.lower()) for text in decoded(texts)]
-    points, offsets = code_points(strings)
+    strings = [string if any(map(str.isalpha, string)) else " " for string in strings]
+    # The extra string completes the last windows of the last text.
+    points, offsets = code_points([*strings, " "])
     alphabet, places = alphabet_of(points)
-    kinds = np.array([unicodedata.category(character)[0] for character in alphabet])
-    in_words = np.isin(kinds, ["L", "M"])
-    # 0 stands for no character and 1 for the space.
-    codes = np.where(in_words, np.cumsum(in_words) + 1, 1).astype(np.uint64)[places]
+    in_words = np.array([unicodedata.category(character)[0] in "LM" for character in alphabet])
     letters = np.array([0, ord(" "), *np.extract(in_words, list(map(ord, alphabet)))], np.int64)
 
-    kept = np.r_[True, (codes[1:] > 1) | (codes[:-1] > 1)]
-    kept[offsets[:-1]] = True
-    has_letter = np.logical_or.reduceat((kinds == "L")[places], offsets[:-1])
-    kept &= np.repeat(has_letter, np.diff(offsets))
-    row_bits = np.arange(len(strings), dtype=np.uint64) << _GRAM_BITS
-    codes = codes[kept]
-    singles = np.repeat(row_bits, np.diff(offsets))[kept] | codes << 2 * _LETTER_BITS
-    pairs = singles[:-1] | codes[1:] << _LETTER_BITS
-    triples = pairs[:-1] | codes[2:]
-    is_letter = codes > 1
-    keys = [singles[is_letter], pairs[is_letter[:-1] | is_letter[1:]], triples[is_letter[1:-1]]]
-    keys = np.sort(np.concatenate(keys))
-
-    firsts = group_starts(keys)
-    grams = np.zeros(len(firsts), np.int64)
-    for shift in 2 * _LETTER_BITS, _LETTER_BITS, 0:
-        code = (keys[firsts] >> shift) & (1 << _LETTER_BITS) - 1
-        grams = grams << _CODE_POINT_BITS | letters[code.view(np.int64)]
-    return (keys[firsts] >> _GRAM_BITS).view(np.int64), grams, np.diff(firsts, append=len(keys))
+    # With under 2^18 letters and marks in Unicode and 2^10 rows in a chunk, 64 bits always do.
+    narrowest = np.min_scalar_type((int(groups.max()) + 1) * len(letters) ** 3)
+    codes = np.where(in_words, np.cumsum(in_words) + _SPACE, _SPACE).astype(narrowest)[places]
+    windows = np.repeat(groups.astype(narrowest), np.diff(offsets[:-1]))
+    for digit in codes[:-2], codes[1:-1], codes[2:]:
+        windows *= len(letters)
+        windows += digit
+    windows.sort()
+    return windows, letters
+
+
+def _spelled(prefixes: list[np.ndarray], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From prefixes of none to three codes, the three n-grams and whether each is of one word."""
+    first, second, third = (
+        letters[longer - shorter * len(letters)] for shorter, longer in pairwise(prefixes)
+    )
+    begins, continues = first != ord(" "), second != ord(" ")
+    singles = first << 2 * _CODE_POINT_BITS
+    pairs = singles | second << _CODE_POINT_BITS
+    grams = np.column_stack([singles, pairs, pairs | third])
+    return grams, np.column_stack([begins, begins | continues, continues])
 
 
 def _document_profiles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, n-grams and ranks from 0, for the ``size`` commonest n-grams of each text."""
-    rows, grams, counts = _gram_counts(texts)
-    by_rank = np.argsort((rows << 32) - counts, kind="stable")
+    rows, grams, counts = _gram_counts(texts, np.arange(len(texts)))
+    # Keys of up to 16 bits are sorted in linear time.
+    keys = counts.max(initial=0) - counts, rows
+    by_rank = np.lexsort([key.astype(np.min_scalar_type(key.max(initial=0))) for key in keys])
     ranks = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(texts)))[rows]
     return rows[ranks < size], grams[by_rank[ranks < size]], ranks[ranks < size]
 
@@ -156,8 +179,9 @@ def _language_counts(batches: Batches) -> Batches:
         while some := list(islice(remaining, _CHUNKS_PER_SUM)):
             counted = []
             for first, texts in some:
-                rows, grams, counts = _gram_counts(texts)
-                numbers = languages.indices.take(rows + first)
+                in_chunk = languages.indices.slice(first, len(texts)).dictionary_encode()
+                owners, grams, counts = _gram_counts(texts, in_chunk.indices.to_numpy())
+                numbers = in_chunk.dictionary.take(owners)
                 counted.append(pa.table({"number": numbers, "gram": grams, "count": counts}))
             groups = pa.concat_tables(counted).group_by(["number", "gram"], use_threads=False)
             numbers, grams, counts = groups.aggregate([("count", "sum")]).columns

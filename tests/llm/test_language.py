@@ -1,13 +1,16 @@
 """Language identification against a plain version of the method, and on held-out documents."""
 
+import random
+import tracemalloc
 import unicodedata
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import regex
 
 from fantally.llm import plans
-from fantally.llm.language import fit_profiles, identify_language
+from fantally.llm.language import _document_profiles, fit_profiles, identify_language
 from tests.llm.corpus import documents, in_fold, odd_documents, texts
 
 
@@ -63,6 +66,45 @@ def test_odd_rows_get_the_language_at_the_least_out_of_place_distance(spark):
     assert dict(guesses)["same words"].lang == "tie-a"
 
 
+def spelled(gram):
+    return "".join(chr(int(gram) >> shift & 0x1FFFFF) for shift in (42, 21, 0)).rstrip("\0")
+
+
+@pytest.mark.parametrize(
+    "alphabet",
+    ["", "a", "abcdeİΣß", "".join(map(chr, range(0x4E00, 0x6000)))],
+    ids=["no letter", "one letter", "cased", "thousands"],
+)
+def test_profiles_hold_every_gram_in_order_whatever_the_alphabet(spark, alphabet):
+    # Made-up texts, with marks that lack a letter, nulls and repeated rows.
+    chance = random.Random(5)
+    characters = alphabet + " ,\u0301" * (len(alphabet) // 10 + 1)
+    some = ["".join(chance.choices(characters, k=size)) for size in (0, 1, 2, 3, 50, 4000) * 3]
+    values = [None, "\u0301", *some, *some[-2:]]
+
+    rows, grams, _ = _document_profiles(pa.array([(text or "").encode() for text in values]), 10**6)
+    for row, text in enumerate(values):
+        assert list(map(spelled, grams[rows == row])) == list(profile(gram_counts(text), None))
+
+    given = [(1, text, "xy"[row % 2], None) for row, text in enumerate(values)]
+    learned = fit_profiles(documents(spark, given))
+    totals = [sum(map(gram_counts, values[first::2]), Counter()) for first in (0, 1)]
+    expected = [list(profile(counts, learned.size)) for counts in totals if counts]
+    assert [list(map(spelled, own)) for own in learned.grams.value] == expected
+
+
+def test_a_long_word_is_counted_in_a_few_bytes_per_character():
+    word = b"abcdefg" * 100_000
+    chunk = pa.array([word])
+    tracemalloc.start()
+    try:
+        _document_profiles(chunk, 300)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * len(word)
+
+
 def test_held_out_documents_get_their_language(spark, larger_dir):
     found = plans.document_languages(spark, larger_dir).toPandas()
     assert list(found["held_out"]) == [in_fold(doc_id, 4, 2) for doc_id in found["doc_id"]]
